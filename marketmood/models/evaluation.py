@@ -1,0 +1,73 @@
+"""Out-of-sample experiments with the return model. All of them take the result of ``training_examples``."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketmood.models.return_model import STANDARD_FOREST, ReturnModel
+from marketmood.models.trees import ForestSettings
+from marketmood.operators.features import MODEL_INPUTS, PRICE_INPUTS
+from marketmood.operators.regression_reports import error_measures
+from marketmood.operators.splits import FOLDS, Order, expanding_folds, holdout, line_up
+from marketmood.schemas import DAY_KEY
+from marketmood.workspace import run_concurrently, small_table
+
+# The input sets that show what sentiment adds. Without any input, the model is the mean training target.
+ABLATION_VARIANTS = {"all": MODEL_INPUTS, "price_only": PRICE_INPUTS, "mean": ()}
+
+
+class Holdout(NamedTuple):
+    """Materialized training and test rows."""
+
+    train: DataFrame
+    test: DataFrame
+
+
+def hold_out(examples: DataFrame, order: Order = "date") -> Holdout | None:
+    """Set the last fifth aside; None if that leaves nothing to train on."""
+    numbered = line_up(examples, order)
+    split = holdout(numbered.size)
+    return Holdout(split.train(numbered), split.test(numbered)) if split.test_start else None
+
+
+def walk_forward(examples: DataFrame, settings: ForestSettings = STANDARD_FOREST, folds: int = FOLDS) -> DataFrame:
+    """Predict each of the calendar's expanding folds with a forest fitted on all earlier dates."""
+    spark, numbered = examples.sparkSession, line_up(examples, "date")
+    splits = expanding_folds(numbered.size, folds)
+
+    def predict_fold(fold: int) -> DataFrame:
+        model = ReturnModel.fit(splits[fold].train(numbered), settings=settings, standardize=False)
+        predicted = model.predict(splits[fold].test(numbered))
+        return predicted.selectExpr(*DAY_KEY, f"{fold} AS fold", "target AS actual", "predicted")
+
+    nothing = small_table(spark, [], "ticker string, date date, fold int, actual double, predicted double")
+    return reduce(DataFrame.unionByName, run_concurrently(spark, predict_fold, range(len(splits))), nothing)
+
+
+def compare_inputs(
+    examples: DataFrame,
+    variants: Mapping[str, Sequence[str]] = ABLATION_VARIANTS,
+    settings: ForestSettings = STANDARD_FOREST,
+) -> DataFrame:
+    """The errors over the last fifth of the calendar for each named set of inputs."""
+    spark, rows = examples.sparkSession, hold_out(examples)
+    schema = "variant string, n_inputs int, n_train long, n_test long, mae double, rmse double, r2 double"
+    if rows is None:
+        return small_table(spark, [], schema)
+    [(n_train, mean_target)] = rows.train.agg(F.count("*"), F.avg("target")).collect()
+
+    def evaluate(name: str) -> tuple:
+        inputs = variants[name]
+        if inputs:
+            predicted = ReturnModel.fit(rows.train, inputs, settings, standardize=False).predict(rows.test)
+        else:
+            predicted = rows.test.withColumn("predicted", F.lit(mean_target))
+        [errors] = predicted.withColumnRenamed("target", "actual").agg(*error_measures()).collect()
+        return name, len(inputs), n_train, *errors
+
+    return small_table(spark, run_concurrently(spark, evaluate, variants), schema)

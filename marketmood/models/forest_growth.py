@@ -1,0 +1,247 @@
+"""Growing a random forest of any depth on a table of any size.
+
+The method is that of PLANET (Panda et al., 2009). While a node holds more rows than a task should, it is split
+from histograms that Spark adds up over all rows. These nodes form the trees' *crowns*. The rows of each smaller
+node are then shuffled to one task, which grows the whole subtree below it. The result is a table of nodes.
+
+MLlib's learner is not used for this because it has no minimum split size, builds the whole forest in one
+process, and shuffles a dense histogram per node and partition, which rules out deep trees.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from marketmood.models.trees import LEAF, NODE_SCHEMA, ROOT, ForestSettings, Sample, grow_subtrees, link_nodes, walk
+from marketmood.operators.lookup import broadcast_budget
+from marketmood.operators.sketches import quantiles_sql
+from marketmood.operators.vectors import as_matrix
+from marketmood.workspace import materialize
+
+# The most rows of one node that are brought together in a task.
+TASK_ROWS = 100_000
+# Inputs are reduced to this many quantile bins, so that each fits into a byte.
+BINS = 256
+# Small trees are grown side by side until they have about this many rows together.
+BATCH_ROWS = 32_768
+
+_MAX_TREES_PER_BATCH = 12
+_PARTITION_ROWS = 2_000_000
+_CHUNK_ROWS = 500_000
+_CROWN_NODE_BYTES = 64
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+
+
+class _Node(NamedTuple):
+    tree: int
+    node: int
+    feature: int = LEAF
+    threshold: float = 0.0
+    value: float = 0.0
+    rows: int = 0
+    gain: float = 0.0
+
+
+def bootstrap_counts(keys: np.ndarray, tree: np.ndarray | int, seed: int) -> np.ndarray:
+    """How often each row is drawn for a tree: a Poisson count with mean 1, fixed by a hash of row and tree.
+
+    So every pass and every retried task sees the same bootstrap sample, however the rows are partitioned.
+    """
+    tree_keys = pd.util.hash_array(np.atleast_1d(tree).astype(np.int64) + (seed << 32))
+    return np.searchsorted(_POISSON_CDF, pd.util.hash_array(keys ^ tree_keys) / 2.0**64)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], layout: np.dtype) -> Iterator[np.ndarray]:
+    """A partition's packed rows, in pieces of bounded size."""
+    pending = bytearray()
+    for batch in batches:
+        for block in batch["block"]:
+            pending += block.as_py()
+            if len(pending) >= _CHUNK_ROWS * layout.itemsize:
+                yield np.frombuffer(pending, layout)
+                pending = bytearray()
+    if pending:
+        yield np.frombuffer(pending, layout)
+
+
+def _route(chunk: np.ndarray, crown: Broadcast, seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per tree, the drawn rows that fall into a wanted leaf of its crown: tree, nodes, rows and draw counts."""
+    linked = crown.value
+    for root in linked.roots:
+        counts = bootstrap_counts(chunk["key"], linked.tree[root], seed)
+        drawn = np.flatnonzero(counts)
+        leaves = walk(linked, root, chunk["bins"][drawn])[-1]
+        wanted = linked.wanted[leaves]
+        if wanted.any():
+            yield linked.tree[root], linked.node[leaves[wanted]], chunk.take(drawn[wanted]), counts[drawn[wanted]]
+
+
+def _with_real_thresholds(nodes: pa.Table, edges: np.ndarray) -> pa.Table:
+    feature, last_left_bin = nodes["feature"].to_numpy(), nodes["threshold"].to_numpy().astype(int)
+    thresholds = np.where(feature == LEAF, 0.0, edges[feature, last_left_bin])
+    return nodes.set_column(nodes.column_names.index("threshold"), "threshold", pa.array(thresholds))
+
+
+class BinnedExamples:
+    """Training rows, binned and packed once so that several forests can be grown from them.
+
+    ``examples`` has a distinct ``key`` (long), ``inputs`` (array of ``width`` finite doubles) and ``target``.
+    It is read twice.
+    """
+
+    def __init__(self, examples: DataFrame, width: int, task_rows: int = TASK_ROWS) -> None:
+        self._spark, self._task_rows = examples.sparkSession, task_rows
+        self._layout = layout = np.dtype([("key", np.uint64), ("target", np.float64), ("bins", np.uint8, (width,))])
+
+        steps = [step / (BINS - 1) for step in range(BINS)]
+        per_input = (
+            examples.select(F.posexplode("inputs").alias("feature", "value"))
+            .groupBy("feature")
+            .agg(F.count("*"), F.expr(quantiles_sql("value", steps, accuracy=4 * BINS)))
+        )
+        self.size, self._edges = 0, np.full((width, BINS - 1), np.inf)
+        for feature, size, quantiles in per_input.collect():
+            levels = np.unique(quantiles)
+            self.size, self._edges[feature, : len(levels) - 1] = size, levels[:-1] / 2 + levels[1:] / 2
+        edges = self._edges
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                block = np.empty(batch.num_rows, layout)
+                block["key"], block["target"] = batch["key"].to_numpy(), batch["target"].to_numpy()
+                for feature, values in enumerate(as_matrix(batch["inputs"], width).T):
+                    block["bins"][:, feature] = np.searchsorted(edges[feature], values)
+                yield pa.record_batch({"block": [block.tobytes()]})
+
+        self._blocks = materialize(examples.select("key", "inputs", "target").mapInArrow(pack, "block binary"))
+
+    def grow(self, settings: ForestSettings) -> DataFrame:
+        """The node table of a forest. Trees are grown in waves whose crowns fit the broadcast budget."""
+        if self.size == 0:
+            raise ValueError("A forest needs at least one training row.")
+        crown_nodes = min(2 ** (settings.max_depth + 1), 1 + 2 * settings.max_depth * (self.size // self._task_rows))
+        wave = max(1, broadcast_budget(self._spark) // (crown_nodes * _CROWN_NODE_BYTES))
+        waves = (range(first, min(first + wave, settings.trees)) for first in range(0, settings.trees, wave))
+        return reduce(DataFrame.unionByName, (self._grow_wave(trees, settings) for trees in waves))
+
+    def _grow_wave(self, trees: range, settings: ForestSettings) -> DataFrame:
+        crown = {(tree, ROOT): _Node(tree, ROOT, rows=self.size) for tree in trees}
+        large = set(crown) if self.size > self._task_rows else set()
+        while large:
+            grown = list(self._split_large_nodes(self._share(crown, large), settings))
+            crown.update({node[:2]: node for node in grown})
+            children = (node for node in grown if node[:2] not in large and node.rows > self._task_rows)
+            large = {node[:2] for node in children if settings.may_split(node.node, node.rows)}
+
+        small = {key for key, node in crown.items() if node.feature == LEAF and node.rows <= self._task_rows}
+        nodes = self._grow_small_nodes(self._share(crown, small), len(trees), settings)
+        finished = [node._asdict() for key, node in crown.items() if key not in small]
+        if finished:
+            top = _with_real_thresholds(pa.Table.from_pylist(finished), self._edges)
+            nodes = nodes.unionByName(self._spark.createDataFrame(top, NODE_SCHEMA))
+        return materialize(nodes)
+
+    def _share(self, crown: dict[tuple[int, int], _Node], wanted: set[tuple[int, int]]) -> Broadcast:
+        linked = link_nodes(pa.Table.from_pylist([node._asdict() for node in crown.values()]))
+        linked.wanted = np.array([key in wanted for key in sorted(crown)])
+        return self._spark.sparkContext.broadcast(linked)
+
+    def _histograms(self, crown: Broadcast, seed: int) -> DataFrame:
+        """Row count, weight and weighted target sum per wanted node, input and bin."""
+        layout = self._layout
+
+        def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in _chunks(batches, layout):
+                for tree, nodes, rows, counts in _route(chunk, crown, seed):
+                    first_cell, weighted = nodes.astype(np.int64) * BINS, counts * rows["target"]
+                    for feature, bins in enumerate(rows["bins"].T):
+                        slots, cells = pd.factorize(first_cell + bins)
+                        yield pa.record_batch(
+                            {
+                                "tree": np.full(len(cells), tree, np.int64),
+                                "node": cells // BINS,
+                                "feature": np.full(len(cells), feature, np.int64),
+                                "bin": cells % BINS,
+                                "rows": np.bincount(slots),
+                                "mass": np.bincount(slots, counts),
+                                "total": np.bincount(slots, weighted),
+                            }
+                        )
+
+        schema = "tree long, node long, feature long, bin long, rows long, mass double, total double"
+        partial = self._blocks.mapInArrow(count_bins, schema).groupBy("tree", "node", "feature", "bin")
+        return partial.agg(*(F.sum(name).alias(name) for name in ("rows", "mass", "total")))
+
+    def _split_large_nodes(self, crown: Broadcast, settings: ForestSettings) -> Iterator[_Node]:
+        """Each wanted node with its best split, followed by its children if it has a split."""
+        one_input = Window.partitionBy("tree", "node", "feature").orderBy("bin")
+        whole = one_input.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {
+            f"{part}_{name}": F.sum(name).over(frame)
+            for part, frame in (("left", one_input), ("all", whole))
+            for name in ("rows", "mass", "total")
+        }
+        cuts = self._histograms(crown, settings.seed).withColumns(sums)
+        sides = cuts.selectExpr(
+            "*",
+            "all_rows - left_rows AS right_rows",
+            "left_total / left_mass AS left_value",
+            "try_divide(all_total - left_total, all_mass - left_mass) AS right_value",
+        )
+        gain = "pow(left_value - right_value, 2) * left_mass * (all_mass - left_mass) / all_mass AS gain"
+        cut = f"struct({gain}, feature, bin, left_rows, left_value, right_rows, right_value)"
+        best = sides.groupBy("tree", "node").agg(
+            F.expr("max(all_total / all_mass)"),
+            F.max("all_rows"),
+            F.expr(f"max({cut}) FILTER (WHERE least(left_rows, right_rows) >= {settings.min_leaf})"),
+        )
+        for tree, node, value, rows, split in best.collect():
+            if split is None or split.gain <= 0 or not settings.may_split(node, rows):
+                yield _Node(tree, node, value=value, rows=rows)
+            else:
+                yield _Node(tree, node, split.feature, float(split.bin), value, rows, split.gain)
+                yield _Node(tree, 2 * node, value=split.left_value, rows=split.left_rows)
+                yield _Node(tree, 2 * node + 1, value=split.right_value, rows=split.right_rows)
+
+    def _grow_small_nodes(self, crown: Broadcast, trees: int, settings: ForestSettings) -> DataFrame:
+        layout, edges = self._layout, self._edges
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in _chunks(batches, layout):
+                for tree, nodes, rows, _ in _route(chunk, crown, settings.seed):
+                    order = nodes.argsort(kind="stable")
+                    distinct, starts = np.unique(nodes[order], return_index=True)
+                    blocks = [part.tobytes() for part in np.split(rows.take(order), starts[1:])]
+                    yield pa.record_batch({"tree": np.full(len(blocks), tree), "node": distinct, "block": blocks})
+
+        def grow(blocks: pa.Table) -> pa.Table:
+            parts = blocks["block"].to_pylist()
+            sizes = [len(part) // layout.itemsize for part in parts]
+            tree, node = (blocks[name].to_numpy().repeat(sizes) for name in ("tree", "node"))
+            rows = np.frombuffer(b"".join(parts), layout)
+            order = np.lexsort((rows["key"], tree))
+            rows, tree = rows.take(order), tree[order]
+            counts = bootstrap_counts(rows["key"], tree, settings.seed)
+            sample = Sample(np.ascontiguousarray(rows["bins"].T), rows["target"].copy(), counts, tree, node)
+            return _with_real_thresholds(grow_subtrees(sample, settings), edges)
+
+        batch_trees = min(max(1, BATCH_ROWS // self.size), _MAX_TREES_PER_BATCH)
+        tasks = max(min(self._spark.sparkContext.defaultParallelism, trees), trees * self.size // _PARTITION_ROWS)
+        return (
+            self._blocks.mapInArrow(deal, "tree long, node long, block binary")
+            .selectExpr("*", f"tree div {batch_trees} AS batch")
+            .selectExpr("*", f"int(pmod(batch + hash(node), {tasks})) AS task")
+            .repartitionById(tasks, "task")
+            .groupBy("task", "batch", "node")
+            .applyInArrow(grow, NODE_SCHEMA)
+        )

@@ -1,0 +1,114 @@
+"""The classifier's arithmetic on one batch of texts, as it runs inside Spark tasks.
+
+A text is a fixed number of word ids. Their mean embedding feeds one ReLU layer and a softmax.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from marketmood.operators.lookup import flatten_tokens
+from marketmood.operators.vocabulary import PADDING, PADDING_ID, SEQUENCE_LENGTH, UNKNOWN, UNKNOWN_ID
+
+# Adam's usual decay rates for its two moving averages, and its guard against division by zero.
+_ADAM_BETAS, _ADAM_EPSILON = (0.9, 0.999), 1e-7
+
+
+class Weights(NamedTuple):
+    """One row per word or unit. A unit's row holds its input weights followed by its bias."""
+
+    embeddings: np.ndarray
+    hidden: np.ndarray
+    output: np.ndarray
+
+
+def index_words(tokens: Sequence[str], embeddings: np.ndarray) -> tuple[dict[str, int], np.ndarray]:
+    """Give each word an id, padding and unknown first, and order the embeddings by it."""
+    reserved = [tokens.index(PADDING), tokens.index(UNKNOWN)]
+    order = reserved + [row for row in range(len(tokens)) if row not in reserved]
+    return {tokens[row]: word_id for word_id, row in enumerate(order)}, embeddings[order]
+
+
+def padded_ids(texts: pa.Array, word_ids: Mapping[str, int]) -> np.ndarray:
+    """Token lists of at most ``SEQUENCE_LENGTH`` as a matrix of ids, padded on the right."""
+    distinct, occurrences, offsets = flatten_tokens(texts)
+    ids = np.full((len(texts), SEQUENCE_LENGTH), PADDING_ID, np.int32)
+    filled = np.arange(SEQUENCE_LENGTH) < np.diff(offsets)[:, None]
+    ids[filled] = np.array([word_ids.get(token, UNKNOWN_ID) for token in distinct], np.int32)[occurrences]
+    return ids
+
+
+def mean_embedding(embeddings: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Each text's mean over all positions, padding included, in double precision."""
+    is_word = ids != PADDING_ID
+    total = np.outer((~is_word).sum(axis=1), embeddings[PADDING_ID].astype(np.float64))
+    for position in np.flatnonzero(is_word.any(axis=0)):
+        texts = np.flatnonzero(is_word[:, position])
+        total[texts] += embeddings[ids[texts, position]]
+    return total / ids.shape[1]
+
+
+def _dense(inputs: np.ndarray, units: np.ndarray) -> np.ndarray:
+    # Unlike a BLAS product, einsum gives a text the same bits wherever it stands in a batch.
+    return np.einsum("ti,ui->tu", inputs, units[:, :-1]) + units[:, -1]
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def classify(pooled: np.ndarray, hidden: np.ndarray, output: np.ndarray) -> np.ndarray:
+    """Class probabilities from mean embeddings."""
+    return _softmax(_dense(np.maximum(_dense(pooled, hidden), 0), output))
+
+
+def gradients(weights: Weights, ids: np.ndarray, labels: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, Weights]:
+    """The ids that occur in a batch, and the gradient of its mean cross-entropy for those words and all units.
+
+    ``kept`` multiplies the hidden values and carries the dropout.
+    """
+    texts, length = ids.shape
+    words, columns = np.unique(ids, return_inverse=True)
+    cells = np.arange(texts)[:, None] * len(words) + columns.reshape(ids.shape)
+    shares = np.bincount(cells.ravel(), minlength=texts * len(words)).reshape(texts, -1) / length
+
+    pooled = shares @ weights.embeddings[words]
+    hidden = np.maximum(_dense(pooled, weights.hidden), 0) * kept
+    output_error = (_softmax(_dense(hidden, weights.output)) - np.eye(len(weights.output))[labels]) / texts
+    hidden_error = output_error @ weights.output[:, :-1] * kept * (hidden > 0)
+    return words, Weights(
+        embeddings=shares.T @ (hidden_error @ weights.hidden[:, :-1]),
+        hidden=hidden_error.T @ np.column_stack([pooled, np.ones(texts)]),
+        output=output_error.T @ np.column_stack([hidden, np.ones(texts)]),
+    )
+
+
+def adam_epoch(
+    weights: Weights,
+    ids: np.ndarray,
+    labels: np.ndarray,
+    random: np.random.Generator,
+    *,
+    batch_size: int,
+    learning_rate: float,
+    dropout: float,
+) -> None:
+    """Update ``weights`` in place with one shuffled pass of Adam. A word only moves in batches that contain it."""
+    means, squares = ([np.zeros_like(matrix) for matrix in weights] for _ in _ADAM_BETAS)
+    beta1, beta2 = _ADAM_BETAS
+    shuffled = random.permutation(len(labels))
+    for step, start in enumerate(range(0, len(labels), batch_size), start=1):
+        batch = shuffled[start : start + batch_size]
+        kept = (random.random((len(batch), len(weights.hidden))) >= dropout) / (1 - dropout)
+        words, slopes = gradients(weights, ids[batch], labels[batch], kept)
+        rate = learning_rate * np.sqrt(1 - beta2**step) / (1 - beta1**step)
+        touched = (words, slice(None), slice(None))
+        for matrix, mean, square, rows, slope in zip(weights, means, squares, touched, slopes, strict=True):
+            mean[rows] = new_mean = beta1 * mean[rows] + (1 - beta1) * slope
+            square[rows] = new_square = beta2 * square[rows] + (1 - beta2) * slope**2
+            matrix[rows] -= rate * new_mean / (np.sqrt(new_square) + _ADAM_EPSILON)

@@ -1,0 +1,64 @@
+"""One forest per ticker, as an alternative to a pooled model."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketmood.models.forest_growth import BATCH_ROWS
+from marketmood.models.return_model import STANDARD_FOREST
+from marketmood.models.trees import ROOT, ForestSettings, Sample, grow_subtrees, link_nodes, walk
+from marketmood.operators.features import MODEL_INPUTS
+from marketmood.operators.splits import holdout
+from marketmood.operators.vectors import as_matrix
+from marketmood.schemas import DAY_KEY
+
+
+def _fit_and_predict(train: np.ndarray, target: np.ndarray, test: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    random, total = np.random.default_rng(settings.seed), np.zeros(len(test))
+    batch = max(1, BATCH_ROWS // len(target))
+    for first in range(0, settings.trees, batch):
+        chances = np.full(len(target), 1 / len(target))
+        draws = random.multinomial(len(target), chances, size=min(batch, settings.trees - first))
+        tree, row = np.nonzero(draws)
+        sample = Sample(train[row].T.copy(), target[row], draws[tree, row], tree, np.full(len(row), ROOT))
+        linked = link_nodes(grow_subtrees(sample, settings))
+        for root in linked.roots:
+            total += linked.value[walk(linked, root, test)[-1]]
+    return np.clip(total / settings.trees, target.min(), target.max())
+
+
+def forecast_each_ticker(
+    examples: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
+    """Predict the last fifth of each ticker's rows with a forest fitted on that ticker's earlier rows.
+
+    A ticker has one row per day, so its group is bounded by the calendar. Tickers are fitted in parallel.
+    """
+    width = len(inputs)
+
+    def forecast(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        n_train = holdout(rows.num_rows).test_start
+        matrix, target = as_matrix(rows["inputs"].combine_chunks(), width), rows["actual"].to_numpy()
+        if n_train == 0:
+            tested, predicted = rows[:0], np.empty(0)
+        else:
+            tested = rows[n_train:]
+            predicted = _fit_and_predict(matrix[:n_train], target[:n_train], matrix[n_train:], settings)
+        described = {name: tested[name] for name in (*DAY_KEY, "actual")}
+        return pa.table({**described, "n_train": np.full(len(predicted), n_train), "predicted": predicted})
+
+    # Fitting costs far more than the bytes suggest, so adaptive execution must not merge these partitions.
+    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vector = F.array(*inputs).cast("array<double>")
+    return (
+        examples.select(*DAY_KEY, vector.alias("inputs"), F.col("target").alias("actual"))
+        .repartition(partitions, "ticker")
+        .groupBy("ticker")
+        .applyInArrow(forecast, "ticker string, date date, n_train long, actual double, predicted double")
+    )

@@ -1,0 +1,76 @@
+"""The return model: named inputs, their scaler and a forest."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketmood.models.forest import Forest, fit_forest
+from marketmood.models.trees import NODE_SCHEMA, ForestSettings
+from marketmood.operators.features import MODEL_INPUTS
+from marketmood.operators.scaling import Scaler
+from marketmood.schemas import DAY_KEY, require_columns
+from marketmood.sources.files import require_paths
+from marketmood.sources.tables import table_path, write_table
+from marketmood.workspace import small_table
+
+STANDARD_FOREST = ForestSettings(trees=100, max_depth=10)
+
+
+def forest_examples(examples: DataFrame, scaler: Scaler) -> DataFrame:
+    """Examples as the ``key``, ``inputs`` and ``target`` that the forest learners take."""
+    return examples.select(F.xxhash64(*DAY_KEY).alias("key"), scaler.vector().alias("inputs"), "target")
+
+
+def rank_importances(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
+    """Each input with its position, its importance and its rank by importance, ties by name."""
+    names, ranked = list(shares), sorted(shares, key=lambda name: (-shares[name], name))
+    rows = [(name, names.index(name) + 1, shares[name], rank) for rank, name in enumerate(ranked, start=1)]
+    return small_table(spark, rows, "feature string, input_position int, importance double, importance_rank int")
+
+
+@dataclass(frozen=True)
+class ReturnModel:
+    """Predicts a return from the unscaled inputs of a feature row."""
+
+    scaler: Scaler
+    forest: Forest
+
+    @classmethod
+    def fit(
+        cls,
+        examples: DataFrame,
+        inputs: Sequence[str] = MODEL_INPUTS,
+        settings: ForestSettings = STANDARD_FOREST,
+        standardize: bool = True,
+    ) -> ReturnModel:
+        """Fit to all of ``examples``, which should be stored or materialized, as they are read several times."""
+        require_columns(examples.columns, [*DAY_KEY, *inputs, "target"], "The training examples")
+        scaler = Scaler.fit(examples, inputs) if standardize else Scaler.identity(inputs)
+        return cls(scaler, fit_forest(forest_examples(examples, scaler), len(inputs), settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ReturnModel:
+        """Read a model written by :meth:`save`."""
+        scaler_path, forest_path = table_path(folder, "scaler"), table_path(folder, "forest")
+        require_paths(spark, scaler_path, forest_path)
+        return cls(Scaler.load(spark, scaler_path), Forest(spark.read.schema(NODE_SCHEMA).parquet(forest_path)))
+
+    def save(self, folder: str) -> None:
+        """Write the forest and the scaler, which also records the input order, replacing an earlier model."""
+        write_table(self.forest.nodes, table_path(folder, "forest"))
+        self.scaler.save(self.forest.nodes.sparkSession, table_path(folder, "scaler"))
+
+    def predict(self, rows: DataFrame, target: str = "predicted") -> DataFrame:
+        """Add the predicted return. This needs no shuffle."""
+        require_columns(rows.columns, self.scaler.names, "The rows to predict")
+        return self.forest.predict(rows, self.scaler.vector(), len(self.scaler.names), target)
+
+    def importances(self) -> DataFrame:
+        """The inputs ranked by their share of the squared error that the forest removes."""
+        names = self.scaler.names
+        shares = dict(zip(names, self.forest.importances(len(names)), strict=True))
+        return rank_importances(self.forest.nodes.sparkSession, shares)

@@ -1,0 +1,42 @@
+"""Everything needed to go from raw feed rows to scored articles."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketmood.functions.labels import most_probable_label
+from marketmood.models.sentiment_model import SentimentModel
+from marketmood.operators.cleaning import Lexicon
+from marketmood.operators.news import accept_articles
+from marketmood.sources.tables import read_table
+
+NO_LABEL = "none"
+
+
+@dataclass(frozen=True)
+class NewsScorer:
+    """The word lists and the classifier are prepared once, however many batches are scored."""
+
+    watchlist: DataFrame
+    lexicon: Lexicon
+    model: SentimentModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> NewsScorer:
+        """Read watchlist and word lists from ``data_dir``, and the classifier from ``model_dir`` or there too."""
+        model = SentimentModel.load(spark, model_dir or data_dir)
+        return cls(read_table(spark, data_dir, "watchlist"), Lexicon.load(spark, data_dir), model)
+
+    def score_feed(self, feed: DataFrame) -> DataFrame:
+        """Parse, filter, clean and score. Rows with a bad date, an unwatched ticker or no words drop out."""
+        return self.model.score(self.lexicon.clean(accept_articles(feed, self.watchlist)))
+
+    def with_label(self, articles: DataFrame, column: str, target: str) -> DataFrame:
+        """Add the predicted label of any raw text column, or ``none`` where cleaning leaves nothing of it."""
+        cleaned = self.lexicon.with_processed_text(articles, column, "_cleaned")
+        scored = self.model.with_probabilities(cleaned, "_cleaned", target)
+        label = F.when(F.col("_cleaned") == "", NO_LABEL).otherwise(most_probable_label(F.col(target)))
+        return scored.withColumn(target, label).drop("_cleaned")

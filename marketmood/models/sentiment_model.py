@@ -1,0 +1,116 @@
+"""A trained sentiment classifier: scoring, saving and loading."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketmood.functions.labels import most_probable_label, probability_columns
+from marketmood.models.network import classify, index_words, mean_embedding, padded_ids
+from marketmood.operators.lookup import fits_in_broadcast, join_each_token
+from marketmood.operators.vectors import as_lists, as_matrix
+from marketmood.operators.vocabulary import PADDING, SEQUENCE_LENGTH, UNKNOWN, visible_tokens
+from marketmood.schemas import LABELS
+from marketmood.sources.tables import read_table, table_path, write_table
+from marketmood.workspace import small_table
+
+
+def dense_layers(units: Mapping[str, Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Split named units into the hidden layer, in name order, and the output layer, in label order."""
+    absent = [label for label in LABELS if label not in units]
+    if absent:
+        raise ValueError(f"The classifier has no output unit for {absent}.")
+    hidden = [units[name] for name in sorted(units) if name not in LABELS]
+    return np.array(hidden, np.float64), np.array([units[label] for label in LABELS], np.float64)
+
+
+def unit_names(hidden_units: int) -> list[str]:
+    """The names of the hidden units (``h00``, ``h01`` and so on), then those of the output units."""
+    digits = max(2, len(str(hidden_units - 1)))
+    return [*(f"h{unit:0{digits}}" for unit in range(hidden_units)), *LABELS]
+
+
+@dataclass(frozen=True, eq=False)
+class SentimentModel:
+    """The vocabulary stays a table (``token``, ``embedding``), as it grows with the corpus; the layers are small."""
+
+    words: DataFrame
+    hidden: np.ndarray
+    output: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SentimentModel:
+        """Read the tables ``model_words`` and ``model_units`` from a folder."""
+        units = read_table(spark, folder, "model_units").collect()
+        layers = dense_layers({row.unit: [*row.weights, row.bias] for row in units})
+        return cls(read_table(spark, folder, "model_words").select("token", "embedding"), *layers)
+
+    def save(self, folder: str) -> None:
+        """Write vocabulary, weights and label list, replacing an earlier model."""
+        spark = self.words.sparkSession
+        named = zip(unit_names(len(self.hidden)), [*self.hidden, *self.output], strict=True)
+        units = [(name, row[:-1].tolist(), float(row[-1])) for name, row in named]
+        tables = {
+            "model_words": self.words,
+            "model_units": small_table(spark, units, "unit string, weights array<float>, bias float"),
+            "model_labels": small_table(spark, enumerate(LABELS), "label_code int, label string"),
+        }
+        for name, table in tables.items():
+            write_table(table, table_path(folder, name))
+
+    def score(self, texts: DataFrame, column: str = "processed_text") -> DataFrame:
+        """Add ``sentiment_label`` and one ``sentiment_prob_`` column per class to cleaned texts."""
+        probabilities = F.col("_probabilities")
+        return self.with_probabilities(texts, column, "_probabilities").select(
+            *texts.columns,
+            most_probable_label(probabilities).alias("sentiment_label"),
+            *probability_columns(probabilities),
+        )
+
+    def with_probabilities(self, texts: DataFrame, column: str, target: str) -> DataFrame:
+        """Add the array of class probabilities. No shuffle is needed unless the vocabulary is too big to broadcast."""
+        if self._shared_words is None:
+            return self._probabilities_by_join(texts, column, target)
+        shared, hidden, output = self._shared_words, self.hidden, self.output
+
+        @F.arrow_udf("array<double>")
+        def class_probabilities(tokens: pa.Array) -> pa.Array:
+            word_ids, embeddings = shared.value
+            return as_lists(classify(mean_embedding(embeddings, padded_ids(tokens, word_ids)), hidden, output))
+
+        return texts.withColumn(target, class_probabilities(visible_tokens(column)))
+
+    @property
+    def _width(self) -> int:
+        return self.hidden.shape[1] - 1
+
+    @cached_property
+    def _shared_words(self) -> Broadcast | None:
+        if not fits_in_broadcast(self.words):
+            return None
+        words = self.words.toArrow()
+        embeddings = as_matrix(words["embedding"].combine_chunks(), self._width)
+        return self.words.sparkSession.sparkContext.broadcast(index_words(words["token"].to_pylist(), embeddings))
+
+    def _probabilities_by_join(self, texts: DataFrame, column: str, target: str) -> DataFrame:
+        reserved = dict(self.words.where(F.col("token").isin(PADDING, UNKNOWN)).collect())
+        hidden, output, width = self.hidden, self.output, self._width
+
+        @F.arrow_udf("array<double>")
+        def class_probabilities(known: pa.Array, lengths: pa.Array) -> pa.Array:
+            n_tokens, n_known = lengths.to_numpy(), known.value_lengths().to_numpy()
+            total = np.outer(SEQUENCE_LENGTH - n_tokens, reserved[PADDING])
+            total += np.outer(n_tokens - n_known, reserved[UNKNOWN])
+            np.add.at(total, np.repeat(np.arange(len(known)), n_known), as_matrix(known.flatten(), width))
+            return as_lists(classify(total / SEQUENCE_LENGTH, hidden, output))
+
+        tokens = F.coalesce(visible_tokens(column), F.array())
+        embedded = join_each_token(texts, tokens, self.words, F.col("embedding"), "_known")
+        return embedded.withColumn(target, class_probabilities("_known", F.size(tokens))).drop("_known")

@@ -1,0 +1,174 @@
+"""Growing and walking regression trees over the bounded number of rows that one Spark task holds.
+
+A tree is a set of rows in a node table. The root is node 1 and the children of node ``n`` are ``2n`` and
+``2n + 1``, so subtrees grown by different tasks fit together without renumbering.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from types import SimpleNamespace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from marketmood.operators.splits import SEED
+
+# A row goes left if its input number ``feature`` is at most ``threshold``. ``value`` is the node's mean target,
+# ``rows`` counts its distinct training rows and ``gain`` is the squared error that its split removes.
+NODE_SCHEMA = "tree int, node int, feature int, threshold double, value double, rows long, gain double"
+ROOT = 1
+LEAF = -1
+MAX_DEPTH = 30
+
+_DONE, _LEFT, _RIGHT = 0, 1, 2
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """A bootstrap forest on squared error that considers every input at every split."""
+
+    trees: int = 100
+    max_depth: int = 10
+    min_split: int = 2
+    min_leaf: int = 1
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.min_leaf < 1 or self.min_split < 2 or not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"Invalid forest settings: {self}")
+
+    def may_split(self, node: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether nodes with these numbers and row counts are shallow and large enough to split."""
+        return (node < 2**self.max_depth) & (rows >= max(self.min_split, 2 * self.min_leaf))
+
+
+class Sample(NamedTuple):
+    """Weighted rows, each assigned to a ``node`` of a ``tree``. ``inputs`` has one array row per input.
+
+    The rows of one node must be adjacent.
+    """
+
+    inputs: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+    tree: np.ndarray
+    node: np.ndarray
+
+
+def grow_subtrees(sample: Sample, settings: ForestSettings) -> pa.Table:
+    """Grow the whole subtree under each node of the sample, all nodes of a level at once.
+
+    Each input is sorted once. Splitting regroups the sorted row numbers without disturbing their order.
+    """
+    inputs, target, weight = sample.inputs, sample.target, sample.weight.astype(np.float64)
+    starts = np.flatnonzero(np.r_[True, (np.diff(sample.tree) != 0) | (np.diff(sample.node) != 0)])
+    sizes = np.diff(np.r_[starts, len(target)])
+    trees, nodes = sample.tree[starts].astype(np.int32), sample.node[starts].astype(np.int32)
+    sorted_parts = [
+        start + inputs[:, start : start + size].argsort(kind="stable") for start, size in zip(starts, sizes, strict=True)
+    ]
+    orders = np.hstack(sorted_parts)
+    members, side, residual = np.arange(len(target)), np.full(len(target), _LEFT, np.int8), np.zeros(len(target))
+
+    levels = []
+    while len(nodes):
+        starts = np.cumsum(sizes) - sizes
+        targets, weights = target[members], weight[members]
+        low, high = np.minimum.reduceat(targets, starts), np.maximum.reduceat(targets, starts)
+        mass = np.add.reduceat(weights, starts)
+        value = np.clip(np.add.reduceat(weights * targets, starts) / mass, low, high)
+        residual[members] = weights * (targets - value.repeat(sizes))
+
+        feature, threshold, gain = np.full(len(nodes), LEAF, np.int32), np.zeros(len(nodes)), np.zeros(len(nodes))
+        tried = (low < high) & settings.may_split(nodes, sizes)
+        if tried.any():
+            side[members[~tried.repeat(sizes)]] = _DONE
+            remaining = sizes[tried].sum()
+            for order in orders:
+                order[:remaining] = _regroup(order, side)
+            orders = orders[:, :remaining]
+            best = _best_splits(inputs, orders, residual, weight, sizes[tried], mass[tried], settings.min_leaf)
+            feature[tried], threshold[tried], gain[tried] = best
+        columns = {"feature": feature, "threshold": threshold, "value": value, "rows": sizes, "gain": gain}
+        levels.append(pa.table({"tree": trees, "node": nodes, **columns}))
+
+        split = feature != LEAF
+        goes_right = inputs[feature.repeat(sizes), members] > threshold.repeat(sizes)
+        side[members] = np.where(split.repeat(sizes), _LEFT + goes_right, _DONE)
+        members = _regroup(members, side)
+        right_sizes = np.add.reduceat(goes_right, starts, dtype=np.int64)[split]
+        sizes = np.r_[sizes[split] - right_sizes, right_sizes]
+        trees, nodes = np.tile(trees[split], 2), np.r_[2 * nodes[split], 2 * nodes[split] + 1]
+    return pa.concat_tables(levels).combine_chunks()
+
+
+def _regroup(order: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """The rows of all left children, then those of all right children."""
+    sides = side.take(order)
+    return np.concatenate([order.compress(sides == _LEFT), order.compress(sides == _RIGHT)])
+
+
+def _best_splits(
+    inputs: np.ndarray,
+    orders: np.ndarray,
+    residual: np.ndarray,
+    weight: np.ndarray,
+    sizes: np.ndarray,
+    mass: np.ndarray,
+    min_leaf: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best feature, threshold and gain.
+
+    A node's residuals add up to 0, so one running sum over all nodes gives every left side's total ``s``, and a
+    cut removes a squared error of ``s**2 * mass / (left mass * right mass)``.
+    """
+    starts = np.cumsum(sizes) - sizes
+    left_rows = np.arange(orders.shape[1]) - starts.repeat(sizes) + 1
+    allowed = (left_rows >= min_leaf) & (sizes.repeat(sizes) - left_rows >= min_leaf)
+    mass_before = (np.cumsum(mass) - mass).repeat(sizes)
+    # The extra 1 keeps the divisor positive behind a node's last row, where no cut is allowed anyway.
+    mass_through = np.cumsum(mass).repeat(sizes) + ~allowed
+
+    best, best_feature = np.zeros(len(allowed)), np.zeros(len(allowed), np.int32)
+    for feature, (column, order) in enumerate(zip(inputs, orders, strict=True)):
+        values, running_mass = column.take(order), weight.take(order).cumsum()
+        score = np.square(residual.take(order).cumsum())
+        score /= (running_mass - mass_before) * (mass_through - running_mass)
+        score[:-1] *= values[:-1] != values[1:]
+        np.putmask(best_feature, score > best, feature)
+        np.maximum(best, score, out=best)
+    best *= allowed
+
+    node_best = np.maximum.reduceat(best, starts)
+    winners = np.flatnonzero(best == node_best.repeat(sizes))
+    cut = winners[np.searchsorted(winners, starts)]
+    feature = best_feature[cut]
+    below, above = (inputs[feature, orders[feature, at]].astype(np.float64) for at in (cut, cut + 1))
+    middle = below / 2 + above / 2
+    return np.where(node_best > 0, feature, LEAF), np.where(middle < above, middle, below), node_best * mass
+
+
+def link_nodes(nodes: pa.Table) -> SimpleNamespace:
+    """Lay whole trees out as arrays for :func:`walk`. A leaf is its own left child and sends every row there."""
+    columns = {name: nodes[name].to_numpy() for name in ("tree", "node", "feature", "threshold", "value", "rows")}
+    keys = columns["tree"].astype(np.int64) << 32 | columns["node"]
+    order = keys.argsort()
+    linked, keys = SimpleNamespace(**{name: column[order] for name, column in columns.items()}), keys[order]
+    is_leaf = linked.feature == LEAF
+    linked.left = np.where(is_leaf, np.arange(len(keys)), np.searchsorted(keys, keys + linked.node)).astype(np.int32)
+    linked.threshold[is_leaf] = np.inf
+    linked.roots = np.flatnonzero(linked.node == ROOT)
+    return linked
+
+
+def walk(linked: SimpleNamespace, root: int, rows: np.ndarray) -> np.ndarray:
+    """Where each row stands at each depth of one tree; the result's last line holds the rows' leaves."""
+    path, row_numbers = [np.full(len(rows), root)], np.arange(len(rows))
+    while True:
+        at = path[-1]
+        below = linked.left[at] + (rows[row_numbers, linked.feature[at]] > linked.threshold[at])
+        if np.array_equal(below, at):
+            return np.stack(path)
+        path.append(below)
