@@ -7,6 +7,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from marketmood.session import build_session
 from marketmood.stages.forecast import NEXT_DAY, SAME_DAY
 from marketmood.stages.layout import Layout
@@ -25,11 +27,13 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     return parser.parse_args(arguments)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the requested stages, in the given session or a new one."""
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketmood").setLevel(logging.INFO)
-    run = Run(build_session(), options.input, Layout(options.output), options.as_of, PROTOCOLS[options.protocol])
+    spark = spark or build_session()
+    run = Run(spark, options.input, Layout(options.output), options.as_of, PROTOCOLS[options.protocol])
     if options.stage == "all":
         run.resume()
     else:

@@ -18,7 +18,8 @@ _DIGIT = r"\p{Nd}"
 
 _WORD_CHARACTER = rf"[^{_SPACE}{QUOTATION_MARKS}]"
 _FUSED_HEAD = rf"(?=(?:{'|'.join(FUSED_WORDS)})(?!{_WORD_CHARACTER}))..."
-_TOKEN = rf"{_FUSED_HEAD}|{_WORD_CHARACTER}+|[{QUOTATION_MARKS}]"
+# Plain spaces and ASCII words are settled first, which halves the time: Java's Unicode classes are slow.
+_TOKEN = rf"(?! )(?:{_FUSED_HEAD}|[a-z]++(?= )|{_WORD_CHARACTER}+|[{QUOTATION_MARKS}])"
 
 
 def lower_text(text: Column) -> Column:

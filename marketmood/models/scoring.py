@@ -11,16 +11,16 @@ from marketmood.functions.labels import most_probable_label
 from marketmood.models.sentiment_model import SentimentModel
 from marketmood.operators.cleaning import Lexicon
 from marketmood.operators.news import accept_articles
-from marketmood.sources.tables import read_table
+from marketmood.operators.watchlist import Watchlist
 
 NO_LABEL = "none"
 
 
 @dataclass(frozen=True)
 class NewsScorer:
-    """The word lists and the classifier are prepared once, however many batches are scored."""
+    """Watchlist, word lists and classifier are prepared once, however many batches are scored."""
 
-    watchlist: DataFrame
+    watchlist: Watchlist
     lexicon: Lexicon
     model: SentimentModel
 
@@ -28,7 +28,7 @@ class NewsScorer:
     def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> NewsScorer:
         """Read watchlist and word lists from ``data_dir``, and the classifier from ``model_dir`` or there too."""
         model = SentimentModel.load(spark, model_dir or data_dir)
-        return cls(read_table(spark, data_dir, "watchlist"), Lexicon.load(spark, data_dir), model)
+        return cls(Watchlist.load(spark, data_dir), Lexicon.load(spark, data_dir), model)
 
     def score_feed(self, feed: DataFrame) -> DataFrame:
         """Parse, filter, clean and score. Rows with a bad date, an unwatched ticker or no words drop out."""

@@ -131,14 +131,16 @@ def _best_splits(
     # The extra 1 keeps the divisor positive behind a node's last row, where no cut is allowed anyway.
     mass_through = np.cumsum(mass).repeat(sizes) + ~allowed
 
+    # As one complex number, a row's weight and residual are gathered and added up in a single pass.
+    pairs = weight + 1j * residual
     best, best_feature = np.zeros(len(allowed)), np.zeros(len(allowed), np.int32)
     for feature, (column, order) in enumerate(zip(inputs, orders, strict=True)):
-        values, running_mass = column.take(order), weight.take(order).cumsum()
-        score = np.square(residual.take(order).cumsum())
-        score /= (running_mass - mass_before) * (mass_through - running_mass)
-        score[:-1] *= values[:-1] != values[1:]
-        np.putmask(best_feature, score > best, feature)
-        np.maximum(best, score, out=best)
+        values = column.take(order)
+        cuts = np.flatnonzero(values[:-1] != values[1:])
+        running = pairs.take(order).cumsum().take(cuts)
+        score = running.imag**2 / ((running.real - mass_before.take(cuts)) * (mass_through.take(cuts) - running.real))
+        better = np.flatnonzero(score > best.take(cuts))
+        best[cuts[better]], best_feature[cuts[better]] = score[better], feature
     best *= allowed
 
     node_best = np.maximum.reduceat(best, starts)

@@ -36,7 +36,14 @@ def cleaned_tokens(column: str = "processed_text") -> Column:
     return F.split(column, " ")
 
 
-@dataclass(frozen=True)
+def with_content_tokens(rows: DataFrame, stop_words: DataFrame, column: str = "text") -> DataFrame:
+    """Add ``tokens``, without stop words and not yet lemmatized, and the number of stop words ``removed``."""
+    tokenized = rows.withColumn("_all_tokens", raw_tokens(column))
+    filtered = TokenMap.removing(stop_words.select("word")).apply(tokenized, F.col("_all_tokens"), "tokens")
+    return filtered.withColumn("removed", F.size("_all_tokens") - F.size("tokens")).drop("_all_tokens")
+
+
+@dataclass(frozen=True, eq=False)
 class Lexicon:
     """The word lists behind the cleaner.
 
@@ -80,12 +87,6 @@ class Lexicon:
         replaced = self.inflections().withColumnRenamed("lemma", "value").join(removed, "token", "left_anti")
         return TokenMap(replaced.unionByName(removed))
 
-    def with_content_tokens(self, rows: DataFrame, column: str = "text") -> DataFrame:
-        """Add ``tokens``, without stop words and not yet lemmatized, and the number of stop words ``removed``."""
-        tokenized = rows.withColumn("_all_tokens", raw_tokens(column))
-        filtered = TokenMap.removing(self.stop_words.select("word")).apply(tokenized, F.col("_all_tokens"), "tokens")
-        return filtered.withColumn("removed", F.size("_all_tokens") - F.size("tokens")).drop("_all_tokens")
-
     def with_processed_text(self, rows: DataFrame, column: str = "text", target: str = "processed_text") -> DataFrame:
         """Add the cleaned text, which is empty where nothing is left."""
         return self._rewrites.apply(rows, raw_tokens(column), target).withColumn(target, F.array_join(target, " "))

@@ -28,21 +28,28 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_in_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars and numeric arrays against the broadcast budget."""
-    sizes = [str(_ROW_OVERHEAD_BYTES)]
+def measure_bytes(table: DataFrame) -> int:
+    """The memory that a table of scalars and numeric arrays takes as a hash map; 0 only if it is empty."""
+    sizes = [f"{_ROW_OVERHEAD_BYTES}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             sizes.append(f"coalesce(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"coalesce(8 * array_size({field.name}), 0)")
+            sizes.append(f"coalesce(8L * array_size({field.name}), 0)")
     [(total,)] = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
-    return total <= broadcast_budget(table.sparkSession)
+    return total
 
 
-def join_lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that tolerates a large ``table`` and any skew in ``facts``."""
-    if fits_in_broadcast(table):
+def fits_in_broadcast(table: DataFrame, measured: int | None = None) -> bool:
+    """Whether a table is within the broadcast budget. It is measured unless that has been done already."""
+    return (measure_bytes(table) if measured is None else measured) <= broadcast_budget(table.sparkSession)
+
+
+def join_lookup(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", measured: int | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that tolerates a large ``table`` of distinct keys and skewed ``facts``."""
+    if fits_in_broadcast(table, measured):
         return facts.join(F.broadcast(table), key, how)
     return _join_around_hot_keys(facts, table, key, how)
 

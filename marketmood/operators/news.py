@@ -10,42 +10,33 @@ from pyspark.sql import functions as F
 from marketmood.functions.dates import publication_day, utc_month
 from marketmood.functions.text import empty_to_null
 from marketmood.operators.cleaning import Lexicon
-from marketmood.operators.lookup import join_lookup
+from marketmood.operators.watchlist import Watchlist
 from marketmood.schemas import RAW_NEWS, require_columns
 
 # The feed column behind each text field of an article.
 FEED_COLUMNS = {"ticker": "related", "headline": "headline", "text": "summary", "url": "url", "source": "source"}
 
 
-def keep_watched(rows: DataFrame, watchlist: DataFrame, column: str = "ticker") -> DataFrame:
-    """The rows whose ``column`` equals a watchlist ticker exactly."""
-    tickers = watchlist.select(F.col("ticker").alias(column))
-    return join_lookup(rows, tickers, column, "left_semi").select(*rows.columns)
-
-
-def accept_articles(feed: DataFrame, watchlist: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def accept_articles(feed: DataFrame, watchlist: Watchlist, carry: Sequence[str] = ()) -> DataFrame:
     """The feed rows with a valid publication time and a watched ticker, as articles.
 
     An empty watchlist keeps every ticker. Empty strings become null. ``carry`` names further columns to keep.
     """
     require_columns(feed.columns, [*RAW_NEWS.names, *carry], "The news feed")
-    watched = feed if watchlist.isEmpty() else keep_watched(feed, watchlist, "related")
+    watched = feed if watchlist.is_empty else watchlist.keep(feed, "related")
     fields = [empty_to_null(F.col(source)).alias(name) for name, source in FEED_COLUMNS.items()]
     articles = watched.select("news_id", publication_day(F.col("datetime")).alias("date"), *fields, *carry)
     return articles.where("date IS NOT NULL")
 
 
-def with_outcome(feed: DataFrame, watchlist: DataFrame, lexicon: Lexicon) -> DataFrame:
+def with_outcome(feed: DataFrame, watchlist: Watchlist, lexicon: Lexicon) -> DataFrame:
     """Add ``outcome``: the first of ``bad_date``, ``unwatched_ticker`` and ``empty_text`` to apply, or ``kept``."""
-    if watchlist.isEmpty():
-        marked = feed.withColumn("_watched", F.lit(True))
-    else:
-        tickers = watchlist.selectExpr("ticker AS related", "true AS _watched").distinct()
-        marked = join_lookup(feed, tickers, "related", "left")
-
-    undated = publication_day(F.col("datetime")).isNull()
-    early_reason = F.when(undated, "bad_date").when(F.col("_watched").isNull(), "unwatched_ticker")
-    screened = marked.withColumn("_reason", early_reason).selectExpr("*", "IF(_reason IS NULL, summary, '') AS _text")
+    undated, watched = publication_day(F.col("datetime")).isNull(), F.col("_listed") | F.lit(watchlist.is_empty)
+    screened = (
+        watchlist.mark(feed, "related", "_listed")
+        .withColumn("_reason", F.when(undated, "bad_date").when(~watched, "unwatched_ticker"))
+        .withColumn("_text", F.when(F.col("_reason").isNull(), F.col("summary")))
+    )
     outcome = "coalesce(_reason, IF(_text = '', 'empty_text', 'kept')) AS outcome"
     return lexicon.with_processed_text(screened, "_text", "_text").select(*feed.columns, F.expr(outcome))
 

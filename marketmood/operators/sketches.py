@@ -27,9 +27,10 @@ def quantiles_sql(column: str, probabilities: Sequence[float], accuracy: int = Q
 def column_deciles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The nine deciles of each column, as ``feature``, ``decile``, ``n`` and ``estimate``, in one pass."""
     tenths = [decile / 10 for decile in range(1, 10)]
-    summary = rows.selectExpr("count(*) AS n", *(f"{quantiles_sql(name, tenths)} AS {name}" for name in columns))
     return (
-        summary.unpivot("n", list(columns), "feature", "estimates")
+        rows.unpivot([], list(columns), "feature", "value")
+        .groupBy("feature")
+        .agg(F.count("*").alias("n"), F.expr(quantiles_sql("value", tenths)).alias("estimates"))
         .selectExpr("feature", "n", "posexplode(estimates) AS (place, estimate)")
         .selectExpr("feature", "place + 1 AS decile", "n", "estimate")
     )

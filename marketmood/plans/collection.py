@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from marketmood.functions.dates import publication_day, publication_format
 from marketmood.operators.cleaning import Lexicon
 from marketmood.operators.news import monthly_outcomes, with_outcome
+from marketmood.operators.watchlist import Watchlist
 from marketmood.plans.inputs import DEFAULT_AS_OF
 from marketmood.sources.raw_inputs import read_feed, read_price_files
-from marketmood.sources.tables import read_table, write_table
+from marketmood.sources.tables import write_table
 from marketmood.stages.collect import Collector
 from marketmood.stages.layout import Layout
 from marketmood.workspace import materialize
@@ -66,7 +67,7 @@ def parse_news_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the feed rows that never reach scoring, with their reason, and count outcomes per month."""
-    watchlist, lexicon = read_table(spark, data_dir, "watchlist"), Lexicon.load(spark, data_dir)
+    watchlist, lexicon = Watchlist.load(spark, data_dir), Lexicon.load(spark, data_dir)
     feed = read_feed(spark, data_dir)
     # Only rejected rows are kept whole; of the others, the report needs no more than the arrival time.
     rejected_row = F.when(F.col("outcome") != "kept", F.struct(*feed.columns)).alias("rejected")

@@ -12,6 +12,7 @@ from marketmood.operators.cleaning import Lexicon
 from marketmood.operators.corpus import build_corpus, decode_posts, parse_phrases
 from marketmood.operators.daily_sentiment import summarize_days
 from marketmood.operators.news import accept_articles
+from marketmood.operators.watchlist import Watchlist
 from marketmood.sources.raw_inputs import read_coded_posts, read_downloads, read_feed, read_phrase_lines
 from marketmood.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def load_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's dated articles about watched tickers."""
-    return accept_articles(read_feed(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+    return accept_articles(read_feed(spark, data_dir), Watchlist.load(spark, data_dir))
 
 
 def load_corpora(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

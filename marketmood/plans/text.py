@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketmood.functions.dates import utc_month
 from marketmood.functions.text import normalize_text
 from marketmood.operators import sketches, vocabulary
-from marketmood.operators.cleaning import Lexicon
+from marketmood.operators.cleaning import Lexicon, with_content_tokens
 from marketmood.operators.corpus import build_corpus, label_counts
 from marketmood.operators.splits import with_stratified_split
 from marketmood.plans.inputs import load_corpora, load_corpus
@@ -31,7 +31,7 @@ def normalize_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary's tokens without stop words, in order, and how many stop words went."""
-    tokenized = Lexicon.load(spark, data_dir).with_content_tokens(read_feed(spark, data_dir), "summary")
+    tokenized = with_content_tokens(read_feed(spark, data_dir), read_table(spark, data_dir, "stop_words"), "summary")
     return tokenized.select("news_id", "tokens", "removed")
 
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructField, StructType
 from marketmood.schemas import BARS, STRING, require_columns
 from marketmood.sources.files import require_paths
 
+# A Unicode noncharacter, for the reader's markers that cannot be switched off.
+_NEVER_IN_TEXT = chr(0xFDD0)
+
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -24,8 +27,9 @@ _READ_OPTIONS = {
     "multiLine": True,
     # A file whose header differs from the schema is an error instead of being bound by position.
     "enforceSchema": False,
-    # With a Unicode noncharacter as the null marker, only a bare empty field is null and "" stays a string.
-    "nullValue": "﷐",
+    # By default "" would be read as null, and NUL characters inside quotes would be taken for escapes.
+    "nullValue": _NEVER_IN_TEXT,
+    "charToEscapeQuoteEscaping": _NEVER_IN_TEXT,
     "recursiveFileLookup": True,
 }
 

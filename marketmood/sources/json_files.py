@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from marketmood.functions.numbers import finite_or_null
 from marketmood.schemas import ARCHIVED_ARTICLES, DATE, DOUBLE, INPUT_TABLES, STRING, require_columns
 from marketmood.sources.files import require_paths
 
+# A reader must hold a whole array in memory, so array files are kept small.
+RECORDS_PER_ARRAY = 20_000
+
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write one record per line, with ISO dates and explicit nulls, in place of any earlier files."""
@@ -28,28 +32,28 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
-def _bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition's lines of records into the lines of one JSON array."""
-    yield pa.record_batch({"line": ["["]})
-    started = False
-    for batch in batches:
-        records = batch["line"].cast(pa.string())
-        if len(records) and not started:
-            yield pa.record_batch({"line": records[:1]})
-            records, started = records[1:], True
-        yield pa.record_batch({"line": pc.binary_join_element_wise(",", records, "")})
-    yield pa.record_batch({"line": ["]"]})
-
-
-def write_json_arrays(rows: DataFrame, path: str) -> None:
-    """Write each partition as one JSON array, for tools that expect a single document per file.
+def write_json_arrays(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_ARRAY) -> None:
+    """Write files that each hold one JSON array, for tools that expect a single document per file.
 
     Dates become midnight timestamps. NaN and infinities, which JSON lacks, become null.
     """
+
+    def bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for batch in batches:
+            place = (written + np.arange(batch.num_rows)) % records_per_file
+            opening, closing = pc.if_else(place == 0, "[\n", ","), pc.if_else(place == records_per_file - 1, "\n]", "")
+            lines = pc.binary_join_element_wise(opening, batch["line"].cast(pa.string()), closing, "")
+            yield pa.record_batch({"line": lines})
+            written += batch.num_rows
+        if written == 0 or written % records_per_file:
+            yield pa.record_batch({"line": ["]" if written else "[]"]})
+
     finite = {field.name: finite_or_null(F.col(field.name)) for field in rows.schema if field.dataType == DOUBLE}
     options = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd'T00:00:00.000'"}
     records = rows.withColumns(finite).select(F.to_json(F.struct("*"), options).alias("line"))
-    records.mapInArrow(_bracket, "line string").write.mode("overwrite").text(path)
+    lines = rows.sparkSession.sql("SELECT '[]'") if rows.isEmpty() else records.mapInArrow(bracket, "line string")
+    lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> DataFrame:

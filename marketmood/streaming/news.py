@@ -11,6 +11,7 @@ from marketmood.incremental.table import BY_QUARTER, StoredTable
 from marketmood.models.scoring import NewsScorer
 from marketmood.operators.daily_sentiment import summarize_days
 from marketmood.operators.news import accept_articles
+from marketmood.operators.watchlist import Watchlist
 from marketmood.schemas import (
     DAY,
     DAY_KEY,
@@ -30,7 +31,7 @@ from marketmood.streaming.micro_batches import DRAIN, Pace, arriving_files, star
 class NewsIngestion:
     """Appends arriving feed rows as dated articles for watched tickers, noting how many days late each came."""
 
-    def __init__(self, spark: SparkSession, path: str, watchlist: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str, watchlist: Watchlist) -> None:
         self.table, self._watchlist = StoredTable(spark, path, schema_of(NEWS, days_late=INT)), watchlist
 
     def start(self, feed_dir: str, pace: Pace = DRAIN) -> StreamingQuery:

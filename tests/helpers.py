@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 from marketmood.schemas import INPUT_TABLES
@@ -60,3 +64,39 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
     assert_same_rows(result, rows)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """Check that a plan has no all-pairs join and no row-at-a-time Python."""
+    plan = physical_plan(result)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, plan
+
+
+def rank_correlation(predictions: pd.DataFrame) -> float:
+    """Spearman's correlation of the columns ``actual`` and ``predicted``."""
+    return predictions["actual"].rank().corr(predictions["predicted"].rank())
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, after: bool = False) -> None:
+    """Make the next call of a function raise ``Stopped``, instead of running or just ``after`` it has run."""
+    original = getattr(owner, name)
+
+    def stop(*arguments: object) -> None:
+        monkeypatch.setattr(owner, name, original)
+        if after:
+            original(*arguments)
+        raise Stopped
+
+    monkeypatch.setattr(owner, name, stop)
