@@ -45,7 +45,8 @@ class FeatureStore:
     SCHEMA = schema_of(FEATURE_TABLE, first_load=LONG)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._bars, self._sentiment = BarStore(spark, f"{path}/bars"), SentimentStore(spark, f"{path}/sentiment")
+        self._bars = BarStore(spark, f"{path}/bars")
+        self._sentiment = SentimentStore(spark, f"{path}/sentiment")
         self.table = StoredTable(spark, f"{path}/features", self.SCHEMA, DAY_KEY, BY_QUARTER)
 
     def refresh(self, downloads: DataFrame, scored: DataFrame, load: int) -> None:
@@ -95,7 +96,10 @@ class RollingForecastStore:
     SCHEMA = schema_of(ticker=STRING, date=DATE, close=DOUBLE, rsi=DOUBLE, predicted=DOUBLE)
 
     def __init__(self, spark: SparkSession, path: str, model: ReturnModel, daily: DataFrame, start: date) -> None:
-        self._bars, self._model, self._daily, self._start = BarStore(spark, f"{path}/bars"), model, daily, start
+        self._bars = BarStore(spark, f"{path}/bars")
+        self._model = model
+        self._daily = daily
+        self._start = start
         self.table = StoredTable(spark, f"{path}/forecasts", self.SCHEMA, DAY_KEY, BY_QUARTER)
 
     def refresh(self, downloads: DataFrame, load: int) -> None:

@@ -9,7 +9,10 @@ from marketmood.incremental.table import BY_QUARTER, StoredTable
 from marketmood.models.scoring import NewsScorer
 from marketmood.operators.bars import newest_values, resolve_versions
 from marketmood.operators.daily_sentiment import TOTALS, added_totals, as_measures, daily_totals
-from marketmood.schemas import BAR_VALUES, BARS, DAY, DAY_KEY, DOUBLE, INT, LONG, SCORED_ARTICLES, schema_of
+from marketmood.operators.lookup import fits_in_broadcast
+from marketmood.operators.news import accept_articles
+from marketmood.schemas import BAR_VALUES, BARS, DAY, DAY_KEY, DOUBLE, INT, LONG, SCORED_ARTICLES, SCORES, schema_of
+from marketmood.workspace import materialize
 
 
 class BarStore:
@@ -64,15 +67,34 @@ class SentimentStore:
 
 
 class ScoredArticleStore:
-    """Scored articles, each scored exactly once."""
+    """Scored articles, each scored exactly once.
+
+    Articles without any word left are stored too, without scores, so that later runs need not clean them again.
+    """
 
     SCHEMA = schema_of(SCORED_ARTICLES, run_number=INT)
 
     def __init__(self, spark: SparkSession, path: str, scorer: NewsScorer) -> None:
-        self.table, self._scorer = StoredTable(spark, path, self.SCHEMA), scorer
+        self.table = StoredTable(spark, path, self.SCHEMA)
+        self._scorer = scorer
 
     def add_unseen(self, feed: DataFrame, run_number: int) -> None:
-        """Score and append the feed rows whose ``news_id`` is not stored yet."""
-        if not self.table.has_applied(run_number):
-            unseen = feed.join(self.table.read().select("news_id"), "news_id", "left_anti")
-            self.table.append(self._scorer.score_feed(unseen).withColumn("run_number", F.lit(run_number)), run_number)
+        """Score and append the feed's articles whose ``news_id`` is not stored yet."""
+        if self.table.has_applied(run_number):
+            return
+        # Only ids are compared with the store. Their range then lets the scan skip the text of older articles.
+        articles = accept_articles(feed, self._scorer.watchlist)
+        new_ids = materialize(articles.select("news_id").join(self.table.read(), "news_id", "left_anti"))
+        [(first, last)] = new_ids.agg(F.min("news_id"), F.max("news_id")).collect()
+        if first is None:
+            return
+        wanted = F.broadcast(new_ids) if fits_in_broadcast(new_ids) else new_ids.hint("merge")
+        unseen = articles.where(F.col("news_id").between(first, last)).join(wanted, "news_id", "left_semi")
+
+        scored = self._scorer.model.score(self._scorer.lexicon.with_processed_text(unseen))
+        scores = {name: F.when(F.col("processed_text") != "", F.col(name)) for name in SCORES.names}
+        self.table.append(scored.withColumns({**scores, "run_number": F.lit(run_number)}), run_number)
+
+    def articles(self) -> DataFrame:
+        """The scored articles with the number of the run that added each."""
+        return self.table.read().where("processed_text != ''")

@@ -37,7 +37,8 @@ def hold_out(examples: DataFrame, order: Order = "date") -> Holdout | None:
 
 def walk_forward(examples: DataFrame, settings: ForestSettings = STANDARD_FOREST, folds: int = FOLDS) -> DataFrame:
     """Predict each of the calendar's expanding folds with a forest fitted on all earlier dates."""
-    spark, numbered = examples.sparkSession, line_up(examples, "date")
+    spark = examples.sparkSession
+    numbered = line_up(examples, "date")
     splits = expanding_folds(numbered.size, folds)
 
     def predict_fold(fold: int) -> DataFrame:

@@ -26,6 +26,7 @@ from marketmood.models.trees import LEAF, NODE_SCHEMA, ROOT, ForestSettings, Sam
 from marketmood.operators.lookup import broadcast_budget
 from marketmood.operators.sketches import quantiles_sql
 from marketmood.operators.vectors import as_matrix
+from marketmood.sources.tables import write_table
 from marketmood.workspace import materialize
 
 # The most rows of one node that are brought together in a task.
@@ -36,7 +37,7 @@ BINS = 256
 BATCH_ROWS = 32_768
 
 _MAX_TREES_PER_BATCH = 12
-_PARTITION_ROWS = 2_000_000
+_PARTITION_ROWS = 750_000
 _CHUNK_ROWS = 500_000
 _CROWN_NODE_BYTES = 64
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
@@ -87,7 +88,8 @@ def _route(chunk: np.ndarray, crown: Broadcast, seed: int) -> Iterator[tuple[int
 
 
 def _with_real_thresholds(nodes: pa.Table, edges: np.ndarray) -> pa.Table:
-    feature, last_left_bin = nodes["feature"].to_numpy(), nodes["threshold"].to_numpy().astype(int)
+    feature = nodes["feature"].to_numpy()
+    last_left_bin = nodes["threshold"].to_numpy().astype(int)
     thresholds = np.where(feature == LEAF, 0.0, edges[feature, last_left_bin])
     return nodes.set_column(nodes.column_names.index("threshold"), "threshold", pa.array(thresholds))
 
@@ -100,7 +102,8 @@ class BinnedExamples:
     """
 
     def __init__(self, examples: DataFrame, width: int, task_rows: int = TASK_ROWS) -> None:
-        self._spark, self._task_rows = examples.sparkSession, task_rows
+        self._spark = examples.sparkSession
+        self._task_rows = task_rows
         self._layout = layout = np.dtype([("key", np.uint64), ("target", np.float64), ("bins", np.uint8, (width,))])
 
         steps = [step / (BINS - 1) for step in range(BINS)]
@@ -112,27 +115,36 @@ class BinnedExamples:
         self.size, self._edges = 0, np.full((width, BINS - 1), np.inf)
         for feature, size, quantiles in per_input.collect():
             levels = np.unique(quantiles)
-            self.size, self._edges[feature, : len(levels) - 1] = size, levels[:-1] / 2 + levels[1:] / 2
+            self.size = size
+            self._edges[feature, : len(levels) - 1] = levels[:-1] / 2 + levels[1:] / 2
         edges = self._edges
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 block = np.empty(batch.num_rows, layout)
-                block["key"], block["target"] = batch["key"].to_numpy(), batch["target"].to_numpy()
+                block["key"] = batch["key"].to_numpy()
+                block["target"] = batch["target"].to_numpy()
                 for feature, values in enumerate(as_matrix(batch["inputs"], width).T):
                     block["bins"][:, feature] = np.searchsorted(edges[feature], values)
                 yield pa.record_batch({"block": [block.tobytes()]})
 
         self._blocks = materialize(examples.select("key", "inputs", "target").mapInArrow(pack, "block binary"))
 
-    def grow(self, settings: ForestSettings) -> DataFrame:
-        """The node table of a forest. Trees are grown in waves whose crowns fit the broadcast budget."""
+    def grow(self, settings: ForestSettings, folder: str | None = None) -> DataFrame:
+        """The node table of a forest, written to ``folder`` or else checkpointed.
+
+        Trees are grown in waves whose crowns together fit the broadcast budget.
+        """
         if self.size == 0:
             raise ValueError("A forest needs at least one training row.")
-        crown_nodes = min(2 ** (settings.max_depth + 1), 1 + 2 * settings.max_depth * (self.size // self._task_rows))
+        large_nodes_per_level = self.size // self._task_rows
+        crown_nodes = min(2 ** (settings.max_depth + 1), 1 + 2 * settings.max_depth * large_nodes_per_level)
         wave = max(1, broadcast_budget(self._spark) // (crown_nodes * _CROWN_NODE_BYTES))
-        waves = (range(first, min(first + wave, settings.trees)) for first in range(0, settings.trees, wave))
-        return reduce(DataFrame.unionByName, (self._grow_wave(trees, settings) for trees in waves))
+        stored = []
+        for first in range(0, settings.trees, wave):
+            nodes = self._grow_wave(range(first, min(first + wave, settings.trees)), settings)
+            stored.append(write_table(nodes, f"{folder}/from-tree-{first}") if folder else materialize(nodes))
+        return reduce(DataFrame.unionByName, stored)
 
     def _grow_wave(self, trees: range, settings: ForestSettings) -> DataFrame:
         crown = {(tree, ROOT): _Node(tree, ROOT, rows=self.size) for tree in trees}
@@ -149,7 +161,7 @@ class BinnedExamples:
         if finished:
             top = _with_real_thresholds(pa.Table.from_pylist(finished), self._edges)
             nodes = nodes.unionByName(self._spark.createDataFrame(top, NODE_SCHEMA))
-        return materialize(nodes)
+        return nodes
 
     def _share(self, crown: dict[tuple[int, int], _Node], wanted: set[tuple[int, int]]) -> Broadcast:
         linked = link_nodes(pa.Table.from_pylist([node._asdict() for node in crown.values()]))
@@ -163,7 +175,8 @@ class BinnedExamples:
         def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in _chunks(batches, layout):
                 for tree, nodes, rows, counts in _route(chunk, crown, seed):
-                    first_cell, weighted = nodes.astype(np.int64) * BINS, counts * rows["target"]
+                    first_cell = nodes.astype(np.int64) * BINS
+                    weighted = counts * rows["target"]
                     for feature, bins in enumerate(rows["bins"].T):
                         slots, cells = pd.factorize(first_cell + bins)
                         yield pa.record_batch(

@@ -1,0 +1,51 @@
+"""Growing a forest with MLlib and turning it into the library's node table."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketmood.models.trees import LEAF, NODE_SCHEMA, ROOT, ForestSettings
+from marketmood.sources.files import scratch_folder
+from marketmood.workspace import materialize
+
+
+def grow_with_mllib(examples: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The node table of a forest grown by MLlib. ``min_split`` and ``min_leaf`` have no counterpart there."""
+    spark = examples.sparkSession
+    learner = RandomForestRegressor(
+        labelCol="target",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy="all",
+        seed=settings.seed,
+    )
+    model = learner.fit(examples.select(array_to_vector(F.col("inputs")).alias("features"), "target"))
+    # A saved model is the only public way to the nodes.
+    with scratch_folder(spark, "mllib-forest") as folder:
+        model.save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        nodes = saved.where("rawCount > 0").selectExpr(
+            "treeID AS tree",
+            "id",
+            "leftChild",
+            "rightChild",
+            "split.featureIndex AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "prediction AS value",
+            "rawCount AS rows",
+            "greatest(gain, 0) * impurityStats[0] AS gain",
+        )
+        return materialize(nodes.groupBy("tree").applyInPandas(_renumber, NODE_SCHEMA))
+
+
+def _renumber(tree: pd.DataFrame) -> pd.DataFrame:
+    """Replace one tree's child pointers by node numbers. MLlib's ids put parents before their children."""
+    numbers = {0: ROOT}
+    for parent in tree[tree["feature"] != LEAF].sort_values("id").itertuples():
+        numbers[parent.leftChild] = 2 * numbers[parent.id]
+        numbers[parent.rightChild] = 2 * numbers[parent.id] + 1
+    return tree.assign(node=tree["id"].map(numbers)).drop(columns=["id", "leftChild", "rightChild"])

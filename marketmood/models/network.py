@@ -5,17 +5,38 @@ A text is a fixed number of word ids. Their mean embedding feeds one ReLU layer
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from marketmood.operators.lookup import flatten_tokens
-from marketmood.operators.vocabulary import PADDING, PADDING_ID, SEQUENCE_LENGTH, UNKNOWN, UNKNOWN_ID
+from marketmood.operators.splits import SEED
+from marketmood.operators.vocabulary import FIRST_WORD_ID, PADDING, PADDING_ID, SEQUENCE_LENGTH, UNKNOWN, UNKNOWN_ID
+from marketmood.schemas import LABELS
 
 # Adam's usual decay rates for its two moving averages, and its guard against division by zero.
 _ADAM_BETAS, _ADAM_EPSILON = (0.9, 0.999), 1e-7
+# An epoch with more steps than this takes smaller ones, so that shards stay close enough to be averaged.
+_FULL_RATE_STEPS = 100
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """The network's shape and how it is fitted."""
+
+    embedding_width: int = 100
+    hidden_units: int = 64
+    dropout: float = 0.5
+    max_epochs: int = 20
+    patience: int = 5
+    batch_size: int = 32
+    learning_rate: float = 0.02
+    seed: int = SEED
 
 
 class Weights(NamedTuple):
@@ -26,6 +47,25 @@ class Weights(NamedTuple):
     output: np.ndarray
 
 
+def initial_weights(tokens: Sequence[str], settings: TrainingSettings) -> Weights:
+    """Starting weights for the two reserved words, which start at 0, followed by ``tokens``.
+
+    A word's vector is drawn from a hash of the word, so all shards agree on it without any exchange.
+    """
+    random = np.random.default_rng(settings.seed)
+
+    def glorot_layer(units: int, inputs: int) -> np.ndarray:
+        limit = math.sqrt(6 / (units + inputs))
+        return np.column_stack([random.uniform(-limit, limit, (units, inputs)), np.zeros(units)]).astype(np.float32)
+
+    embeddings = np.zeros((FIRST_WORD_ID + len(tokens), settings.embedding_width), np.float32)
+    keys = pd.util.hash_array(np.array(tokens, object), categorize=False)
+    for dimension, salt in enumerate(random.integers(2**64, size=settings.embedding_width, dtype=np.uint64)):
+        embeddings[FIRST_WORD_ID:, dimension] = (pd.util.hash_array(keys ^ salt) / 2.0**64 - 0.5) / 10
+    hidden = glorot_layer(settings.hidden_units, settings.embedding_width)
+    return Weights(embeddings, hidden, glorot_layer(len(LABELS), settings.hidden_units))
+
+
 def index_words(tokens: Sequence[str], embeddings: np.ndarray) -> tuple[dict[str, int], np.ndarray]:
     """Give each word an id, padding and unknown first, and order the embeddings by it."""
     reserved = [tokens.index(PADDING), tokens.index(UNKNOWN)]
@@ -72,41 +112,38 @@ def gradients(weights: Weights, ids: np.ndarray, labels: np.ndarray, kept: np.nd
 
     ``kept`` multiplies the hidden values and carries the dropout.
     """
-    texts, length = ids.shape
-    words, columns = np.unique(ids, return_inverse=True)
-    cells = np.arange(texts)[:, None] * len(words) + columns.reshape(ids.shape)
-    shares = np.bincount(cells.ravel(), minlength=texts * len(words)).reshape(texts, -1) / length
-
-    pooled = shares @ weights.embeddings[words]
-    hidden = np.maximum(_dense(pooled, weights.hidden), 0) * kept
-    output_error = (_softmax(_dense(hidden, weights.output)) - np.eye(len(weights.output))[labels]) / texts
-    hidden_error = output_error @ weights.output[:, :-1] * kept * (hidden > 0)
-    return words, Weights(
-        embeddings=shares.T @ (hidden_error @ weights.hidden[:, :-1]),
-        hidden=hidden_error.T @ np.column_stack([pooled, np.ones(texts)]),
-        output=output_error.T @ np.column_stack([hidden, np.ones(texts)]),
-    )
+    (texts, length) = ids.shape
+    precision = weights.embeddings.dtype
+    text_of, position = np.nonzero(ids != PADDING_ID)
+    words, columns = np.unique(np.r_[PADDING_ID, ids[text_of, position]], return_inverse=True)
+    counts = np.bincount(text_of * len(words) + columns[1:], minlength=texts * len(words)).reshape(texts, -1)
+    counts[:, columns[0]] = length - counts.sum(axis=1)
+    shares = counts.astype(precision) / length
+    ones = np.ones((texts, 1), precision)
+
+    pooled = np.hstack([shares @ weights.embeddings[words], ones])
+    hidden = np.hstack([np.maximum(pooled @ weights.hidden.T, 0) * kept, ones])
+    output_error = (_softmax(hidden @ weights.output.T) - np.eye(len(LABELS), dtype=precision)[labels]) / texts
+    hidden_error = output_error @ weights.output[:, :-1] * kept * (hidden[:, :-1] > 0)
+    word_slopes = shares.T @ (hidden_error @ weights.hidden[:, :-1])
+    return words, Weights(word_slopes, hidden_error.T @ pooled, output_error.T @ hidden)
 
 
 def adam_epoch(
-    weights: Weights,
-    ids: np.ndarray,
-    labels: np.ndarray,
-    random: np.random.Generator,
-    *,
-    batch_size: int,
-    learning_rate: float,
-    dropout: float,
+    weights: Weights, ids: np.ndarray, labels: np.ndarray, settings: TrainingSettings, random: np.random.Generator
 ) -> None:
     """Update ``weights`` in place with one shuffled pass of Adam. A word only moves in batches that contain it."""
-    means, squares = ([np.zeros_like(matrix) for matrix in weights] for _ in _ADAM_BETAS)
-    beta1, beta2 = _ADAM_BETAS
+    (beta1, beta2) = _ADAM_BETAS
+    starts = range(0, len(labels), settings.batch_size)
+    means = [np.zeros_like(matrix) for matrix in weights]
+    squares = [np.zeros_like(matrix) for matrix in weights]
+    learning_rate = settings.learning_rate * math.sqrt(_FULL_RATE_STEPS / max(len(starts), _FULL_RATE_STEPS))
     shuffled = random.permutation(len(labels))
-    for step, start in enumerate(range(0, len(labels), batch_size), start=1):
-        batch = shuffled[start : start + batch_size]
-        kept = (random.random((len(batch), len(weights.hidden))) >= dropout) / (1 - dropout)
+    for step, start in enumerate(starts, start=1):
+        batch = shuffled[start : start + settings.batch_size]
+        kept = (random.random((len(batch), len(weights.hidden))) >= settings.dropout) / np.float32(1 - settings.dropout)
         words, slopes = gradients(weights, ids[batch], labels[batch], kept)
-        rate = learning_rate * np.sqrt(1 - beta2**step) / (1 - beta1**step)
+        rate = learning_rate * math.sqrt(1 - beta2**step) / (1 - beta1**step)
         touched = (words, slice(None), slice(None))
         for matrix, mean, square, rows, slope in zip(weights, means, squares, touched, slopes, strict=True):
             mean[rows] = new_mean = beta1 * mean[rows] + (1 - beta1) * slope

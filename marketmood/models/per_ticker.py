@@ -19,7 +19,8 @@ from marketmood.schemas import DAY_KEY
 
 
 def _fit_and_predict(train: np.ndarray, target: np.ndarray, test: np.ndarray, settings: ForestSettings) -> np.ndarray:
-    random, total = np.random.default_rng(settings.seed), np.zeros(len(test))
+    random = np.random.default_rng(settings.seed)
+    total = np.zeros(len(test))
     batch = max(1, BATCH_ROWS // len(target))
     for first in range(0, settings.trees, batch):
         chances = np.full(len(target), 1 / len(target))
@@ -44,7 +45,8 @@ def forecast_each_ticker(
     def forecast(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("date")
         n_train = holdout(rows.num_rows).test_start
-        matrix, target = as_matrix(rows["inputs"].combine_chunks(), width), rows["actual"].to_numpy()
+        matrix = as_matrix(rows["inputs"].combine_chunks(), width)
+        target = rows["actual"].to_numpy()
         if n_train == 0:
             tested, predicted = rows[:0], np.empty(0)
         else:
@@ -53,12 +55,14 @@ def forecast_each_ticker(
         described = {name: tested[name] for name in (*DAY_KEY, "actual")}
         return pa.table({**described, "n_train": np.full(len(predicted), n_train), "predicted": predicted})
 
-    # Fitting costs far more than the bytes suggest, so adaptive execution must not merge these partitions.
-    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fitting costs far more than the bytes suggest, so the tasks are fixed instead of left to adaptive execution.
+    spark = examples.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     vector = F.array(*inputs).cast("array<double>")
     return (
         examples.select(*DAY_KEY, vector.alias("inputs"), F.col("target").alias("actual"))
-        .repartition(partitions, "ticker")
-        .groupBy("ticker")
+        .withColumn("task", F.pmod(F.hash("ticker"), tasks))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "ticker")
         .applyInArrow(forecast, "ticker string, date date, n_train long, actual double, predicted double")
     )

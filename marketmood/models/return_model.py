@@ -27,7 +27,8 @@ def forest_examples(examples: DataFrame, scaler: Scaler) -> DataFrame:
 
 def rank_importances(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
     """Each input with its position, its importance and its rank by importance, ties by name."""
-    names, ranked = list(shares), sorted(shares, key=lambda name: (-shares[name], name))
+    names = list(shares)
+    ranked = sorted(shares, key=lambda name: (-shares[name], name))
     rows = [(name, names.index(name) + 1, shares[name], rank) for rank, name in enumerate(ranked, start=1)]
     return small_table(spark, rows, "feature string, input_position int, importance double, importance_rank int")
 
@@ -55,7 +56,8 @@ class ReturnModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ReturnModel:
         """Read a model written by :meth:`save`."""
-        scaler_path, forest_path = table_path(folder, "scaler"), table_path(folder, "forest")
+        scaler_path = table_path(folder, "scaler")
+        forest_path = table_path(folder, "forest")
         require_paths(spark, scaler_path, forest_path)
         return cls(Scaler.load(spark, scaler_path), Forest(spark.read.schema(NODE_SCHEMA).parquet(forest_path)))
 

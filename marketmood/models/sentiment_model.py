@@ -31,10 +31,10 @@ def dense_layers(units: Mapping[str, Sequence[float]]) -> tuple[np.ndarray, np.n
     return np.array(hidden, np.float64), np.array([units[label] for label in LABELS], np.float64)
 
 
-def unit_names(hidden_units: int) -> list[str]:
-    """The names of the hidden units (``h00``, ``h01`` and so on), then those of the output units."""
-    digits = max(2, len(str(hidden_units - 1)))
-    return [*(f"h{unit:0{digits}}" for unit in range(hidden_units)), *LABELS]
+def hidden_unit_names(count: int) -> list[str]:
+    """``h00``, ``h01`` and so on: names that sort in the units' order."""
+    digits = max(2, len(str(count - 1)))
+    return [f"h{unit:0{digits}}" for unit in range(count)]
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,7 +55,7 @@ class SentimentModel:
     def save(self, folder: str) -> None:
         """Write vocabulary, weights and label list, replacing an earlier model."""
         spark = self.words.sparkSession
-        named = zip(unit_names(len(self.hidden)), [*self.hidden, *self.output], strict=True)
+        named = zip([*hidden_unit_names(len(self.hidden)), *LABELS], [*self.hidden, *self.output], strict=True)
         units = [(name, row[:-1].tolist(), float(row[-1])) for name, row in named]
         tables = {
             "model_words": self.words,
@@ -78,7 +78,9 @@ class SentimentModel:
         """Add the array of class probabilities. No shuffle is needed unless the vocabulary is too big to broadcast."""
         if self._shared_words is None:
             return self._probabilities_by_join(texts, column, target)
-        shared, hidden, output = self._shared_words, self.hidden, self.output
+        shared = self._shared_words
+        hidden = self.hidden
+        output = self.output
 
         @F.arrow_udf("array<double>")
         def class_probabilities(tokens: pa.Array) -> pa.Array:
@@ -105,7 +107,8 @@ class SentimentModel:
 
         @F.arrow_udf("array<double>")
         def class_probabilities(known: pa.Array, lengths: pa.Array) -> pa.Array:
-            n_tokens, n_known = lengths.to_numpy(), known.value_lengths().to_numpy()
+            n_tokens = lengths.to_numpy()
+            n_known = known.value_lengths().to_numpy()
             total = np.outer(SEQUENCE_LENGTH - n_tokens, reserved[PADDING])
             total += np.outer(n_tokens - n_known, reserved[UNKNOWN])
             np.add.at(total, np.repeat(np.arange(len(known)), n_known), as_matrix(known.flatten(), width))

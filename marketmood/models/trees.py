@@ -62,26 +62,34 @@ def grow_subtrees(sample: Sample, settings: ForestSettings) -> pa.Table:
 
     Each input is sorted once. Splitting regroups the sorted row numbers without disturbing their order.
     """
-    inputs, target, weight = sample.inputs, sample.target, sample.weight.astype(np.float64)
+    inputs = sample.inputs
+    target = sample.target
+    weight = sample.weight.astype(np.float64)
     starts = np.flatnonzero(np.r_[True, (np.diff(sample.tree) != 0) | (np.diff(sample.node) != 0)])
     sizes = np.diff(np.r_[starts, len(target)])
-    trees, nodes = sample.tree[starts].astype(np.int32), sample.node[starts].astype(np.int32)
+    trees = sample.tree[starts].astype(np.int32)
+    nodes = sample.node[starts].astype(np.int32)
     sorted_parts = [
         start + inputs[:, start : start + size].argsort(kind="stable") for start, size in zip(starts, sizes, strict=True)
     ]
     orders = np.hstack(sorted_parts)
-    members, side, residual = np.arange(len(target)), np.full(len(target), _LEFT, np.int8), np.zeros(len(target))
+    members = np.arange(len(target))
+    side = np.full(len(target), _LEFT, np.int8)
+    residual = np.zeros(len(target))
 
     levels = []
     while len(nodes):
         starts = np.cumsum(sizes) - sizes
         targets, weights = target[members], weight[members]
-        low, high = np.minimum.reduceat(targets, starts), np.maximum.reduceat(targets, starts)
+        low = np.minimum.reduceat(targets, starts)
+        high = np.maximum.reduceat(targets, starts)
         mass = np.add.reduceat(weights, starts)
         value = np.clip(np.add.reduceat(weights * targets, starts) / mass, low, high)
         residual[members] = weights * (targets - value.repeat(sizes))
 
-        feature, threshold, gain = np.full(len(nodes), LEAF, np.int32), np.zeros(len(nodes)), np.zeros(len(nodes))
+        feature = np.full(len(nodes), LEAF, np.int32)
+        threshold = np.zeros(len(nodes))
+        gain = np.zeros(len(nodes))
         tried = (low < high) & settings.may_split(nodes, sizes)
         if tried.any():
             side[members[~tried.repeat(sizes)]] = _DONE
@@ -100,7 +108,8 @@ def grow_subtrees(sample: Sample, settings: ForestSettings) -> pa.Table:
         members = _regroup(members, side)
         right_sizes = np.add.reduceat(goes_right, starts, dtype=np.int64)[split]
         sizes = np.r_[sizes[split] - right_sizes, right_sizes]
-        trees, nodes = np.tile(trees[split], 2), np.r_[2 * nodes[split], 2 * nodes[split] + 1]
+        trees = np.tile(trees[split], 2)
+        nodes = np.r_[2 * nodes[split], 2 * nodes[split] + 1]
     return pa.concat_tables(levels).combine_chunks()
 
 
@@ -133,14 +142,16 @@ def _best_splits(
 
     # As one complex number, a row's weight and residual are gathered and added up in a single pass.
     pairs = weight + 1j * residual
-    best, best_feature = np.zeros(len(allowed)), np.zeros(len(allowed), np.int32)
+    best = np.zeros(len(allowed))
+    best_feature = np.zeros(len(allowed), np.int32)
     for feature, (column, order) in enumerate(zip(inputs, orders, strict=True)):
         values = column.take(order)
         cuts = np.flatnonzero(values[:-1] != values[1:])
         running = pairs.take(order).cumsum().take(cuts)
         score = running.imag**2 / ((running.real - mass_before.take(cuts)) * (mass_through.take(cuts) - running.real))
         better = np.flatnonzero(score > best.take(cuts))
-        best[cuts[better]], best_feature[cuts[better]] = score[better], feature
+        best[cuts[better]] = score[better]
+        best_feature[cuts[better]] = feature
     best *= allowed
 
     node_best = np.maximum.reduceat(best, starts)
@@ -157,7 +168,8 @@ def link_nodes(nodes: pa.Table) -> SimpleNamespace:
     columns = {name: nodes[name].to_numpy() for name in ("tree", "node", "feature", "threshold", "value", "rows")}
     keys = columns["tree"].astype(np.int64) << 32 | columns["node"]
     order = keys.argsort()
-    linked, keys = SimpleNamespace(**{name: column[order] for name, column in columns.items()}), keys[order]
+    linked = SimpleNamespace(**{name: column[order] for name, column in columns.items()})
+    keys = keys[order]
     is_leaf = linked.feature == LEAF
     linked.left = np.where(is_leaf, np.arange(len(keys)), np.searchsorted(keys, keys + linked.node)).astype(np.int32)
     linked.threshold[is_leaf] = np.inf
@@ -167,7 +179,8 @@ def link_nodes(nodes: pa.Table) -> SimpleNamespace:
 
 def walk(linked: SimpleNamespace, root: int, rows: np.ndarray) -> np.ndarray:
     """Where each row stands at each depth of one tree; the result's last line holds the rows' leaves."""
-    path, row_numbers = [np.full(len(rows), root)], np.arange(len(rows))
+    path = [np.full(len(rows), root)]
+    row_numbers = np.arange(len(rows))
     while True:
         at = path[-1]
         below = linked.left[at] + (rows[row_numbers, linked.feature[at]] > linked.threshold[at])

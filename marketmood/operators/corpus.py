@@ -12,6 +12,7 @@ from marketmood.functions.labels import decode_label
 from marketmood.functions.text import empty_to_null, strip_white_space
 from marketmood.operators.cleaning import Lexicon
 from marketmood.schemas import LABELS, RAW_POSTS
+from marketmood.workspace import computed_once
 
 # The column that identifies a text within each corpus.
 CORPUS_IDS = {"phrases": "phrase_id", "posts": "post_id"}
@@ -32,12 +33,12 @@ def parse_phrases(lines: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
         )
         for quoted, plain in ((1, 2), (3, 4))
     )
-    return (
+    records = (
         lines.select("phrase_id", F.decode("line", encoding).alias("line"))
         .where((F.trim(line) != "") & line.rlike(_ONE_OR_TWO_FIELDS))
         .select("phrase_id", strip_white_space(label).alias("label"), text.alias("text"))
-        .withColumns({name: empty_to_null(F.col(name)) for name in ("label", "text")})
     )
+    return computed_once(records).withColumns({name: empty_to_null(F.col(name)) for name in ("label", "text")})
 
 
 def decode_posts(*parts: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmood.functions.labels import decode_label
 from marketmood.functions.numbers import correlation
-from marketmood.functions.windows import day_number, earlier, so_far
+from marketmood.functions.windows import day_number, earlier, later, so_far
 from marketmood.schemas import DAY_KEY
 
 
@@ -58,3 +59,22 @@ def lagged_correlations(combined: DataFrame, lags: Sequence[int] = (0, 1, 3, 5))
         .groupBy("ticker", "lag_rows")
         .agg(F.count("*").alias("n"), correlation(F.col("daily_return"), F.col("sentiment")).alias("r"))
     )
+
+
+def next_returns_by_tone(combined: DataFrame) -> DataFrame:
+    """The next trading day's return by the sign of today's sentiment, with days without news as the yardstick."""
+    tone = decode_label(F.signum("avg_sentiment").cast("int") + 1)
+    days = combined.select(
+        F.when(F.col("news_volume") == 0, "no_news").otherwise(tone).alias("tone"),
+        later("daily_return").alias("next_return"),
+    )
+    return (
+        days.where("next_return IS NOT NULL")
+        .groupBy("tone")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("next_return").alias("mean_next_return"),
+            (F.stddev_samp("next_return") / F.sqrt(F.count("*"))).alias("standard_error"),
+            F.avg((F.col("next_return") > 0).cast("double")).alias("up_share"),
+        )
+    )

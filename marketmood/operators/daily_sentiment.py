@@ -53,7 +53,9 @@ def added_totals() -> list[Column]:
 
 def measures_from_totals() -> list[Column]:
     """The nine measures; a mean is null where nothing went into it."""
-    positive, negative, neutral = F.col("count_positive"), F.col("count_negative"), F.col("count_neutral")
+    positive = F.col("count_positive")
+    negative = F.col("count_negative")
+    neutral = F.col("count_neutral")
     derived = {f"prob_{label}_mean": F.try_divide(f"prob_{label}_sum", f"prob_{label}_count") for label in LABELS}
     derived["avg_sentiment"] = F.try_divide(positive - negative, positive + negative + neutral)
     derived["sentiment_spread"] = derived["prob_positive_mean"] - derived["prob_negative_mean"]

@@ -95,7 +95,8 @@ def exponential_averages(spans: Sequence[int] = (10, 50)) -> Indicator:
 
 def relative_strength(period: int = 14) -> Indicator:
     """``rsi``: smoothed gains as a percentage of smoothed moves; null until the price first changes."""
-    gains, losses = DecayedSum(_GAIN, 1 - 1 / period), DecayedSum(_LOSS, 1 - 1 / period)
+    gains = DecayedSum(_GAIN, 1 - 1 / period)
+    losses = DecayedSum(_LOSS, 1 - 1 / period)
     return Indicator({"rsi": 100 * F.try_divide(gains.column, gains.column + losses.column)}, [gains, losses])
 
 

@@ -111,7 +111,8 @@ class TokenMap:
             value = F.when(F.col("_listed"), F.col("value")).otherwise(unlisted)
             return join_each_token(rows, tokens, self._entries.withColumn("_listed", F.lit(True)), value, target)
 
-        shared, value_type = self._shared, self._entries.schema["value"].dataType
+        shared = self._shared
+        value_type = self._entries.schema["value"].dataType
 
         @F.arrow_udf(ArrayType(value_type))
         def map_tokens(texts: pa.Array) -> pa.Array:

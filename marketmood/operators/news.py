@@ -31,7 +31,8 @@ def accept_articles(feed: DataFrame, watchlist: Watchlist, carry: Sequence[str]
 
 def with_outcome(feed: DataFrame, watchlist: Watchlist, lexicon: Lexicon) -> DataFrame:
     """Add ``outcome``: the first of ``bad_date``, ``unwatched_ticker`` and ``empty_text`` to apply, or ``kept``."""
-    undated, watched = publication_day(F.col("datetime")).isNull(), F.col("_listed") | F.lit(watchlist.is_empty)
+    undated = publication_day(F.col("datetime")).isNull()
+    watched = F.col("_listed") | F.lit(watchlist.is_empty)
     screened = (
         watchlist.mark(feed, "related", "_listed")
         .withColumn("_reason", F.when(undated, "bad_date").when(~watched, "unwatched_ticker"))

@@ -40,14 +40,14 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> Scaler:
         """Measure the named columns in one pass."""
-        measures = (f"array(avg({name}), stddev_pop({name}), min({name}), max({name}))" for name in names)
-        [measured] = rows.selectExpr(*measures).collect()
+        values = rows.unpivot([], list(names), "feature", "value").selectExpr("feature", "double(value) AS value")
+        summary = F.expr("array(avg(value), stddev_pop(value), min(value), max(value))")
+        measured = dict(values.groupBy("feature").agg(summary).collect())
         columns = []
-        for name, (mean, deviation, least, greatest) in zip(names, measured, strict=True):
-            if least != greatest and deviation > 0:
-                columns.append(Moments(name, mean, deviation))
-            else:
-                columns.append(Moments(name, least or 0.0, varies=False))
+        for name in names:
+            mean, deviation, least, greatest = measured.get(name, [0.0] * 4)
+            varies = least < greatest and deviation > 0
+            columns.append(Moments(name, mean, deviation) if varies else Moments(name, least, varies=False))
         return cls(columns)
 
     @classmethod

@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""Conversions between Arrow columns and NumPy matrices."""
 
 from __future__ import annotations
 
@@ -15,3 +15,16 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     """A matrix as one list per row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """A matrix as one byte string per row."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def unpack_rows(rows: pa.Array, precision: type) -> np.ndarray:
+    """The read-only matrix behind a non-empty column from :func:`pack_rows`."""
+    fixed = pa.concat_arrays([rows]).cast(pa.binary(len(rows[0].as_py())))
+    width = fixed.type.byte_width // np.dtype(precision).itemsize
+    return np.frombuffer(fixed.buffers()[1], precision, len(rows) * width).reshape(len(rows), width)

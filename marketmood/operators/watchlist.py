@@ -14,7 +14,8 @@ class Watchlist:
 
     def __init__(self, tickers: DataFrame) -> None:
         listed = tickers.select("ticker")
-        self.tickers, self._bytes = listed.distinct(), measure_bytes(listed)
+        self.tickers = listed.distinct()
+        self._bytes = measure_bytes(listed)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Watchlist:

@@ -67,7 +67,8 @@ def parse_news_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the feed rows that never reach scoring, with their reason, and count outcomes per month."""
-    watchlist, lexicon = Watchlist.load(spark, data_dir), Lexicon.load(spark, data_dir)
+    watchlist = Watchlist.load(spark, data_dir)
+    lexicon = Lexicon.load(spark, data_dir)
     feed = read_feed(spark, data_dir)
     # Only rejected rows are kept whole; of the others, the report needs no more than the arrival time.
     rejected_row = F.when(F.col("outcome") != "kept", F.struct(*feed.columns)).alias("rejected")

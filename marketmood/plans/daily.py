@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmood.models.scoring import NewsScorer
 from marketmood.operators.bars import clean_bars
-from marketmood.operators.coverage import lagged_correlations, news_coverage, unmatched_news_days
+from marketmood.operators.coverage import lagged_correlations, news_coverage, next_returns_by_tone, unmatched_news_days
 from marketmood.operators.daily_sentiment import (
     INTERACTIONS,
     attach_sentiment,
@@ -46,7 +46,8 @@ def join_bars_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_price_files_with_news(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the bars of the price files their sentiment and return, write them as CSV and return what it holds."""
-    daily, path = load_daily_sentiment(spark, data_dir), Layout.at(spark, output_dir).combined
+    daily = load_daily_sentiment(spark, data_dir)
+    path = Layout.at(spark, output_dir).combined
     write_csv(combine(clean_bars(read_price_files(spark, data_dir).rows(), version="line_id"), daily), path)
     return read_csv(spark, path, COMBINED)
 
@@ -79,3 +80,8 @@ def volume_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ticker's returns move with the sentiment of the same and of earlier days."""
     return lagged_correlations(_combined(spark, data_dir))
+
+
+def returns_by_news_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What follows days of negative, neutral, positive and no news, across all tickers."""
+    return next_returns_by_tone(_combined(spark, data_dir))

@@ -122,3 +122,13 @@ SELECT ticker, lag_rows, count(*) AS n,
             THEN corr(daily_return, sentiment) END AS r
 FROM pairs GROUP BY ticker, lag_rows
 """
+
+RETURNS_BY_NEWS_TONE_SQL = f"""
+SELECT CASE WHEN news_volume = 0 THEN 'no_news' WHEN avg_sentiment < 0 THEN 'negative'
+            WHEN avg_sentiment > 0 THEN 'positive' ELSE 'neutral' END AS tone,
+       count(*) AS n, avg(next_return) AS mean_next_return, sqrt(var_samp(next_return) / n) AS standard_error,
+       count(*) FILTER (next_return > 0) / n AS up_share
+FROM (SELECT *, lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) AS next_return FROM ({COMBINED_SQL}))
+WHERE next_return IS NOT NULL
+GROUP BY tone
+"""

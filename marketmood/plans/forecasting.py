@@ -13,6 +13,7 @@ from marketmood.models.per_ticker import forecast_each_ticker
 from marketmood.models.return_model import ReturnModel, rank_importances
 from marketmood.models.tuning import tune_forest
 from marketmood.operators.features import MODEL_INPUTS, training_examples
+from marketmood.operators.regression_reports import scorecard
 from marketmood.operators.splits import line_up
 from marketmood.plans.features import build_feature_table, feature_matrix, next_day_examples
 from marketmood.plans.inputs import DEFAULT_AS_OF
@@ -71,7 +72,8 @@ def return_model_reload(spark: SparkSession, data_dir: str, output_dir: str | No
     if rows is None:
         columns = "actual double, predicted_before double, predicted_after double, agrees boolean"
         return small_table(spark, [], f"ticker string, date date, {columns}")
-    fitted, folder = ReturnModel.fit(rows.train), Layout.at(spark, output_dir).return_model
+    fitted = ReturnModel.fit(rows.train)
+    folder = Layout.at(spark, output_dir).return_model
     fitted.save(folder)
     both = ReturnModel.load(spark, folder).predict(fitted.predict(rows.test, "predicted_before"), "predicted_after")
     agrees = f"abs(predicted_before - predicted_after) <= {_RELOAD_TOLERANCE} AS agrees"
@@ -83,6 +85,11 @@ def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward(next_day_examples(spark, data_dir))
 
 
+def walk_forward_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per walk-forward fold, whether the forest beats predicting no change and always predicting a rise."""
+    return scorecard(walk_forward_forecast(spark, data_dir), "fold")
+
+
 def sentiment_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sentiment helps: next-day errors with all inputs, with price inputs only and with the plain mean."""
     return compare_inputs(next_day_examples(spark, data_dir))
@@ -95,8 +102,10 @@ def forecast_per_ticker_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_latest_bar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily run: fit on all history, forecast each ticker's next return and merge it into the stored table."""
-    layout, features = Layout.at(spark, output_dir), materialize(build_feature_table(spark, data_dir))
-    store, examples = LatestForecastStore(spark, layout.forecasts), materialize(training_examples(features))
+    layout = Layout.at(spark, output_dir)
+    features = materialize(build_feature_table(spark, data_dir))
+    store = LatestForecastStore(spark, layout.forecasts)
+    examples = materialize(training_examples(features))
     if not examples.isEmpty():
         model = ReturnModel.fit(examples, standardize=False)
         model.save(layout.return_model)

@@ -72,6 +72,16 @@ FROM {_LABELS} JOIN ({CONFUSION_MATRIX_SQL}) ON label IN (true_label, predicted_
 GROUP BY label
 """
 
+CALIBRATION_SQL = f"""
+SELECT sentiment_label AS predicted_label, least(floor(confidence * 10), 9)::INT AS band, count(*) AS n,
+       avg(confidence) AS mean_confidence, avg((label = sentiment_label)::INT) AS accuracy
+FROM (
+    SELECT *, greatest(sentiment_prob_negative, sentiment_prob_neutral, sentiment_prob_positive) AS confidence
+    FROM ({_SCORED_CORPUS})
+)
+GROUP BY predicted_label, band
+"""
+
 _SCORED_HEADLINES = scored_sql(cleaned_sql(f"SELECT news_id, headline AS text FROM ({ARTICLES_SQL})", "news_id"))
 
 HEADLINE_SUMMARY_AGREEMENT_SQL = f"""

@@ -48,7 +48,8 @@ def clean_news_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the corpora that exist as labeled CSV, then append and clean those files into the training table."""
-    layout, corpora = Layout.at(spark, output_dir), load_corpora(spark, data_dir)
+    layout = Layout.at(spark, output_dir)
+    corpora = load_corpora(spark, data_dir)
     for name, rows in corpora.items():
         write_csv(rows, layout.collected(name))
     return build_corpus({name: read_collected(spark, layout, name) for name in corpora}, Lexicon.load(spark, data_dir))

@@ -19,7 +19,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-STRING, DATE, TIMESTAMP = StringType(), DateType(), TimestampType()
+STRING = StringType()
+DATE = DateType()
+TIMESTAMP = TimestampType()
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 DAY_KEY = ("ticker", "date")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from marketmood.workspace import fresh_folder
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,3 +60,15 @@ def publish_note(spark: SparkSession, folder: str, name: str, text: str) -> None
         stream.close()
     if file_system.exists(final) or not file_system.rename(draft, final):
         raise FileExistsError(f"Could not publish {folder}/{name}; is another job writing there?")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Create a uniquely named folder in the shared workspace, and remove that same folder afterwards."""
+    made_here = fresh_folder(spark, purpose)
+    file_system, location = _locate(spark, made_here)
+    file_system.mkdirs(location)
+    try:
+        yield made_here
+    finally:
+        file_system.delete(location, True)

@@ -42,7 +42,8 @@ def write_json_arrays(rows: DataFrame, path: str, records_per_file: int = RECORD
         written = 0
         for batch in batches:
             place = (written + np.arange(batch.num_rows)) % records_per_file
-            opening, closing = pc.if_else(place == 0, "[\n", ","), pc.if_else(place == records_per_file - 1, "\n]", "")
+            opening = pc.if_else(place == 0, "[\n", ",")
+            closing = pc.if_else(place == records_per_file - 1, "\n]", "")
             lines = pc.binary_join_element_wise(opening, batch["line"].cast(pa.string()), closing, "")
             yield pa.record_batch({"line": lines})
             written += batch.num_rows

@@ -15,7 +15,7 @@ from marketmood.functions.dates import written_day
 from marketmood.functions.numbers import parse_number
 from marketmood.operators.lookup import join_lookup
 from marketmood.schemas import BAR_VALUES
-from marketmood.workspace import materialize
+from marketmood.workspace import computed_once, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ class PriceFiles:
             .selectExpr("line_id", "ticker", *(f"get(cells, {name}_at - 1) AS {name}" for name in HEADERS))
         )
         parsers = {name: written_day if name == "date" else parse_number for name in HEADERS}
-        return texts.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+        return computed_once(texts.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()}))
 
     def rows(self) -> DataFrame:
         """Every line with a valid date and five valid values, repeated days included. Warns about skipped files."""

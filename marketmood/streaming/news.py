@@ -32,7 +32,8 @@ class NewsIngestion:
     """Appends arriving feed rows as dated articles for watched tickers, noting how many days late each came."""
 
     def __init__(self, spark: SparkSession, path: str, watchlist: Watchlist) -> None:
-        self.table, self._watchlist = StoredTable(spark, path, schema_of(NEWS, days_late=INT)), watchlist
+        self.table = StoredTable(spark, path, schema_of(NEWS, days_late=INT))
+        self._watchlist = watchlist
 
     def start(self, feed_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
         feed = arriving_files(self.table.spark, feed_dir, schema_of(RAW_NEWS, received_at=TIMESTAMP), pace)
@@ -47,7 +48,8 @@ class NewsScoring:
     """Cleans and scores arriving feed rows and appends each scored article exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, scorer: NewsScorer) -> None:
-        self.table, self._scorer = StoredTable(spark, path, SCORED_ARTICLES), scorer
+        self.table = StoredTable(spark, path, SCORED_ARTICLES)
+        self._scorer = scorer
 
     def start(self, feed_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
         return start_into(self.table, arriving_files(self.table.spark, feed_dir, RAW_NEWS, pace), self._append, pace)

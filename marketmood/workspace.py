@@ -61,6 +61,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Keep later filters from being pushed below costly columns, which Spark would then compute again for each test."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn model parameters or report lines into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,12 +15,11 @@ from tests.helpers import data_folder
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC on purpose: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -65,15 +64,18 @@ def lexicon(spark, odd_dir):
 @pytest.fixture
 def set_option(spark):
     """Sets session options for one test."""
-    names = []
+    earlier = []
 
     def set_for_now(name, value):
-        names.append(name)
+        earlier.append((name, spark.conf.get(name, None)))
         spark.conf.set(name, value)
 
     yield set_for_now
-    for name in names:
-        spark.conf.unset(name)
+    for name, value in reversed(earlier):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -102,7 +102,8 @@ def _news_feed(rng: random.Random) -> list[tuple]:
         good = [str(int(moment(offset).timestamp())), f"{day(offset)}T23:30:00-08:00", str(day(offset))]
         ticker = rng.choice(["AAA"] * 5 + ["aaa ", "LATE", "aaa", "AAA,LATE", "", None])
         texts = [rng.choice([rng.choice(ODD_TEXTS), labeled_text(rng, rng.choice(LABELS))]) for _ in range(2)]
-        written, arrived = rng.choice(good * 9 + times), moment(offset + rng.choice([-1, 0, 0, 90]))
+        written = rng.choice(good * 9 + times)
+        arrived = moment(offset + rng.choice([-1, 0, 0, 90]))
         rows.append((2**34 + number, written, ticker, *texts, rng.choice(["", "https://x.example"]), None, arrived))
     return rows
 
@@ -111,9 +112,11 @@ def _scored_news(rng: random.Random) -> list[tuple]:
     rows = []
     for number in range(400):
         offset = rng.randrange(-10, 280) * 2
-        dated, ticker = rng.choice([day(offset)] * 20 + [None]), rng.choice(["AAA"] * 4 + ["aaa ", "F1", "", "X", None])
+        dated = rng.choice([day(offset)] * 20 + [None])
+        ticker = rng.choice(["AAA"] * 4 + ["aaa ", "F1", "", "X", None])
         scores = [rng.choice([rng.random()] * 6 + [None, NAN, INF]) for _ in LABELS]
-        label, arrived = rng.choice([*LABELS, *LABELS, "Positive", None]), moment(offset + rng.choice([0, 0, 1, 150]))
+        label = rng.choice([*LABELS, *LABELS, "Positive", None])
+        arrived = moment(offset + rng.choice([0, 0, 1, 150]))
         rows.append((number // 2, dated, ticker, "", rng.choice(ODD_TEXTS), None, "wire", label, *scores, arrived))
     return rows + rows[:20]
 

@@ -51,7 +51,9 @@ def squared_error(target, weight):
 def test_every_split_is_the_best_one_found_by_brute_force(settings):
     inputs, target = planted(120, seed=2)
     target[:15], inputs[20:24] = 0.5, inputs[24]
-    weight, trees, roots = np.random.default_rng(3).integers(1, 4, 120), np.repeat([0, 1], 60), np.repeat([1, 3], 60)
+    weight = np.random.default_rng(3).integers(1, 4, 120)
+    trees = np.repeat([0, 1], 60)
+    roots = np.repeat([1, 3], 60)
     grown = grow_subtrees(Sample(inputs.T.copy(), target, weight, trees, roots), settings).to_pylist()
     nodes = {(node["tree"], node["node"]): node for node in grown}
 
@@ -80,13 +82,16 @@ def test_every_split_is_the_best_one_found_by_brute_force(settings):
 
 def test_bootstrap_counts_are_independent_poisson_draws():
     keys = np.arange(100_000, dtype=np.uint64)
-    first, second, reseeded = bootstrap_counts(keys, 0, 42), bootstrap_counts(keys, 1, 42), bootstrap_counts(keys, 0, 43)
+    first = bootstrap_counts(keys, 0, 42)
+    second = bootstrap_counts(keys, 1, 42)
+    reseeded = bootstrap_counts(keys, 0, 43)
     assert (first.mean(), first.var(), (first == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
     assert np.corrcoef([first, second, reseeded]) == pytest.approx(np.eye(3), abs=0.02)
 
 
 def test_splitting_from_histograms_gives_the_same_trees_as_splitting_in_a_task(training, set_broadcast_budget):
-    settings, columns = ForestSettings(trees=4, max_depth=5, min_leaf=15), ["tree", "node", "feature", "rows", "value", "gain"]
+    settings = ForestSettings(trees=4, max_depth=5, min_leaf=15)
+    columns = ["tree", "node", "feature", "rows", "value", "gain"]
     in_tasks = BinnedExamples(training, WIDTH).grow(settings)
     # The budget holds two crowns, so the trees also grow in two waves.
     set_broadcast_budget(10_000)
@@ -101,7 +106,8 @@ def test_a_large_node_of_identical_rows_becomes_a_leaf(table):
 
 
 def test_pruned_forests_predict_like_forests_grown_with_those_settings(training, unseen):
-    binned, largest = BinnedExamples(training, WIDTH), ForestSettings(trees=6, max_depth=7, min_leaf=12)
+    binned = BinnedExamples(training, WIDTH)
+    largest = ForestSettings(trees=6, max_depth=7, min_leaf=12)
     variants = [replace(largest, trees=3), replace(largest, max_depth=3), replace(largest, min_split=80)]
     pruned = Forest(binned.grow(largest)).predict_pruned(unseen, F.col("inputs"), WIDTH, variants, "each")
     for place, variant in enumerate(variants):

@@ -47,7 +47,8 @@ def test_withdrawing_can_empty_a_partition(stored, table):
 
 
 def test_a_failed_merge_leaves_the_last_table_readable(stored, table, monkeypatch):
-    before, change = stored.read().collect(), table([("A", day(0), 9)], VALUES)
+    before = stored.read().collect()
+    change = table([("A", day(0), 9)], VALUES)
     with pytest.raises(PySparkException):
         stored.merge(change, "second", lambda old, _: old.withColumn("value", F.raise_error("lost").cast("long")))
     stop_once(monkeypatch, stored, "_commit")
@@ -74,14 +75,16 @@ def test_only_a_usable_bar_with_a_higher_id_replaces_a_stored_one(spark, table,
 
 
 def test_sentiment_merged_in_any_order_equals_a_rebuild(spark, odd_dir, tmp_path):
-    scored, store = read_table(spark, odd_dir, "scored_news"), SentimentStore(spark, str(tmp_path))
+    scored = read_table(spark, odd_dir, "scored_news")
+    store = SentimentStore(spark, str(tmp_path))
     for load in (2, 0, 2, 1):
         store.add(scored.where(F.col("story_id") % 3 == load), load)
     assert_same_rows(store.daily().drop("first_load", "last_load"), summarize_days(scored))
 
 
 def test_stored_articles_are_not_scored_again(spark, odd_dir, tmp_path, monkeypatch):
-    feed, scorer = read_table(spark, odd_dir, "news_feed"), NewsScorer.load(spark, odd_dir)
+    feed = read_table(spark, odd_dir, "news_feed")
+    scorer = NewsScorer.load(spark, odd_dir)
     store = ScoredArticleStore(spark, str(tmp_path), scorer)
     store.add_unseen(feed.where("news_id % 2 = 0"), 1)
     stop_once(monkeypatch, store.table, "_commit")
@@ -89,7 +92,8 @@ def test_stored_articles_are_not_scored_again(spark, odd_dir, tmp_path, monkeypa
         store.add_unseen(feed, 2)
     for run_number in (2, 3):
         store.add_unseen(feed, run_number)
-    assert_same_rows(store.table.read(), scorer.score_feed(feed).selectExpr("*", "1 + news_id % 2"))
+    assert_same_rows(store.articles(), scorer.score_feed(feed).selectExpr("*", "1 + news_id % 2"))
+    assert not store.table.has_applied(3)
 
 
 def test_a_refresh_inserts_revises_and_removes_feature_rows(spark, table, tmp_path, monkeypatch):
@@ -100,7 +104,8 @@ def test_a_refresh_inserts_revises_and_removes_feature_rows(spark, table, tmp_pa
     downloads = table([(number, *row) for number, row in enumerate(first + second)], RAW_BARS)
     late_news = table([(day(58), "NEWS", "text", "positive", 0.1, 0.2, 0.7), (None, "SAME", *[None] * 5)], SCORED)
 
-    store, is_first = FeatureStore(spark, str(tmp_path)), F.col("bar_id") < len(first)
+    store = FeatureStore(spark, str(tmp_path))
+    is_first = F.col("bar_id") < len(first)
     store.refresh(downloads.where(is_first), late_news.limit(0), 1)
     known = set(store.table.read().select(*DAY_KEY).collect())
     # A marker shows whether the ticker without new input gets recomputed.
@@ -118,7 +123,8 @@ def test_a_refresh_inserts_revises_and_removes_feature_rows(spark, table, tmp_pa
 
 
 def test_a_correction_can_leave_a_ticker_without_indicators(spark, table, tmp_path):
-    store, bars = IndicatorStore(spark, str(tmp_path)), bar_rows("A", [1.0, 2.0]) + bar_rows("B", [1.0, 3.0])
+    store = IndicatorStore(spark, str(tmp_path))
+    bars = bar_rows("A", [1.0, 2.0]) + bar_rows("B", [1.0, 3.0])
     store.refresh(table([(number, *row) for number, row in enumerate(bars)], RAW_BARS), 1)
     store.refresh(table([(9, *bar_rows("A", [0.0])[0])], RAW_BARS), 2)
     assert store.table.read().select("ticker", "n_rows", "daily_return").collect() == [("B", 1, 2.0)]

@@ -86,7 +86,8 @@ def test_later_days_and_other_tickers_never_change_a_row(table):
         bars = table(bar_rows("A", closes) + bar_rows("B", other_closes), BARS)
         return feature_table(bars, summarize_days(table(news, SCORED))).where(f"ticker = 'A' AND date < '{day(70)}'")
 
-    closes, news = random_walk(90), [(day(60), "A", "text", "positive", 0.1, 0.2, 0.7)]
+    closes = random_walk(90)
+    news = [(day(60), "A", "text", "positive", 0.1, 0.2, 0.7)]
     later_news = [(day(70), "A", "text", "negative", 0.7, 0.2, 0.1), (day(55), "B", "text", "negative", 0.7, 0.2, 0.1)]
     changed = features(closes[:70] + [1.0] * 40, random_walk(70, seed=2), news + later_news)
     assert_same_rows(changed, features(closes, random_walk(90, seed=1), news), tolerance=0)

@@ -1,5 +1,6 @@
 """Size-checked lookups and the shared workspace."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,8 @@ from marketmood.operators import lookup
 from marketmood.operators.news import accept_articles
 from marketmood.operators.watchlist import Watchlist
 from marketmood.schemas import RAW_NEWS
-from marketmood.workspace import CHECKPOINT_SETTING, fresh_folder, shared_folder
+from marketmood.sources.files import scratch_folder
+from marketmood.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.helpers import assert_same_rows, assert_scalable_plan
 
 
@@ -36,8 +38,22 @@ def test_an_empty_watchlist_keeps_every_article(table):
     assert_same_rows(articles.select("news_id", "ticker"), [(1, "A"), (2, None)])
 
 
-def test_scratch_space_lies_in_the_configured_folder(spark):
-    assert fresh_folder(spark, "scratch").startswith(spark.conf.get(CHECKPOINT_SETTING))
+def test_scratch_space_lies_in_the_configured_folder_and_only_it_is_removed(spark, set_option, tmp_path):
+    shared_folder(spark)
+    (tmp_path / "unrelated").touch()
+    set_option("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    set_option(CHECKPOINT_SETTING, str(tmp_path))
+    with scratch_folder(spark, "scratch") as folder:
+        assert Path(folder).parent == tmp_path
+        spark.range(3).write.parquet(f"{folder}/rows")
+    assert [path.name for path in tmp_path.iterdir()] == ["unrelated"]
+
+
+def test_a_local_session_gets_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+    assert Path(chosen[0]).is_dir()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -51,6 +51,7 @@ QUERIES = {
     sentiment.sentiment_model_metrics: sentiment_sql.MODEL_METRICS_SQL,
     sentiment.sentiment_confusion_matrix: sentiment_sql.CONFUSION_MATRIX_SQL,
     sentiment.sentiment_class_report: sentiment_sql.CLASS_REPORT_SQL,
+    sentiment.sentiment_calibration: sentiment_sql.CALIBRATION_SQL,
     sentiment.headline_summary_agreement: sentiment_sql.HEADLINE_SUMMARY_AGREEMENT_SQL,
     daily.daily_sentiment: daily_sql.DAILY_SENTIMENT_SQL,
     daily.daily_sentiment_from_feed: daily_sql.DAILY_SENTIMENT_FROM_FEED_SQL,
@@ -62,6 +63,7 @@ QUERIES = {
     daily.sentiment_lags: daily_sql.SENTIMENT_LAGS_SQL,
     daily.volume_interactions: daily_sql.VOLUME_INTERACTIONS_SQL,
     daily.sentiment_return_correlation: daily_sql.SENTIMENT_RETURN_CORRELATION_SQL,
+    daily.returns_by_news_tone: daily_sql.RETURNS_BY_NEWS_TONE_SQL,
     features.build_feature_table: features_sql.FEATURE_TABLE_SQL,
     features.feature_matrix: features_sql.FEATURE_MATRIX_SQL,
     features.next_day_examples: features_sql.NEXT_DAY_EXAMPLES_SQL,

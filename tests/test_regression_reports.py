@@ -29,6 +29,12 @@ def test_error_measures(predictions):
     assert_same_rows(reports.errors_by_ticker(predictions), [(*scope, *measures(rows)) for *scope, rows in scopes])
 
 
+def test_scorecard(table):
+    rows = [("A", day(0), 0.02, 0.01), ("A", day(1), -0.01, 0.01), ("A", day(2), 0.0, -0.01), ("A", day(3), -0.03, 0.0)]
+    card = reports.scorecard(table(rows, SCHEMA), "ticker").drop("rmse", "r2")
+    assert_same_rows(card, [("A", day(0), day(3), 4, 0.0175, 0.015, 0.75, 0.25)])
+
+
 def test_series_and_range(predictions):
     matched = reports.match_actuals(predictions.drop("actual"), predictions.withColumnRenamed("actual", "daily_return"))
     means = [values.reshape(-1, 2).mean(axis=1) for values in (ACTUAL, PREDICTED, abs(RESIDUALS))]
@@ -44,7 +50,8 @@ def test_histogram(table, residuals):
 
 
 def test_density(predictions):
-    grid, bandwidth = np.linspace(RESIDUALS.min(), RESIDUALS.max(), 200), RESIDUALS.std(ddof=1) * 3_000**-0.2
+    grid = np.linspace(RESIDUALS.min(), RESIDUALS.max(), 200)
+    bandwidth = RESIDUALS.std(ddof=1) * 3_000**-0.2
     kernels = np.exp(-(((grid[:, None] - RESIDUALS) / bandwidth) ** 2) / 2) / (bandwidth * np.sqrt(2 * np.pi))
     density = reports.density_of_residuals(predictions)
     assert_scalable_plan(density)
@@ -52,7 +59,8 @@ def test_density(predictions):
 
 
 def test_error_bands(predictions):
-    years, bands = np.array([day(i // 2).year for i in range(3_000)]), reports.error_bands(predictions).collect()
+    years = np.array([day(i // 2).year for i in range(3_000)])
+    bands = reports.error_bands(predictions).collect()
     assert len(bands) == 7 * len(set(years))
     for year, percent, n, estimate in bands:
         values = RESIDUALS[years == year]
@@ -62,7 +70,8 @@ def test_error_bands(predictions):
 
 
 def test_degenerate_predictions(table):
-    nothing, constant = table([], SCHEMA), table([("A", day(i), 0.1, 0.3) for i in range(3)], SCHEMA)
+    nothing = table([], SCHEMA)
+    constant = table([("A", day(i), 0.1, 0.3) for i in range(3)], SCHEMA)
     for report in (reports.errors_by_ticker, reports.histogram_of_residuals, reports.density_of_residuals):
         assert report(nothing).count() == 0
     assert reports.density_of_residuals(constant).count() == 0

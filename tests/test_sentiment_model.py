@@ -8,14 +8,7 @@ import pytest
 
 from marketmood.models import network
 from marketmood.models.sentiment_model import SentimentModel
-from marketmood.models.sentiment_training import (
-    MAX_SHARD_TEXTS,
-    TrainingSettings,
-    best_epoch,
-    shard_count,
-    should_stop,
-    train_classifier,
-)
+from marketmood.models.sentiment_training import MAX_SHARD_TEXTS, best_epoch, shard_count, should_stop, train_classifier
 from marketmood.operators.classification_reports import accuracy_and_loss
 from marketmood.plans import sentiment
 from marketmood.schemas import LABELS
@@ -27,7 +20,8 @@ CORPUS = "corpus string, text_id long, label string, processed_text string"
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = network.Weights(random.normal(size=(7, 4)), random.normal(size=(5, 5)), random.normal(size=(3, 6)))
-    ids, labels = np.array([[2, 3, 3, 0], [6, 0, 0, 0], [1, 2, 6, 3]]), np.array([0, 2, 1])
+    ids = np.array([[2, 3, 3, 0], [6, 0, 0, 0], [1, 2, 6, 3]])
+    labels = np.array([0, 2, 1])
 
     def loss():
         pooled = network.mean_embedding(weights.embeddings, ids)
@@ -88,7 +82,7 @@ def test_training_beats_the_commonest_label_and_is_saved(spark, data_dir, tmp_pa
 def test_the_best_epoch_is_restored_and_only_training_words_are_known(table):
     # Labels are unrelated to the words, so the validation loss soon rises and training stops early.
     rows = [("posts", i, LABELS[i * 7919 % 11 % 3], f"own{i} shared{i % 97}") for i in range(700)]
-    run = train_classifier(table(rows, CORPUS), TrainingSettings(patience=2))
+    run = train_classifier(table(rows, CORPUS), network.TrainingSettings(patience=2))
     history = sorted(run.history.collect())
     [best] = [row for row in history if row.is_best]
     assert [row.epoch for row in history] == list(range(1, best.epoch + 3))
@@ -116,7 +110,7 @@ def test_a_reloaded_model_scores_the_same(spark, odd_dir):
 
 def test_the_smallest_corpora(table):
     two = table([("posts", 1, "neutral", "calm " * 120 + "x"), ("posts", 2, "neutral", "calm " * 120 + "y")], CORPUS)
-    assert train_classifier(two, TrainingSettings(max_epochs=1)).history.count() == 1
+    assert train_classifier(two, network.TrainingSettings(max_epochs=1)).history.count() == 1
     for too_small in (two.limit(1), two.limit(0)):
         with pytest.raises(ValueError, match="at least two"):
             train_classifier(too_small)

@@ -18,7 +18,8 @@ TEXTS = schema_of(id=LONG, first=STRING, last=STRING)
 
 
 def awkward_rows():
-    rng, pieces = random.Random(0), [*'",\\\n\r\t #\0\ufeff\u2028é🚀a', "\r\n", '""', "null", "[", "]"]
+    rng = random.Random(0)
+    pieces = [*'",\\\n\r\t #\0\ufeff\u2028é🚀a', "\r\n", '""', "null", "[", "]"]
     texts = [*samples.ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(2_000))]
     return [(number, text, rng.choice(texts)) for number, text in enumerate([*texts, "long\n" * 100_000])]
 

@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from marketmood.__main__ import main
+from marketmood.models.network import TrainingSettings
 from marketmood.models.return_model import ReturnModel
-from marketmood.models.sentiment_training import TrainingSettings
 from marketmood.models.trees import ForestSettings
 from marketmood.plans import collection, features, forecasting, sentiment, text
 from marketmood.plans.features_sql import FEATURE_MATRIX_SQL
@@ -115,7 +115,8 @@ def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path)
 
 
 def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_path):
-    layout, examples = Layout(str(tmp_path)), features.next_day_examples(spark, odd_dir)
+    layout = Layout(str(tmp_path))
+    examples = features.next_day_examples(spark, odd_dir)
     result = run_forecast_stage(features.build_feature_table(spark, odd_dir), layout, replace(NEXT_DAY, grid=SMALL_GRID))
     first_test_day = min(row.date for row in result.collect())
     last_fold = spark.read.parquet(layout.report("tuning")).where("fold = 4").first()
@@ -125,7 +126,8 @@ def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_
 
 
 def test_a_run_resumes_at_the_first_unfinished_stage(spark, odd_dir, tmp_path, monkeypatch):
-    protocol, training = replace(SAME_DAY, grid=SMALL_GRID), TrainingSettings(max_epochs=1)
+    protocol = replace(SAME_DAY, grid=SMALL_GRID)
+    training = TrainingSettings(max_epochs=1)
     run = runner.Run(spark, odd_dir, Layout(str(tmp_path)), date(2025, 1, 6), protocol, training)
     stop_once(monkeypatch, runner, "run_sentiment_stage")
     with pytest.raises(Stopped):
