@@ -9,7 +9,9 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from marketmood.schemas import LABELS
 from marketmood.session import build_session
+from marketmood.stages.collect import CollectionSettings
 from marketmood.stages.forecast import NEXT_DAY, SAME_DAY
 from marketmood.stages.layout import Layout
 from marketmood.stages.runner import STAGES, Run
@@ -24,6 +26,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument("--output", required=True, help="folder for collected data, models and reports")
     parser.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day after the last bar to use")
     parser.add_argument("--protocol", choices=PROTOCOLS, default="next-day", help="which return to predict")
+    parser.add_argument("--date-format", action="append", default=[], help="a further pattern for publication times")
+    parser.add_argument("--post-labels", nargs=3, choices=LABELS, default=LABELS, help="the labels of codes 0, 1, 2")
     return parser.parse_args(arguments)
 
 
@@ -33,7 +37,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketmood").setLevel(logging.INFO)
     spark = spark or build_session()
-    run = Run(spark, options.input, Layout(options.output), options.as_of, PROTOCOLS[options.protocol])
+    collection = CollectionSettings(
+        options.as_of, date_formats=tuple(options.date_format), post_labels=tuple(options.post_labels)
+    )
+    run = Run(spark, options.input, Layout(options.output), collection, PROTOCOLS[options.protocol])
     if options.stage == "all":
         run.resume()
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -53,18 +54,25 @@ def _epoch_day(text: Column) -> Column:
     return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), _day_of_second(seconds))
 
 
-def _iso_day(text: Column) -> Column:
-    day = F.substring(text, 1, 10).try_cast("date")
+def _within_years(day: Column) -> Column:
     return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
 
 
-def publication_day(text: Column) -> Column:
+def _iso_day(text: Column) -> Column:
+    return _within_years(F.substring(text, 1, 10).try_cast("date"))
+
+
+def publication_day(text: Column, formats: Sequence[str] = ()) -> Column:
     """The day of a publication time: the UTC day of epoch seconds, or the written day of an ISO time.
 
-    Anything else gives null. A zone offset never moves the written day.
+    A zone offset never moves the written day. Other values are tried against ``formats``, which are Spark
+    datetime patterns without a zone, and give null if none fits.
     """
     text = F.trim(text)
-    return F.when(text.rlike(_EPOCH), _epoch_day(text)).when(text.rlike(_ISO_TIME), _iso_day(text))
+    day = F.when(text.rlike(_EPOCH), _epoch_day(text)).when(text.rlike(_ISO_TIME), _iso_day(text))
+    if formats:
+        day = day.otherwise(_within_years(F.coalesce(*(F.try_to_date(text, pattern) for pattern in formats))))
+    return day
 
 
 def publication_format(text: Column) -> Column:

@@ -7,6 +7,7 @@ steps remember the load, so after a stop in between, handing in the same load ag
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from marketmood.functions.windows import day_number
 from marketmood.incremental.inputs import BarStore, SentimentStore
 from marketmood.incremental.table import BY_QUARTER, BY_TICKER_BUCKET, Load, StoredTable
-from marketmood.models.return_model import ReturnModel
+from marketmood.models.returns.model import ReturnModel
 from marketmood.operators.bars import is_usable_bar, with_daily_return
 from marketmood.operators.features import FEATURE_TABLE, feature_table, latest_rows, price_indicators
 from marketmood.operators.indicators import Indicator, with_indicators
@@ -22,11 +23,9 @@ from marketmood.schemas import DATE, DAY_KEY, DOUBLE, LONG, STRING, schema_of
 from marketmood.workspace import materialize, run_concurrently
 
 
-def _changed_tickers(*changed_days: DataFrame) -> DataFrame:
+def _changed_tickers(*new_rows: DataFrame) -> DataFrame:
     """Each ticker with new input and the earliest date affected, ``since``."""
-    days = changed_days[0].select(*DAY_KEY)
-    for more in changed_days[1:]:
-        days = days.unionByName(more.select(*DAY_KEY))
+    days = reduce(DataFrame.unionByName, (rows.select(*DAY_KEY) for rows in new_rows))
     return materialize(days.dropna().groupBy("ticker").agg(F.min("date").alias("since")))
 
 
@@ -39,6 +38,11 @@ def _affected(rows: DataFrame, changed: DataFrame) -> DataFrame:
     return rows.join(changed, "ticker").where("date >= since").drop("since")
 
 
+def _revised_features(bars: DataFrame, daily: DataFrame, changed: DataFrame) -> DataFrame:
+    """The feature rows that the changes reach, computed from the changed tickers' whole histories."""
+    return _affected(feature_table(_of_tickers(bars, changed), _of_tickers(daily, changed)), changed)
+
+
 class FeatureStore:
     """The feature table, kept beside the bars and daily sentiment that it is made from."""
 
@@ -53,13 +57,13 @@ class FeatureStore:
         """Take in newly arrived bars and scored articles, inserting, revising and removing feature rows."""
         if self.table.has_applied(load):
             return
-        merges = (self._bars, downloads), (self._sentiment, scored)
-        run_concurrently(self.table.spark, lambda merge: merge[0].add(merge[1], load), merges)
+        arrivals = {self._bars: downloads, self._sentiment: scored}
+        run_concurrently(self.table.spark, lambda store: store.add(arrivals[store], load), arrivals)
 
         changed = _changed_tickers(downloads.where(is_usable_bar()), scored)
-        recomputed = feature_table(_of_tickers(self._bars.bars(), changed), _of_tickers(self._sentiment.daily(), changed))
+        recomputed = _revised_features(self._bars.bars(), self._sentiment.daily(), changed)
         outdated = _affected(self.table.read().select(*DAY_KEY, "first_load"), changed)
-        revised = _affected(recomputed, changed).join(outdated, list(DAY_KEY), "left").fillna({"first_load": load})
+        revised = recomputed.join(outdated, list(DAY_KEY), "left").fillna({"first_load": load})
         self.table.upsert(revised, load, withdrawn=outdated)
 
     def features(self, new_since: int) -> DataFrame:
@@ -108,8 +112,7 @@ class RollingForecastStore:
             return
         self._bars.add(downloads, load)
         changed = _changed_tickers(downloads.where(is_usable_bar()))
-        features = feature_table(_of_tickers(self._bars.bars(), changed), _of_tickers(self._daily, changed))
-        due = _affected(features, changed).where(F.col("date") >= self._start)
+        due = _revised_features(self._bars.bars(), self._daily, changed).where(F.col("date") >= self._start)
         self.table.upsert(self._model.predict(due), load, withdrawn=_affected(self.table.read(), changed))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.incremental.table import BY_QUARTER, StoredTable
-from marketmood.models.scoring import NewsScorer
+from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.bars import newest_values, resolve_versions
 from marketmood.operators.daily_sentiment import TOTALS, added_totals, as_measures, daily_totals
 from marketmood.operators.lookup import fits_in_broadcast

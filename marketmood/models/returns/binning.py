@@ -1,0 +1,98 @@
+"""Training rows in compact form, and the bootstrap samples drawn from them."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketmood.models.returns.trees import LEAF
+from marketmood.operators.sketches import quantiles_sql
+from marketmood.operators.vectors import as_matrix
+from marketmood.workspace import materialize
+
+# Inputs are reduced to this many quantile bins, so that each fits into a byte.
+BINS = 256
+
+_CHUNK_ROWS = 500_000
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+
+
+@dataclass(frozen=True, eq=False)
+class BinnedExamples:
+    """``size`` training rows as binary ``blocks`` of records in the given ``layout``, ready for any number of forests.
+
+    ``edges[feature, b]`` is the greatest value of an input that falls into its bin ``b``.
+    """
+
+    blocks: DataFrame
+    layout: np.dtype
+    edges: np.ndarray
+    size: int
+
+
+def bin_examples(examples: DataFrame, width: int) -> BinnedExamples:
+    """Pack rows of ``key`` (a distinct long), ``inputs`` (``width`` finite doubles) and ``target``, in two passes."""
+    steps = [step / (BINS - 1) for step in range(BINS)]
+    per_input = (
+        examples.select(F.posexplode("inputs").alias("feature", "value"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("n"), F.expr(quantiles_sql("value", steps, accuracy=4 * BINS)).alias("quantiles"))
+        .collect()
+    )
+    if not per_input:
+        raise ValueError("A forest needs at least one training row.")
+    edges = np.full((width, BINS - 1), np.inf)
+    for summary in per_input:
+        levels = np.unique(summary.quantiles)
+        edges[summary.feature, : len(levels) - 1] = levels[:-1] / 2 + levels[1:] / 2
+
+    layout = np.dtype([("key", np.uint64), ("target", np.float64), ("bins", np.uint8, (width,))])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.empty(batch.num_rows, layout)
+            block["key"] = batch["key"].to_numpy()
+            block["target"] = batch["target"].to_numpy()
+            for feature, values in enumerate(as_matrix(batch["inputs"], width).T):
+                block["bins"][:, feature] = np.searchsorted(edges[feature], values)
+            yield pa.record_batch({"block": [block.tobytes()]})
+
+    blocks = examples.select("key", "inputs", "target").mapInArrow(pack, "block binary")
+    return BinnedExamples(materialize(blocks), layout, edges, per_input[0].n)
+
+
+def read_chunks(batches: Iterator[pa.RecordBatch], layout: np.dtype) -> Iterator[np.ndarray]:
+    """A partition's blocks as arrays of records, each of bounded size."""
+    pending = bytearray()
+    for batch in batches:
+        for block in batch["block"]:
+            pending += block.as_py()
+            if len(pending) >= _CHUNK_ROWS * layout.itemsize:
+                yield np.frombuffer(pending, layout)
+                pending = bytearray()
+    if pending:
+        yield np.frombuffer(pending, layout)
+
+
+def bootstrap_counts(keys: np.ndarray, tree: np.ndarray | int, seed: int) -> np.ndarray:
+    """How often each row is drawn for a tree: a Poisson count with mean 1, fixed by a hash of row and tree.
+
+    So every pass and every retried task sees the same bootstrap sample, however the rows are partitioned.
+    """
+    tree_keys = pd.util.hash_array(np.atleast_1d(tree).astype(np.int64) + (seed << 32))
+    return np.searchsorted(_POISSON_CDF, pd.util.hash_array(keys ^ tree_keys) / 2.0**64)
+
+
+def with_real_thresholds(nodes: pa.Table, edges: np.ndarray) -> pa.Table:
+    """Turn thresholds between bin numbers into thresholds between input values."""
+    feature = nodes["feature"].to_numpy()
+    last_left_bin = nodes["threshold"].to_numpy().astype(int)
+    thresholds = np.where(feature == LEAF, 0.0, edges[feature, last_left_bin])
+    return nodes.set_column(nodes.column_names.index("threshold"), "threshold", pa.array(thresholds))

@@ -1,0 +1,158 @@
+"""The upper nodes of trees, which hold too many rows for one task and are split from distributed histograms."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from marketmood.models.returns.binning import BINS, BinnedExamples, bootstrap_counts, read_chunks
+from marketmood.models.returns.trees import LEAF, ROOT, ForestSettings, link_nodes, walk
+
+_CELL = ("tree", "node", "feature", "bin")
+_SUMS = ("rows", "mass", "total")
+_HISTOGRAM_SCHEMA = "tree long, node long, feature long, bin long, rows long, mass double, total double"
+
+
+class Node(NamedTuple):
+    """A row of the node table, with its threshold still a bin number."""
+
+    tree: int
+    node: int
+    feature: int = LEAF
+    threshold: float = 0.0
+    value: float = 0.0
+    rows: int = 0
+    gain: float = 0.0
+
+
+class Routed(NamedTuple):
+    """The ``records`` drawn for one tree, with the ``nodes`` that they reach and how often each was drawn."""
+
+    tree: int
+    nodes: np.ndarray
+    records: np.ndarray
+    counts: np.ndarray
+
+
+def node_table(nodes: Iterable[Node]) -> pa.Table:
+    """Nodes as an Arrow table."""
+    return pa.Table.from_pylist([node._asdict() for node in nodes])
+
+
+def share_crowns(examples: BinnedExamples, settled: list[Node], open_leaves: list[Node]) -> Broadcast:
+    """Broadcast the trees grown so far, for :func:`route`."""
+    linked = link_nodes(node_table([*settled, *open_leaves]))
+    is_open = {(leaf.tree, leaf.node) for leaf in open_leaves}
+    linked.is_open = np.array([key in is_open for key in zip(linked.tree.tolist(), linked.node.tolist(), strict=True)])
+    return examples.blocks.sparkSession.sparkContext.broadcast(linked)
+
+
+def route(batches: Iterator[pa.RecordBatch], layout: np.dtype, crowns: Broadcast, seed: int) -> Iterator[Routed]:
+    """Send a partition's bootstrap rows down every crown and keep those that reach an open leaf."""
+    linked = crowns.value
+    for chunk in read_chunks(batches, layout):
+        for root in linked.roots:
+            counts = bootstrap_counts(chunk["key"], linked.tree[root], seed)
+            drawn = np.flatnonzero(counts)
+            leaves = walk(linked, root, chunk["bins"][drawn])[-1]
+            is_open = linked.is_open[leaves]
+            if is_open.any():
+                kept = drawn[is_open]
+                yield Routed(linked.tree[root], linked.node[leaves[is_open]], chunk.take(kept), counts[kept])
+
+
+def grow_crowns(
+    examples: BinnedExamples, trees: range, settings: ForestSettings, task_rows: int
+) -> tuple[list[Node], list[Node]]:
+    """Split nodes, one pass per level, until none that can be split has more than ``task_rows`` rows.
+
+    Returns the settled nodes and the small leaves that remain to be grown.
+    """
+    settled, small = [], []
+    level = [Node(tree, ROOT, rows=examples.size) for tree in trees]
+    while level:
+        large = []
+        for node in level:
+            if node.rows <= task_rows:
+                small.append(node)
+            elif node.node == ROOT or settings.may_split(node.node, node.rows):
+                large.append(node)
+            else:
+                settled.append(node)
+
+        level = []
+        if large:
+            histograms = _histograms(examples, share_crowns(examples, settled + small, large), settings.seed)
+            for summary in _best_cuts(histograms, settings.min_leaf).collect():
+                parent, *children = _split(summary, settings)
+                settled.append(parent)
+                level.extend(children)
+    return settled, small
+
+
+def _histograms(examples: BinnedExamples, crowns: Broadcast, seed: int) -> DataFrame:
+    """Per open leaf, input and bin: distinct ``rows``, their ``mass`` in draws and the ``total`` of their targets."""
+    layout = examples.layout
+
+    def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, nodes, records, counts in route(batches, layout, crowns, seed):
+            first_cell = nodes.astype(np.int64) * BINS
+            weighted_targets = counts * records["target"]
+            for feature, bins in enumerate(records["bins"].T):
+                slots, cells = pd.factorize(first_cell + bins)
+                yield pa.record_batch(
+                    {
+                        "tree": np.full(len(cells), tree, np.int64),
+                        "node": cells // BINS,
+                        "feature": np.full(len(cells), feature, np.int64),
+                        "bin": cells % BINS,
+                        "rows": np.bincount(slots),
+                        "mass": np.bincount(slots, counts),
+                        "total": np.bincount(slots, weighted_targets),
+                    }
+                )
+
+    partial = examples.blocks.mapInArrow(count_bins, _HISTOGRAM_SCHEMA)
+    return partial.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def _best_cuts(histograms: DataFrame, min_leaf: int) -> DataFrame:
+    """Per node: its ``value``, its ``rows`` and its best ``cut``, which is null if no cut is allowed."""
+    up_to_bin = Window.partitionBy("tree", "node", "feature").orderBy("bin")
+    all_bins = up_to_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sides = histograms.select(
+        *_CELL,
+        *(F.sum(name).over(up_to_bin).alias(f"left_{name}") for name in _SUMS),
+        *(F.sum(name).over(all_bins).alias(f"all_{name}") for name in _SUMS),
+    ).selectExpr(
+        "*",
+        "all_rows - left_rows AS right_rows",
+        "left_total / left_mass AS left_value",
+        "try_divide(all_total - left_total, all_mass - left_mass) AS right_value",
+    )
+    gain = "pow(left_value - right_value, 2) * left_mass * (all_mass - left_mass) / all_mass"
+    cut = f"struct({gain} AS gain, feature, bin, left_rows, left_value, right_rows, right_value)"
+    return sides.groupBy("tree", "node").agg(
+        F.expr("max(all_total / all_mass) AS value"),
+        F.expr("max(all_rows) AS rows"),
+        F.expr(f"max({cut}) FILTER (WHERE least(left_rows, right_rows) >= {min_leaf}) AS cut"),
+    )
+
+
+def _split(summary: Row, settings: ForestSettings) -> list[Node]:
+    """A settled node, followed by its children if it splits."""
+    tree, node, value, rows, cut = summary
+    if cut is None or cut.gain <= 0 or not settings.may_split(node, rows):
+        return [Node(tree, node, value=value, rows=rows)]
+    return [
+        Node(tree, node, cut.feature, float(cut.bin), value, rows, cut.gain),
+        Node(tree, 2 * node, value=cut.left_value, rows=cut.left_rows),
+        Node(tree, 2 * node + 1, value=cut.right_value, rows=cut.right_rows),
+    ]

@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.models.return_model import STANDARD_FOREST, ReturnModel
-from marketmood.models.trees import ForestSettings
+from marketmood.models.returns.model import STANDARD_FOREST, ReturnModel
+from marketmood.models.returns.trees import ForestSettings
 from marketmood.operators.features import MODEL_INPUTS, PRICE_INPUTS
 from marketmood.operators.regression_reports import error_measures
 from marketmood.operators.splits import FOLDS, Order, expanding_folds, holdout, line_up

@@ -1,0 +1,93 @@
+"""Growing a random forest of any depth on a table of any size.
+
+The method is that of PLANET (Panda et al., 2009). While a node holds more rows than a task should, it is split
+from histograms that Spark adds up over all rows. These nodes form the trees' *crowns*. The rows of each smaller
+node are then shuffled to one task, which grows the whole subtree below it. The result is a table of nodes.
+
+MLlib's learner does not cover this: it has no minimum split size, builds the whole forest in one process, and
+shuffles a dense histogram per node and partition, which rules out deep trees.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from marketmood.models.returns.binning import BinnedExamples, bootstrap_counts, with_real_thresholds
+from marketmood.models.returns.crowns import grow_crowns, node_table, route, share_crowns
+from marketmood.models.returns.trees import BATCH_ROWS, NODE_SCHEMA, ForestSettings, Sample, grow_subtrees
+from marketmood.operators.lookup import broadcast_budget
+from marketmood.sources.tables import write_table
+from marketmood.workspace import materialize
+
+# The most rows of one node that are brought together in a task.
+TASK_ROWS = 100_000
+
+_MAX_TREES_PER_BATCH = 12
+_PARTITION_ROWS = 750_000
+_CROWN_NODE_BYTES = 64
+
+
+def grow_forest(
+    examples: BinnedExamples, settings: ForestSettings, folder: str | None = None, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """The node table of a forest, written under ``folder`` or else checkpointed."""
+    spark = examples.blocks.sparkSession
+    stored = []
+    for trees in _waves(examples, settings, task_rows):
+        settled, small = grow_crowns(examples, trees, settings, task_rows)
+        nodes = _grow_small_nodes(examples, share_crowns(examples, settled, small), len(trees), settings)
+        if settled:
+            crowns = with_real_thresholds(node_table(settled), examples.edges)
+            nodes = nodes.unionByName(spark.createDataFrame(crowns, NODE_SCHEMA))
+        stored.append(write_table(nodes, f"{folder}/from-tree-{trees.start}") if folder else materialize(nodes))
+    return reduce(DataFrame.unionByName, stored)
+
+
+def _waves(examples: BinnedExamples, settings: ForestSettings, task_rows: int) -> list[range]:
+    """Runs of trees whose crowns, even at their largest, fit the broadcast budget together."""
+    large_nodes_per_level = examples.size // task_rows
+    crown_nodes = min(2 ** (settings.max_depth + 1), 1 + 2 * settings.max_depth * large_nodes_per_level)
+    size = max(1, broadcast_budget(examples.blocks.sparkSession) // (crown_nodes * _CROWN_NODE_BYTES))
+    return [range(first, min(first + size, settings.trees)) for first in range(0, settings.trees, size)]
+
+
+def _grow_small_nodes(examples: BinnedExamples, crowns: Broadcast, trees: int, settings: ForestSettings) -> DataFrame:
+    """Shuffle the bootstrap rows by the open leaf that they reach, and grow a subtree from each group."""
+    layout, edges = examples.layout, examples.edges
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, nodes, records, _ in route(batches, layout, crowns, settings.seed):
+            by_node = nodes.argsort(kind="stable")
+            distinct, starts = np.unique(nodes[by_node], return_index=True)
+            blocks = [part.tobytes() for part in np.split(records.take(by_node), starts[1:])]
+            yield pa.record_batch({"tree": [int(tree)] * len(blocks), "node": distinct.tolist(), "block": blocks})
+
+    def grow(blocks: pa.Table) -> pa.Table:
+        parts = blocks["block"].to_pylist()
+        sizes = [len(part) // layout.itemsize for part in parts]
+        tree, node = (blocks[name].to_numpy().repeat(sizes) for name in ("tree", "node"))
+        records = np.frombuffer(b"".join(parts), layout)
+        # A fixed row order makes the trees independent of the order in which the blocks arrived.
+        order = np.lexsort((records["key"], tree))
+        records, tree = records.take(order), tree[order]
+        counts = bootstrap_counts(records["key"], tree, settings.seed)
+        sample = Sample(records["bins"].T.copy(), records["target"].copy(), counts, tree, node)
+        return with_real_thresholds(grow_subtrees(sample, settings), edges)
+
+    cores = examples.blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, trees), trees * examples.size // _PARTITION_ROWS)
+    trees_per_batch = min(max(1, BATCH_ROWS // examples.size), _MAX_TREES_PER_BATCH)
+    return (
+        examples.blocks.mapInArrow(deal, "tree long, node long, block binary")
+        .selectExpr("*", f"tree div {trees_per_batch} AS batch")
+        .selectExpr("*", f"int(pmod(batch + hash(node), {tasks})) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "batch", "node")
+        .applyInArrow(grow, NODE_SCHEMA)
+    )

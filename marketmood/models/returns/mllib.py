@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.models.trees import LEAF, NODE_SCHEMA, ROOT, ForestSettings
+from marketmood.models.returns.trees import LEAF, NODE_SCHEMA, ROOT, ForestSettings
 from marketmood.sources.files import scratch_folder
 from marketmood.workspace import materialize
 

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.models.forest import Forest, fit_forest
-from marketmood.models.trees import NODE_SCHEMA, ForestSettings
+from marketmood.models.returns.forest import Forest, fit_forest
+from marketmood.models.returns.trees import NODE_SCHEMA, ForestSettings
 from marketmood.operators.features import MODEL_INPUTS
 from marketmood.operators.scaling import Scaler
 from marketmood.schemas import DAY_KEY, require_columns

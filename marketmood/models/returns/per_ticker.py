@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.models.forest_growth import BATCH_ROWS
-from marketmood.models.return_model import STANDARD_FOREST
-from marketmood.models.trees import ROOT, ForestSettings, Sample, grow_subtrees, link_nodes, walk
+from marketmood.models.returns.model import STANDARD_FOREST
+from marketmood.models.returns.trees import BATCH_ROWS, ROOT, ForestSettings, Sample, grow_subtrees, link_nodes, walk
 from marketmood.operators.features import MODEL_INPUTS
 from marketmood.operators.splits import holdout
 from marketmood.operators.vectors import as_matrix

@@ -21,6 +21,8 @@ NODE_SCHEMA = "tree int, node int, feature int, threshold double, value double,
 ROOT = 1
 LEAF = -1
 MAX_DEPTH = 30
+# Small trees are best grown side by side until they have about this many rows together.
+BATCH_ROWS = 32_768
 
 _DONE, _LEFT, _RIGHT = 0, 1, 2
 
@@ -60,36 +62,33 @@ class Sample(NamedTuple):
 def grow_subtrees(sample: Sample, settings: ForestSettings) -> pa.Table:
     """Grow the whole subtree under each node of the sample, all nodes of a level at once.
 
-    Each input is sorted once. Splitting regroups the sorted row numbers without disturbing their order.
+    ``members`` lists the rows node by node, and each line of ``orders`` lists them node by node sorted by one
+    input. The inputs are sorted only once, as moving rows to the children does not disturb their order.
     """
-    inputs = sample.inputs
-    target = sample.target
-    weight = sample.weight.astype(np.float64)
+    inputs, target = sample.inputs, sample.target
     starts = np.flatnonzero(np.r_[True, (np.diff(sample.tree) != 0) | (np.diff(sample.node) != 0)])
     sizes = np.diff(np.r_[starts, len(target)])
     trees = sample.tree[starts].astype(np.int32)
     nodes = sample.node[starts].astype(np.int32)
-    sorted_parts = [
-        start + inputs[:, start : start + size].argsort(kind="stable") for start, size in zip(starts, sizes, strict=True)
-    ]
-    orders = np.hstack(sorted_parts)
+    parts = zip(starts, np.split(inputs, starts[1:], axis=1), strict=True)
+    orders = np.hstack([start + part.argsort(kind="stable") for start, part in parts])
     members = np.arange(len(target))
     side = np.full(len(target), _LEFT, np.int8)
-    residual = np.zeros(len(target))
+    # As one complex number, a row's weight and weighted residual are gathered and added up in a single pass.
+    weight_and_residual = sample.weight.astype(np.complex128)
 
     levels = []
     while len(nodes):
         starts = np.cumsum(sizes) - sizes
-        targets, weights = target[members], weight[members]
+        targets, weights = target[members], sample.weight[members]
         low = np.minimum.reduceat(targets, starts)
         high = np.maximum.reduceat(targets, starts)
-        mass = np.add.reduceat(weights, starts)
+        mass = np.add.reduceat(weights, starts, dtype=np.float64)
         value = np.clip(np.add.reduceat(weights * targets, starts) / mass, low, high)
-        residual[members] = weights * (targets - value.repeat(sizes))
+        weight_and_residual.imag[members] = weights * (targets - value.repeat(sizes))
 
         feature = np.full(len(nodes), LEAF, np.int32)
-        threshold = np.zeros(len(nodes))
-        gain = np.zeros(len(nodes))
+        threshold, gain = np.zeros((2, len(nodes)))
         tried = (low < high) & settings.may_split(nodes, sizes)
         if tried.any():
             side[members[~tried.repeat(sizes)]] = _DONE
@@ -97,14 +96,14 @@ def grow_subtrees(sample: Sample, settings: ForestSettings) -> pa.Table:
             for order in orders:
                 order[:remaining] = _regroup(order, side)
             orders = orders[:, :remaining]
-            best = _best_splits(inputs, orders, residual, weight, sizes[tried], mass[tried], settings.min_leaf)
+            best = _best_splits(inputs, orders, weight_and_residual, sizes[tried], mass[tried], settings.min_leaf)
             feature[tried], threshold[tried], gain[tried] = best
         columns = {"feature": feature, "threshold": threshold, "value": value, "rows": sizes, "gain": gain}
         levels.append(pa.table({"tree": trees, "node": nodes, **columns}))
 
         split = feature != LEAF
         goes_right = inputs[feature.repeat(sizes), members] > threshold.repeat(sizes)
-        side[members] = np.where(split.repeat(sizes), _LEFT + goes_right, _DONE)
+        side[members] = np.where(split.repeat(sizes), np.where(goes_right, _RIGHT, _LEFT), _DONE)
         members = _regroup(members, side)
         right_sizes = np.add.reduceat(goes_right, starts, dtype=np.int64)[split]
         sizes = np.r_[sizes[split] - right_sizes, right_sizes]
@@ -122,8 +121,7 @@ def _regroup(order: np.ndarray, side: np.ndarray) -> np.ndarray:
 def _best_splits(
     inputs: np.ndarray,
     orders: np.ndarray,
-    residual: np.ndarray,
-    weight: np.ndarray,
+    weight_and_residual: np.ndarray,
     sizes: np.ndarray,
     mass: np.ndarray,
     min_leaf: int,
@@ -140,14 +138,12 @@ def _best_splits(
     # The extra 1 keeps the divisor positive behind a node's last row, where no cut is allowed anyway.
     mass_through = np.cumsum(mass).repeat(sizes) + ~allowed
 
-    # As one complex number, a row's weight and residual are gathered and added up in a single pass.
-    pairs = weight + 1j * residual
     best = np.zeros(len(allowed))
     best_feature = np.zeros(len(allowed), np.int32)
     for feature, (column, order) in enumerate(zip(inputs, orders, strict=True)):
         values = column.take(order)
         cuts = np.flatnonzero(values[:-1] != values[1:])
-        running = pairs.take(order).cumsum().take(cuts)
+        running = weight_and_residual.take(order).cumsum().take(cuts)
         score = running.imag**2 / ((running.real - mass_before.take(cuts)) * (mass_through.take(cuts) - running.real))
         better = np.flatnonzero(score > best.take(cuts))
         best[cuts[better]] = score[better]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.functions.labels import most_probable_label, probability_columns
-from marketmood.models.network import classify, index_words, mean_embedding, padded_ids
+from marketmood.models.sentiment.network import classify, index_words, mean_embedding, padded_ids
 from marketmood.operators.lookup import fits_in_broadcast, join_each_token
 from marketmood.operators.vectors import as_lists, as_matrix
 from marketmood.operators.vocabulary import PADDING, SEQUENCE_LENGTH, UNKNOWN, visible_tokens

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.functions.labels import most_probable_label
-from marketmood.models.sentiment_model import SentimentModel
+from marketmood.models.sentiment.model import SentimentModel
 from marketmood.operators.cleaning import Lexicon
 from marketmood.operators.news import accept_articles
 from marketmood.operators.watchlist import Watchlist

@@ -52,7 +52,9 @@ def build_corpus(corpora: Mapping[str, DataFrame], lexicon: Lexicon) -> DataFram
     if not corpora:
         raise ValueError("There is no labeled corpus to learn from.")
     parts = (
-        rows.select(F.lit(name).alias("corpus"), F.col(CORPUS_IDS.get(name, "text_id")).alias("text_id"), "label", "text")
+        rows.withColumnRenamed(CORPUS_IDS.get(name, "text_id"), "text_id")
+        .withColumn("corpus", F.lit(name))
+        .select("corpus", "text_id", "label", "text")
         for name, rows in corpora.items()
     )
     labeled = reduce(DataFrame.unionByName, parts).where(F.col("label").isin(*LABELS))

@@ -17,7 +17,9 @@ from marketmood.schemas import RAW_NEWS, require_columns
 FEED_COLUMNS = {"ticker": "related", "headline": "headline", "text": "summary", "url": "url", "source": "source"}
 
 
-def accept_articles(feed: DataFrame, watchlist: Watchlist, carry: Sequence[str] = ()) -> DataFrame:
+def accept_articles(
+    feed: DataFrame, watchlist: Watchlist, carry: Sequence[str] = (), date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The feed rows with a valid publication time and a watched ticker, as articles.
 
     An empty watchlist keeps every ticker. Empty strings become null. ``carry`` names further columns to keep.
@@ -25,8 +27,8 @@ def accept_articles(feed: DataFrame, watchlist: Watchlist, carry: Sequence[str]
     require_columns(feed.columns, [*RAW_NEWS.names, *carry], "The news feed")
     watched = feed if watchlist.is_empty else watchlist.keep(feed, "related")
     fields = [empty_to_null(F.col(source)).alias(name) for name, source in FEED_COLUMNS.items()]
-    articles = watched.select("news_id", publication_day(F.col("datetime")).alias("date"), *fields, *carry)
-    return articles.where("date IS NOT NULL")
+    day = publication_day(F.col("datetime"), date_formats).alias("date")
+    return watched.select("news_id", day, *fields, *carry).where("date IS NOT NULL")
 
 
 def with_outcome(feed: DataFrame, watchlist: Watchlist, lexicon: Lexicon) -> DataFrame:

@@ -24,13 +24,20 @@ def visible_tokens(column: str = "processed_text", length: int = SEQUENCE_LENGTH
     return F.slice(cleaned_tokens(column), 1, length)
 
 
-def rank_words(texts: DataFrame, text_order: Sequence[str] = ("corpus", "text_id")) -> DataFrame:
-    """Give every word a dense ``token_id`` by falling count ``n``; ties go to the word that appears first."""
+def rank_words(
+    texts: DataFrame, text_order: Sequence[str] = ("corpus", "text_id"), max_words: int | None = None
+) -> DataFrame:
+    """Give every word a dense ``token_id`` by falling count ``n``; ties go to the word that appears first.
+
+    All words are kept unless the caller asks for only the ``max_words`` most frequent.
+    """
     occurrences = texts.select(*text_order, F.posexplode(cleaned_tokens()).alias("offset", "token"))
     words = occurrences.groupBy("token").agg(
         F.count("*").alias("n"), F.min(F.struct(*text_order, "offset")).alias("first_seen")
     )
     ranked = number_rows(words, [F.desc("n"), "first_seen"]).rows
+    if max_words is not None:
+        ranked = ranked.where(F.col("position") < max_words)
     unknown = small_table(texts.sparkSession, [(UNKNOWN, UNKNOWN_ID, 0)], "token string, token_id int, n long")
     return unknown.unionByName(ranked.selectExpr("token", f"int(position + {FIRST_WORD_ID}) AS token_id", "n"))
 

@@ -14,38 +14,42 @@ from marketmood.operators.watchlist import Watchlist
 from marketmood.plans.inputs import DEFAULT_AS_OF
 from marketmood.sources.raw_inputs import read_feed, read_price_files
 from marketmood.sources.tables import write_table
-from marketmood.stages.collect import Collector
+from marketmood.stages.collect import CollectionSettings, Collector
 from marketmood.stages.layout import Layout
 from marketmood.workspace import materialize
 
 
+def _collector(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date = DEFAULT_AS_OF) -> Collector:
+    return Collector(spark, data_dir, Layout.at(spark, output_dir), CollectionSettings(as_of))
+
+
 def collect_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write each watched ticker's last five years of bars as its own CSV file, and return what the files hold."""
-    return Collector(spark, data_dir, Layout.at(spark, output_dir), as_of).collect("prices")
+    return _collector(spark, data_dir, output_dir, as_of).collect("prices")
 
 
 def ingest_news(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feed's dated articles about watched tickers as JSON records, and return what they hold."""
-    return Collector(spark, data_dir, Layout.at(spark, output_dir), DEFAULT_AS_OF).collect("news")
+    return _collector(spark, data_dir, output_dir).collect("news")
 
 
 def ingest_phrases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the well-formed lines of the Latin-1 sentence file as headered UTF-8 CSV, and return what it holds."""
-    return Collector(spark, data_dir, Layout.at(spark, output_dir), DEFAULT_AS_OF).collect("phrases")
+    return _collector(spark, data_dir, output_dir).collect("phrases")
 
 
 def ingest_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all coded posts, with named labels, as one CSV data set, and return what it holds."""
-    return Collector(spark, data_dir, Layout.at(spark, output_dir), DEFAULT_AS_OF).collect("posts")
+    return _collector(spark, data_dir, output_dir).collect("posts")
 
 
 def collect_all_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run the whole collection stage and account for the rows read, written and dropped per data set."""
-    return Collector(spark, data_dir, Layout.at(spark, output_dir), as_of).collect_all()
+    return _collector(spark, data_dir, output_dir, as_of).collect_all()
 
 
 def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmood.models.scoring import NewsScorer
+from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.bars import clean_bars
 from marketmood.operators.coverage import lagged_correlations, news_coverage, next_returns_by_tone, unmatched_news_days
 from marketmood.operators.daily_sentiment import (

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmood.incremental.derived import LatestForecastStore
-from marketmood.models.evaluation import compare_inputs, hold_out, walk_forward
-from marketmood.models.per_ticker import forecast_each_ticker
-from marketmood.models.return_model import ReturnModel, rank_importances
-from marketmood.models.tuning import tune_forest
+from marketmood.models.returns.evaluation import compare_inputs, hold_out, walk_forward
+from marketmood.models.returns.model import ReturnModel, rank_importances
+from marketmood.models.returns.per_ticker import forecast_each_ticker
+from marketmood.models.returns.tuning import tune_forest
 from marketmood.operators.features import MODEL_INPUTS, training_examples
 from marketmood.operators.regression_reports import scorecard
 from marketmood.operators.splits import line_up

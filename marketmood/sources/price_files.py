@@ -80,7 +80,7 @@ class PriceFiles:
         """Every line with a valid date and five valid values, repeated days included. Warns about skipped files."""
         skipped = self._files.where("status != 'loaded'").groupBy("status").agg(F.count("*"), F.min("ticker"))
         for status, files, example in sorted(skipped.collect()):
-            logger.warning("Skipping %d price file(s) with status %s, such as %s%s", files, status, example, FILE_SUFFIX)
+            logger.warning("Skipping %d price file(s) (%s), such as %s%s", files, status, example, FILE_SUFFIX)
         return self._parsed().dropna(subset=["date", *BAR_VALUES])
 
     def audit(self) -> DataFrame:

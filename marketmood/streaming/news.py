@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmood.functions.dates import utc_day
 from marketmood.incremental.table import BY_QUARTER, StoredTable
-from marketmood.models.scoring import NewsScorer
+from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.daily_sentiment import summarize_days
 from marketmood.operators.news import accept_articles
 from marketmood.operators.watchlist import Watchlist

@@ -137,7 +137,11 @@ def _price_file_lines() -> list[tuple]:
             f"{day(11)}x,1,1,1,1,1",
             "2023-02-30,1,1,1,1,1",
         ],
-        "F2_prices.csv": ["Volume,Adj Close,Date,Open,Low,High,Close", *(f"5,{x},{day(1)},1,2,3,4" for x in ("NaN", 4))],
+        "F2_prices.csv": [
+            "Volume,Adj Close,Date,Open,Low,High,Close",
+            f"5,NaN,{day(1)},1,2,3,4",
+            f"5,4,{day(1)},1,2,3,4",
+        ],
         "RAGGED_prices.csv": [plain, f"{day(1)},1,1,1,1,1", f"{day(2)},1,1,1,1,1,"],
         "SHORT_prices.csv": ["Date,Open,High,Low,Close, Volume", f"{day(1)},1,1,1,1,1,1"],
         "BARE_prices.csv": [plain],
@@ -150,8 +154,9 @@ def _price_file_lines() -> list[tuple]:
 
 
 def _phrase_lines(rng: random.Random) -> list[tuple]:
-    lines = ["", "  ", "\t", "neutral", "neutral,", ",steady", "a,b,c", 'neutral,"open', 'neutral,"a""', "Positive,surge"]
-    lines += ['\xa0positive\t," café, ""surge"" "tail"s', '"negative",back\\slash "slump"', 'neutral,""', "neutral,12"]
+    lines = ["", "  ", "\t", "neutral", "neutral,", ",steady", "a,b,c", 'neutral,"open', 'neutral,"a""']
+    lines += ["Positive,surge", "neutral,12"]
+    lines += ['\xa0positive\t," café, ""surge"" "tail"s', '"negative",back\\slash "slump"', 'neutral,""']
     lines += [f"{label},{labeled_text(rng, label)}" for label in rng.choices(LABELS, [1, 3, 1], k=120)]
     return [(number, line.encode("latin-1")) for number, line in enumerate(lines)]
 

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketmood.models import forest as forest_module
-from marketmood.models.forest import Forest, fit_forest
-from marketmood.models.forest_growth import BinnedExamples, bootstrap_counts
-from marketmood.models.trees import LEAF, ForestSettings, Sample, grow_subtrees
-from marketmood.models.tuning import DEFAULT_GRID, FoldErrors, Tuning, nested_families
+from marketmood.models.returns import forest as forest_module
+from marketmood.models.returns.binning import bin_examples, bootstrap_counts
+from marketmood.models.returns.forest import Forest, fit_forest
+from marketmood.models.returns.growth import grow_forest
+from marketmood.models.returns.trees import LEAF, ForestSettings, Sample, grow_subtrees
+from marketmood.models.returns.tuning import DEFAULT_GRID, FoldErrors, Tuning, nested_families
 from tests.helpers import assert_same_rows
 
 WIDTH = 4
@@ -20,7 +21,7 @@ EXAMPLES = "key long, inputs array<double>, target double"
 def planted(rows, seed):
     """Inputs (one of them constant, one with many ties) and a noisy target that depends on the first two."""
     random = np.random.default_rng(seed)
-    inputs = np.column_stack([random.normal(size=rows), random.integers(4, size=rows), np.ones(rows), random.random(rows)])
+    inputs = np.c_[random.normal(size=rows), random.integers(4, size=rows), np.ones(rows), random.random(rows)]
     return inputs, np.sin(2 * inputs[:, 0]) + (inputs[:, 1] == 2) + random.normal(0, 0.1, rows)
 
 
@@ -47,7 +48,9 @@ def squared_error(target, weight):
     return (weight * (target - np.average(target, weights=weight)) ** 2).sum()
 
 
-@pytest.mark.parametrize("settings", [ForestSettings(max_depth=30), ForestSettings(max_depth=3, min_split=9, min_leaf=3)])
+@pytest.mark.parametrize(
+    "settings", [ForestSettings(max_depth=30), ForestSettings(max_depth=3, min_split=9, min_leaf=3)]
+)
 def test_every_split_is_the_best_one_found_by_brute_force(settings):
     inputs, target = planted(120, seed=2)
     target[:15], inputs[20:24] = 0.5, inputs[24]
@@ -65,7 +68,8 @@ def test_every_split_is_the_best_one_found_by_brute_force(settings):
 
     def check(tree, number, rows):
         node = nodes.pop((tree, number))
-        assert (node["rows"], node["value"]) == (len(rows), pytest.approx(np.average(target[rows], weights=weight[rows])))
+        assert node["rows"] == len(rows)
+        assert node["value"] == pytest.approx(np.average(target[rows], weights=weight[rows]))
         may_split = number < 2**settings.max_depth and len(rows) >= settings.min_split
         best = max(gain(rows, column <= value) for column in inputs[rows].T for value in column) if may_split else 0
         assert node["gain"] == pytest.approx(best, abs=1e-9)
@@ -92,26 +96,27 @@ def test_bootstrap_counts_are_independent_poisson_draws():
 def test_splitting_from_histograms_gives_the_same_trees_as_splitting_in_a_task(training, set_broadcast_budget):
     settings = ForestSettings(trees=4, max_depth=5, min_leaf=15)
     columns = ["tree", "node", "feature", "rows", "value", "gain"]
-    in_tasks = BinnedExamples(training, WIDTH).grow(settings)
+    in_tasks = grow_forest(bin_examples(training, WIDTH), settings)
     # The budget holds two crowns, so the trees also grow in two waves.
     set_broadcast_budget(10_000)
-    with_crowns = BinnedExamples(training, WIDTH, task_rows=100).grow(settings)
+    with_crowns = grow_forest(bin_examples(training, WIDTH), settings, task_rows=100)
     assert_same_rows(with_crowns.select(columns), in_tasks.select(columns))
 
 
 def test_a_large_node_of_identical_rows_becomes_a_leaf(table):
     rows = [(key, [0.0] * WIDTH, float(key % 2)) for key in range(400)]
-    nodes = BinnedExamples(table(rows, EXAMPLES), WIDTH, task_rows=50).grow(ForestSettings(trees=2)).collect()
-    assert [(node.node, node.feature, round(node.value)) in ((1, LEAF, 0), (1, LEAF, 1)) for node in nodes] == [True] * 2
+    nodes = grow_forest(bin_examples(table(rows, EXAMPLES), WIDTH), ForestSettings(trees=2), task_rows=50)
+    assert_same_rows(nodes.select("node", "feature", "value"), [(1, LEAF, 0.5)] * 2, tolerance=0.1)
 
 
 def test_pruned_forests_predict_like_forests_grown_with_those_settings(training, unseen):
-    binned = BinnedExamples(training, WIDTH)
+    binned = bin_examples(training, WIDTH)
     largest = ForestSettings(trees=6, max_depth=7, min_leaf=12)
     variants = [replace(largest, trees=3), replace(largest, max_depth=3), replace(largest, min_split=80)]
-    pruned = Forest(binned.grow(largest)).predict_pruned(unseen, F.col("inputs"), WIDTH, variants, "each")
+    pruned = Forest(grow_forest(binned, largest)).predict_pruned(unseen, F.col("inputs"), WIDTH, variants, "each")
     for place, variant in enumerate(variants):
-        assert_same_rows(pruned.select("key", "target", F.col("each")[place]), predict(Forest(binned.grow(variant)), unseen))
+        grown = Forest(grow_forest(binned, variant))
+        assert_same_rows(pruned.select("key", "target", F.col("each")[place]), predict(grown, unseen))
 
 
 def test_a_forest_too_large_for_one_broadcast_predicts_the_same(training, unseen, set_broadcast_budget):
@@ -125,10 +130,11 @@ def test_both_learners_recover_a_planted_signal(training, unseen, monkeypatch):
     settings = ForestSettings(trees=20, max_depth=6)
     own = fit_forest(training, WIDTH, settings)
     monkeypatch.setattr(forest_module, "MLLIB_MIN_ROWS", 1_000)
-    monkeypatch.delattr(forest_module, "BinnedExamples")
+    monkeypatch.delattr(forest_module, "grow_forest")
     errors = []
     for forest in (own, fit_forest(training, WIDTH, settings)):
-        errors.append(predict(forest, unseen).agg(F.expr("avg(pow(target - predicted, 2)) / var_pop(target)")).first()[0])
+        unexplained = F.expr("avg(pow(target - predicted, 2)) / var_pop(target)")
+        errors.append(predict(forest, unseen).agg(unexplained).first()[0])
         smooth, stepped, constant, noise = forest.importances(WIDTH)
         assert smooth > stepped > 0.15 and noise < 0.03 and constant == 0
         assert smooth + stepped + noise == pytest.approx(1)

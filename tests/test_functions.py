@@ -51,6 +51,12 @@ def test_other_publication_times_are_invalid(check):
     check(dates.publication_format, {**dict.fromkeys(invalid, "invalid"), " 5 ": "epoch", "2024-01-02": "text"})
 
 
+def test_further_formats_are_tried_in_turn(check):
+    cases = {"2 Jan 2024": date(2024, 1, 2), "01/02/2024 23:59": date(2024, 1, 2), "0": date(1970, 1, 1)}
+    invalid = dict.fromkeys(["31 Feb 2024", "2 Jan 1024", "2 Jan 2024 or so", "2 Jan 24", "soon"])
+    check(lambda value: dates.publication_day(value, ["d MMM yyyy", "MM/dd/yyyy HH:mm"]), {**cases, **invalid})
+
+
 def test_months_are_taken_in_utc(check):
     cases = {datetime(2024, 12, 31, 23, 59, tzinfo=timezone.utc): "2024-12"}
     check(dates.utc_month, {**cases, datetime(1969, 12, 31, 23, 59, 59, 5, timezone.utc): "1969-12"}, "timestamp")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketmood.incremental.derived import FeatureStore, IndicatorStore
 from marketmood.incremental.inputs import BarStore, ScoredArticleStore, SentimentStore
 from marketmood.incremental.table import BY_QUARTER, StoredTable
-from marketmood.models.scoring import NewsScorer
+from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.bars import clean_bars
 from marketmood.operators.daily_sentiment import summarize_days
 from marketmood.operators.features import feature_table

@@ -38,7 +38,8 @@ def test_scorecard(table):
 def test_series_and_range(predictions):
     matched = reports.match_actuals(predictions.drop("actual"), predictions.withColumnRenamed("actual", "daily_return"))
     means = [values.reshape(-1, 2).mean(axis=1) for values in (ACTUAL, PREDICTED, abs(RESIDUALS))]
-    assert_same_rows(reports.errors_by_date(matched), [(day(i), 2, *row) for i, row in enumerate(zip(*means, strict=True))])
+    expected = [(day(i), 2, *row) for i, row in enumerate(zip(*means, strict=True))]
+    assert_same_rows(reports.errors_by_date(matched), expected)
     assert reports.with_actual_range(predictions).select("actual_min", "actual_max").distinct().collect() == [(-1, 3)]
 
 

@@ -6,9 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from marketmood.models import network
-from marketmood.models.sentiment_model import SentimentModel
-from marketmood.models.sentiment_training import MAX_SHARD_TEXTS, best_epoch, shard_count, should_stop, train_classifier
+from marketmood.models.sentiment import network
+from marketmood.models.sentiment.model import SentimentModel
+from marketmood.models.sentiment.training import MAX_SHARD_TEXTS, best_epoch, shard_count, should_stop, train_classifier
 from marketmood.operators.classification_reports import accuracy_and_loss
 from marketmood.plans import sentiment
 from marketmood.schemas import LABELS

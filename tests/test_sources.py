@@ -52,7 +52,8 @@ def test_a_field_that_no_json_record_has_is_an_error(spark, tmp_path):
 
     (tmp_path / "b.json").write_text(json.dumps([record | {"sentiment_prob_positive": None}], indent=4))
     loaded = json_files.read_scored_archive(spark, str(tmp_path))
-    assert_same_rows(loaded.select("date", "sentiment_prob_negative", "sentiment_score"), [(date(2024, 1, 2), None, -1)] * 2)
+    values = loaded.select("date", "sentiment_prob_negative", "sentiment_score")
+    assert_same_rows(values, [(date(2024, 1, 2), None, -1)] * 2)
 
 
 def test_csv_columns_are_bound_by_name(spark, tmp_path):

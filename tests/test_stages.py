@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from marketmood.__main__ import main
-from marketmood.models.network import TrainingSettings
-from marketmood.models.return_model import ReturnModel
-from marketmood.models.trees import ForestSettings
+from marketmood.models.returns.model import ReturnModel
+from marketmood.models.returns.trees import ForestSettings
+from marketmood.models.sentiment.network import TrainingSettings
 from marketmood.plans import collection, features, forecasting, sentiment, text
 from marketmood.plans.features_sql import FEATURE_MATRIX_SQL
 from marketmood.plans.sentiment_sql import SCORED_NEWS_SQL
 from marketmood.stages import runner
-from marketmood.stages.collect import read_collected
+from marketmood.stages.collect import CollectionSettings, read_collected
 from marketmood.stages.forecast import NEXT_DAY, SAME_DAY, run_forecast_stage
 from marketmood.stages.layout import Layout
 from tests import samples
@@ -35,8 +35,8 @@ def report_names(folder):
 def test_the_command_line_collects_plain_files(spark, tmp_path):
     files = {
         "watchlist.csv": b"ticker\nAAA\nBBB\n",
-        "prices/AAA_prices.csv": b"Price,Close,High,Low,Open,Volume\nTicker,AAA,AAA,AAA,AAA,AAA\n2024-01-02,4,2,3,1,5\n",
-        "news_feed.csv": b'source,url,summary,headline,related,datetime\nwire,,"Up,\n""a lot""",Hi,AAA,1704153600\n',
+        "prices/AAA_prices.csv": b"Price,Close,High,Low,Open,Volume\nDate,,,,,\n2024-01-02,4,2,3,1,5\n",
+        "news_feed.csv": b'source,url,summary,headline,related,datetime\nwire,,"Up,\n""a lot""",Hi,AAA,2 Jan 2024\n',
         "phrases.csv": b"neutral ,caf\xe9\rtoo,many,fields\r",
         "posts_train.csv": b"text,label\nup,2\n",
         "posts_valid.csv": b"label,text\n0,down\n",
@@ -44,7 +44,8 @@ def test_the_command_line_collects_plain_files(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content)
-    main(["collect", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out"), "--as-of", "2024-06-01"], spark)
+    folders = ["--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
+    main(["collect", *folders, "--as-of", "2024-06-01", "--date-format", "d MMM yyyy"], spark)
 
     def collected(name):
         return read_collected(spark, Layout(str(tmp_path / "out")), name).drop("news_id", "phrase_id", "post_id")
@@ -81,7 +82,8 @@ def test_posts_are_only_written_if_both_files_exist(spark, tmp_path):
 
 def test_one_corpus_is_enough_and_none_is_an_error(spark, tmp_path, caplog):
     tables = samples.odd_tables()
-    folder = samples.write_tables(tmp_path, {name: tables[name] for name in ("stop_words", "noun_lemmas", "irregular_nouns")})
+    word_lists = {name: tables[name] for name in ("stop_words", "noun_lemmas", "irregular_nouns")}
+    folder = samples.write_tables(tmp_path, word_lists)
     with pytest.raises(ValueError, match="no labeled corpus"):
         text.labeled_corpus(spark, folder)
     samples.write_tables(tmp_path, {"coded_posts": [(1, "Profits!", 2, "train")]})
@@ -117,7 +119,8 @@ def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path)
 def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_path):
     layout = Layout(str(tmp_path))
     examples = features.next_day_examples(spark, odd_dir)
-    result = run_forecast_stage(features.build_feature_table(spark, odd_dir), layout, replace(NEXT_DAY, grid=SMALL_GRID))
+    protocol = replace(NEXT_DAY, grid=SMALL_GRID)
+    result = run_forecast_stage(features.build_feature_table(spark, odd_dir), layout, protocol)
     first_test_day = min(row.date for row in result.collect())
     last_fold = spark.read.parquet(layout.report("tuning")).where("fold = 4").first()
     assert last_fold.n_train + last_fold.n_test == examples.where(examples.date < first_test_day).count()
@@ -128,7 +131,7 @@ def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_
 def test_a_run_resumes_at_the_first_unfinished_stage(spark, odd_dir, tmp_path, monkeypatch):
     protocol = replace(SAME_DAY, grid=SMALL_GRID)
     training = TrainingSettings(max_epochs=1)
-    run = runner.Run(spark, odd_dir, Layout(str(tmp_path)), date(2025, 1, 6), protocol, training)
+    run = runner.Run(spark, odd_dir, Layout(str(tmp_path)), CollectionSettings(date(2025, 1, 6)), protocol, training)
     stop_once(monkeypatch, runner, "run_sentiment_stage")
     with pytest.raises(Stopped):
         run.resume()
@@ -141,7 +144,7 @@ def test_a_run_resumes_at_the_first_unfinished_stage(spark, odd_dir, tmp_path, m
     everything = written(tmp_path)
     assert_same_rows(run.resume(), predictions)
     assert written(tmp_path) == everything
-    assert replace(run, as_of=date(2025, 1, 7)).finished_stages() == []
+    assert replace(run, collection=CollectionSettings(date(2025, 1, 7))).finished_stages() == []
     assert replace(run, protocol=NEXT_DAY).finished_stages() == ["collect", "sentiment"]
     run.run_stage("collect")
     assert run.finished_stages() == ["collect"]
