@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +14,18 @@ FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
 _SPACE = r"\p{IsWhite_Space}"
 _URL = rf"(?:http|www)[^{_SPACE}]+"
-_TAG = r"[@#][\p{L}\p{N}_]+"
+_TAG_CHARACTER = r"[\p{L}\p{N}_]"
 _ASCII_PUNCTUATION = r"\p{Punct}"
 _DIGIT = r"\p{Nd}"
-
 _WORD_CHARACTER = rf"[^{_SPACE}{QUOTATION_MARKS}]"
 _FUSED_HEAD = rf"(?=(?:{'|'.join(FUSED_WORDS)})(?!{_WORD_CHARACTER}))..."
-# Plain spaces and ASCII words are settled first, which halves the time: Java's Unicode classes are slow.
-_TOKEN = rf"(?! )(?:{_FUSED_HEAD}|[a-z]++(?= )|{_WORD_CHARACTER}+|[{QUOTATION_MARKS}])"
+
+# Matching dominates the cost of cleaning. Java tests a listed set of characters much faster than ranges and
+# Unicode classes, so the two patterns that see all text settle plain letters and spaces first.
+_STARTS_NO_DELETION = ascii_lowercase.replace("h", "").replace("w", "") + " "
+_TAG_UP_TO_URL = rf"[@#](?:(?!{_URL}){_TAG_CHARACTER})++"
+_ALL_DELETIONS = rf"(?![{_STARTS_NO_DELETION}])(?:{_URL}|{_TAG_UP_TO_URL}|{_ASCII_PUNCTUATION}|{_DIGIT}+)"
+_TOKEN = rf"(?! )(?:{_FUSED_HEAD}|[{ascii_lowercase}]++(?= )|{_WORD_CHARACTER}+|[{QUOTATION_MARKS}])"
 
 
 def lower_text(text: Column) -> Column:
@@ -34,7 +40,7 @@ def strip_urls(text: Column) -> Column:
 
 def strip_tags(text: Column) -> Column:
     """Delete mentions and hashtags, word included."""
-    return F.regexp_replace(text, _TAG, "")
+    return F.regexp_replace(text, f"[@#]{_TAG_CHARACTER}+", "")
 
 
 def strip_punctuation(text: Column) -> Column:
@@ -48,8 +54,11 @@ def strip_digits(text: Column) -> Column:
 
 
 def normalize_text(text: Column) -> Column:
-    """Lower-case, then delete links, tags, punctuation and digits. Deletions leave no space behind."""
-    return strip_digits(strip_punctuation(strip_tags(strip_urls(lower_text(text)))))
+    """Lower-case, then delete links, tags, punctuation and digits. Deletions leave no space behind.
+
+    One scan of the text gives the same result as the five functions above, applied in their order.
+    """
+    return F.regexp_replace(lower_text(text), _ALL_DELETIONS, "")
 
 
 def tokenize(normalized: Column) -> Column:

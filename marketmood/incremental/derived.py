@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketmood.functions.windows import day_number
 from marketmood.incremental.inputs import BarStore, SentimentStore
-from marketmood.incremental.table import BY_QUARTER, BY_TICKER_BUCKET, Load, StoredTable
+from marketmood.incremental.table import BY_QUARTER, BY_TICKER_BUCKET, StoredTable
 from marketmood.models.returns.model import ReturnModel
 from marketmood.operators.bars import is_usable_bar, with_daily_return
 from marketmood.operators.features import FEATURE_TABLE, feature_table, latest_rows, price_indicators
@@ -124,7 +124,7 @@ class LatestForecastStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, self.SCHEMA, DAY_KEY, BY_QUARTER)
 
-    def add(self, model: ReturnModel, features: DataFrame, load: Load) -> None:
+    def add(self, model: ReturnModel, features: DataFrame) -> None:
         """Forecast from each ticker's latest feature row, replacing any forecast made from the same day."""
         forecasts = model.predict(latest_rows(features), "predicted_return")
-        self.table.upsert(forecasts.selectExpr("*", "close * (1 + predicted_return) AS predicted_close"), load)
+        self.table.upsert(forecasts.selectExpr("*", "close * (1 + predicted_return) AS predicted_close"))

@@ -1,34 +1,49 @@
 """A partitioned Parquet table with atomic, repeatable merges.
 
 Overwriting partitions in place would leave a broken table if a job stopped halfway. So a merge writes the
-partitions that it touches to a new folder and then publishes a small commit file, which says where each partition
-now lies and which load it stands for::
+partitions that it touches to a new folder and then publishes a small commit note, which says where each partition
+now lies and which loads have been applied::
 
     <path>/data/<unique name>/part=20244/*.parquet
-    <path>/commits/0000000003_<load>.json
+    <path>/commits/0000000003.json
 
-One job at a time may write to a table. Nothing is ever deleted; see :meth:`StoredTable.obsolete_folders`.
+A *load* is any whole number that names a delivery, such as a stream's batch number. A table applies each once.
+Nothing is ever deleted; see :meth:`StoredTable.obsolete_folders`.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import quote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketmood.sources.files import list_names, publish_note, read_note
+from marketmood.sources.files import Journal, list_names
 from marketmood.workspace import materialize, small_table
 
 # Ways to partition a table, as SQL expressions that give a small number of integers.
 BY_QUARTER = "year(date) * 10 + quarter(date)"
 BY_TICKER_BUCKET = "pmod(hash(ticker), 8)"
 
-# A load's name, such as a batch number or a delivery date. A table applies each name once.
-Load = int | str
+
+class _Snapshot(NamedTuple):
+    """A commit. ``loads`` holds runs of ``[first, last]``, so that it stays short however long a stream runs."""
+
+    version: int
+    folders: dict[str, str]
+    loads: list[list[int]]
+
+    def has(self, load: int | None) -> bool:
+        return load is not None and any(first <= load <= last for first, last in self.loads)
+
+    def loads_with(self, load: int | None) -> list[list[int]]:
+        if load is None:
+            return self.loads
+        if self.loads and self.loads[-1][1] == load - 1:
+            return [*self.loads[:-1], [self.loads[-1][0], load]]
+        return [*self.loads, [load, load]]
 
 
 class StoredTable:
@@ -42,43 +57,47 @@ class StoredTable:
         keys: Sequence[str] = (),
         partition_by: str | None = None,
     ) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-        self._keys, self._partition_by = list(keys), partition_by
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._keys = list(keys)
+        self._partition_by = partition_by
+        self._commits = Journal(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
         """The table as of its last commit; empty before the first."""
-        return self._read(self._folders().values())
+        return self._read(self._snapshot().folders.values())
 
-    def has_applied(self, load: Load) -> bool:
+    def has_applied(self, load: int) -> bool:
         """Whether the load has been committed."""
-        return any(name.partition("_")[2] == self._commit_suffix(load) for name in self._commits())
+        return self._snapshot().has(load)
 
-    def append(self, rows: DataFrame, load: Load) -> None:
+    def append(self, rows: DataFrame, load: int) -> None:
         """Add rows to an unpartitioned table without touching those already there."""
         if self._partition_by is not None:
             raise ValueError("A partitioned table takes merges and upserts, not appends.")
-        if not self.has_applied(load):
+        before = self._snapshot()
+        if not before.has(load):
             folder = f"data/{uuid.uuid4().hex}"
             rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
-            self._commit({**self._folders(), folder: folder}, load)
+            self._commit(before, {**before.folders, f"load={load}": folder}, load)
 
-    def merge(self, changes: DataFrame, load: Load, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, load: int | None, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall into by ``combine(their stored rows, changes)``."""
         if self._partition_by is None:
             raise ValueError("An unpartitioned table only takes appends.")
-        if self.has_applied(load):
+        before = self._snapshot()
+        if before.has(load):
             return
-        changes, folders = materialize(changes), self._folders()
-        touched = [f"part={part}" for (part,) in changes.selectExpr(self._partition_by).distinct().collect()]
+        changes = materialize(changes)
+        touched = {f"part={part}" for (part,) in changes.selectExpr(self._partition_by).distinct().collect()}
+        folders = {part: folder for part, folder in before.folders.items() if part not in touched}
         if touched:
-            stored = self._read([folders.pop(part) for part in touched if part in folders])
-            folder = f"data/{uuid.uuid4().hex}"
-            merged = combine(stored, changes).to(self.schema).selectExpr("*", f"{self._partition_by} AS part")
-            merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
-            folders.update({part: f"{folder}/{part}" for part in list_names(self.spark, f"{self.path}/{folder}")})
-        self._commit(folders, load)
+            stored = self._read(folder for part, folder in before.folders.items() if part in touched)
+            folders.update(self._write_partitions(combine(stored, changes)))
+        self._commit(before, folders, load)
 
-    def upsert(self, rows: DataFrame, load: Load, withdrawn: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, load: int | None = None, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace rows by key. Stored rows with a key in ``withdrawn`` go unless ``rows`` has that key."""
         changes = rows.to(self.schema).selectExpr("*", "true AS _keep")
         if withdrawn is not None:
@@ -92,7 +111,7 @@ class StoredTable:
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that the last commit no longer uses, for a retention job to remove between merges."""
-        in_use = {folder.split("/")[1] for folder in self._folders().values()}
+        in_use = {folder.split("/")[1] for folder in self._snapshot().folders.values()}
         names = list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
@@ -102,17 +121,16 @@ class StoredTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/commits")
-
-    def _folders(self) -> dict[str, str]:
-        commits = self._commits()
-        return json.loads(read_note(self.spark, f"{self.path}/commits/{commits[-1]}")) if commits else {}
+    def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder. Rebalancing splits large partitions over many tasks and files."""
+        folder = f"data/{uuid.uuid4().hex}"
+        balanced = rows.to(self.schema).selectExpr("*", f"{self._partition_by} AS part").hint("rebalance", "part")
+        balanced.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        return {part: f"{folder}/{part}" for part in list_names(self.spark, f"{self.path}/{folder}")}
 
-    def _commit(self, folders: dict[str, str], load: Load) -> None:
-        name = f"{len(self._commits()):010}_{self._commit_suffix(load)}"
-        publish_note(self.spark, f"{self.path}/commits", name, json.dumps(folders, indent=1, sort_keys=True))
+    def _snapshot(self) -> _Snapshot:
+        version, note = self._commits.latest()
+        return _Snapshot(version, note.get("folders", {}), note.get("loads", []))
 
-    @staticmethod
-    def _commit_suffix(load: Load) -> str:
-        return f"{quote(str(load), safe='')}.json"
+    def _commit(self, before: _Snapshot, folders: dict[str, str], load: int | None) -> None:
+        self._commits.publish(before.version + 1, {"folders": folders, "loads": before.loads_with(load)})

@@ -57,7 +57,8 @@ def forecast_each_ticker(
     # Fitting costs far more than the bytes suggest, so the tasks are fixed instead of left to adaptive execution.
     spark = examples.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    vector = F.array(*inputs).cast("array<double>")
+    # Single precision hides the last bits of the daily means, which depend on how the articles were partitioned.
+    vector = F.array(*inputs).cast("array<float>")
     return (
         examples.select(*DAY_KEY, vector.alias("inputs"), F.col("target").alias("actual"))
         .withColumn("task", F.pmod(F.hash("ticker"), tasks))

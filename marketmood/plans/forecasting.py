@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from marketmood.operators.splits import line_up
 from marketmood.plans.features import build_feature_table, feature_matrix, next_day_examples
 from marketmood.plans.inputs import DEFAULT_AS_OF
 from marketmood.schemas import DAY_KEY
+from marketmood.stages.collect import CollectionSettings
 from marketmood.stages.forecast import NEXT_DAY, SAME_DAY, run_forecast_stage
 from marketmood.stages.layout import Layout
 from marketmood.stages.runner import Run
@@ -45,7 +45,8 @@ def run_all_stages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Collect, score and model the same day's return, resuming where an earlier run in ``output_dir`` stopped."""
-    return Run(spark, data_dir, Layout.at(spark, output_dir), as_of, SAME_DAY).resume().drop("residual")
+    run = Run(spark, data_dir, Layout.at(spark, output_dir), CollectionSettings(as_of), SAME_DAY)
+    return run.resume().drop("residual")
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,5 +110,5 @@ def forecast_latest_bar(spark: SparkSession, data_dir: str, output_dir: str | No
     if not examples.isEmpty():
         model = ReturnModel.fit(examples, standardize=False)
         model.save(layout.return_model)
-        store.add(model, features, load=uuid.uuid4().hex)
+        store.add(model, features)
     return store.table.read()

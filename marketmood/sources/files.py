@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,27 +41,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def publish_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file under a new name. Readers see all of it or nothing."""
-    file_system, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-    _, final = _locate(spark, f"{folder}/{name}")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(final) or not file_system.rename(draft, final):
-        raise FileExistsError(f"Could not publish {folder}/{name}; is another job writing there?")
+class Journal:
+    """A folder of small JSON notes, numbered from 1, of which the last one is in force."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._file_system, self._folder = _locate(spark, folder)
+
+    def latest(self) -> tuple[int, dict]:
+        """The last note's number and content, or 0 and an empty one. It is found without listing the folder."""
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda tried: not self._has(tried))
+        if number == 0:
+            return 0, {}
+        with closing(self._file_system.open(self._note(number))) as stream:
+            return number, json.loads(bytes(stream.readAllBytes()))
+
+    def publish(self, number: int, content: dict) -> None:
+        """Add a note atomically. This fails if another writer has taken its number."""
+        draft = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}")
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(json.dumps(content, indent=1).encode())
+        if self._has(number) or not self._file_system.rename(draft, self._note(number)):
+            raise FileExistsError(f"Could not publish {self._note(number)}; is another job writing there?")
+
+    def _note(self, number: int) -> JavaObject:
+        return self._folder.suffix(f"/{number:010}.json")
+
+    def _has(self, number: int) -> bool:
+        return self._file_system.exists(self._note(number))
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Column expressions, on hand-worked cases. All texts and addresses are made up."""
 
+import random
 from datetime import date, datetime, timezone
 
 import pytest
@@ -84,6 +85,20 @@ def test_normalization_deletes_without_leaving_spaces(check):
     check(text.normalize_text, cases)
 
 
+def test_normalization_equals_its_steps_applied_in_order(table):
+    rng, pieces = random.Random(0), [*"@#_.: \xa0hwa1²٣É", "http", "WWW", "ht", "tp"]
+    texts = table([("".join(rng.choices(pieces, k=rng.randrange(10))),) for _ in range(50_000)], "value string")
+    stepwise = F.col("value")
+    for step in (text.lower_text, text.strip_urls, text.strip_tags, text.strip_punctuation, text.strip_digits):
+        stepwise = step(stepwise)
+    assert texts.where(text.normalize_text(F.col("value")) != stepwise).collect() == []
+
+
+def test_very_long_runs_do_not_overflow_the_regex_engine(check):
+    cases = {f"{start}{'é' * 300_000} end": ["end"] for start in ("#", "http")}
+    check(lambda value: text.tokenize(text.normalize_text(value)), {**cases, "a🚀" * 200_000: ["a🚀" * 200_000]})
+
+
 def test_tokenizer_detaches_quotes_and_splits_fused_forms(check):
     cases = {
         "": [],

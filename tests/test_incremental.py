@@ -27,21 +27,21 @@ def stored(spark, table, tmp_path):
     """A table with one row in each of two partitions."""
     result = StoredTable(spark, str(tmp_path), VALUES, DAY_KEY, BY_QUARTER)
     assert result.read().count() == 0
-    result.upsert(table([("A", day(0), 1), ("A", day(200), 2)], VALUES), "first")
+    result.upsert(table([("A", day(0), 1), ("A", day(200), 2)], VALUES), load=1)
     return result
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(stored, table):
     files = set(stored.read().inputFiles())
-    stored.upsert(table([("A", day(0), 3), ("B", day(1), 4)], VALUES), "2024/05_b")
-    stored.upsert(table([("A", day(0), 5)], VALUES), "2024/05_b")
+    stored.upsert(table([("A", day(0), 3), ("B", day(1), 4)], VALUES), load=20240501)
+    stored.upsert(table([("A", day(0), 5)], VALUES), load=20240501)
     assert_same_rows(stored.read(), [("A", day(0), 3), ("B", day(1), 4), ("A", day(200), 2)])
     assert len(files & set(stored.read().inputFiles())) == 1 and stored.obsolete_folders() == []
 
 
 def test_withdrawing_can_empty_a_partition(stored, table):
     before = stored.read()
-    stored.upsert(table([("A", day(0), 7)], VALUES), "second", withdrawn=before)
+    stored.upsert(table([("A", day(0), 7)], VALUES), 2, withdrawn=before)
     assert_same_rows(stored.read(), [("A", day(0), 7)])
     assert before.count() == 2 and [Path(folder).is_dir() for folder in stored.obsolete_folders()] == [True]
 
@@ -50,15 +50,32 @@ def test_a_failed_merge_leaves_the_last_table_readable(stored, table, monkeypatc
     before = stored.read().collect()
     change = table([("A", day(0), 9)], VALUES)
     with pytest.raises(PySparkException):
-        stored.merge(change, "second", lambda old, _: old.withColumn("value", F.raise_error("lost").cast("long")))
+        stored.merge(change, 2, lambda old, _: old.withColumn("value", F.raise_error("lost").cast("long")))
     stop_once(monkeypatch, stored, "_commit")
     with pytest.raises(Stopped):
-        stored.upsert(change, "second")
+        stored.upsert(change, 2)
     assert_same_rows(stored.read(), before)
-    stored.upsert(change, "second")
+    stored.upsert(change, 2)
     assert_same_rows(stored.read(), [("A", day(0), 9), ("A", day(200), 2)])
 
 
+def test_loads_may_come_in_any_order(stored, table):
+    for load in (7, 3, 2, 8, 5):
+        stored.upsert(table([], VALUES), load)
+    assert [load for load in range(10) if stored.has_applied(load)] == [1, 2, 3, 5, 7, 8]
+    assert stored.read().count() == 2
+
+
+def test_of_two_concurrent_writers_the_slower_one_fails(stored, table):
+    def overtaken(old, changes):
+        stored.upsert(table([("B", day(0), 5)], VALUES))
+        return old.union(changes)
+
+    with pytest.raises(FileExistsError, match="another job"):
+        stored.merge(table([("C", day(0), 6)], VALUES), 2, overtaken)
+    assert {row.ticker for row in stored.read().collect()} == {"A", "B"}
+
+
 def test_only_a_usable_bar_with_a_higher_id_replaces_a_stored_one(spark, table, tmp_path):
     def bar(bar_id, offset, close):
         return bar_id, "A", day(offset), 1.0, 1.0, 1.0, close, 1.0
@@ -109,7 +126,7 @@ def test_a_refresh_inserts_revises_and_removes_feature_rows(spark, table, tmp_pa
     store.refresh(downloads.where(is_first), late_news.limit(0), 1)
     known = set(store.table.read().select(*DAY_KEY).collect())
     # A marker shows whether the ticker without new input gets recomputed.
-    store.table.upsert(store.table.read().where("ticker = 'SAME'").withColumn("rsi", F.lit(-1.0)), "marker")
+    store.table.upsert(store.table.read().where("ticker = 'SAME'").withColumn("rsi", F.lit(-1.0)))
     stop_once(monkeypatch, store.table, "_commit")
     with pytest.raises(Stopped):
         store.refresh(downloads.where(~is_first), late_news, 2)

@@ -12,7 +12,9 @@ from marketmood.models.returns.model import ReturnModel
 from marketmood.models.returns.trees import ForestSettings
 from marketmood.models.sentiment.network import TrainingSettings
 from marketmood.plans import collection, features, forecasting, sentiment, text
-from marketmood.plans.features_sql import FEATURE_MATRIX_SQL
+from marketmood.plans.collection_sql import COLLECTED_PRICES_SQL
+from marketmood.plans.features_sql import FEATURE_MATRIX_SQL, FEATURE_TABLE_SQL
+from marketmood.plans.prices_sql import BARS_SQL
 from marketmood.plans.sentiment_sql import SCORED_NEWS_SQL
 from marketmood.stages import runner
 from marketmood.stages.collect import CollectionSettings, read_collected
@@ -148,3 +150,9 @@ def test_a_run_resumes_at_the_first_unfinished_stage(spark, odd_dir, tmp_path, m
     assert replace(run, protocol=NEXT_DAY).finished_stages() == ["collect", "sentiment"]
     run.run_stage("collect")
     assert run.finished_stages() == ["collect"]
+
+
+def test_all_stages_end_in_the_holdout_of_the_collected_bars(spark, odd_dir):
+    collected_features = FEATURE_TABLE_SQL.replace(BARS_SQL, COLLECTED_PRICES_SQL)
+    rows = sorted(run_sql(f"SELECT ticker, date, daily_return FROM ({collected_features})", odd_dir)[1])
+    assert_same_rows(forecasting.run_all_stages(spark, odd_dir).drop("predicted"), rows[len(rows) * 4 // 5 :])
