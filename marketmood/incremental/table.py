@@ -7,7 +7,7 @@ now lies and which loads have been applied::
     <path>/data/<unique name>/part=20244/*.parquet
     <path>/commits/0000000003.json
 
-A *load* is any whole number that names a delivery, such as a stream's batch number. A table applies each once.
+A *load* is a 32-bit integer that names a delivery, such as a stream's batch number. A table applies each once.
 Nothing is ever deleted; see :meth:`StoredTable.obsolete_folders`.
 """
 

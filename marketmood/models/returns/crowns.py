@@ -102,27 +102,39 @@ def _histograms(examples: BinnedExamples, crowns: Broadcast, seed: int) -> DataF
     layout = examples.layout
 
     def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree, nodes, records, counts in route(batches, layout, crowns, seed):
-            first_cell = nodes.astype(np.int64) * BINS
-            weighted_targets = counts * records["target"]
-            for feature, bins in enumerate(records["bins"].T):
-                slots, cells = pd.factorize(first_cell + bins)
-                yield pa.record_batch(
-                    {
-                        "tree": np.full(len(cells), tree, np.int64),
-                        "node": cells // BINS,
-                        "feature": np.full(len(cells), feature, np.int64),
-                        "bin": cells % BINS,
-                        "rows": np.bincount(slots),
-                        "mass": np.bincount(slots, counts),
-                        "total": np.bincount(slots, weighted_targets),
-                    }
-                )
+        for routed in route(batches, layout, crowns, seed):
+            yield from _count_bins(routed)
 
     partial = examples.blocks.mapInArrow(count_bins, _HISTOGRAM_SCHEMA)
     return partial.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
+def _count_bins(routed: Routed) -> Iterator[pa.RecordBatch]:
+    """The non-empty histogram cells of some rows of one tree, one batch per input."""
+    node_slots, nodes = pd.factorize(routed.nodes.astype(np.int64))
+    first_cell = node_slots * BINS
+    mass = routed.counts.astype(np.float64)
+    total = mass * routed.records["target"]
+    for feature, bins in enumerate(routed.records["bins"].T.copy()):
+        if len(nodes) * BINS <= len(bins):
+            slots, cells = first_cell + bins, np.arange(len(nodes) * BINS)
+        else:
+            slots, cells = pd.factorize(first_cell + bins)
+        rows = np.bincount(slots)
+        filled = np.flatnonzero(rows)
+        yield pa.record_batch(
+            {
+                "tree": np.full(len(filled), routed.tree, np.int64),
+                "node": nodes[cells[filled] // BINS],
+                "feature": np.full(len(filled), feature, np.int64),
+                "bin": cells[filled] % BINS,
+                "rows": rows[filled],
+                "mass": np.bincount(slots, mass)[filled],
+                "total": np.bincount(slots, total)[filled],
+            }
+        )
+
+
 def _best_cuts(histograms: DataFrame, min_leaf: int) -> DataFrame:
     """Per node: its ``value``, its ``rows`` and its best ``cut``, which is null if no cut is allowed."""
     up_to_bin = Window.partitionBy("tree", "node", "feature").orderBy("bin")

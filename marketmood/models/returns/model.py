@@ -15,7 +15,7 @@ from marketmood.operators.scaling import Scaler
 from marketmood.schemas import DAY_KEY, require_columns
 from marketmood.sources.files import require_paths
 from marketmood.sources.tables import table_path, write_table
-from marketmood.workspace import small_table
+from marketmood.workspace import detached, small_table
 
 STANDARD_FOREST = ForestSettings(trees=100, max_depth=10)
 
@@ -63,7 +63,7 @@ class ReturnModel:
 
     def save(self, folder: str) -> None:
         """Write the forest and the scaler, which also records the input order, replacing an earlier model."""
-        write_table(self.forest.nodes, table_path(folder, "forest"))
+        write_table(detached(self.forest.nodes), table_path(folder, "forest"))
         self.scaler.save(self.forest.nodes.sparkSession, table_path(folder, "scaler"))
 
     def predict(self, rows: DataFrame, target: str = "predicted") -> DataFrame:

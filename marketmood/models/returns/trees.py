@@ -20,7 +20,8 @@ from marketmood.operators.splits import SEED
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, value double, rows long, gain double"
 ROOT = 1
 LEAF = -1
-MAX_DEPTH = 30
+# A tree of this depth has under 2**21 nodes, so any one tree fits the default broadcast budget.
+MAX_DEPTH = 20
 # Small trees are best grown side by side until they have about this many rows together.
 BATCH_ROWS = 32_768
 

@@ -19,7 +19,7 @@ from marketmood.operators.vectors import as_lists, as_matrix
 from marketmood.operators.vocabulary import PADDING, SEQUENCE_LENGTH, UNKNOWN, visible_tokens
 from marketmood.schemas import LABELS
 from marketmood.sources.tables import read_table, table_path, write_table
-from marketmood.workspace import small_table
+from marketmood.workspace import detached, small_table
 
 
 def dense_layers(units: Mapping[str, Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ class SentimentModel:
         named = zip([*hidden_unit_names(len(self.hidden)), *LABELS], [*self.hidden, *self.output], strict=True)
         units = [(name, row[:-1].tolist(), float(row[-1])) for name, row in named]
         tables = {
-            "model_words": self.words,
+            "model_words": detached(self.words),
             "model_units": small_table(spark, units, "unit string, weights array<float>, bias float"),
             "model_labels": small_table(spark, enumerate(LABELS), "label_code int, label string"),
         }

@@ -61,6 +61,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def detached(rows: DataFrame) -> DataFrame:
+    """The same rows, independent of any files they are read from, so that they can be written over those files."""
+    return materialize(rows) if rows.inputFiles() else rows
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed below costly columns, which Spark would then compute again for each test."""
     return rows.selectExpr("inline(array(struct(*)))")

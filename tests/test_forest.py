@@ -10,7 +10,7 @@ from marketmood.models.returns import forest as forest_module
 from marketmood.models.returns.binning import bin_examples, bootstrap_counts
 from marketmood.models.returns.forest import Forest, fit_forest
 from marketmood.models.returns.growth import grow_forest
-from marketmood.models.returns.trees import LEAF, ForestSettings, Sample, grow_subtrees
+from marketmood.models.returns.trees import LEAF, MAX_DEPTH, ForestSettings, Sample, grow_subtrees
 from marketmood.models.returns.tuning import DEFAULT_GRID, FoldErrors, Tuning, nested_families
 from tests.helpers import assert_same_rows
 
@@ -49,7 +49,7 @@ def squared_error(target, weight):
 
 
 @pytest.mark.parametrize(
-    "settings", [ForestSettings(max_depth=30), ForestSettings(max_depth=3, min_split=9, min_leaf=3)]
+    "settings", [ForestSettings(max_depth=MAX_DEPTH), ForestSettings(max_depth=3, min_split=9, min_leaf=3)]
 )
 def test_every_split_is_the_best_one_found_by_brute_force(settings):
     inputs, target = planted(120, seed=2)
@@ -93,13 +93,15 @@ def test_bootstrap_counts_are_independent_poisson_draws():
     assert np.corrcoef([first, second, reseeded]) == pytest.approx(np.eye(3), abs=0.02)
 
 
-def test_splitting_from_histograms_gives_the_same_trees_as_splitting_in_a_task(training, set_broadcast_budget):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_histograms_give_the_same_trees_as_splitting_in_a_task(training, set_broadcast_budget, partitions):
+    binned = bin_examples(training.coalesce(partitions), WIDTH)
     settings = ForestSettings(trees=4, max_depth=5, min_leaf=15)
     columns = ["tree", "node", "feature", "rows", "value", "gain"]
-    in_tasks = grow_forest(bin_examples(training, WIDTH), settings)
+    in_tasks = grow_forest(binned, settings)
     # The budget holds two crowns, so the trees also grow in two waves.
     set_broadcast_budget(10_000)
-    with_crowns = grow_forest(bin_examples(training, WIDTH), settings, task_rows=100)
+    with_crowns = grow_forest(binned, settings, task_rows=100)
     assert_same_rows(with_crowns.select(columns), in_tasks.select(columns))
 
 

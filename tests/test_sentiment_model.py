@@ -108,6 +108,15 @@ def test_a_reloaded_model_scores_the_same(spark, odd_dir):
     assert len({row.confidence_after for row in rows}) > 1
 
 
+def test_a_loaded_model_can_be_saved_over_its_own_files(spark, odd_dir, tmp_path):
+    original = SentimentModel.load(spark, odd_dir)
+    original.save(str(tmp_path))
+    SentimentModel.load(spark, str(tmp_path)).save(str(tmp_path))
+    reloaded = SentimentModel.load(spark, str(tmp_path))
+    assert_same_rows(reloaded.words, original.words)
+    assert np.array_equal(reloaded.hidden, original.hidden) and np.array_equal(reloaded.output, original.output)
+
+
 def test_the_smallest_corpora(table):
     two = table([("posts", 1, "neutral", "calm " * 120 + "x"), ("posts", 2, "neutral", "calm " * 120 + "y")], CORPUS)
     assert train_classifier(two, network.TrainingSettings(max_epochs=1)).history.count() == 1

@@ -130,6 +130,13 @@ def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_
     assert_same_rows(reloaded.select("ticker", "date", "target", "predicted"), result.drop("residual"))
 
 
+def test_collecting_nothing_does_not_count_as_finished(spark, tmp_path):
+    run = runner.Run(spark, str(tmp_path / "mistyped"), Layout(str(tmp_path)), CollectionSettings(date(2025, 1, 6)))
+    with pytest.raises(FileNotFoundError, match="nothing to collect"):
+        run.resume()
+    assert run.finished_stages() == []
+
+
 def test_a_run_resumes_at_the_first_unfinished_stage(spark, odd_dir, tmp_path, monkeypatch):
     protocol = replace(SAME_DAY, grid=SMALL_GRID)
     training = TrainingSettings(max_epochs=1)
