@@ -59,6 +59,14 @@ def test_smoothing_equals_the_recurrence_over_many_blocks(table):
         assert list(result.sort_values("date")[name]) == pytest.approx(list(values), abs=1e-10, nan_ok=True), name
 
 
+def test_other_macd_spans(table):
+    closes = pd.Series(random_walk(200))
+    result = indicators.with_indicators(table(bar_rows("A", closes), BARS), indicators.macd(5, 35, 20)).toPandas()
+    line = closes.ewm(span=5, adjust=False).mean() - closes.ewm(span=35, adjust=False).mean()
+    histogram = line - line.ewm(span=20, adjust=False).mean()
+    assert list(result.sort_values("date")["macd_hist"]) == pytest.approx(list(histogram), abs=1e-10)
+
+
 def test_a_constant_price_has_exactly_flat_indicators(table):
     result = indicators.with_indicators(with_daily_return(table(bar_rows("A", [0.1] * 30), BARS)), *price_indicators())
     values = result.select("ema_10", "rsi", "macd", "macd_signal", "rolling_volatility_5d").distinct()
