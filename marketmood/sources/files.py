@@ -41,6 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a new file and return its full address."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 class Journal:
     """A folder of small JSON notes, numbered from 1, of which the last one is in force."""
 
