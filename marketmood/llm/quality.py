@@ -22,7 +22,7 @@ from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, Features, LabelMo
 from marketmood.llm.words import stop_words
 
 # A reviewed document counts as much as this many others in training.
-REVIEW_IMPORTANCE = 5
+REVIEW_IMPORTANCE = 25
 
 
 @dataclass(frozen=True)

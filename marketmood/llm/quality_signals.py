@@ -80,12 +80,13 @@ class Signals:
 
     @cached_property
     def _echoes(self) -> np.ndarray:
-        """Whether each word starts three words that also stand elsewhere in its text; one of the places is spared."""
+        """Whether each word starts three words that also stand elsewhere in its text."""
         starts = self._words.window_starts(3)
         keys = window_hashes(self._bare[self._places], 3)[starts] + self._words.owners()[starts].view(np.uint64)
-        order = np.argsort(keys, stable=True)
+        order = np.argsort(keys)
+        repeats = np.flatnonzero(np.diff(keys[order]) == 0)
         echoes = np.zeros(len(self._places), bool)
-        echoes[starts[order[1:]]] = np.diff(keys[order]) == 0
+        echoes[starts[order[repeats]]] = echoes[starts[order[repeats + 1]]] = True
         return echoes
 
     @cached_property
@@ -176,7 +177,7 @@ LABELLERS = {
         Labeller(Signals.symbols, 0.1, 0.3, least_words=3),
         Labeller(Signals.shouting, 0.15, 0.4, least_words=3),
         Labeller(Signals.stutters, 0.1, 0.3, least_words=6),
-        Labeller(Signals.echoes, 0.25, 0.6, least_words=20),
+        Labeller(Signals.echoes, 0.4, 0.8, least_words=20),
         Labeller(Signals.content_words, 0.88, 0.96, least_words=30),
         Labeller(Signals.sentence_length, 40, 120, least_words=30),
     ),

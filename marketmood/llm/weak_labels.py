@@ -8,23 +8,26 @@ import numpy as np
 
 from marketmood.llm.frames import offsets_of, ranges
 
-SOUND, ABSTAIN, FAULTY = 0, 1, 2
+SOUND, FAULTY, ABSTAIN = 0, 1, 2
 
 # How a labeller is expected to vote on sound and on faulty documents before any are seen. This also tells EM
 # which class is which.
-_PRIOR_VOTES = np.array([[4.0, 1.0, 0.05], [1.0, 1.0, 3.0]])
+_PRIOR_VOTES = np.array([[4.0, 0.05], [1.0, 3.0]])
 _PRIOR_DOCUMENTS = np.array([4.0, 1.0])
 _MAX_EM_STEPS = 500
 _EM_TOLERANCE = 1e-7
 
-_STEPS = 1200
+_STEPS = 600
 _BATCH_ROWS = 64
 _LEARNING_RATE = 1.0
 _SPARSITY = 1.0
 
 
 class LabelModel(NamedTuple):
-    """The share of each class (sound, faulty), and ``habits[labeller, class, vote]``, the probability of each vote."""
+    """The share of each class, and ``habits[labeller, class, vote]``, the probability of each vote that is cast.
+
+    An abstention is no evidence. Labellers abstain together on short texts, which would otherwise look like a fault.
+    """
 
     shares: np.ndarray
     habits: np.ndarray
@@ -36,7 +39,7 @@ class LabelModel(NamedTuple):
         Each row is a pattern of votes with its number of documents. A review other than ``ABSTAIN`` fixes the class.
         """
         model = cls(_normalized(_PRIOR_DOCUMENTS), _normalized(np.tile(_PRIOR_VOTES, (votes.shape[1], 1, 1))))
-        cast = np.eye(3)[votes]
+        cast = np.eye(3, 2)[votes]
         for _ in range(_MAX_EM_STEPS):
             faulty = model.posterior(votes, reviews)
             expected = np.stack([1 - faulty, faulty]) * frequencies
@@ -49,15 +52,14 @@ class LabelModel(NamedTuple):
 
     def posterior(self, votes: np.ndarray, reviews: np.ndarray) -> np.ndarray:
         """The probability that a document with each row of votes is faulty."""
-        evidence = np.log(self.habits[:, 1] / self.habits[:, 0])
-        odds = np.log(self.shares[1] / self.shares[0]) + evidence[np.arange(len(evidence)), votes].sum(axis=1)
+        evidence = np.log(self.habits[:, FAULTY] / self.habits[:, SOUND])
+        odds = np.log(self.shares[FAULTY] / self.shares[SOUND]) + (np.eye(3, 2)[votes] * evidence).sum(axis=(1, 2))
         return np.where(reviews == ABSTAIN, _logistic(odds), reviews == FAULTY)
 
     @property
     def accuracies(self) -> np.ndarray:
         """How often each labeller is estimated to be right when it does not abstain."""
-        joint = self.habits * self.shares[:, None]
-        return (joint[:, 0, SOUND] + joint[:, 1, FAULTY]) / joint[:, :, [SOUND, FAULTY]].sum(axis=(1, 2))
+        return self.habits.diagonal(axis1=1, axis2=2) @ self.shares
 
 
 class Features(NamedTuple):
