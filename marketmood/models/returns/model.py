@@ -8,21 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.models.returns.forest import Forest, fit_forest
-from marketmood.models.returns.trees import NODE_SCHEMA, ForestSettings
+from marketmood.models.returns.forest import Forest, TrainingSet
+from marketmood.models.returns.trees import ForestSettings
 from marketmood.operators.features import MODEL_INPUTS
 from marketmood.operators.scaling import Scaler
 from marketmood.schemas import DAY_KEY, require_columns
-from marketmood.sources.files import require_paths
-from marketmood.sources.tables import table_path, write_table
-from marketmood.workspace import detached, small_table
+from marketmood.sources.files import new_version, published_version
+from marketmood.sources.tables import table_path
+from marketmood.workspace import small_table
 
 STANDARD_FOREST = ForestSettings(trees=100, max_depth=10)
 
 
-def forest_examples(examples: DataFrame, scaler: Scaler) -> DataFrame:
-    """Examples as the ``key``, ``inputs`` and ``target`` that the forest learners take."""
-    return examples.select(F.xxhash64(*DAY_KEY).alias("key"), scaler.vector().alias("inputs"), "target")
+def training_set(examples: DataFrame, scaler: Scaler) -> TrainingSet:
+    """The scaled examples, laid out for fitting forests."""
+    key = F.xxhash64(*DAY_KEY).alias("key")
+    return TrainingSet.of(examples.select(key, scaler.vector().alias("inputs"), "target"))
 
 
 def rank_importances(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
@@ -37,6 +38,7 @@ def rank_importances(spark: SparkSession, shares: Mapping[str, float]) -> DataFr
 class ReturnModel:
     """Predicts a return from the unscaled inputs of a feature row."""
 
+    spark: SparkSession
     scaler: Scaler
     forest: Forest
 
@@ -51,28 +53,27 @@ class ReturnModel:
         """Fit to all of ``examples``, which should be stored or materialized, as they are read several times."""
         require_columns(examples.columns, [*DAY_KEY, *inputs, "target"], "The training examples")
         scaler = Scaler.fit(examples, inputs) if standardize else Scaler.identity(inputs)
-        return cls(scaler, fit_forest(forest_examples(examples, scaler), len(inputs), settings))
+        return cls(examples.sparkSession, scaler, Forest.fit(training_set(examples, scaler), settings))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ReturnModel:
         """Read a model written by :meth:`save`."""
-        scaler_path = table_path(folder, "scaler")
-        forest_path = table_path(folder, "forest")
-        require_paths(spark, scaler_path, forest_path)
-        return cls(Scaler.load(spark, scaler_path), Forest(spark.read.schema(NODE_SCHEMA).parquet(forest_path)))
+        version = published_version(spark, folder)
+        if version is None:
+            raise FileNotFoundError(f"No return model has been saved under {folder}.")
+        return cls(spark, Scaler.load(spark, table_path(version, "scaler")), Forest.load(spark, version))
 
     def save(self, folder: str) -> None:
-        """Write the forest and the scaler, which also records the input order, replacing an earlier model."""
-        write_table(detached(self.forest.nodes), table_path(folder, "forest"))
-        self.scaler.save(self.forest.nodes.sparkSession, table_path(folder, "scaler"))
+        """Write the forest and the scaler, which records the input order. They replace an earlier model at once."""
+        with new_version(self.spark, folder) as version:
+            self.forest.save(self.spark, version)
+            self.scaler.save(self.spark, table_path(version, "scaler"))
 
     def predict(self, rows: DataFrame, target: str = "predicted") -> DataFrame:
         """Add the predicted return. This needs no shuffle."""
         require_columns(rows.columns, self.scaler.names, "The rows to predict")
-        return self.forest.predict(rows, self.scaler.vector(), len(self.scaler.names), target)
+        return self.forest.predict(rows, self.scaler.vector(), target)
 
     def importances(self) -> DataFrame:
         """The inputs ranked by their share of the squared error that the forest removes."""
-        names = self.scaler.names
-        shares = dict(zip(names, self.forest.importances(len(names)), strict=True))
-        return rank_importances(self.forest.nodes.sparkSession, shares)
+        return rank_importances(self.spark, dict(zip(self.scaler.names, self.forest.importances(), strict=True)))

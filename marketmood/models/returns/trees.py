@@ -1,7 +1,8 @@
-"""Growing and walking regression trees over the bounded number of rows that one Spark task holds.
+"""Forest settings, and regression trees over one ticker's rows inside a task, where MLlib cannot run.
 
-A tree is a set of rows in a node table. The root is node 1 and the children of node ``n`` are ``2n`` and
-``2n + 1``, so subtrees grown by different tasks fit together without renumbering.
+A tree is a set of rows in a node table. The root is node 1 and the children of node ``n`` are ``2n`` and ``2n + 1``.
+A row goes left if its input number ``feature`` is at most ``threshold``. ``value`` is the node's mean target,
+``rows`` counts its distinct training rows and ``gain`` is the squared error that its split removes.
 """
 
 from __future__ import annotations
@@ -15,12 +16,9 @@ import pyarrow as pa
 
 from marketmood.operators.splits import SEED
 
-# A row goes left if its input number ``feature`` is at most ``threshold``. ``value`` is the node's mean target,
-# ``rows`` counts its distinct training rows and ``gain`` is the squared error that its split removes.
-NODE_SCHEMA = "tree int, node int, feature int, threshold double, value double, rows long, gain double"
 ROOT = 1
 LEAF = -1
-# A tree of this depth has under 2**21 nodes, so any one tree fits the default broadcast budget.
+# A tree of this depth has under 2**21 nodes, however many rows it is fitted on.
 MAX_DEPTH = 20
 # Small trees are best grown side by side until they have about this many rows together.
 BATCH_ROWS = 32_768
@@ -30,13 +28,17 @@ _DONE, _LEFT, _RIGHT = 0, 1, 2
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A bootstrap forest on squared error that considers every input at every split."""
+    """A bootstrap forest on squared error that considers every input at every split.
+
+    ``bins`` is the number of quantile ranges between which MLlib looks for splits; the cost of a fit grows with it.
+    """
 
     trees: int = 100
     max_depth: int = 10
     min_split: int = 2
     min_leaf: int = 1
     seed: int = SEED
+    bins: int = 32
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_leaf < 1 or self.min_split < 2 or not 1 <= self.max_depth <= MAX_DEPTH:

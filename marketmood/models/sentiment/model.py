@@ -18,8 +18,9 @@ from marketmood.operators.lookup import fits_in_broadcast, join_each_token
 from marketmood.operators.vectors import as_lists, as_matrix
 from marketmood.operators.vocabulary import PADDING, SEQUENCE_LENGTH, UNKNOWN, visible_tokens
 from marketmood.schemas import LABELS
-from marketmood.sources.tables import read_table, table_path, write_table
-from marketmood.workspace import detached, small_table
+from marketmood.sources.files import new_version, published_version
+from marketmood.sources.tables import read_table, table_path
+from marketmood.workspace import small_table
 
 
 def dense_layers(units: Mapping[str, Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,23 +48,25 @@ class SentimentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SentimentModel:
-        """Read the tables ``model_words`` and ``model_units`` from a folder."""
+        """Read what :meth:`save` wrote, or else the folder's own tables ``model_words`` and ``model_units``."""
+        folder = published_version(spark, folder) or folder
         units = read_table(spark, folder, "model_units").collect()
         layers = dense_layers({row.unit: [*row.weights, row.bias] for row in units})
         return cls(read_table(spark, folder, "model_words").select("token", "embedding"), *layers)
 
     def save(self, folder: str) -> None:
-        """Write vocabulary, weights and label list, replacing an earlier model."""
+        """Write vocabulary, weights and label list. Together they replace an earlier model at once."""
         spark = self.words.sparkSession
         named = zip([*hidden_unit_names(len(self.hidden)), *LABELS], [*self.hidden, *self.output], strict=True)
         units = [(name, row[:-1].tolist(), float(row[-1])) for name, row in named]
         tables = {
-            "model_words": detached(self.words),
+            "model_words": self.words,
             "model_units": small_table(spark, units, "unit string, weights array<float>, bias float"),
             "model_labels": small_table(spark, enumerate(LABELS), "label_code int, label string"),
         }
-        for name, table in tables.items():
-            write_table(table, table_path(folder, name))
+        with new_version(spark, folder) as version:
+            for name, table in tables.items():
+                table.write.parquet(table_path(version, name))
 
     def score(self, texts: DataFrame, column: str = "processed_text") -> DataFrame:
         """Add ``sentiment_label`` and one ``sentiment_prob_`` column per class to cleaned texts."""

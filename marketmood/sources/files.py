@@ -67,7 +67,10 @@ class Journal:
             return number, json.loads(bytes(stream.readAllBytes()))
 
     def publish(self, number: int, content: dict) -> None:
-        """Add a note atomically. This fails if another writer has taken its number."""
+        """Add a note atomically. This fails if its number is taken.
+
+        On storage whose rename overwrites, two writers in the same instant can both succeed, so keep to one.
+        """
         draft = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}")
         with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
@@ -81,6 +84,21 @@ class Journal:
         return self._file_system.exists(self._note(number))
 
 
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new subfolder to write to. Only if the block finishes does it become the folder's published version."""
+    journal, name = Journal(spark, f"{folder}/commits"), uuid.uuid4().hex
+    number, _ = journal.latest()
+    yield f"{folder}/versions/{name}"
+    journal.publish(number + 1, {"version": name})
+
+
+def published_version(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder that :func:`new_version` last completed, if any."""
+    _, note = Journal(spark, f"{folder}/commits").latest()
+    return f"{folder}/versions/{note['version']}" if note else None
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Create a uniquely named folder in the shared workspace, and remove that same folder afterwards."""

@@ -61,11 +61,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def detached(rows: DataFrame) -> DataFrame:
-    """The same rows, independent of any files they are read from, so that they can be written over those files."""
-    return materialize(rows) if rows.inputFiles() else rows
-
-
 def computed_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed below costly columns, which Spark would then compute again for each test."""
     return rows.selectExpr("inline(array(struct(*)))")
@@ -78,8 +73,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Call ``job`` on each item from a few threads, so that independent Spark jobs share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""The forest learners against brute force, against each other and against MLlib."""
+"""Pooled forests against MLlib fits of the same settings, and the per-ticker trees against brute force."""
 
 from dataclasses import replace
 
@@ -6,13 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketmood.models.returns import forest as forest_module
-from marketmood.models.returns.binning import bin_examples, bootstrap_counts
-from marketmood.models.returns.forest import Forest, fit_forest
-from marketmood.models.returns.growth import grow_forest
+from marketmood.models.returns.forest import Forest, TrainingSet, as_features, fit_grove
+from marketmood.models.returns.pruning import with_pruned_predictions
 from marketmood.models.returns.trees import LEAF, MAX_DEPTH, ForestSettings, Sample, grow_subtrees
-from marketmood.models.returns.tuning import DEFAULT_GRID, FoldErrors, Tuning, nested_families
-from tests.helpers import assert_same_rows
+from marketmood.models.returns.tuning import DEFAULT_GRID, FoldErrors, Tuning, groves_to_fit
+from tests.helpers import assert_same_rows, physical_plan
 
 WIDTH = 4
 EXAMPLES = "key long, inputs array<double>, target double"
@@ -41,7 +39,7 @@ def unseen(table):
 
 
 def predict(forest, rows):
-    return forest.predict(rows, F.col("inputs"), WIDTH).select("key", "target", "predicted")
+    return forest.predict(rows, F.col("inputs")).select("key", "target", "predicted")
 
 
 def squared_error(target, weight):
@@ -84,75 +82,46 @@ def test_every_split_is_the_best_one_found_by_brute_force(settings):
     assert not nodes
 
 
-def test_bootstrap_counts_are_independent_poisson_draws():
-    keys = np.arange(100_000, dtype=np.uint64)
-    first = bootstrap_counts(keys, 0, 42)
-    second = bootstrap_counts(keys, 1, 42)
-    reseeded = bootstrap_counts(keys, 0, 43)
-    assert (first.mean(), first.var(), (first == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
-    assert np.corrcoef([first, second, reseeded]) == pytest.approx(np.eye(3), abs=0.02)
-
-
-@pytest.mark.parametrize("partitions", [1, 8])
-def test_histograms_give_the_same_trees_as_splitting_in_a_task(training, set_broadcast_budget, partitions):
-    binned = bin_examples(training.coalesce(partitions), WIDTH)
-    settings = ForestSettings(trees=4, max_depth=5, min_leaf=15)
-    columns = ["tree", "node", "feature", "rows", "value", "gain"]
-    in_tasks = grow_forest(binned, settings)
-    # The budget holds two crowns, so the trees also grow in two waves.
-    set_broadcast_budget(10_000)
-    with_crowns = grow_forest(binned, settings, task_rows=100)
-    assert_same_rows(with_crowns.select(columns), in_tasks.select(columns))
-
-
-def test_a_large_node_of_identical_rows_becomes_a_leaf(table):
-    rows = [(key, [0.0] * WIDTH, float(key % 2)) for key in range(400)]
-    nodes = grow_forest(bin_examples(table(rows, EXAMPLES), WIDTH), ForestSettings(trees=2), task_rows=50)
-    assert_same_rows(nodes.select("node", "feature", "value"), [(1, LEAF, 0.5)] * 2, tolerance=0.1)
-
-
-def test_pruned_forests_predict_like_forests_grown_with_those_settings(training, unseen):
-    binned = bin_examples(training, WIDTH)
-    largest = ForestSettings(trees=6, max_depth=7, min_leaf=12)
-    variants = [replace(largest, trees=3), replace(largest, max_depth=3), replace(largest, min_split=80)]
-    pruned = Forest(grow_forest(binned, largest)).predict_pruned(unseen, F.col("inputs"), WIDTH, variants, "each")
-    for place, variant in enumerate(variants):
-        grown = Forest(grow_forest(binned, variant))
-        assert_same_rows(pruned.select("key", "target", F.col("each")[place]), predict(grown, unseen))
-
-
-def test_a_forest_too_large_for_one_broadcast_predicts_the_same(training, unseen, set_broadcast_budget):
-    whole = fit_forest(training, WIDTH, ForestSettings(trees=6, max_depth=4))
-    expected = predict(whole, unseen).collect()
-    set_broadcast_budget(3_000)
-    assert_same_rows(predict(Forest(whole.nodes), unseen), expected)
-
-
-def test_both_learners_recover_a_planted_signal(training, unseen, monkeypatch):
-    settings = ForestSettings(trees=20, max_depth=6)
-    own = fit_forest(training, WIDTH, settings)
-    monkeypatch.setattr(forest_module, "MLLIB_MIN_ROWS", 1_000)
-    monkeypatch.delattr(forest_module, "grow_forest")
-    errors = []
-    for forest in (own, fit_forest(training, WIDTH, settings)):
-        unexplained = F.expr("avg(pow(target - predicted, 2)) / var_pop(target)")
-        errors.append(predict(forest, unseen).agg(unexplained).first()[0])
-        smooth, stepped, constant, noise = forest.importances(WIDTH)
-        assert smooth > stepped > 0.15 and noise < 0.03 and constant == 0
-        assert smooth + stepped + noise == pytest.approx(1)
-    assert errors[0] < 1.1 * errors[1] < 0.15
+def test_the_seed_fixes_the_forest_whatever_the_layout_of_its_rows(training, unseen):
+    settings = ForestSettings(trees=5, max_depth=8)
+    first, second = (TrainingSet.of(rows, partition_rows=600) for rows in (training, training.repartition(7)))
+    expected = predict(Forest.fit(first, settings), unseen).collect()
+    assert predict(Forest.fit(second, settings), unseen).collect() == expected
+    assert predict(Forest.fit(second, replace(settings, seed=1)), unseen).collect() != expected
+
+
+def test_a_pruned_forest_predicts_like_one_that_stopped_growing_earlier(training, unseen):
+    rows, largest = TrainingSet.of(training), ForestSettings(trees=6, max_depth=7, min_leaf=12)
+    # Each root holds about 1,500 draws and splits them unevenly enough that no child reaches 1,400.
+    variants = [largest, replace(largest, max_depth=3), replace(largest, min_split=1_400)]
+    features = unseen.withColumn("_features", as_features(F.col("inputs")))
+    pruned = with_pruned_predictions(features, fit_grove(rows, largest), variants)
+    for place, depth in enumerate((7, 3, 1)):
+        grown = predict(Forest.fit(rows, replace(largest, max_depth=depth)), unseen)
+        assert_same_rows(pruned.select("key", "target", F.col("_prediction")[place]), grown)
+    assert_same_rows(predict(Forest.fit(rows, variants[-1]), unseen), grown)
+
+
+def test_a_planted_signal_is_recovered(training, unseen):
+    forest = Forest.fit(TrainingSet.of(training), ForestSettings(trees=30, max_depth=6))
+    assert [grove.getNumTrees for grove in forest.groves] == [25, 5]
+    assert "Python" not in physical_plan(predict(forest, unseen))
+    assert predict(forest, unseen).agg(F.expr("avg(pow(target - predicted, 2)) / var_pop(target)")).first()[0] < 0.13
+    smooth, stepped, constant, noise = forest.importances()
+    assert smooth > stepped > 0.15 and noise < 0.03 and constant == 0
+    assert smooth + stepped + noise == pytest.approx(1)
 
 
 def test_a_single_training_row_is_predicted_everywhere(table, unseen):
-    forest = fit_forest(table([(1, [0.0] * WIDTH, 0.1)], EXAMPLES), WIDTH, ForestSettings())
+    forest = Forest.fit(TrainingSet.of(table([(1, [0.0] * WIDTH, 0.1)], EXAMPLES)), ForestSettings())
     assert predict(forest, unseen).select("predicted").distinct().collect() == [(0.1,)]
-    assert forest.importances(WIDTH) == [0.0] * WIDTH
+    assert forest.importances() == [0.0] * WIDTH
 
 
-def test_the_default_grid_needs_two_forests_per_fold():
-    families = nested_families(DEFAULT_GRID)
-    assert list(families) == [ForestSettings(200, 20, 2, 1), ForestSettings(200, 20, 2, 2)]
-    assert [len(members) for members in families.values()] == [8, 8]
+def test_the_default_grid_needs_two_forests_of_200_trees_per_fold():
+    groves = groves_to_fit(DEFAULT_GRID)
+    assert sum(grove.trees for grove in groves) == 2 * 200
+    assert {(grove.max_depth, grove.min_split, len(members)) for grove, members in groves.items()} == {(20, 2, 4)}
 
 
 def test_tied_settings_go_to_the_simpler_forest():
