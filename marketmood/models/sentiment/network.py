@@ -21,13 +21,15 @@ from marketmood.schemas import LABELS
 
 # Adam's usual decay rates for its two moving averages, and its guard against division by zero.
 _ADAM_BETAS, _ADAM_EPSILON = (0.9, 0.999), 1e-7
-# An epoch with more steps than this takes smaller ones, so that shards stay close enough to be averaged.
-_FULL_RATE_STEPS = 100
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The network's shape and how it is fitted."""
+    """The network's shape and how it is fitted.
+
+    Each shard of about ``shard_texts`` texts is trained at ``learning_rate`` for an epoch before all are averaged.
+    A larger corpus only has more shards. Larger shards shuffle fewer copies of the weights but drift further apart.
+    """
 
     embedding_width: int = 100
     hidden_units: int = 64
@@ -36,6 +38,7 @@ class TrainingSettings:
     patience: int = 5
     batch_size: int = 32
     learning_rate: float = 0.02
+    shard_texts: int = 3_000
     seed: int = SEED
 
 
@@ -137,13 +140,12 @@ def adam_epoch(
     starts = range(0, len(labels), settings.batch_size)
     means = [np.zeros_like(matrix) for matrix in weights]
     squares = [np.zeros_like(matrix) for matrix in weights]
-    learning_rate = settings.learning_rate * math.sqrt(_FULL_RATE_STEPS / max(len(starts), _FULL_RATE_STEPS))
     shuffled = random.permutation(len(labels))
     for step, start in enumerate(starts, start=1):
         batch = shuffled[start : start + settings.batch_size]
         kept = (random.random((len(batch), len(weights.hidden))) >= settings.dropout) / np.float32(1 - settings.dropout)
         words, slopes = gradients(weights, ids[batch], labels[batch], kept)
-        rate = learning_rate * math.sqrt(1 - beta2**step) / (1 - beta1**step)
+        rate = settings.learning_rate * math.sqrt(1 - beta2**step) / (1 - beta1**step)
         touched = (words, slice(None), slice(None))
         for matrix, mean, square, rows, slope in zip(weights, means, squares, touched, slopes, strict=True):
             mean[rows] = new_mean = beta1 * mean[rows] + (1 - beta1) * slope

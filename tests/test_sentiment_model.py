@@ -5,14 +5,17 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketmood.models.sentiment import network
 from marketmood.models.sentiment.model import SentimentModel
-from marketmood.models.sentiment.training import MAX_SHARD_TEXTS, best_epoch, shard_count, should_stop, train_classifier
+from marketmood.models.sentiment.training import best_epoch, should_stop, train_classifier
 from marketmood.operators.classification_reports import accuracy_and_loss
 from marketmood.plans import sentiment
+from marketmood.plans.inputs import load_corpus
 from marketmood.schemas import LABELS
-from tests.helpers import assert_same_rows, physical_plan
+from marketmood.sources.files import list_names, published_version
+from tests.helpers import Stopped, assert_same_rows, physical_plan, stop_once
 
 CORPUS = "corpus string, text_id long, label string, processed_text string"
 
@@ -41,9 +44,12 @@ def test_early_stopping_needs_a_strictly_lower_loss():
     assert best_epoch(losses) == 2
 
 
-@pytest.mark.parametrize("texts", [2, 10**4, 10**7, 10**10])
-def test_shards_stay_bounded(texts):
-    assert texts / shard_count(texts) <= MAX_SHARD_TEXTS
+@pytest.mark.parametrize(("shard_texts", "batch_size"), [(200, 4), (3_000, 8)], ids=["12 shards", "230 batches"])
+def test_the_recipe_learns_with_other_shard_sizes(spark, data_dir, shard_texts, batch_size):
+    settings = network.TrainingSettings(max_epochs=6, batch_size=batch_size, shard_texts=shard_texts)
+    run = train_classifier(load_corpus(spark, data_dir), settings)
+    commonest = max(size for _, size in run.texts.groupBy("label").count().collect()) / run.texts.count()
+    assert run.history.where("is_best").first().val_accuracy > commonest + 0.1
 
 
 @pytest.mark.usefixtures("either_lookup")
@@ -75,7 +81,7 @@ def test_training_beats_the_commonest_label_and_is_saved(spark, data_dir, tmp_pa
     assert np.mean([row.label == row.predicted_label for row in valid]) > commonest + 0.25
     for row in rows:
         assert sum(row[-3:]) == pytest.approx(1) and row.predicted_label == LABELS[np.argmax(row[-3:])]
-    saved = sorted(path.name for path in (tmp_path / "models" / "sentiment").iterdir())
+    saved = list_names(spark, published_version(spark, f"{tmp_path}/models/sentiment"))
     assert saved == ["model_labels.parquet", "model_units.parquet", "model_words.parquet"]
 
 
@@ -117,9 +123,21 @@ def test_a_loaded_model_can_be_saved_over_its_own_files(spark, odd_dir, tmp_path
     assert np.array_equal(reloaded.hidden, original.hidden) and np.array_equal(reloaded.output, original.output)
 
 
+def test_a_save_that_stops_halfway_leaves_the_earlier_model(spark, odd_dir, tmp_path, monkeypatch):
+    earlier = SentimentModel.load(spark, odd_dir)
+    earlier.save(str(tmp_path))
+    stop_once(monkeypatch, DataFrameWriter, "parquet", after=True)
+    with pytest.raises(Stopped):
+        SentimentModel(earlier.words.limit(3), -earlier.hidden, earlier.output).save(str(tmp_path))
+    assert_same_rows(SentimentModel.load(spark, str(tmp_path)).words, earlier.words)
+
+
 def test_the_smallest_corpora(table):
     two = table([("posts", 1, "neutral", "calm " * 120 + "x"), ("posts", 2, "neutral", "calm " * 120 + "y")], CORPUS)
-    assert train_classifier(two, network.TrainingSettings(max_epochs=1)).history.count() == 1
+    run = train_classifier(two, network.TrainingSettings(max_epochs=1))
+    [trained] = run.texts.where("split = 'train'").collect()
+    assert run.history.count() == 1
+    assert {row.token for row in run.model.words.collect()} == {"<PAD>", "<OOV>", *trained.processed_text.split(" ")}
     for too_small in (two.limit(1), two.limit(0)):
         with pytest.raises(ValueError, match="at least two"):
             train_classifier(too_small)
