@@ -1,7 +1,8 @@
 """Stores for what is derived from a ticker's history: features, latest indicators and forecasts.
 
-Each takes in a load in two steps: the inputs are merged, then the tickers that they mention are recomputed. Both
-steps remember the load, so after a stop in between, handing in the same load again finishes the job.
+Each takes in a load in two steps: the inputs are merged, then the tickers that they mention are recomputed and the
+rows that changed are written. Both steps remember the load, so after a stop in between, handing in the same load
+again finishes the job.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketmood.functions.windows import day_number
 from marketmood.incremental.inputs import BarStore, SentimentStore
-from marketmood.incremental.table import BY_QUARTER, BY_TICKER_BUCKET, StoredTable
+from marketmood.incremental.table import KeyedTable
 from marketmood.models.returns.model import ReturnModel
 from marketmood.operators.bars import is_usable_bar, with_daily_return
 from marketmood.operators.features import FEATURE_TABLE, feature_table, latest_rows, price_indicators
@@ -51,7 +52,7 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._bars = BarStore(spark, f"{path}/bars")
         self._sentiment = SentimentStore(spark, f"{path}/sentiment")
-        self.table = StoredTable(spark, f"{path}/features", self.SCHEMA, DAY_KEY, BY_QUARTER)
+        self.table = KeyedTable(spark, f"{path}/features", self.SCHEMA, DAY_KEY)
 
     def refresh(self, downloads: DataFrame, scored: DataFrame, load: int) -> None:
         """Take in newly arrived bars and scored articles, inserting, revising and removing feature rows."""
@@ -62,9 +63,9 @@ class FeatureStore:
 
         changed = _changed_tickers(downloads.where(is_usable_bar()), scored)
         recomputed = _revised_features(self._bars.bars(), self._sentiment.daily(), changed)
-        outdated = _affected(self.table.read().select(*DAY_KEY, "first_load"), changed)
-        revised = recomputed.join(outdated, list(DAY_KEY), "left").fillna({"first_load": load})
-        self.table.upsert(revised, load, withdrawn=outdated)
+        outdated = materialize(_affected(self.table.read(), changed))
+        dated = recomputed.join(outdated.select(*DAY_KEY, "first_load"), list(DAY_KEY), "left")
+        self.table.revise(outdated, dated.fillna({"first_load": load}), load)
 
     def features(self, new_since: int) -> DataFrame:
         """The feature table, where ``is_new`` marks the rows that load ``new_since`` or a later one added."""
@@ -81,7 +82,7 @@ class IndicatorStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._bars = BarStore(spark, f"{path}/bars")
-        self.table = StoredTable(spark, f"{path}/indicators", self.SCHEMA, ["ticker"], BY_TICKER_BUCKET)
+        self.table = KeyedTable(spark, f"{path}/indicators", self.SCHEMA, ["ticker"])
 
     def refresh(self, downloads: DataFrame, load: int) -> None:
         """Take in newly arrived bars. A correction may also leave a ticker without any return, and so without a row."""
@@ -104,7 +105,7 @@ class RollingForecastStore:
         self._model = model
         self._daily = daily
         self._start = start
-        self.table = StoredTable(spark, f"{path}/forecasts", self.SCHEMA, DAY_KEY, BY_QUARTER)
+        self.table = KeyedTable(spark, f"{path}/forecasts", self.SCHEMA, DAY_KEY)
 
     def refresh(self, downloads: DataFrame, load: int) -> None:
         """Take in newly arrived bars, inserting, revising and removing forecasts."""
@@ -113,7 +114,7 @@ class RollingForecastStore:
         self._bars.add(downloads, load)
         changed = _changed_tickers(downloads.where(is_usable_bar()))
         due = _revised_features(self._bars.bars(), self._daily, changed).where(F.col("date") >= self._start)
-        self.table.upsert(self._model.predict(due), load, withdrawn=_affected(self.table.read(), changed))
+        self.table.revise(_affected(self.table.read(), changed), self._model.predict(due), load)
 
 
 class LatestForecastStore:
@@ -122,7 +123,7 @@ class LatestForecastStore:
     SCHEMA = schema_of(ticker=STRING, date=DATE, close=DOUBLE, predicted_return=DOUBLE, predicted_close=DOUBLE)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, DAY_KEY, BY_QUARTER)
+        self.table = KeyedTable(spark, path, self.SCHEMA, DAY_KEY)
 
     def add(self, model: ReturnModel, features: DataFrame) -> None:
         """Forecast from each ticker's latest feature row, replacing any forecast made from the same day."""

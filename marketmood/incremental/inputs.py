@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.incremental.table import BY_QUARTER, StoredTable
+from marketmood.incremental.table import StoredTable
 from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.bars import newest_values, resolve_versions
-from marketmood.operators.daily_sentiment import TOTALS, added_totals, as_measures, daily_totals
+from marketmood.operators.daily_sentiment import TOTALS_SCHEMA, added_totals, as_measures, daily_totals
 from marketmood.operators.lookup import fits_in_broadcast
-from marketmood.operators.news import accept_articles
 from marketmood.schemas import BAR_VALUES, BARS, DAY, DAY_KEY, DOUBLE, INT, LONG, SCORED_ARTICLES, SCORES, schema_of
 from marketmood.workspace import materialize
 
@@ -21,49 +20,47 @@ class BarStore:
     SCHEMA = schema_of(DAY, bar_id=LONG, **dict.fromkeys(BAR_VALUES, DOUBLE), first_load=INT, winning_load=INT)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, DAY_KEY, BY_QUARTER)
+        self.table = StoredTable(spark, path, self.SCHEMA, self._keep_newest)
 
     def add(self, downloads: DataFrame, load: int) -> None:
         """Merge one download. A row only replaces a stored one with a lower ``bar_id``."""
         newest = resolve_versions(downloads).withColumns({"first_load": F.lit(load), "winning_load": F.lit(load)})
-        self.table.merge(newest.drop("versions"), load, self._keep_newest)
+        self.table.append(newest, load)
 
     def bars(self) -> DataFrame:
         """One row per ticker and date."""
         return self.table.read().select(*BARS.names)
 
     @staticmethod
-    def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _keep_newest(rows: DataFrame) -> DataFrame:
         # A row that is delivered again keeps the load that first brought it.
         winning_load = F.expr("-max(struct(bar_id, -winning_load AS negated)).negated AS winning_load")
         first_load = F.min("first_load").alias("first_load")
-        days = stored.unionByName(arrived).groupBy(*DAY_KEY)
+        days = rows.groupBy(*DAY_KEY)
         return days.agg(F.max("bar_id").alias("bar_id"), *newest_values(), first_load, winning_load)
 
 
 class SentimentStore:
     """Sentiment per ticker and day. Totals are stored instead of means, so late articles are simply added."""
 
-    SCHEMA = schema_of(
-        DAY, **{name: DOUBLE if name.endswith("_sum") else LONG for name in TOTALS}, first_load=INT, last_load=INT
-    )
+    SCHEMA = schema_of(DAY, TOTALS_SCHEMA, first_load=INT, last_load=INT)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, DAY_KEY, BY_QUARTER)
+        self.table = StoredTable(spark, path, self.SCHEMA, self._add_up)
 
     def add(self, scored: DataFrame, load: int) -> None:
         """Merge one load of scored articles. A load that is replayed under its number counts once."""
         totals = daily_totals(scored).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        self.table.merge(totals, load, self._add_up)
+        self.table.append(totals, load)
 
     def daily(self) -> DataFrame:
         """The nine measures per ticker and date, and the first and last load that contributed."""
         return as_measures(self.table.read())
 
     @staticmethod
-    def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _add_up(rows: DataFrame) -> DataFrame:
         loads = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
-        return stored.unionByName(arrived).groupBy(*DAY_KEY).agg(*added_totals(), *loads)
+        return rows.groupBy(*DAY_KEY).agg(*added_totals(), *loads)
 
 
 class ScoredArticleStore:
@@ -83,7 +80,7 @@ class ScoredArticleStore:
         if self.table.has_applied(run_number):
             return
         # Only ids are compared with the store. Their range then lets the scan skip the text of older articles.
-        articles = accept_articles(feed, self._scorer.watchlist)
+        articles = self._scorer.articles(feed)
         new_ids = materialize(articles.select("news_id").join(self.table.read(), "news_id", "left_anti"))
         [(first, last)] = new_ids.agg(F.min("news_id"), F.max("news_id")).collect()
         if first is None:

@@ -1,38 +1,40 @@
-"""A partitioned Parquet table with atomic, repeatable merges.
+"""Parquet tables that take in loads atomically, at a cost that follows the load and not the table.
 
-Overwriting partitions in place would leave a broken table if a job stopped halfway. So a merge writes the
-partitions that it touches to a new folder and then publishes a small commit note, which says where each partition
-now lies and which loads have been applied::
+A load's rows are written to a new folder, and a small commit note then says which folders make up the table and
+which loads have been applied. Rows of one key are reconciled when the table is read::
 
-    <path>/data/<unique name>/part=20244/*.parquet
+    <path>/data/<unique name>/*.parquet
     <path>/commits/0000000003.json
 
-A *load* is a 32-bit integer that names a delivery, such as a stream's batch number. A table applies each once.
-Nothing is ever deleted; see :meth:`StoredTable.obsolete_folders`.
+Every few loads are compacted into one folder, every few of those again, and so on. So the number of folders, and
+the number of times that a row is rewritten, grow only with the logarithm of the number of loads.
+
+A *load* is a 32-bit integer that names a delivery, such as a stream's batch number. A table applies each once, and
+has one writer at a time. Nothing is ever deleted; see :meth:`StoredTable.obsolete_folders`.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
+from marketmood.schemas import LONG, schema_of
 from marketmood.sources.files import Journal, list_names
-from marketmood.workspace import materialize, small_table
+from marketmood.workspace import small_table
 
-# Ways to partition a table, as SQL expressions that give a small number of integers.
-BY_QUARTER = "year(date) * 10 + quarter(date)"
-BY_TICKER_BUCKET = "pmod(hash(ticker), 8)"
+FOLDERS_PER_COMPACTION = 8
 
 
 class _Snapshot(NamedTuple):
     """A commit. ``loads`` holds runs of ``[first, last]``, so that it stays short however long a stream runs."""
 
     version: int
-    folders: dict[str, str]
+    folders: list[str]
     loads: list[list[int]]
 
     def has(self, load: int | None) -> bool:
@@ -45,92 +47,102 @@ class _Snapshot(NamedTuple):
             return [*self.loads[:-1], [self.loads[-1][0], load]]
         return [*self.loads, [load, load]]
 
+    def folders_to_keep(self) -> int:
+        """How many of the oldest folders the next commit leaves alone. The others merge like a carry in counting."""
+        kept, commits = len(self.folders), self.version + 1
+        while commits % FOLDERS_PER_COMPACTION == 0:
+            kept, commits = kept - (FOLDERS_PER_COMPACTION - 1), commits // FOLDERS_PER_COMPACTION
+        return kept
+
 
 class StoredTable:
-    """A table under ``path``. ``partition_by`` may only use the ``keys``; without it, rows can only be appended."""
+    """A table under ``path``.
+
+    ``reconcile`` reduces the rows of several loads to one per key. It must give the same whether it is applied to
+    all loads at once or to its own earlier results. Without it, rows simply add up.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        keys: Sequence[str] = (),
-        partition_by: str | None = None,
+        reconcile: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self._keys = list(keys)
-        self._partition_by = partition_by
+        self._schema = schema
+        self._reconcile = reconcile
         self._commits = Journal(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
         """The table as of its last commit; empty before the first."""
-        return self._read(self._snapshot().folders.values())
+        folders = self._snapshot().folders
+        return self._reconcile(self._read(folders)).to(self._schema) if len(folders) > 1 else self._read(folders)
 
     def has_applied(self, load: int) -> bool:
         """Whether the load has been committed."""
         return self._snapshot().has(load)
 
-    def append(self, rows: DataFrame, load: int) -> None:
-        """Add rows to an unpartitioned table without touching those already there."""
-        if self._partition_by is not None:
-            raise ValueError("A partitioned table takes merges and upserts, not appends.")
-        before = self._snapshot()
-        if not before.has(load):
-            folder = f"data/{uuid.uuid4().hex}"
-            rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
-            self._commit(before, {**before.folders, f"load={load}": folder}, load)
-
-    def merge(self, changes: DataFrame, load: int | None, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` fall into by ``combine(their stored rows, changes)``."""
-        if self._partition_by is None:
-            raise ValueError("An unpartitioned table only takes appends.")
+    def append(self, rows: DataFrame, load: int | None) -> None:
+        """Add the rows of one load, which must already be reduced to one per key."""
         before = self._snapshot()
         if before.has(load):
             return
-        changes = materialize(changes)
-        touched = {f"part={part}" for (part,) in changes.selectExpr(self._partition_by).distinct().collect()}
-        folders = {part: folder for part, folder in before.folders.items() if part not in touched}
-        if touched:
-            stored = self._read(folder for part, folder in before.folders.items() if part in touched)
-            folders.update(self._write_partitions(combine(stored, changes)))
-        self._commit(before, folders, load)
-
-    def upsert(self, rows: DataFrame, load: int | None = None, withdrawn: DataFrame | None = None) -> None:
-        """Insert or replace rows by key. Stored rows with a key in ``withdrawn`` go unless ``rows`` has that key."""
-        changes = rows.to(self.schema).selectExpr("*", "true AS _keep")
-        if withdrawn is not None:
-            changes = changes.unionByName(withdrawn.select(*self._keys), allowMissingColumns=True)
-
-        def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            untouched = stored.join(changed.select(*self._keys), self._keys, "left_anti")
-            return untouched.unionByName(changed.where("_keep").drop("_keep"))
-
-        self.merge(changes, load, replace)
+        rows, kept = rows.to(self._schema), before.folders_to_keep()
+        if before.folders[kept:]:
+            rows = self._reconcile(self._read(before.folders[kept:]).unionByName(rows)).to(self._schema)
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/data/{folder}")
+        self._commit(before, [*before.folders[:kept], folder], load)
 
     def obsolete_folders(self) -> list[str]:
-        """Data folders that the last commit no longer uses, for a retention job to remove between merges."""
-        in_use = {folder.split("/")[1] for folder in self._snapshot().folders.values()}
+        """Data folders that the last commit no longer uses, for a retention job to remove between loads."""
+        in_use = self._snapshot().folders
         names = list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder. Rebalancing splits large partitions over many tasks and files."""
-        folder = f"data/{uuid.uuid4().hex}"
-        balanced = rows.to(self.schema).selectExpr("*", f"{self._partition_by} AS part").hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return {part: f"{folder}/{part}" for part in list_names(self.spark, f"{self.path}/{folder}")}
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _snapshot(self) -> _Snapshot:
         version, note = self._commits.latest()
-        return _Snapshot(version, note.get("folders", {}), note.get("loads", []))
+        return _Snapshot(version, note.get("folders", []), note.get("loads", []))
 
-    def _commit(self, before: _Snapshot, folders: dict[str, str], load: int | None) -> None:
+    def _commit(self, before: _Snapshot, folders: list[str], load: int | None) -> None:
         self._commits.publish(before.version + 1, {"folders": folders, "loads": before.loads_with(load)})
+
+
+class KeyedTable(StoredTable):
+    """A table in which the latest load to mention a key decides its row, or that it has none."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema_of(schema, _version=LONG, _present=BooleanType()), self._keep_latest)
+        self._keys, self._columns = list(keys), schema.names
+
+    def read(self) -> DataFrame:
+        """The table as of its last commit; empty before the first."""
+        return super().read().where("_present").select(self._columns)
+
+    def upsert(self, rows: DataFrame, load: int | None = None, withdrawn: DataFrame | None = None) -> None:
+        """Insert or replace rows by key. Stored rows with a key in ``withdrawn`` go unless ``rows`` has that key."""
+        changes = rows.select(*self._columns, F.lit(True).alias("_present"))
+        if withdrawn is not None:
+            changes = changes.join(withdrawn.select(self._keys).distinct(), self._keys, "full")
+        self._append_changes(changes, load)
+
+    def revise(self, outdated: DataFrame, current: DataFrame, load: int) -> None:
+        """Replace some of the stored rows by their recomputed versions, writing only those that differ."""
+        old = outdated.select(*self._keys, F.struct(*self._columns).alias("_old"))
+        new = current.select(*self._columns, F.lit(True).alias("_present"))
+        differs = F.col("_present").isNull() | ~F.struct(*self._columns).eqNullSafe(F.col("_old"))
+        self._append_changes(new.join(old, self._keys, "full").where(differs), load)
+
+    def _append_changes(self, changes: DataFrame, load: int | None) -> None:
+        self.append(changes.withColumn("_version", F.lit(self._snapshot().version + 1)), load)
+
+    def _keep_latest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +19,31 @@ NO_LABEL = "none"
 
 @dataclass(frozen=True)
 class NewsScorer:
-    """Watchlist, word lists and classifier are prepared once, however many batches are scored."""
+    """Watchlist, word lists and classifier are prepared once, however many batches are scored.
+
+    ``date_formats`` are Spark patterns for publication times beyond epoch seconds and ISO.
+    """
 
     watchlist: Watchlist
     lexicon: Lexicon
     model: SentimentModel
+    date_formats: Sequence[str] = ()
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> NewsScorer:
+    def load(
+        cls, spark: SparkSession, data_dir: str, model_dir: str | None = None, date_formats: Sequence[str] = ()
+    ) -> NewsScorer:
         """Read watchlist and word lists from ``data_dir``, and the classifier from ``model_dir`` or there too."""
         model = SentimentModel.load(spark, model_dir or data_dir)
-        return cls(Watchlist.load(spark, data_dir), Lexicon.load(spark, data_dir), model)
+        return cls(Watchlist.load(spark, data_dir), Lexicon.load(spark, data_dir), model, date_formats)
+
+    def articles(self, feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The feed's dated articles about watched tickers, with any further columns named in ``carry``."""
+        return accept_articles(feed, self.watchlist, carry, self.date_formats)
 
-    def score_feed(self, feed: DataFrame) -> DataFrame:
+    def score_feed(self, feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Parse, filter, clean and score. Rows with a bad date, an unwatched ticker or no words drop out."""
-        return self.model.score(self.lexicon.clean(accept_articles(feed, self.watchlist)))
+        return self.model.score(self.lexicon.clean(self.articles(feed, carry)))
 
     def with_label(self, articles: DataFrame, column: str, target: str) -> DataFrame:
         """Add the predicted label of any raw text column, or ``none`` where cleaning leaves nothing of it."""

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from marketmood.functions.numbers import finite_or_null
 from marketmood.functions.windows import earlier
 from marketmood.operators.indicators import Indicator
-from marketmood.schemas import DAY_KEY, INPUT_TABLES, LABELS, SENTIMENT_MEASURES, require_columns
+from marketmood.schemas import (
+    DAY_KEY,
+    DOUBLE,
+    INPUT_TABLES,
+    LABELS,
+    LONG,
+    SENTIMENT_MEASURES,
+    require_columns,
+    schema_of,
+)
 
 MEASURES = tuple(SENTIMENT_MEASURES.names)
 TOTALS = (
@@ -23,6 +32,8 @@ TOTALS = (
     *(f"prob_{label}_count" for label in LABELS),
     *(f"prob_{label}_sum" for label in LABELS),
 )
+TOTALS_SCHEMA = schema_of(**{name: DOUBLE if name.endswith("_sum") else LONG for name in TOTALS})
+SENTIMENT_LAG_ROWS = (1, 3, 5)
 # What a day without news counts as: every class equally likely, and nothing else.
 NO_NEWS = {name: 1 / 3 if name.startswith("prob_") else 0 for name in MEASURES}
 
@@ -75,7 +86,7 @@ def as_measures(totals: DataFrame) -> DataFrame:
 
 
 def summarize_days(scored: DataFrame, *extra: Column) -> DataFrame:
-    """The nine measures and any ``extra`` aggregates per ticker and publication day. Also works on a stream."""
+    """The nine measures and any ``extra`` aggregates per ticker and publication day."""
     return as_measures(daily_totals(scored, *extra))
 
 
@@ -108,7 +119,7 @@ def summarize_trading_days(bars: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def past_sentiment(lags: Sequence[int] = (1, 3, 5)) -> Indicator:
+def past_sentiment(lags: Sequence[int] = SENTIMENT_LAG_ROWS) -> Indicator:
     """``avg_sentiment`` at each lag and the other measures at lag 1; neutral before the history starts."""
     wanted = [(name, lag) for name in MEASURES for lag in (lags if name == "avg_sentiment" else (1,))]
     return Indicator({f"{name}_lag{lag}": earlier(name, lag, NO_NEWS[name]) for name, lag in wanted})

@@ -32,19 +32,12 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType, pace: P
 def start_into(
     table: StoredTable, stream: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace
 ) -> StreamingQuery:
-    """Call ``apply(changed rows, batch number)`` for every micro-batch; it must commit that number to ``table``.
+    """Call ``apply(arrived rows, batch number)`` for every micro-batch; it must commit that number to ``table``.
 
     The checkpoint lies inside the table's folder, so batch numbers and commits belong together. After a restart
-    Spark replays the last unfinished batch, and the table ignores it if it had already been committed.
+    Spark replays the last unfinished batch, and the table ignores it if it had already been committed. The table
+    is the only state, so nothing piles up in Spark's state store.
     """
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        if table.has_applied(number):
-            # A stateful stream only saves its state if the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
-        else:
-            apply(batch, number)
-
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{table.path}/checkpoint")
     timed = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    return timed.foreachBatch(apply_once).start()
+    return timed.foreachBatch(apply).start()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmood.functions.dates import utc_day
-from marketmood.incremental.table import BY_QUARTER, StoredTable
+from marketmood.incremental.table import StoredTable
 from marketmood.models.sentiment.scoring import NewsScorer
-from marketmood.operators.daily_sentiment import summarize_days
+from marketmood.operators.daily_sentiment import TOTALS_SCHEMA, added_totals, as_measures, daily_totals
 from marketmood.operators.news import accept_articles
 from marketmood.operators.watchlist import Watchlist
 from marketmood.schemas import (
@@ -21,7 +23,6 @@ from marketmood.schemas import (
     NEWS,
     RAW_NEWS,
     SCORED_ARTICLES,
-    SENTIMENT_MEASURES,
     TIMESTAMP,
     schema_of,
 )
@@ -31,16 +32,17 @@ from marketmood.streaming.micro_batches import DRAIN, Pace, arriving_files, star
 class NewsIngestion:
     """Appends arriving feed rows as dated articles for watched tickers, noting how many days late each came."""
 
-    def __init__(self, spark: SparkSession, path: str, watchlist: Watchlist) -> None:
+    def __init__(self, spark: SparkSession, path: str, watchlist: Watchlist, date_formats: Sequence[str] = ()) -> None:
         self.table = StoredTable(spark, path, schema_of(NEWS, days_late=INT))
         self._watchlist = watchlist
+        self._date_formats = date_formats
 
     def start(self, feed_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
         feed = arriving_files(self.table.spark, feed_dir, schema_of(RAW_NEWS, received_at=TIMESTAMP), pace)
         return start_into(self.table, feed, self._append, pace)
 
     def _append(self, feed: DataFrame, batch: int) -> None:
-        articles = accept_articles(feed, self._watchlist, carry=["received_at"])
+        articles = accept_articles(feed, self._watchlist, ["received_at"], self._date_formats)
         self.table.append(articles.withColumn("days_late", F.datediff(utc_day(F.col("received_at")), "date")), batch)
 
 
@@ -59,15 +61,23 @@ class NewsScoring:
 
 
 class DailySentiment:
-    """Keeps the nine measures per ticker and day current. Spark's state store holds one row of totals per day."""
-
-    SCHEMA = schema_of(DAY, SENTIMENT_MEASURES, late_rows=LONG)
+    """Keeps the nine measures per ticker and day current, by storing each batch's totals and adding them up."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, DAY_KEY, BY_QUARTER)
+        self.table = StoredTable(spark, path, schema_of(DAY, TOTALS_SCHEMA, late_rows=LONG), self._add_up)
 
     def start(self, scored_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
         schema = schema_of(INPUT_TABLES["scored_news"], scored_at=TIMESTAMP)
+        return start_into(self.table, arriving_files(self.table.spark, scored_dir, schema, pace), self._append, pace)
+
+    def read(self) -> DataFrame:
+        """The measures so far, and how many of each day's articles arrived on a later day."""
+        return as_measures(self.table.read())
+
+    def _append(self, scored: DataFrame, batch: int) -> None:
         late_rows = F.count_if(utc_day(F.col("scored_at")) > F.col("date")).alias("late_rows")
-        changed_days = summarize_days(arriving_files(self.table.spark, scored_dir, schema, pace), late_rows)
-        return start_into(self.table, changed_days, self.table.upsert, pace)
+        self.table.append(daily_totals(scored, late_rows), batch)
+
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DAY_KEY).agg(*added_totals(), F.sum("late_rows").alias("late_rows"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmood.incremental.derived import IndicatorStore, RollingForecastStore
-from marketmood.incremental.table import BY_QUARTER, StoredTable
+from marketmood.incremental.table import StoredTable
 from marketmood.operators.bars import is_usable_bar, newest_values
-from marketmood.operators.daily_sentiment import article_totals, as_measures, fill_no_news
+from marketmood.operators.daily_sentiment import TOTALS_SCHEMA, added_totals, article_totals, as_measures, fill_no_news
 from marketmood.schemas import BARS, DAY_KEY, INPUT_TABLES, RAW_BARS, SENTIMENT_MEASURES, schema_of
 from marketmood.streaming.micro_batches import DRAIN, Pace, arriving_files, start_into
 
@@ -17,24 +19,30 @@ from marketmood.streaming.micro_batches import DRAIN, Pace, arriving_files, star
 class BarsWithSentiment:
     """Keeps every bar joined to its day's sentiment, whichever side arrives first.
 
-    A stream-to-stream join needs watermarks and cannot revise its output. Instead, both streams flow into one
-    aggregation whose state is a single small row per ticker and day: the newest bar and the news totals.
+    A stream-to-stream join needs watermarks and cannot revise its output. Instead, each batch of both streams is
+    reduced to one small row per ticker and day, the newest bar and the news totals, and merged into the table.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, schema_of(BARS, SENTIMENT_MEASURES), DAY_KEY, BY_QUARTER)
+        self.table = StoredTable(spark, path, schema_of(RAW_BARS, TOTALS_SCHEMA), partial(_per_day, added_totals()))
 
     def start(self, bars_dir: str, scored_dir: str, pace: Pace = DRAIN) -> StreamingQuery:
         bars = arriving_files(self.table.spark, bars_dir, RAW_BARS, pace).where(is_usable_bar())
         scored = arriving_files(self.table.spark, scored_dir, INPUT_TABLES["scored_news"], pace)
-        days = (
-            bars.unionByName(scored, allowMissingColumns=True)
-            .dropna(subset=list(DAY_KEY))
-            .groupBy(*DAY_KEY)
-            .agg(*newest_values(), *article_totals())
-        )
-        changed_bars = fill_no_news(as_measures(days)).where(F.col("close").isNotNull())
-        return start_into(self.table, changed_bars, self.table.upsert, pace)
+        both = bars.unionByName(scored, allowMissingColumns=True).dropna(subset=list(DAY_KEY))
+        return start_into(self.table, both, self._append, pace)
+
+    def read(self) -> DataFrame:
+        """Every bar so far with its day's measures, or neutral ones."""
+        bars = as_measures(self.table.read().where("bar_id IS NOT NULL"))
+        return fill_no_news(bars).select(*BARS.names, *SENTIMENT_MEASURES.names)
+
+    def _append(self, arrived: DataFrame, batch: int) -> None:
+        self.table.append(_per_day(article_totals(), arrived), batch)
+
+
+def _per_day(totals: list[Column], rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*DAY_KEY).agg(F.max("bar_id").alias("bar_id"), *newest_values(), *totals)
 
 
 def follow_bars(store: IndicatorStore | RollingForecastStore, bars_dir: str, pace: Pace = DRAIN) -> StreamingQuery:

@@ -2,13 +2,15 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketmood.incremental.derived import FeatureStore, IndicatorStore
 from marketmood.incremental.inputs import BarStore, ScoredArticleStore, SentimentStore
-from marketmood.incremental.table import BY_QUARTER, StoredTable
+from marketmood.incremental.table import KeyedTable, StoredTable
 from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.bars import clean_bars
 from marketmood.operators.daily_sentiment import summarize_days
@@ -24,33 +26,62 @@ SCORED = INPUT_TABLES["scored_news"]
 
 @pytest.fixture
 def stored(spark, table, tmp_path):
-    """A table with one row in each of two partitions."""
-    result = StoredTable(spark, str(tmp_path), VALUES, DAY_KEY, BY_QUARTER)
+    """A table with two rows."""
+    result = KeyedTable(spark, str(tmp_path), VALUES, DAY_KEY)
     assert result.read().count() == 0
     result.upsert(table([("A", day(0), 1), ("A", day(200), 2)], VALUES), load=1)
     return result
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(stored, table):
-    files = set(stored.read().inputFiles())
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
+def test_an_upsert_writes_only_its_own_rows(stored, table):
     stored.upsert(table([("A", day(0), 3), ("B", day(1), 4)], VALUES), load=20240501)
     stored.upsert(table([("A", day(0), 5)], VALUES), load=20240501)
     assert_same_rows(stored.read(), [("A", day(0), 3), ("B", day(1), 4), ("A", day(200), 2)])
-    assert len(files & set(stored.read().inputFiles())) == 1 and stored.obsolete_folders() == []
+    assert rows_on_disk(stored.path) == 4 and stored.obsolete_folders() == []
 
 
-def test_withdrawing_can_empty_a_partition(stored, table):
+def test_a_withdrawn_row_stays_gone_through_compaction(stored, table):
     before = stored.read()
     stored.upsert(table([("A", day(0), 7)], VALUES), 2, withdrawn=before)
     assert_same_rows(stored.read(), [("A", day(0), 7)])
-    assert before.count() == 2 and [Path(folder).is_dir() for folder in stored.obsolete_folders()] == [True]
+    for load in range(3, 10):
+        stored.upsert(table([("B", day(0), load)], VALUES), load)
+    assert_same_rows(stored.read(), [("A", day(0), 7), ("B", day(0), 9)])
+    assert before.count() == 2 and [Path(folder).is_dir() for folder in stored.obsolete_folders()] == [True] * 7
+
+
+def test_200_batches_leave_a_handful_of_folders(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path), schema_of(id=LONG))
+    for batch in range(200):
+        log.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_same_rows(log.read(), zip(range(200)))
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 4
+    assert rows_on_disk(tmp_path) < 3 * 200
+
+
+def test_a_day_with_late_rows_costs_about_its_own_size(spark, table, tmp_path):
+    histories = [bar_rows(f"T{number}", random_walk(201, number)) for number in range(10)]
+    old = [row for history in histories for row in history[:-1]]
+    today = [history[-1] for history in histories] + [bar_rows("T0", [90.0] * 198)[-1]]
+    downloads = table([(number, *row) for number, row in enumerate(old + today)], RAW_BARS)
+    late_news = table([(day(60), "T1", "text", "positive", 0.1, 0.2, 0.7)], SCORED)
+    store, parts = FeatureStore(spark, str(tmp_path)), ("bars", "sentiment", "features")
+    store.refresh(downloads.where(F.col("bar_id") < len(old)), late_news.limit(0), 1)
+    before = {part: rows_on_disk(tmp_path / part) for part in parts}
+    store.refresh(downloads.where(F.col("bar_id") >= len(old)), late_news, 2)
+    # Ten new days, three more from the corrected bar on, and the article's day with the three rows that lag it.
+    assert [rows_on_disk(tmp_path / part) - before[part] for part in parts] == [11, 1, 10 + 3 + 4]
 
 
 def test_a_failed_merge_leaves_the_last_table_readable(stored, table, monkeypatch):
     before = stored.read().collect()
     change = table([("A", day(0), 9)], VALUES)
     with pytest.raises(PySparkException):
-        stored.merge(change, 2, lambda old, _: old.withColumn("value", F.raise_error("lost").cast("long")))
+        stored.upsert(change.withColumn("value", F.raise_error("lost").cast("long")), 2)
     stop_once(monkeypatch, stored, "_commit")
     with pytest.raises(Stopped):
         stored.upsert(change, 2)
@@ -66,13 +97,15 @@ def test_loads_may_come_in_any_order(stored, table):
     assert stored.read().count() == 2
 
 
-def test_of_two_concurrent_writers_the_slower_one_fails(stored, table):
-    def overtaken(old, changes):
+def test_a_writer_that_was_overtaken_fails(stored, table, monkeypatch):
+    def overtaken(writer, path):
+        monkeypatch.undo()
         stored.upsert(table([("B", day(0), 5)], VALUES))
-        return old.union(changes)
+        writer.parquet(path)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
     with pytest.raises(FileExistsError, match="another job"):
-        stored.merge(table([("C", day(0), 6)], VALUES), 2, overtaken)
+        stored.upsert(table([("C", day(0), 6)], VALUES), 2)
     assert {row.ticker for row in stored.read().collect()} == {"A", "B"}
 
 
