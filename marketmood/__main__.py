@@ -28,6 +28,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument("--protocol", choices=PROTOCOLS, default="next-day", help="which return to predict")
     parser.add_argument("--date-format", action="append", default=[], help="a further pattern for publication times")
     parser.add_argument("--post-labels", nargs=3, choices=LABELS, default=LABELS, help="the labels of codes 0, 1, 2")
+    parser.add_argument("--csv-by-line", action="store_true", help="split CSV files and set damaged lines aside")
     return parser.parse_args(arguments)
 
 
@@ -38,7 +39,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("marketmood").setLevel(logging.INFO)
     spark = spark or build_session()
     collection = CollectionSettings(
-        options.as_of, date_formats=tuple(options.date_format), post_labels=tuple(options.post_labels)
+        options.as_of,
+        date_formats=tuple(options.date_format),
+        post_labels=tuple(options.post_labels),
+        csv_by_line=options.csv_by_line,
     )
     run = Run(spark, options.input, Layout(options.output), collection, PROTOCOLS[options.protocol])
     if options.stage == "all":

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.functions.text import normalize_text, tokenize
 from marketmood.operators.lookup import TokenMap
+from marketmood.schemas import INPUT_TABLES
 from marketmood.sources.tables import read_table
+from marketmood.workspace import small_table
+
+logger = logging.getLogger(__name__)
+
+_WORD_LISTS = ("stop_words", "noun_lemmas", "irregular_nouns")
 
 # Regular English plurals: the plural ending and the singular ending that replaces it.
 PLURAL_ENDINGS = (
@@ -56,9 +65,20 @@ class Lexicon:
     irregular_nouns: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Lexicon:
-        """Read the three word lists from the tables of the same names."""
-        return cls(*(read_table(spark, folder, name) for name in ("stop_words", "noun_lemmas", "irregular_nouns")))
+    def load(cls, spark: SparkSession, folder: str | None = None) -> Lexicon:
+        """Read the three word lists from the tables of the same names, with a warning for any that is missing.
+
+        Spark's English stop words stand in for a missing stop list. Without a dictionary nothing is lemmatized.
+        """
+        lists = {}
+        for name in _WORD_LISTS if folder else ():
+            with suppress(FileNotFoundError):
+                lists[name] = read_table(spark, folder, name)
+        for name in (name for name in _WORD_LISTS if name not in lists):
+            logger.warning("The word list %s is missing; going on with the default.", name)
+            words = StopWordsRemover.loadDefaultStopWords("english") if name == "stop_words" else []
+            lists[name] = small_table(spark, zip(words), INPUT_TABLES[name])
+        return cls(**lists)
 
     def inflections(self) -> DataFrame:
         """Every ``token`` that has another word as its ``lemma``.

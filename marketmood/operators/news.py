@@ -31,9 +31,11 @@ def accept_articles(
     return watched.select("news_id", day, *fields, *carry).where("date IS NOT NULL")
 
 
-def with_outcome(feed: DataFrame, watchlist: Watchlist, lexicon: Lexicon) -> DataFrame:
+def with_outcome(
+    feed: DataFrame, watchlist: Watchlist, lexicon: Lexicon, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Add ``outcome``: the first of ``bad_date``, ``unwatched_ticker`` and ``empty_text`` to apply, or ``kept``."""
-    undated = publication_day(F.col("datetime")).isNull()
+    undated = publication_day(F.col("datetime"), date_formats).isNull()
     watched = F.col("_listed") | F.lit(watchlist.is_empty)
     screened = (
         watchlist.mark(feed, "related", "_listed")

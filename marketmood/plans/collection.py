@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,14 +70,17 @@ def parse_news_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.select("news_id", publication_format(written).alias("kind"), publication_day(written).alias("date"))
 
 
-def news_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def news_reject_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Quarantine the feed rows that never reach scoring, with their reason, and count outcomes per month."""
     watchlist = Watchlist.load(spark, data_dir)
     lexicon = Lexicon.load(spark, data_dir)
     feed = read_feed(spark, data_dir)
     # Only rejected rows are kept whole; of the others, the report needs no more than the arrival time.
     rejected_row = F.when(F.col("outcome") != "kept", F.struct(*feed.columns)).alias("rejected")
-    outcomes = materialize(with_outcome(feed, watchlist, lexicon).select("received_at", "outcome", rejected_row))
+    judged = with_outcome(feed, watchlist, lexicon, date_formats)
+    outcomes = materialize(judged.select("received_at", "outcome", rejected_row))
     rejects = outcomes.where("outcome != 'kept'").selectExpr("rejected.*", "outcome AS reason")
     write_table(rejects, Layout.at(spark, output_dir).quarantine)
     return monthly_outcomes(outcomes)

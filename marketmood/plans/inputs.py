@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,14 @@ from marketmood.operators.corpus import build_corpus, decode_posts, parse_phrase
 from marketmood.operators.daily_sentiment import summarize_days
 from marketmood.operators.news import accept_articles
 from marketmood.operators.watchlist import Watchlist
-from marketmood.sources.raw_inputs import read_coded_posts, read_downloads, read_feed, read_phrase_lines
-from marketmood.sources.tables import read_table
+from marketmood.sources.raw_inputs import (
+    MissingSourceError,
+    read_coded_posts,
+    read_downloads,
+    read_feed,
+    read_phrase_lines,
+    read_scored_news,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -29,12 +36,12 @@ def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine measures per ticker and date of the scored archive."""
-    return summarize_days(read_table(spark, data_dir, "scored_news"))
+    return summarize_days(read_scored_news(spark, data_dir))
 
 
-def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_articles(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """The feed's dated articles about watched tickers."""
-    return accept_articles(read_feed(spark, data_dir), Watchlist.load(spark, data_dir))
+    return accept_articles(read_feed(spark, data_dir), Watchlist.load(spark, data_dir), date_formats=date_formats)
 
 
 def load_corpora(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -44,7 +51,7 @@ def load_corpora(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     for name, (read, refine) in loaders.items():
         try:
             corpora[name] = refine(read(spark, data_dir))
-        except FileNotFoundError as absent:
+        except MissingSourceError as absent:
             logger.warning("Going on without the %s. %s", name, absent)
     return corpora
 

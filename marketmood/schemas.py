@@ -44,6 +44,11 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
         raise MissingColumnsError(f"{what} lacks required columns {missing}; it has {present}.")
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     """The columns of ``bases`` followed by the named ones."""
     inherited = [field for base in bases for field in base]

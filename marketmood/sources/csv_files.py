@@ -1,18 +1,26 @@
-"""Headered CSV in the RFC 4180 dialect, with every character of a text preserved."""
+"""Headered CSV in the RFC 4180 dialect, with every character of a text preserved.
+
+:func:`read_csv` allows line breaks inside quotes, so it reads each file in one task and stops at a damaged record.
+:func:`read_csv_lines` takes one record per line, so it splits large files and can set damaged records aside.
+"""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from marketmood.schemas import BARS, STRING, require_columns
+from marketmood.schemas import BARS, STRING, quoted, require_columns
 from marketmood.sources.files import require_paths
+from marketmood.workspace import computed_once
 
 # A Unicode noncharacter, for the reader's markers that cannot be switched off.
 _NEVER_IN_TEXT = chr(0xFDD0)
+# A quoted or a plain field with the comma after it, directly behind the previous one.
+_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -25,6 +33,8 @@ _READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
     # A file whose header differs from the schema is an error instead of being bound by position.
     "enforceSchema": False,
     # By default "" would be read as null, and NUL characters inside quotes would be taken for escapes.
@@ -49,17 +59,51 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, optional: Seque
     All files under ``path`` must share one header. Only the columns named ``optional`` may be absent from it.
     """
     require_paths(spark, path)
-    header = _reader(spark).csv(path).columns
+    header = _reader(spark).csv(path, unescapedQuoteHandling="STOP_AT_DELIMITER").columns
     require_columns(header, [name for name in schema.names if name not in optional], f"CSV input {path}")
     layout = StructType([schema[name] if name in schema.names else StructField(name, STRING) for name in header])
-    return _reader(spark).schema(layout).csv(path).select(*(name for name in schema.names if name in header))
+    return _reader(spark).schema(layout).csv(path).select([quoted(name) for name in schema.names if name in header])
+
+
+def read_csv_lines(spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """Read like :func:`read_csv`, judging each line on its own, and add the ``line`` itself and its ``damage``.
+
+    That is null for a sound record, and else ``open_quote``, ``extra_field``, ``missing_field``, or ``bad_`` and the
+    name of a column whose value has the wrong type. Fields before the damage are still read; blank lines are skipped.
+    """
+    require_paths(spark, path)
+    text = spark.read.text(path, recursiveFileLookup=True).withColumn("value", F.ltrim("value", F.lit("\ufeff")))
+    text = text.where("value != ''")
+    openings = text.where("_metadata.file_block_start = 0").withColumn("order", F.monotonically_increasing_id())
+    first_lines = openings.groupBy("_metadata.file_path").agg(F.min_by("value", "order").alias("line"))
+    headers = [line for (line,) in first_lines.select("line").distinct().take(2)] or [",".join(schema.names)]
+    if len(headers) > 1:
+        raise ValueError(f"The files under {path} have different headers: {headers}")
+    [header] = csv.reader(headers)
+    require_columns(header, [name for name in schema.names if name not in optional], f"CSV input {path}")
+
+    fields = F.regexp_extract_all(F.concat("value", F.lit(",")), F.lit(_NEXT_FIELD)).alias("fields")
+    lines = computed_once(text.where(F.col("value") != headers[0]).select(F.col("value").alias("line"), fields))
+    damage = (
+        F.when(F.array_join("fields", ",") != F.col("line"), "open_quote")
+        .when(F.size("fields") > len(header), "extra_field")
+        .when(F.size("fields") < len(header), "missing_field")
+    )
+    columns = []
+    for field in (field for field in schema if field.name in header):
+        cell = F.get("fields", header.index(field.name))
+        unquoted = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        written = F.when(cell.startswith('"'), unquoted).when(cell != "", cell)
+        columns.append(written.try_cast(field.dataType).alias(field.name))
+        damage = damage.when((written != "") & written.try_cast(field.dataType).isNull(), f"bad_{field.name}")
+    return lines.select(*columns, "line", damage.alias("damage"))
 
 
 def write_bars_by_ticker(bars: DataFrame, path: str) -> None:
     """Write one CSV file per ticker, in date order, under ``symbol=<ticker>``, replacing all earlier ones."""
     writers = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        bars.select(*BARS.names, F.url_encode("ticker").alias("symbol"))
+        bars.select(*(F.col(name).alias(name.title()) for name in BARS.names), F.url_encode("ticker").alias("symbol"))
         .repartition(writers, "symbol")
         .sortWithinPartitions("symbol", "date")
         .write.mode("overwrite")

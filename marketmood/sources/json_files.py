@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from marketmood.functions.labels import label_polarity
 from marketmood.functions.numbers import finite_or_null
 from marketmood.schemas import ARCHIVED_ARTICLES, DATE, DOUBLE, INPUT_TABLES, STRING, require_columns
 from marketmood.sources.files import require_paths
+from marketmood.workspace import small_table
 
 # A reader must hold a whole array in memory, so array files are kept small.
 RECORDS_PER_ARRAY = 20_000
@@ -57,25 +59,46 @@ def write_json_arrays(rows: DataFrame, path: str, records_per_file: int = RECORD
     lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
-    """Read files that each hold one array of records. A date may be followed by a time, which is ignored."""
+def read_json_records(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+    """Read files that each hold one array of records, or one record per line; a time after a date is ignored.
+
+    A declared schema would turn an absent field into nulls, so it is an error if a file has records and none of them
+    has one of the ``required`` fields.
+    """
     require_paths(spark, path)
-    options = {"multiLine": True, "mode": "FAILFAST"}
     dates = [field.name for field in schema if field.dataType == DATE]
     layout = StructType([StructField(field.name, STRING) if field.name in dates else field for field in schema])
-    records = spark.read.json(path, layout, **options)
-
-    # A declared schema would turn an absent field into nulls. One file usually shows that all are there.
-    first_file = records.inputFiles()[:1]
-    if first_file and not set(required) <= set(spark.read.json(first_file, **options).columns):
-        if not records.isEmpty():
-            require_columns(spark.read.json(path, **options).columns, required, f"JSON input {path}")
-
+    records = small_table(spark, [], layout)
+    for is_array, files in _files_by_form(spark, path).items():
+        if required:
+            _require_fields(spark.read.text(files, wholetext=is_array), is_array, required)
+        records = records.unionByName(spark.read.json(files, layout, multiLine=is_array, mode="FAILFAST"))
     finite = {field.name: finite_or_null(F.col(field.name)) for field in schema if field.dataType == DOUBLE}
     return records.withColumns({**finite, **{name: written_day(F.col(name)) for name in dates}})
 
 
+def _files_by_form(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files that open with a bracket and those that do not. The lists are no longer than Spark's own listing."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").where(F.col("value").rlike(r"\S"))
+    opening = F.min_by(F.col("value").rlike(r"\A\s*\["), "order").alias("is_array")
+    files = lines.withColumn("order", F.monotonically_increasing_id()).groupBy("_metadata.file_path").agg(opening)
+    forms: dict[bool, list[str]] = {}
+    for address, is_array in files.collect():
+        forms.setdefault(is_array, []).append(unquote(address))
+    return forms
+
+
+def _require_fields(documents: DataFrame, is_array: bool, required: Sequence[str]) -> None:
+    text = F.col("value") if is_array else F.concat(F.lit("["), "value", F.lit("]"))
+    records = F.explode(F.from_json(text, "array<map<string, string>>"))
+    present = (F.when(F.bool_or(F.map_contains_key("record", name)), name) for name in required)
+    files = documents.select("_metadata.file_path", records.alias("record")).groupBy("file_path")
+    fields = files.agg(F.array_compact(F.array(*present)).alias("fields"))
+    for address, found in fields.where(F.size("fields") < len(required)).take(1):
+        require_columns(found, required, f"JSON file {address}")
+
+
 def read_scored_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read scored articles from JSON array files and add each one's polarity as ``sentiment_score``."""
-    articles = read_json_arrays(spark, path, ARCHIVED_ARTICLES, required=INPUT_TABLES["scored_news"].names)
+    """Read scored articles from JSON files and add each one's polarity as ``sentiment_score``."""
+    articles = read_json_records(spark, path, ARCHIVED_ARTICLES, required=INPUT_TABLES["scored_news"].names)
     return articles.withColumn("sentiment_score", label_polarity(F.col("sentiment_label")))

@@ -31,15 +31,17 @@ HEADERS = {
     "adj_close": "Adj Close",
 }
 
+_EXTRA_CELLS = "transform_values(extras_at, (title, place) -> nullif(get(cells, place - 1), '')) AS extras"
+
 
 class PriceFiles:
-    """The price files of the watched tickers. ``lines`` has ``line_id``, ``file_name`` and ``line``."""
+    """The price files of the watched tickers, or all of them. ``lines`` has ``line_id``, ``file_name`` and ``line``."""
 
-    def __init__(self, lines: DataFrame, watchlist: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, watchlist: DataFrame | None = None) -> None:
         self._lines = lines.where(F.col("file_name").endswith(FILE_SUFFIX) & (F.col("line") != "")).selectExpr(
             "line_id", f"left(file_name, length(file_name) - {len(FILE_SUFFIX)}) AS ticker", "line"
         )
-        self._files = materialize(self._inspect(watchlist))
+        self._files = materialize(self._inspect(self._lines if watchlist is None else watchlist))
 
     def _inspect(self, watchlist: DataFrame) -> DataFrame:
         """Per watched ticker: its file's status and size, and each column's position from 1 (0 if absent)."""
@@ -56,32 +58,45 @@ class PriceFiles:
             .when(F.col("widest") > F.size("header"), "ragged")
             .otherwise("loaded")
         )
+        used = F.array("date_at", *(f"{name}_at" for name in BAR_VALUES))
+        first_of_each = F.transform(F.array_remove("header", ""), lambda title: F.array_position("header", title))
+        extra_places = F.array_except(first_of_each.cast("array<int>"), used)
+        extras = F.map_from_arrays(F.transform(extra_places, lambda at: F.element_at("header", at)), extra_places)
         return (
             watchlist.select("ticker")
             .distinct()
             .join(files, "ticker", "left")
             .withColumns(positions)
             .withColumn("date_at", F.greatest("date_at", F.lit(1)))
-            .select("ticker", status.alias("status"), "data_lines", "header_id", *positions)
+            .select("ticker", status.alias("status"), "data_lines", "header_id", *positions, extras.alias("extras_at"))
         )
 
-    def _parsed(self) -> DataFrame:
+    def _parsed(self, *further: str) -> DataFrame:
         """The data lines of the loadable files, with null for each invalid cell."""
         texts = (
             join_lookup(self._lines, self._files.where("status = 'loaded'"), "ticker")
             .where("line_id > header_id")
             .withColumn("cells", F.split("line", ","))
-            .selectExpr("line_id", "ticker", *(f"get(cells, {name}_at - 1) AS {name}" for name in HEADERS))
+            .selectExpr("line_id", "ticker", *(f"get(cells, {name}_at - 1) AS {name}" for name in HEADERS), *further)
         )
         parsers = {name: written_day if name == "date" else parse_number for name in HEADERS}
         return computed_once(texts.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()}))
 
-    def rows(self) -> DataFrame:
-        """Every line with a valid date and five valid values, repeated days included. Warns about skipped files."""
+    def rows(self, with_extras: bool = False) -> DataFrame:
+        """Every line with a valid date and five valid values, repeated days included. Warns about skipped files.
+
+        ``with_extras`` adds the map ``extras``: the line's text under each further header, null if empty or missing.
+        """
         skipped = self._files.where("status != 'loaded'").groupBy("status").agg(F.count("*"), F.min("ticker"))
         for status, files, example in sorted(skipped.collect()):
             logger.warning("Skipping %d price file(s) (%s), such as %s%s", files, status, example, FILE_SUFFIX)
-        return self._parsed().dropna(subset=["date", *BAR_VALUES])
+        further = [_EXTRA_CELLS] if with_extras else []
+        return self._parsed(*further).dropna(subset=["date", *BAR_VALUES])
+
+    def extra_columns(self) -> DataFrame:
+        """The ``ticker`` of each loadable file with every further, distinct ``column_name`` in its header."""
+        loaded = self._files.where("status = 'loaded'")
+        return loaded.select("ticker", F.explode(F.map_keys("extras_at")).alias("column_name"))
 
     def audit(self) -> DataFrame:
         """Per watched ticker: whether its file loaded, and how many lines had bad dates, bad numbers or neither."""

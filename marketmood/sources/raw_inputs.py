@@ -9,50 +9,89 @@ phrases   ``phrase_lines.parquet``  ``phrases.csv`` (Latin-1, no header)
 posts     ``coded_posts.parquet``   ``posts_train.csv`` and ``posts_valid.csv``
 ========  ========================  ==========================================
 
-A CSV name may also be a folder of files. Plain files need no id column; rows are numbered if it is absent.
+A CSV name may also be a folder of files. Plain files need no id column; rows are numbered if it is absent. The
+price folder may also be one that the collection stage wrote.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketmood.operators.ordering import number_rows
-from marketmood.schemas import RAW_NEWS, RAW_POSTS
-from marketmood.sources.csv_files import read_csv
-from marketmood.sources.files import require_paths
-from marketmood.sources.price_files import PriceFiles
-from marketmood.sources.tables import has_table, read_table
+from marketmood.schemas import DOUBLE, LONG, RAW_NEWS, STRING, schema_of
+from marketmood.sources.csv_files import read_csv, read_csv_lines
+from marketmood.sources.files import exists, require_paths
+from marketmood.sources.json_files import read_scored_archive
+from marketmood.sources.price_files import FILE_SUFFIX, PriceFiles
+from marketmood.sources.tables import has_table, read_table, write_table
 from marketmood.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 PRICE_FOLDER = "prices"
 NEWS_FILE = "news_feed.csv"
 PHRASE_FILE = "phrases.csv"
 POST_FILES = {"train": "posts_train.csv", "valid": "posts_valid.csv"}
+SCORED_NEWS_JSON = ("scored_news", "scored_news.json")
+
+# Spreadsheets and data frames write the code 1 as 1.0 as soon as one label is missing.
+_POST_CELLS = schema_of(post_id=LONG, text=STRING, label=DOUBLE)
+
+
+class MissingSourceError(FileNotFoundError):
+    """A raw source is there neither as a table nor as plain files."""
+
+
+def _source_paths(spark: SparkSession, input_dir: str, *names: str) -> list[str]:
+    paths = [f"{input_dir}/{name}" for name in names]
+    missing = [path for path in paths if not exists(spark, path)]
+    if missing:
+        raise MissingSourceError(f"Input not found: {', '.join(missing)}")
+    return paths
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``line_id``, ``file_name`` and ``line``. Ids follow each file's order even if it is split."""
+    """Text files as ``line_id``, ``file_name`` and ``line``. Ids follow each file's order even if it is split.
+
+    A file that the collection stage wrote under ``symbol=TICKER`` is named like that ticker's price file.
+    """
     require_paths(spark, path)
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS arrival",
-        "value AS line",
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS arrival", "value AS line"
     )
     numbered = number_rows(lines, ["file_path", "file_block_start", "arrival"]).rows
-    # Spark reports file names in URI form, where a plus sign stands for itself.
-    file_name = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
-    return numbered.selectExpr("position AS line_id", file_name, "line")
-
-
-def _with_ids(rows: DataFrame, name: str) -> DataFrame:
-    if name in rows.columns:
-        return rows
-    return materialize(rows.select(F.monotonically_increasing_id().alias(name), "*"))
+    # Spark reports paths in URI form, where a plus sign stands for itself. A symbol was encoded twice before that.
+    address = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    folder, name = (F.split_part(address, F.lit("/"), F.lit(place)) for place in (-2, -1))
+    symbol = F.regexp_replace(folder, "^symbol=(__HIVE_DEFAULT_PARTITION__$)?", "")
+    ticker = F.url_decode(F.replace(symbol, F.lit("%25"), F.lit("%")))
+    file_name = F.when(folder.startswith("symbol="), F.concat(ticker, F.lit(FILE_SUFFIX))).otherwise(name)
+    return numbered.select(F.col("position").alias("line_id"), file_name.alias("file_name"), "line")
+
+
+def _read_records(
+    spark: SparkSession, paths: list[str], schema: StructType, id_name: str, quarantine: str | None
+) -> DataFrame:
+    """The records of CSV inputs, spread over all tasks however few the files are.
+
+    Without a ``quarantine`` path, a record may span lines and a damaged one is an error. With one, each line is a
+    record, large files are split, and damaged lines are written there with their ``reason``.
+    """
+    read = read_csv if quarantine is None else read_csv_lines
+    rows = reduce(DataFrame.unionByName, (read(spark, path, schema, optional=[id_name]) for path in paths))
+    if id_name not in rows.columns:
+        rows = materialize(rows.select(F.monotonically_increasing_id().alias(id_name), "*"))
+    if quarantine is None:
+        return rows.repartition(id_name)
+    damaged = rows.where("damage IS NOT NULL").selectExpr(id_name, "line", "damage AS reason")
+    if count := write_table(damaged, quarantine).count():
+        logger.warning("Set %d damaged line(s) of %s aside in %s", count, ", ".join(paths), quarantine)
+    return rows.where("damage IS NULL").drop("line", "damage")
 
 
 def read_price_files(spark: SparkSession, input_dir: str) -> PriceFiles:
@@ -60,7 +99,7 @@ def read_price_files(spark: SparkSession, input_dir: str) -> PriceFiles:
     if has_table(spark, input_dir, "price_file_lines"):
         lines = read_table(spark, input_dir, "price_file_lines")
     else:
-        lines = read_lines(spark, f"{input_dir}/{PRICE_FOLDER}")
+        lines = read_lines(spark, *_source_paths(spark, input_dir, PRICE_FOLDER))
     return PriceFiles(lines, read_table(spark, input_dir, "watchlist"))
 
 
@@ -68,27 +107,39 @@ def read_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Downloaded bars with a ``bar_id`` that rises with each newer version."""
     if has_table(spark, input_dir, "price_bars"):
         return read_table(spark, input_dir, "price_bars")
-    files = PriceFiles(read_lines(spark, f"{input_dir}/{PRICE_FOLDER}"), read_table(spark, input_dir, "watchlist"))
-    return files.rows().withColumnRenamed("line_id", "bar_id")
+    lines = read_lines(spark, *_source_paths(spark, input_dir, PRICE_FOLDER))
+    return PriceFiles(lines, read_table(spark, input_dir, "watchlist")).rows().withColumnRenamed("line_id", "bar_id")
 
 
-def read_feed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The raw news feed."""
+def read_feed(spark: SparkSession, input_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The raw news feed. With a ``quarantine`` path, CSV is read line by line and damaged lines go there."""
     if has_table(spark, input_dir, "news_feed"):
         return read_table(spark, input_dir, "news_feed")
-    return _with_ids(read_csv(spark, f"{input_dir}/{NEWS_FILE}", RAW_NEWS, optional=["news_id"]), "news_id")
+    return _read_records(spark, _source_paths(spark, input_dir, NEWS_FILE), RAW_NEWS, "news_id", quarantine)
 
 
 def read_phrase_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The undecoded lines of the file of labeled sentences."""
     if has_table(spark, input_dir, "phrase_lines"):
         return read_table(spark, input_dir, "phrase_lines")
-    return read_lines(spark, f"{input_dir}/{PHRASE_FILE}").selectExpr("line_id AS phrase_id", "binary(line) AS line")
+    lines = read_lines(spark, *_source_paths(spark, input_dir, PHRASE_FILE))
+    return lines.selectExpr("line_id AS phrase_id", "binary(line) AS line")
 
 
-def read_coded_posts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The coded posts. As plain files, both parts must exist."""
+def read_coded_posts(spark: SparkSession, input_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The coded posts. As plain files, both parts must exist; ``quarantine`` is as in :func:`read_feed`."""
     if has_table(spark, input_dir, "coded_posts"):
         return read_table(spark, input_dir, "coded_posts")
-    parts = [read_csv(spark, f"{input_dir}/{name}", RAW_POSTS, optional=["post_id"]) for name in POST_FILES.values()]
-    return _with_ids(reduce(DataFrame.unionByName, parts), "post_id")
+    paths = _source_paths(spark, input_dir, *POST_FILES.values())
+    code = F.col("label").try_cast("int")
+    posts = _read_records(spark, paths, _POST_CELLS, "post_id", quarantine)
+    return posts.withColumn("label", F.when(code == F.col("label"), code))
+
+
+def read_scored_news(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Scored articles from the table ``scored_news``, or else from JSON such as the scoring stage writes."""
+    if not has_table(spark, input_dir, "scored_news"):
+        for path in (f"{input_dir}/{name}" for name in SCORED_NEWS_JSON):
+            if exists(spark, path):
+                return read_scored_archive(spark, path)
+    return read_table(spark, input_dir, "scored_news")

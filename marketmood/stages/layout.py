@@ -25,6 +25,9 @@ class Layout:
     def collected(self, dataset: str) -> str:
         return f"{self.root}/collected/{dataset}"
 
+    def damaged_lines(self, dataset: str) -> str:
+        return f"{self.root}/damaged/{dataset}"
+
     def report(self, name: str) -> str:
         return table_path(f"{self.root}/reports", name)
 

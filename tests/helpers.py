@@ -20,7 +20,9 @@ TOLERANCE = 1e-9
 
 
 def data_folder(scale: str) -> str:
-    """The folder of one scale of the test tables."""
+    """The folder of one scale of the test tables. Tests that need them are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

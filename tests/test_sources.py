@@ -40,20 +40,43 @@ def test_json_arrays_are_valid_documents_of_bounded_size(spark, table, tmp_path,
     json_files.write_json_arrays(table(rows, TEXTS).repartition(partitions), str(tmp_path), records_per_file=100)
     sizes = [len(json.loads(path.read_text("utf-8"))) for path in tmp_path.glob("part-*")]
     assert sum(sizes) == count and max(sizes) <= 100
-    assert_same_rows(json_files.read_json_arrays(spark, str(tmp_path), TEXTS, required=TEXTS.names), rows)
+    assert_same_rows(json_files.read_json_records(spark, str(tmp_path), TEXTS, required=TEXTS.names), rows)
 
 
-def test_a_field_that_no_json_record_has_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("as_text", [lambda record: json.dumps([record], indent=4), json.dumps], ids=["array", "lines"])
+def test_a_json_file_that_lacks_a_field_is_named(spark, tmp_path, as_text):
     record = {"date": "2024-01-02T00:00:00.000", "ticker": "A", "text": None, "sentiment_label": "negative"}
     record |= {"sentiment_prob_negative": float("nan"), "sentiment_prob_neutral": 0.5}
-    (tmp_path / "a.json").write_text(json.dumps([record], indent=4))
-    with pytest.raises(MissingColumnsError, match="sentiment_prob_positive"):
-        json_files.read_scored_archive(spark, str(tmp_path))
-
-    (tmp_path / "b.json").write_text(json.dumps([record | {"sentiment_prob_positive": None}], indent=4))
-    loaded = json_files.read_scored_archive(spark, str(tmp_path))
+    complete = record | {"sentiment_prob_positive": None}
+    folder = tmp_path / "scored_news"
+    folder.mkdir()
+    (folder / "an array.json").write_text("\n " + json.dumps([complete], indent=4))
+    (folder / "lines.json").write_text(f"{json.dumps(record)}\n{json.dumps(complete)}\n")
+    loaded = raw_inputs.read_scored_news(spark, str(tmp_path))
     values = loaded.select("date", "sentiment_prob_negative", "sentiment_score")
-    assert_same_rows(values, [(date(2024, 1, 2), None, -1)] * 2)
+    assert_same_rows(values, [(date(2024, 1, 2), None, -1)] * 3)
+
+    (folder / "short.json").write_text(as_text(record))
+    with pytest.raises(MissingColumnsError, match="short.json.*sentiment_prob_positive"):
+        json_files.read_scored_archive(spark, str(folder))
+
+
+@pytest.mark.parametrize("damaged", ['1,"open,a\n2,"b",c', "1,a,b,extra", "1,short", "one,a,b"])
+def test_a_damaged_csv_record_is_an_error(spark, tmp_path, damaged):
+    (tmp_path / "a.csv").write_text(f"id,first,last\n{damaged}\n3,c,d\n")
+    with pytest.raises(Py4JJavaError, match="a.csv"):
+        csv_files.read_csv(spark, str(tmp_path), TEXTS).collect()
+
+
+def test_csv_read_by_line_is_split_and_loses_no_sound_record(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", 1_000)
+    damaged = {'a,1,"open': "open_quote", "a,2,b,x": "extra_field", "a,3": "missing_field", "a,four,b": "bad_id"}
+    sound = [f',{number},"say ""hi"", ok"' for number in range(200)]
+    (tmp_path / "a.csv").write_text("\r\n".join(["last,id,first", *damaged, "", *sound]))
+    rows = csv_files.read_csv_lines(spark, str(tmp_path), TEXTS)
+    assert rows.rdd.getNumPartitions() > 3
+    assert_same_rows(rows.where("damage IS NOT NULL").select("line", "damage"), damaged.items())
+    assert_same_rows(rows.where("damage IS NULL").select(TEXTS.names), [(n, 'say "hi", ok', None) for n in range(200)])
 
 
 def test_csv_columns_are_bound_by_name(spark, tmp_path):

@@ -14,10 +14,14 @@ from marketmood.models.sentiment.network import TrainingSettings
 from marketmood.plans import collection, features, forecasting, sentiment, text
 from marketmood.plans.collection_sql import COLLECTED_PRICES_SQL
 from marketmood.plans.features_sql import FEATURE_MATRIX_SQL, FEATURE_TABLE_SQL
+from marketmood.plans.inputs import load_daily_sentiment
 from marketmood.plans.prices_sql import BARS_SQL
 from marketmood.plans.sentiment_sql import SCORED_NEWS_SQL
+from marketmood.schemas import BARS, INPUT_TABLES
+from marketmood.sources.price_files import PriceFiles
 from marketmood.stages import runner
-from marketmood.stages.collect import CollectionSettings, read_collected
+from marketmood.stages.collect import CollectionSettings, Collector, read_collected
+from marketmood.stages.combine import combine_with_extras
 from marketmood.stages.forecast import NEXT_DAY, SAME_DAY, run_forecast_stage
 from marketmood.stages.layout import Layout
 from tests import samples
@@ -34,6 +38,10 @@ def report_names(folder):
     return {path.stem for path in (folder / "reports").iterdir()}
 
 
+def read_reports(spark, folder):
+    return {name: spark.read.parquet(Layout(str(folder)).report(name)).toPandas() for name in report_names(folder)}
+
+
 def test_the_command_line_collects_plain_files(spark, tmp_path):
     files = {
         "watchlist.csv": b"ticker\nAAA\nBBB\n",
@@ -70,6 +78,56 @@ def test_collection_skips_missing_sources_and_writes_no_empty_data_set(spark, tm
     assert_same_rows(collection.collect_all_sources(spark, source, str(tmp_path / "out")), counts)
 
 
+def test_a_missing_watchlist_stops_the_collection(spark, tmp_path):
+    source = samples.write_tables(tmp_path / "in", {"news_feed": samples.odd_tables()["news_feed"]})
+    with pytest.raises(FileNotFoundError, match="watchlist"):
+        collection.collect_all_sources(spark, source, str(tmp_path / "out"))
+
+
+def test_a_source_that_has_gone_leaves_no_stale_output(spark, odd_dir, tmp_path):
+    layout = Layout(str(tmp_path / "out"))
+    assert all(row.rows_written for row in collection.collect_all_sources(spark, odd_dir, layout.root).collect())
+    for row in collection.collect_all_sources(spark, str(tmp_path / "gone"), layout.root).collect():
+        assert row.rows_written == read_collected(spark, layout, row.dataset).count() == 0
+
+
+def test_damaged_lines_are_quarantined_and_counted(spark, tmp_path, caplog):
+    (tmp_path / "posts_train.csv").write_text('text,label\n"open,0\nflat,1.0\n')
+    (tmp_path / "posts_valid.csv").write_text("label,text\ntwo,up\n1.5,odd\n")
+    layout, settings = Layout(str(tmp_path / "out")), CollectionSettings(date(2025, 1, 6), csv_by_line=True)
+    with caplog.at_level(logging.WARNING):
+        posts = Collector(spark, str(tmp_path), layout, settings).collect("posts")
+    assert_same_rows(posts.drop("post_id"), [("flat", "neutral"), ("odd", None)])
+    set_aside = spark.read.parquet(layout.damaged_lines("posts")).drop("post_id")
+    assert_same_rows(set_aside, [('"open,0', "open_quote"), ("two,up", "bad_label")])
+    assert "Set 2 damaged line(s)" in caplog.text
+
+
+def test_collected_price_files_load_like_downloaded_ones(spark, odd_dir, tmp_path):
+    collected = collection.collect_price_files(spark, odd_dir, str(tmp_path))
+    folder = samples.write_tables(tmp_path / "collected", {"watchlist": samples.odd_tables()["watchlist"]})
+    assert {"", "aaa ", "é/=%🚀", "007"} <= {row.ticker for row in collected.collect()}
+    assert_same_rows(collection.load_price_files(spark, folder).select(BARS.names), collected, tolerance=0)
+
+
+def test_each_price_file_carries_its_own_extra_columns(spark, table, empty_dir, tmp_path):
+    files = {
+        "A_prices.csv": [
+            "Note,Date,Open,High,Low,Close,Volume,Note,,note,a.b",
+            "x,2024-01-01,1,1,1,1,1",
+            "old,2024-01-02,1,1,1,2,1",
+            " new ,2024-01-02,1,1,1,2,1,second,nameless,lower",
+        ],
+        "B_prices.csv": ["Price,Open,High,Low,Close,Volume,ticker", "2024-01-01,1,1,1,1,1,b", "2024-01-02,1,1,1,3,1,"],
+    }
+    lines = [(name, line) for name, content in files.items() for line in content]
+    prices = PriceFiles(table([(number, *line) for number, line in enumerate(lines)], INPUT_TABLES["price_file_lines"]))
+    cells = combine_with_extras(prices, load_daily_sentiment(spark, empty_dir), str(tmp_path)).drop("date")
+    assert_same_rows(cells, [("A", "Note", " new "), ("A", "note", "lower"), ("A", "a.b", None), ("B", "ticker", None)])
+    header = next(tmp_path.glob("*.csv")).read_text().splitlines()[0]
+    assert header.endswith(",daily_return,Note,a.b,note_,ticker_")
+
+
 def test_a_rerun_without_rows_displaces_the_earlier_output(spark, odd_dir, tmp_path):
     assert collection.collect_price_files(spark, odd_dir, str(tmp_path)).count() > 0
     assert collection.collect_price_files(spark, odd_dir, str(tmp_path), as_of=date(2000, 1, 1)).count() == 0
@@ -99,6 +157,11 @@ def test_the_sentiment_stage_scores_all_news_and_writes_its_reports(spark, data_
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in run_sql(SCORED_NEWS_SQL, data_dir)[1]])
     assert len({row.sentiment_label for row in rows}) == 3
     assert report_names(tmp_path) == {"label_distribution", "training_history", "confusion_matrix", "class_report"}
+    reports = read_reports(spark, tmp_path)
+    [best] = reports["training_history"].query("is_best").itertuples()
+    assert reports["label_distribution"].n.sum() == best.n_train + best.n_valid
+    assert reports["confusion_matrix"].n.sum() == reports["class_report"].support.sum() == best.n_valid
+    assert reports["class_report"].n_correct.sum() / best.n_valid == pytest.approx(best.val_accuracy)
 
 
 def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path):
@@ -116,6 +179,11 @@ def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path)
         "residual_histogram",
         "residual_density",
     }
+    reports = read_reports(spark, tmp_path)
+    assert (len(reports["tuning"]), len(reports["correlation_matrix"])) == (80, 32 * 32)
+    assert reports["feature_importance"].importance.sum() == pytest.approx(1)
+    assert reports["residual_histogram"].n.sum() == reports["prediction_series"].n.sum() == len(result)
+    assert result.residual.abs().mean() == pytest.approx(reports["holdout_metrics"].nlargest(1, "n").mae.item())
 
 
 def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_path):
@@ -128,6 +196,7 @@ def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_
     assert last_fold.n_train + last_fold.n_test == examples.where(examples.date < first_test_day).count()
     reloaded = ReturnModel.load(spark, layout.return_model).predict(examples.where(examples.date >= first_test_day))
     assert_same_rows(reloaded.select("ticker", "date", "target", "predicted"), result.drop("residual"))
+    assert "future_return" in set(read_reports(spark, tmp_path)["correlation_matrix"].col_a)
 
 
 def test_collecting_nothing_does_not_count_as_finished(spark, tmp_path):
