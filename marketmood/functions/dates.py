@@ -20,6 +20,8 @@ _NEGATIVE_WITH_FRACTION = r"\A-[0-9]+\.0*[1-9]"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO_TIME = rf"\A{_DAY}([T ]{_HOUR_MINUTE}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_HOUR_MINUTE})?)?\z"
+_CLOCK = rf"\A{_DAY}[T ]([0-9]{{2}}):([0-9]{{2}}):([0-9]{{2}})"
+_OFFSET = r"([+-])([0-9]{2}):([0-9]{2})\z"
 _STARTS_WITH_DAY = rf"\A{_DAY}([T ]|\z)"
 
 
@@ -47,11 +49,11 @@ def written_day(text: Column) -> Column:
     return F.when(text.rlike(_STARTS_WITH_DAY), F.substring(text, 1, 10)).try_cast("date")
 
 
-def _epoch_day(text: Column) -> Column:
+def _epoch_seconds(text: Column) -> Column:
     # The fraction is inspected as text: as a double, 86399.9999999999999 would land on the next day.
     whole = F.substring_index(text, ".", 1).try_cast("bigint")
     seconds = F.try_subtract(whole, text.rlike(_NEGATIVE_WITH_FRACTION).cast("bigint"))
-    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), _day_of_second(seconds))
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
 
 
 def _within_years(day: Column) -> Column:
@@ -69,12 +71,36 @@ def publication_day(text: Column, formats: Sequence[str] = ()) -> Column:
     datetime patterns without a zone, and give null if none fits.
     """
     text = F.trim(text)
-    day = F.when(text.rlike(_EPOCH), _epoch_day(text)).when(text.rlike(_ISO_TIME), _iso_day(text))
+    day = F.when(text.rlike(_EPOCH), _day_of_second(_epoch_seconds(text))).when(text.rlike(_ISO_TIME), _iso_day(text))
     if formats:
         day = day.otherwise(_within_years(F.coalesce(*(F.try_to_date(text, pattern) for pattern in formats))))
     return day
 
 
+def publication_instant(text: Column, day: Column) -> Column:
+    """The moment, to the second, of a valid publication time on its :func:`publication_day`.
+
+    A written offset applies and a time without one is UTC. Where only the day is known, it is that day's last second.
+    """
+    text = F.trim(text)
+
+    def part(pattern: str, group: int) -> Column:
+        return F.regexp_extract(text, pattern, group).try_cast("bigint")
+
+    clock = 3600 * part(_CLOCK, 1) + 60 * part(_CLOCK, 2) + part(_CLOCK, 3)
+    ahead = F.when(F.regexp_extract(text, _OFFSET, 1) == "-", -60).otherwise(60)
+    offset = F.coalesce(ahead * (60 * part(_OFFSET, 2) + part(_OFFSET, 3)), F.lit(0))
+    in_day = F.coalesce(clock - offset, F.lit(_SECONDS_PER_DAY - 1))
+    written = F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY + in_day
+    return F.timestamp_seconds(F.when(text.rlike(_EPOCH), _epoch_seconds(text)).otherwise(written))
+
+
+def wall_clock(timestamp: Column, zone: str) -> Column:
+    """What clocks in a time zone show at a moment, to the second, as a timestamp without zone."""
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(timestamp), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def publication_format(text: Column) -> Column:
     """How :func:`publication_day` reads a value: ``epoch``, ``text`` or ``invalid``."""
     invalid = F.when(publication_day(text).isNull(), "invalid")

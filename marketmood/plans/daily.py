@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketmood.functions.dates import publication_instant
 from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.bars import clean_bars
 from marketmood.operators.coverage import lagged_correlations, news_coverage, next_returns_by_tone, unmatched_news_days
@@ -15,13 +17,13 @@ from marketmood.operators.daily_sentiment import (
     summarize_trading_days,
     with_volume_interactions,
 )
+from marketmood.operators.event_studies import returns_around_bursts, with_price_reaction
 from marketmood.operators.features import SENTIMENT_LAGS, combine
 from marketmood.operators.indicators import with_indicators
 from marketmood.plans.inputs import load_bars, load_daily_sentiment
 from marketmood.schemas import COMBINED, DAY_KEY
 from marketmood.sources.csv_files import read_csv, write_csv
-from marketmood.sources.raw_inputs import read_feed, read_price_files
-from marketmood.sources.tables import read_table
+from marketmood.sources.raw_inputs import read_feed, read_price_files, read_scored_news
 from marketmood.stages.layout import Layout
 
 
@@ -54,17 +56,17 @@ def combine_price_files_with_news(spark: SparkSession, data_dir: str, output_dir
 
 def sentiment_by_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures per bar, with weekend and holiday news carried forward instead of lost."""
-    return summarize_trading_days(load_bars(spark, data_dir), read_table(spark, data_dir, "scored_news"))
+    return summarize_trading_days(load_bars(spark, data_dir), read_scored_news(spark, data_dir))
 
 
 def news_days_without_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news days that never reach the model because no bar matches them, and why."""
-    return unmatched_news_days(load_bars(spark, data_dir), read_table(spark, data_dir, "scored_news"))
+    return unmatched_news_days(load_bars(spark, data_dir), read_scored_news(spark, data_dir))
 
 
 def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sparse each ticker's news is."""
-    return news_coverage(load_bars(spark, data_dir), read_table(spark, data_dir, "scored_news"))
+    return news_coverage(load_bars(spark, data_dir), read_scored_news(spark, data_dir))
 
 
 def sentiment_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,16 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
 def returns_by_news_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """What follows days of negative, neutral, positive and no news, across all tickers."""
     return next_returns_by_tone(_combined(spark, data_dir))
+
+
+def article_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the feed and give each article the move of the first session that closed after its publication."""
+    scored = NewsScorer.load(spark, data_dir).score_feed(read_feed(spark, data_dir), carry=["datetime"])
+    published = publication_instant(F.col("datetime"), F.col("date")).alias("published_at")
+    articles = scored.select("news_id", "ticker", "sentiment_label", published)
+    return with_price_reaction(articles, load_bars(spark, data_dir))
+
+
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-adjusted returns from five days before to five after bursts of news: do prices lead or follow?"""
+    return returns_around_bursts(_combined(spark, data_dir))

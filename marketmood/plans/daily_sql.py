@@ -132,3 +132,42 @@ FROM (SELECT *, lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) AS n
 WHERE next_return IS NOT NULL
 GROUP BY tone
 """
+
+ARTICLE_REACTIONS_SQL = rf"""
+WITH articles AS (
+    SELECT news_id, ticker, sentiment_label, trim(datetime, ' ') AS written,
+           floor(CASE WHEN regexp_full_match(written, '-?[\d.]+') THEN written::DOUBLE
+                      WHEN length(written) = 10 THEN epoch(date) + 86399
+                      ELSE epoch((written || if(regexp_matches(written, 'Z|[+-]..:..$'), '', 'Z'))::TIMESTAMPTZ)
+                 END)::BIGINT AS second
+    FROM ({SCORED_NEWS_SQL}) JOIN news_feed USING (news_id)
+),
+closes AS (
+    SELECT ticker, date, epoch(timezone('America/New_York', date + INTERVAL 16 HOUR))::BIGINT AS second,
+           close / nullif(lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS reaction
+    FROM ({BARS_SQL})
+)
+SELECT news_id, articles.ticker, sentiment_label, make_timestamp(articles.second * 1000000) AS published_at,
+       date AS session_date, reaction
+FROM articles ASOF LEFT JOIN closes ON articles.ticker = closes.ticker AND articles.second < closes.second
+"""
+
+EVENT_STUDY_SQL = f"""
+WITH days AS MATERIALIZED (
+    SELECT *, daily_return - avg(daily_return) OVER (PARTITION BY date) AS abnormal, row_number() OVER history AS n,
+           count(*) OVER (PARTITION BY ticker) AS size,
+           sum(news_volume) OVER (history ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS usual
+    FROM ({COMBINED_SQL})
+    WINDOW history AS (PARTITION BY ticker ORDER BY date)
+),
+paths AS (
+    SELECT ['negative', 'neutral', 'positive'][sign(event.avg_sentiment) + 2] AS tone,
+           (near.n - event.n)::INT AS offset_rows, near.abnormal,
+           sum(near.abnormal) OVER (PARTITION BY event.ticker, event.n ORDER BY near.n) AS cumulative
+    FROM days AS event JOIN days AS near ON near.ticker = event.ticker AND near.n BETWEEN event.n - 5 AND event.n + 5
+    WHERE event.n BETWEEN 21 AND event.size - 5 AND event.news_volume >= 3 AND 20 * event.news_volume >= 3 * event.usual
+)
+SELECT tone, offset_rows, count(*) AS n_events, avg(abnormal) AS mean_abnormal, avg(cumulative) AS mean_cumulative,
+       stddev_samp(cumulative) / sqrt(n_events) AS std_error
+FROM paths GROUP BY tone, offset_rows
+"""

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmood.operators import splits
-from marketmood.operators.features import MODEL_INPUTS, feature_days, feature_table, training_examples
+from marketmood.operators.features import MODEL_INPUTS, derive_features, feature_days, feature_table, training_examples
+from marketmood.operators.monitoring import input_drift
+from marketmood.operators.point_in_time import inputs_as_known
 from marketmood.operators.scaling import Scaler, correlation_matrix
 from marketmood.operators.sketches import column_deciles
+from marketmood.plans.collection import collect_price_files
 from marketmood.plans.inputs import load_bars, load_daily_sentiment
+from marketmood.plans.sentiment import score_news
 from marketmood.schemas import DAY_KEY
+from marketmood.sources.tables import read_table
+from marketmood.stages.combine import combine_stage_files
 from marketmood.stages.layout import Layout
-from marketmood.workspace import materialize
+from marketmood.workspace import materialize, run_concurrently
 
 _INPUTS_AND_RETURN = (*MODEL_INPUTS, "daily_return")
 
@@ -75,3 +81,22 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of each input and the return, to spot sparse or skewed inputs before training."""
     return column_deciles(build_feature_table(spark, data_dir), _INPUTS_AND_RETURN)
+
+
+def features_from_stage_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Collect the prices and score the news, then build the feature table from the written files alone."""
+    layout = Layout.at(spark, output_dir)
+    run_concurrently(spark, lambda write: write(spark, data_dir, layout.root), (collect_price_files, score_news))
+    return derive_features(combine_stage_files(spark, layout, read_table(spark, data_dir, "watchlist")))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's inputs as they were known that evening, so that backtests never see what arrived later."""
+    return inputs_as_known(read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "scored_news"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input has moved from the training period in each holdout month: a cue to retrain."""
+    numbered = splits.line_up(feature_matrix(spark, data_dir), "date")
+    split = splits.holdout(numbered.size)
+    return input_drift(split.train(numbered), split.test(numbered), MODEL_INPUTS)

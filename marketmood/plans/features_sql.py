@@ -1,8 +1,10 @@
 """DuckDB SQL for the results of :mod:`marketmood.plans.features`."""
 
 from marketmood.operators.features import MODEL_INPUTS
+from marketmood.plans.collection_sql import COLLECTED_PRICES_SQL
 from marketmood.plans.daily_sql import BARS_WITH_SENTIMENT_SQL, INTERACTION_COLUMNS, SENTIMENT_LAGS_SQL
-from marketmood.plans.prices_sql import INDICATORS_SQL
+from marketmood.plans.prices_sql import BARS_SQL, INDICATORS_SQL
+from marketmood.plans.sentiment_sql import SCORED_NEWS_SQL
 
 _INPUTS = ", ".join(MODEL_INPUTS)
 
@@ -84,3 +86,30 @@ measured AS (
 SELECT * FROM (SELECT col_a, unnest({_CORRELATED}) AS col_b FROM (SELECT unnest({_CORRELATED}) AS col_a))
 LEFT JOIN measured USING (col_a, col_b)
 """
+
+STAGE_FILE_FEATURES_SQL = f"""
+WITH scored_news AS MATERIALIZED (SELECT *, processed_text AS text FROM ({SCORED_NEWS_SQL}))
+{FEATURE_TABLE_SQL.replace(BARS_SQL, COLLECTED_PRICES_SQL)}
+"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH cells AS MATERIALIZED (
+    SELECT if(split = 'train', 'train', strftime(date, '%Y-%m')) AS month,
+           unnest({list(MODEL_INPUTS)}) AS feature, unnest([{_INPUTS}]) AS value
+    FROM ({FEATURE_MATRIX_SQL}) JOIN ({HOLDOUT_BY_DATE_SQL}) USING (ticker, date)
+),
+deciles AS (
+    SELECT feature, list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]) AS edges
+    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM cells WHERE month = 'train' GROUP BY feature)
+),
+shares AS MATERIALIZED (
+    SELECT feature, month, bin, count(*) AS n, greatest(avg((own = bin)::INT), 0.0001) AS share
+    FROM (
+        SELECT *, len(list_filter(edges, lambda edge: value - edge > 1e-9)) AS own, unnest(range(10)) AS bin
+        FROM cells JOIN deciles USING (feature)
+    ) GROUP BY feature, month, bin
+)
+SELECT feature, p.month, q.n AS n_train, p.n AS n_month, sum((p.share - q.share) * ln(p.share / q.share)) AS psi
+FROM shares AS p JOIN shares AS q USING (feature, bin)
+WHERE p.month != 'train' AND q.month = 'train' GROUP BY ALL
+"""

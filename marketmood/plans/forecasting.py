@@ -11,6 +11,7 @@ from marketmood.models.returns.evaluation import compare_inputs, hold_out, walk_
 from marketmood.models.returns.model import ReturnModel, rank_importances
 from marketmood.models.returns.per_ticker import forecast_each_ticker
 from marketmood.models.returns.tuning import tune_forest
+from marketmood.operators.backtest import long_short_backtest
 from marketmood.operators.features import MODEL_INPUTS, training_examples
 from marketmood.operators.regression_reports import scorecard
 from marketmood.operators.splits import line_up
@@ -91,6 +92,11 @@ def walk_forward_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(walk_forward_forecast(spark, data_dir), "fold")
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions, turnover, equity and drawdown of a long-short portfolio that follows the walk-forward forecasts."""
+    return long_short_backtest(walk_forward_forecast(spark, data_dir))
+
+
 def sentiment_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sentiment helps: next-day errors with all inputs, with price inputs only and with the plain mean."""
     return compare_inputs(next_day_examples(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmood.operators import indicators
 from marketmood.operators.bars import resolve_versions, with_daily_return
 from marketmood.operators.features import row_attrition
+from marketmood.operators.monitoring import price_faults
 from marketmood.plans.inputs import load_bars
 from marketmood.schemas import DAY_KEY
 from marketmood.sources.raw_inputs import read_downloads
@@ -63,3 +64,8 @@ def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per ticker for every downloaded row that does not become a feature row."""
     return row_attrition(read_downloads(spark, data_dir))
+
+
+def price_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of missing, impossible or frozen bars that survive cleaning and should be downloaded again."""
+    return price_faults(load_bars(spark, data_dir))

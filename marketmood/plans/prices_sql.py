@@ -73,3 +73,23 @@ SELECT ticker, raw_rows, raw_rows - usable AS invalid, usable - bars AS supersed
 FROM raw LEFT JOIN ({INDICATORS_SQL}) USING (ticker)
 GROUP BY ticker, raw_rows, usable, bars
 """
+
+PRICE_FAULTS_SQL = f"""
+WITH bars AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY date) AS session,
+           [open, high, low, close] = lag([open, high, low, close]) OVER (PARTITION BY ticker ORDER BY date) AS frozen
+    FROM ({BARS_SQL})
+),
+checked AS (
+    SELECT ticker, session, date,
+           unnest([if(close IS NULL, 'missing', NULL), if(least(open, high, low, close) <= 0, 'nonpositive', NULL),
+                   if(open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high, 'bad_range', NULL),
+                   if(frozen, 'frozen', NULL)]) AS fault
+    FROM (SELECT ticker, unnest(range(min(session), max(session) + 1)) AS session FROM bars GROUP BY ticker)
+    JOIN (SELECT DISTINCT session, date FROM bars) USING (session)
+    LEFT JOIN bars USING (ticker, session, date)
+)
+SELECT ticker, fault, min(date) AS first_date, max(date) AS last_date, count(*) AS sessions
+FROM (SELECT *, session - row_number() OVER (PARTITION BY ticker, fault ORDER BY session) AS run FROM checked)
+WHERE fault IS NOT NULL GROUP BY ticker, fault, run
+"""

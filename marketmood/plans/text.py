@@ -46,6 +46,14 @@ def clean_news_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("news_id", "processed_text")
 
 
+def clean_without_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each summary cleaned as for a user who has no word lists: built-in stop words, and no lemmatizing."""
+    tokenized = with_content_tokens(read_feed(spark, data_dir), Lexicon.load(spark).stop_words, "summary")
+    return tokenized.selectExpr(
+        "news_id", "size(tokens) + removed AS n_tokens", "removed", "array_join(tokens, ' ') AS processed_text"
+    )
+
+
 def labeled_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the corpora that exist as labeled CSV, then append and clean those files into the training table."""
     layout = Layout.at(spark, output_dir)

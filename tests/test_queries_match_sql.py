@@ -73,6 +73,11 @@ QUERIES = {
     features.expanding_folds_by_date: features_sql.FOLDS_BY_DATE_SQL,
     features.standardize_features: features_sql.STANDARDIZED_FEATURES_SQL,
     features.feature_correlation_matrix: features_sql.CORRELATION_MATRIX_SQL,
+    features.features_from_stage_files: features_sql.STAGE_FILE_FEATURES_SQL,
+    features.feature_drift_report: features_sql.FEATURE_DRIFT_SQL,
+    daily.article_price_reaction: daily_sql.ARTICLE_REACTIONS_SQL,
+    daily.news_event_study: daily_sql.EVENT_STUDY_SQL,
+    prices.price_history_faults: prices_sql.PRICE_FAULTS_SQL,
 }
 
 
