@@ -90,7 +90,8 @@ def test_scores_equal_a_plain_implementation(documents, sizes):
 
 def test_null_and_repeated_ids_and_clashing_columns(table):
     rows = table([(None, "a"), (2, "a b"), (2, "a b"), (1, "c")], DOCUMENTS).withColumn("score", F.lit("own"))
-    result = score_documents(rows, F.col("doc_id") == 1, order=2).select("doc_id", "held_out", "n_known", "train_tokens")
+    scored = score_documents(rows, F.col("doc_id") == 1, order=2)
+    result = scored.select("doc_id", "held_out", "n_known", "train_tokens")
     assert_same_rows(result, [(None, False, 2, 8), (2, False, 3, 8), (2, False, 3, 8), (1, True, 1, 8)])
 
 
