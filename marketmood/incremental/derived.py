@@ -1,47 +1,30 @@
 """Stores for what is derived from a ticker's history: features, latest indicators and forecasts.
 
-Each takes in a load in two steps: the inputs are merged, then the tickers that they mention are recomputed and the
-rows that changed are written. Both steps remember the load, so after a stop in between, handing in the same load
-again finishes the job.
+Each takes in a load in steps: the inputs are merged, the days that they reach are recomputed, and the rows that
+changed are written. Every step remembers the load, so after a stop, handing in the same load again finishes the job.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.functions.windows import day_number
-from marketmood.incremental.inputs import BarStore, SentimentStore
+from marketmood.incremental.history import Changes, PriceHistory
+from marketmood.incremental.inputs import SentimentStore
 from marketmood.incremental.table import KeyedTable
 from marketmood.models.returns.model import ReturnModel
-from marketmood.operators.bars import is_usable_bar, with_daily_return
-from marketmood.operators.features import FEATURE_TABLE, feature_table, latest_rows, price_indicators
-from marketmood.operators.indicators import Indicator, with_indicators
+from marketmood.operators.daily_sentiment import as_measures, attach_sentiment, past_sentiment
+from marketmood.operators.features import FEATURE_TABLE, complete_features, latest_rows
+from marketmood.operators.indicators import with_indicators
 from marketmood.schemas import DATE, DAY_KEY, DOUBLE, LONG, STRING, schema_of
-from marketmood.workspace import materialize, run_concurrently
+from marketmood.workspace import materialize
 
 
-def _changed_tickers(*new_rows: DataFrame) -> DataFrame:
-    """Each ticker with new input and the earliest date affected, ``since``."""
-    days = reduce(DataFrame.unionByName, (rows.select(*DAY_KEY) for rows in new_rows))
-    return materialize(days.dropna().groupBy("ticker").agg(F.min("date").alias("since")))
-
-
-def _of_tickers(rows: DataFrame, changed: DataFrame) -> DataFrame:
-    return rows.join(changed, "ticker", "left_semi")
-
-
-def _affected(rows: DataFrame, changed: DataFrame) -> DataFrame:
-    """A change only reaches forward in time, so a ticker's earlier rows stay as they are."""
-    return rows.join(changed, "ticker").where("date >= since").drop("since")
-
-
-def _revised_features(bars: DataFrame, daily: DataFrame, changed: DataFrame) -> DataFrame:
-    """The feature rows that the changes reach, computed from the changed tickers' whole histories."""
-    return _affected(feature_table(_of_tickers(bars, changed), _of_tickers(daily, changed)), changed)
+def _revised_features(changes: Changes, priced: DataFrame, daily: DataFrame) -> DataFrame:
+    """The feature rows that the changes reach."""
+    return changes.affected(complete_features(with_indicators(attach_sentiment(priced, daily), past_sentiment())))
 
 
 class FeatureStore:
@@ -50,7 +33,7 @@ class FeatureStore:
     SCHEMA = schema_of(FEATURE_TABLE, first_load=LONG)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._bars = BarStore(spark, f"{path}/bars")
+        self._history = PriceHistory(spark, path)
         self._sentiment = SentimentStore(spark, f"{path}/sentiment")
         self.table = KeyedTable(spark, f"{path}/features", self.SCHEMA, DAY_KEY)
 
@@ -58,12 +41,10 @@ class FeatureStore:
         """Take in newly arrived bars and scored articles, inserting, revising and removing feature rows."""
         if self.table.has_applied(load):
             return
-        arrivals = {self._bars: downloads, self._sentiment: scored}
-        run_concurrently(self.table.spark, lambda store: store.add(arrivals[store], load), arrivals)
-
-        changed = _changed_tickers(downloads.where(is_usable_bar()), scored)
-        recomputed = _revised_features(self._bars.bars(), self._sentiment.daily(), changed)
-        outdated = materialize(_affected(self.table.read(), changed))
+        self._sentiment.add(scored, load)
+        changes, priced = self._history.take_in(downloads, load, scored)
+        recomputed = _revised_features(changes, priced, as_measures(self._sentiment.table.read(changes.needed)))
+        outdated = materialize(self.table.read(changes.affected))
         dated = recomputed.join(outdated.select(*DAY_KEY, "first_load"), list(DAY_KEY), "left")
         self.table.revise(outdated, dated.fillna({"first_load": load}), load)
 
@@ -81,18 +62,15 @@ class IndicatorStore:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._bars = BarStore(spark, f"{path}/bars")
+        self._history = PriceHistory(spark, path)
         self.table = KeyedTable(spark, f"{path}/indicators", self.SCHEMA, ["ticker"])
 
     def refresh(self, downloads: DataFrame, load: int) -> None:
         """Take in newly arrived bars. A correction may also leave a ticker without any return, and so without a row."""
         if self.table.has_applied(load):
             return
-        self._bars.add(downloads, load)
-        changed = _changed_tickers(downloads.where(is_usable_bar()))
-        returns = with_daily_return(_of_tickers(self._bars.bars(), changed))
-        history = with_indicators(returns, Indicator({"n_rows": day_number()}), *price_indicators())
-        self.table.upsert(latest_rows(history), load, withdrawn=changed)
+        changes, priced = self._history.take_in(downloads, load)
+        self.table.upsert(latest_rows(priced), load, withdrawn=changes.tickers)
 
 
 class RollingForecastStore:
@@ -101,7 +79,7 @@ class RollingForecastStore:
     SCHEMA = schema_of(ticker=STRING, date=DATE, close=DOUBLE, rsi=DOUBLE, predicted=DOUBLE)
 
     def __init__(self, spark: SparkSession, path: str, model: ReturnModel, daily: DataFrame, start: date) -> None:
-        self._bars = BarStore(spark, f"{path}/bars")
+        self._history = PriceHistory(spark, path)
         self._model = model
         self._daily = daily
         self._start = start
@@ -111,10 +89,9 @@ class RollingForecastStore:
         """Take in newly arrived bars, inserting, revising and removing forecasts."""
         if self.table.has_applied(load):
             return
-        self._bars.add(downloads, load)
-        changed = _changed_tickers(downloads.where(is_usable_bar()))
-        due = _revised_features(self._bars.bars(), self._daily, changed).where(F.col("date") >= self._start)
-        self.table.revise(_affected(self.table.read(), changed), self._model.predict(due), load)
+        changes, priced = self._history.take_in(downloads, load)
+        due = _revised_features(changes, priced, changes.needed(self._daily)).where(F.col("date") >= self._start)
+        self.table.revise(self.table.read(changes.affected), self._model.predict(due), load)
 
 
 class LatestForecastStore:

@@ -10,7 +10,7 @@ from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.bars import newest_values, resolve_versions
 from marketmood.operators.daily_sentiment import TOTALS_SCHEMA, added_totals, as_measures, daily_totals
 from marketmood.operators.lookup import fits_in_broadcast
-from marketmood.schemas import BAR_VALUES, BARS, DAY, DAY_KEY, DOUBLE, INT, LONG, SCORED_ARTICLES, SCORES, schema_of
+from marketmood.schemas import BAR_VALUES, DAY, DAY_KEY, DOUBLE, INT, LONG, SCORED_ARTICLES, SCORES, schema_of
 from marketmood.workspace import materialize
 
 
@@ -27,10 +27,6 @@ class BarStore:
         newest = resolve_versions(downloads).withColumns({"first_load": F.lit(load), "winning_load": F.lit(load)})
         self.table.append(newest, load)
 
-    def bars(self) -> DataFrame:
-        """One row per ticker and date."""
-        return self.table.read().select(*BARS.names)
-
     @staticmethod
     def _keep_newest(rows: DataFrame) -> DataFrame:
         # A row that is delivered again keeps the load that first brought it.

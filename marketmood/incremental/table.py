@@ -29,6 +29,12 @@ from marketmood.workspace import small_table
 
 FOLDERS_PER_COMPACTION = 8
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class _Snapshot(NamedTuple):
     """A commit. ``loads`` holds runs of ``[first, last]``, so that it stays short however long a stream runs."""
@@ -62,23 +68,18 @@ class StoredTable:
     all loads at once or to its own earlier results. Without it, rows simply add up.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        reconcile: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, reconcile: Transform = _unchanged) -> None:
         self.spark = spark
         self.path = path
         self._schema = schema
         self._reconcile = reconcile
         self._commits = Journal(spark, f"{path}/commits")
 
-    def read(self) -> DataFrame:
-        """The table as of its last commit; empty before the first."""
+    def read(self, only: Transform = _unchanged) -> DataFrame:
+        """The table as of its last commit. ``only`` may pick rows by their keys, so that no others are reconciled."""
         folders = self._snapshot().folders
-        return self._reconcile(self._read(folders)).to(self._schema) if len(folders) > 1 else self._read(folders)
+        rows = only(self._read(folders))
+        return self._reconcile(rows).to(self._schema) if len(folders) > 1 else rows
 
     def has_applied(self, load: int) -> bool:
         """Whether the load has been committed."""
@@ -122,9 +123,9 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema_of(schema, _version=LONG, _present=BooleanType()), self._keep_latest)
         self._keys, self._columns = list(keys), schema.names
 
-    def read(self) -> DataFrame:
-        """The table as of its last commit; empty before the first."""
-        return super().read().where("_present").select(self._columns)
+    def read(self, only: Transform = _unchanged) -> DataFrame:
+        """The rows that have not been withdrawn."""
+        return super().read(only).where("_present").select(self._columns)
 
     def upsert(self, rows: DataFrame, load: int | None = None, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace rows by key. Stored rows with a key in ``withdrawn`` go unless ``rows`` has that key."""

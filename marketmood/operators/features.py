@@ -86,7 +86,12 @@ def combine(bars: DataFrame, daily: DataFrame) -> DataFrame:
 
 def derive_features(combined: DataFrame) -> DataFrame:
     """Add all lags and indicators to the result of :func:`combine` and keep the rows that have every one."""
-    lagged = indicators.with_indicators(combined, past_sentiment(), indicators.past_returns(), *price_indicators())
+    wanted = past_sentiment(), indicators.past_returns(), *price_indicators()
+    return complete_features(indicators.with_indicators(combined, *wanted))
+
+
+def complete_features(lagged: DataFrame) -> DataFrame:
+    """The feature table from rows that have their lags and indicators."""
     return with_volume_interactions(lagged).select(*FEATURE_TABLE.names).dropna(subset=["sma_50", "rsi"])
 
 

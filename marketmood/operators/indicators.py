@@ -28,8 +28,11 @@ class Indicator:
     needs: Sequence[DecayedSum] = ()
 
 
-def with_indicators(rows: DataFrame, *indicators: Indicator) -> DataFrame:
-    """Add the indicators' columns to a table with one row per ticker and date."""
+def with_indicators(rows: DataFrame, *indicators: Indicator, resumed_from: str | None = None) -> DataFrame:
+    """Add the indicators' columns to a table with one row per ticker and date.
+
+    If the rows are only the end of a history, the column ``resumed_from`` holds their first one's ``smoothing_state``.
+    """
     plain, smoothed, names = {}, {}, []
     for indicator in indicators:
         (smoothed if indicator.needs else plain).update(indicator.columns)
@@ -39,10 +42,16 @@ def with_indicators(rows: DataFrame, *indicators: Indicator) -> DataFrame:
     if smoothed:
         moves = result.withColumns({_GAIN: _positive_part(F.col(_CHANGE)), _LOSS: _positive_part(-F.col(_CHANGE))})
         sums = [needed for indicator in indicators for needed in indicator.needs]
-        result = with_decayed_sums(moves, sums).withColumns(smoothed)
+        result = with_decayed_sums(moves, sums, resumed_from).withColumns(smoothed)
     return result.select(*rows.columns, *names)
 
 
+def smoothing_state(indicators: Sequence[Indicator], name: str) -> Indicator:
+    """All that the exponential averages among ``indicators`` remember of the past, as one array."""
+    sums = list(dict.fromkeys(needed for indicator in indicators for needed in indicator.needs))
+    return Indicator({name: F.array(*(item.column for item in sums))}, sums)
+
+
 def _price_change() -> Column:
     return _zero_if_null(F.col("close") - earlier("close"))
 

@@ -44,8 +44,11 @@ class DecayedSum:
         return F.col(self.name)
 
 
-def with_decayed_sums(rows: DataFrame, sums: Iterable[DecayedSum]) -> DataFrame:
-    """Add one column per decayed sum. The source columns must not hold nulls."""
+def with_decayed_sums(rows: DataFrame, sums: Iterable[DecayedSum], initial: str | None = None) -> DataFrame:
+    """Add one column per decayed sum. The source columns must not hold nulls.
+
+    The array column ``initial`` may give each distinct sum a value to start from on the ticker's first row.
+    """
     sums = list(dict.fromkeys(sums))
     decades_per_row = [-math.log10(item.decay) for item in sums]
     block_rows = max(1, int(_BLOCK_DECADES / max(decades_per_row)))
@@ -63,7 +66,10 @@ def with_decayed_sums(rows: DataFrame, sums: Iterable[DecayedSum]) -> DataFrame:
     def inherited(item: DecayedSum) -> Column:
         totals = F.col("_totals")[item.name]
         carried = F.aggregate(totals, F.lit(0.0), lambda older, total: older * item.decay**block_rows + total)
-        return F.when(F.col("_block") > 0, carried * F.pow(item.decay, step + 1)).otherwise(0.0)
+        from_blocks = F.when(F.col("_block") > 0, carried * F.pow(item.decay, step + 1)).otherwise(0.0)
+        if initial is None:
+            return from_blocks
+        return from_blocks + F.coalesce(F.col(initial)[sums.index(item)], F.lit(0.0)) * F.pow(item.decay, F.col("_row"))
 
     return (
         rows.withColumn("_row", day_number() - 1)

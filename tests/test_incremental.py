@@ -9,12 +9,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketmood.incremental.derived import FeatureStore, IndicatorStore
+from marketmood.incremental.history import PriceHistory
 from marketmood.incremental.inputs import BarStore, ScoredArticleStore, SentimentStore
 from marketmood.incremental.table import KeyedTable, StoredTable
 from marketmood.models.sentiment.scoring import NewsScorer
-from marketmood.operators.bars import clean_bars
+from marketmood.operators.bars import clean_bars, with_daily_return
 from marketmood.operators.daily_sentiment import summarize_days
-from marketmood.operators.features import feature_table
+from marketmood.operators.features import feature_table, price_indicators
+from marketmood.operators.indicators import with_indicators
 from marketmood.schemas import DAY, DAY_KEY, INPUT_TABLES, LONG, RAW_BARS, schema_of
 from marketmood.sources.tables import read_table
 from tests.helpers import Stopped, assert_same_rows, stop_once
@@ -172,6 +174,20 @@ def test_a_refresh_inserts_revises_and_removes_feature_rows(spark, table, tmp_pa
     assert_same_rows(store.features(new_since=2), [(*row, row[:2] not in known) for row in expected])
 
 
+def test_indicators_resume_shortly_before_each_change(spark, table, tmp_path):
+    closes = random_walk(601)
+    loads = [bar_rows("A", closes)[:600], bar_rows("A", [0.0] * 401)[400:], bar_rows("A", closes)[600:]]
+    history, known, sizes = PriceHistory(spark, str(tmp_path)), [], []
+    for load, rows in enumerate(loads):
+        arrived = [(len(known) + number, *row) for number, row in enumerate(rows)]
+        known += arrived
+        changes, recomputed = history.take_in(table(arrived, RAW_BARS), load)
+        rebuilt = with_indicators(with_daily_return(clean_bars(table(known, RAW_BARS))), *price_indicators())
+        assert_same_rows(changes.affected(recomputed).select(rebuilt.columns), changes.affected(rebuilt))
+        sizes.append(recomputed.count())
+    assert sizes[0] == 599 and sizes[1] < 200 + 75 and sizes[2] <= 75
+
+
 def test_a_correction_can_leave_a_ticker_without_indicators(spark, table, tmp_path):
     store = IndicatorStore(spark, str(tmp_path))
     bars = bar_rows("A", [1.0, 2.0]) + bar_rows("B", [1.0, 3.0])
