@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
+from marketmood.functions.dates import wall_clock
 from marketmood.schemas import INPUT_TABLES
 
 TOLERANCE = 1e-9
@@ -65,7 +66,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Check a query's columns and rows against their statement in DuckDB SQL."""
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
-    assert_same_rows(result, rows)
+    instants = [name for name, kind in result.dtypes if kind == "timestamp"]
+    assert_same_rows(result.withColumns({name: wall_clock(result[name], "UTC") for name in instants}), rows)
 
 
 def physical_plan(result: DataFrame) -> str:

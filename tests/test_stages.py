@@ -164,8 +164,17 @@ def test_the_sentiment_stage_scores_all_news_and_writes_its_reports(spark, data_
     assert reports["class_report"].n_correct.sum() / best.n_valid == pytest.approx(best.val_accuracy)
 
 
-def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path):
-    result = forecasting.train_return_model(spark, data_dir, str(tmp_path)).toPandas()
+def same_day_stage_with_a_small_grid(spark, data_dir, output_dir):
+    protocol = replace(SAME_DAY, grid=SMALL_GRID)
+    return run_forecast_stage(features.build_feature_table(spark, data_dir), Layout(output_dir), protocol)
+
+
+@pytest.mark.parametrize(
+    ("stage", "settings"),
+    [(same_day_stage_with_a_small_grid, 2), pytest.param(forecasting.train_return_model, 16, marks=pytest.mark.slow)],
+)
+def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path, stage, settings):
+    result = stage(spark, data_dir, str(tmp_path)).toPandas()
     rows = sorted(run_sql(f"SELECT ticker, date, target FROM ({FEATURE_MATRIX_SQL})", data_dir)[1])
     assert_same_rows(result[["ticker", "date", "actual"]].values, rows[len(rows) * 4 // 5 :])
     assert rank_correlation(result) > 0.3
@@ -180,7 +189,7 @@ def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path)
         "residual_density",
     }
     reports = read_reports(spark, tmp_path)
-    assert (len(reports["tuning"]), len(reports["correlation_matrix"])) == (80, 32 * 32)
+    assert (len(reports["tuning"]), len(reports["correlation_matrix"])) == (5 * settings, 32 * 32)
     assert reports["feature_importance"].importance.sum() == pytest.approx(1)
     assert reports["residual_histogram"].n.sum() == reports["prediction_series"].n.sum() == len(result)
     assert result.residual.abs().mean() == pytest.approx(reports["holdout_metrics"].nlargest(1, "n").mae.item())
