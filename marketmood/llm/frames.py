@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmood.schemas import quoted
 from marketmood.workspace import materialize
 
 SLICE_BYTES = 1 << 20
@@ -32,7 +33,7 @@ def stored(rows: DataFrame) -> DataFrame:
 def columns_besides(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of ``rows`` that have none of the given names, in any letter case."""
     taken = {name.lower() for name in names}
-    return [rows["`" + name.replace("`", "``") + "`"] for name in rows.columns if name.lower() not in taken]
+    return [rows[quoted(name)] for name in rows.columns if name.lower() not in taken]
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Parts of a page. An element's zone is the highest among itself and its ancestors.
+# Parts of a page. An element's zone is the highest among itself and its ancestors up to the main element, if any.
 PAGE, MAIN, ARTICLE, FURNITURE, UNSEEN = range(5)
 
 # HTML elements, by what they do to the text.
@@ -99,6 +99,8 @@ class _Splitter(HTMLParser):
             self._close(tag)
         if tag not in _VOID_TAGS:
             outer = self._open[-1][1]
+            if tag == "main" and outer == FURNITURE:
+                outer = PAGE
             self._open.append((tag, max(outer, _zone_of(tag, dict(attrs), outer))))
             self._depths[tag] += 1
 

@@ -21,8 +21,8 @@ from marketmood.llm.quality_signals import FEATURE_SLOTS, INSULTS, LABELLERS, La
 from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, Features, LabelModel, fit_scorer
 from marketmood.llm.words import stop_words
 
-# A reviewed document counts as much as this many others in training.
-REVIEW_IMPORTANCE = 25
+# A hand-labelled document counts as much as this many others in training.
+HAND_LABEL_IMPORTANCE = 25
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class QualityClassifier:
     def fit(
         cls,
         documents: DataFrame,
-        reviews: DataFrame | None = None,
+        hand_labels: DataFrame | None = None,
         labellers: Mapping[str, Sequence[Labeller]] = LABELLERS,
         insults: Iterable[str] = INSULTS,
         sample_documents: int = 20_000,
@@ -45,14 +45,14 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Fit the label models on all documents, and the scorers on a bounded sample of them.
 
-        ``reviews`` is optional: a ``doc_id`` with a boolean column for any of the faults. A review outranks the votes,
-        a null is no review, and of several reviews of one document the worst counts. The sample takes reviewed
+        ``hand_labels`` is optional: a ``doc_id`` with a boolean column for any of the faults. Such a label outranks
+        the votes, a null is no label, and of several for one document the worst counts. The sample takes labelled
         documents first and then others by hash, up to ``sample_documents`` and ``sample_words`` in all. Repeated rows
-        count once each. Fitted on nothing, the classifier keeps every text that has a word.
+        each vote, but are sampled once. Fitted on nothing, the classifier keeps every text that has a word.
         """
         read = partial(Signals, stop_words=word_hashes(stop_words()), insults=word_hashes(insults))
         texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
-        ballots = stored(_with_reviews(_votes(texts, read, labellers), reviews, list(labellers)))
+        ballots = stored(_with_hand_labels(_votes(texts, read, labellers), hand_labels, list(labellers)))
         label_models = {fault: _fit_label_model(ballots, fault, len(panel)) for fault, panel in labellers.items()}
 
         sample = _sample(ballots, list(labellers), sample_documents, sample_words)
@@ -104,27 +104,27 @@ def _votes(texts: DataFrame, read: partial[Signals], labellers: Mapping[str, Seq
     return with_fields(texts, text_function(vote, fields)("text")).drop("text").where("n_words > 0")
 
 
-def _with_reviews(ballots: DataFrame, reviews: DataFrame | None, faults: list[str]) -> DataFrame:
-    reviewed = [fault for fault in faults if reviews is not None and fault in reviews.columns]
-    verdicts = {f"{fault}_review": F.lit(ABSTAIN) for fault in faults}
-    if reviewed:
-        worst = reviews.groupBy("doc_id").agg(*(F.max(fault).alias(fault) for fault in reviewed))
+def _with_hand_labels(ballots: DataFrame, hand_labels: DataFrame | None, faults: list[str]) -> DataFrame:
+    labelled = [fault for fault in faults if hand_labels is not None and fault in hand_labels.columns]
+    verdicts = {f"{fault}_known": F.lit(ABSTAIN) for fault in faults}
+    if labelled:
+        worst = hand_labels.groupBy("doc_id").agg(*(F.max(fault).alias(fault) for fault in labelled))
         ballots = ballots.join(worst, "doc_id", "left")
-        for fault in reviewed:
-            verdicts[f"{fault}_review"] = F.when(F.col(fault), FAULTY).when(~F.col(fault), SOUND).otherwise(ABSTAIN)
-    return ballots.withColumns(verdicts).drop(*reviewed)
+        for fault in labelled:
+            verdicts[f"{fault}_known"] = F.when(F.col(fault), FAULTY).when(~F.col(fault), SOUND).otherwise(ABSTAIN)
+    return ballots.withColumns(verdicts).drop(*labelled)
 
 
 def _fit_label_model(ballots: DataFrame, fault: str, panel_size: int) -> LabelModel:
     """With three possible votes, the number of labellers bounds the patterns that are collected."""
-    patterns = sorted(ballots.groupBy(f"{fault}_votes", f"{fault}_review").count().collect())
-    table = np.array([[*votes, review, count] for votes, review, count in patterns], int).reshape(-1, panel_size + 2)
+    patterns = sorted(ballots.groupBy(f"{fault}_votes", f"{fault}_known").count().collect())
+    table = np.array([[*votes, known, count] for votes, known, count in patterns], int).reshape(-1, panel_size + 2)
     return LabelModel.fit(table[:, :-2], table[:, -2], table[:, -1])
 
 
 def _sample(ballots: DataFrame, faults: list[str], documents: int, words: int) -> DataFrame:
-    unreviewed = sum((F.col(f"{fault}_review") == ABSTAIN).cast("int") for fault in faults)
-    first = ballots.where(F.col("n_words") <= words).orderBy(unreviewed, "row").limit(documents).toArrow()
+    unknown = sum((F.col(f"{fault}_known") == ABSTAIN).cast("int") for fault in faults)
+    first = ballots.where(F.col("n_words") <= words).orderBy(unknown, "row").limit(documents).toArrow()
     fitting = first.filter(np.cumsum(first["n_words"].to_numpy()) <= words)
     return ballots.sparkSession.createDataFrame(fitting, ballots.schema).dropDuplicates(["row"])
 
@@ -141,7 +141,7 @@ def _train_scorers(label_models: Mapping[str, LabelModel], examples: pa.Table) -
     weights = []
     for fault, model in label_models.items():
         votes = examples[f"{fault}_votes"].flatten().to_numpy().reshape(len(examples), -1)
-        reviews = examples[f"{fault}_review"].to_numpy()
-        importance = np.where(reviews == ABSTAIN, 1, REVIEW_IMPORTANCE)
-        weights.append(fit_scorer(features, model.posterior(votes, reviews), importance, FEATURE_SLOTS).tobytes())
+        known = examples[f"{fault}_known"].to_numpy()
+        importance = np.where(known == ABSTAIN, 1, HAND_LABEL_IMPORTANCE)
+        weights.append(fit_scorer(features, model.posterior(votes, known), importance, FEATURE_SLOTS).tobytes())
     return pa.table({"fault": list(label_models), "weights": weights})

@@ -33,15 +33,15 @@ class LabelModel(NamedTuple):
     habits: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, reviews: np.ndarray, frequencies: np.ndarray) -> LabelModel:
+    def fit(cls, votes: np.ndarray, known: np.ndarray, frequencies: np.ndarray) -> LabelModel:
         """Estimate the labellers' habits from how they overlap (Dawid and Skene 1979).
 
-        Each row is a pattern of votes with its number of documents. A review other than ``ABSTAIN`` fixes the class.
+        Each row is a pattern of votes with its number of documents. ``known`` is its class, or else ``ABSTAIN``.
         """
         model = cls(_normalized(_PRIOR_DOCUMENTS), _normalized(np.tile(_PRIOR_VOTES, (votes.shape[1], 1, 1))))
         cast = np.eye(3, 2)[votes]
         for _ in range(_MAX_EM_STEPS):
-            faulty = model.posterior(votes, reviews)
+            faulty = model.posterior(votes, known)
             expected = np.stack([1 - faulty, faulty]) * frequencies
             habits = _normalized(np.einsum("cp,plv->lcv", expected, cast) + _PRIOR_VOTES)
             change = np.abs(habits - model.habits).max()
@@ -50,11 +50,11 @@ class LabelModel(NamedTuple):
                 break
         return model
 
-    def posterior(self, votes: np.ndarray, reviews: np.ndarray) -> np.ndarray:
+    def posterior(self, votes: np.ndarray, known: np.ndarray) -> np.ndarray:
         """The probability that a document with each row of votes is faulty."""
         evidence = np.log(self.habits[:, FAULTY] / self.habits[:, SOUND])
         odds = np.log(self.shares[FAULTY] / self.shares[SOUND]) + (np.eye(3, 2)[votes] * evidence).sum(axis=(1, 2))
-        return np.where(reviews == ABSTAIN, _logistic(odds), reviews == FAULTY)
+        return np.where(known == ABSTAIN, _logistic(odds), known == FAULTY)
 
     @property
     def accuracies(self) -> np.ndarray:

@@ -43,6 +43,7 @@ PAGES = {
         "<p> A<b>b</b>\n\tc&amp;d &#233;&lt;i&gt; 1 < 2<br>e🙂<span hidden>no</span><br> <br>f</div></span>",
         ["Ab c&d é<i> 1 < 2 e🙂", "f"],
     ),
+    "a form around the whole page": (f"<form><p>{OTHER}<main>{FIRST}</main></form>", [FIRST]),
     "a very long and deep page": ("<article>" + "<div><b>word " * 5000, ["word"] * 5000),
     "null": (None, []),
     "empty": ("", []),

@@ -36,7 +36,7 @@ def test_em_finds_the_accuracies_of_simulated_labellers():
 
 def test_junk_and_abuse_are_learned_and_recognised_in_new_documents(documents, table):
     def corpus(first):
-        # The insults are made up for the test; "snarf" is one that only the reviews reveal.
+        # The insults are made up for the test; "snarf" is one that only the hand labels reveal.
         return (
             [prose(first + n, 20 + n) for n in range(200)]
             + [spoiled(first + n) for n in range(200, 240)]
@@ -44,8 +44,8 @@ def test_junk_and_abuse_are_learned_and_recognised_in_new_documents(documents, t
             + [f"{prose(first + n, 40)} Such a snarf. {prose(-first - n, 40)}" for n in range(255, 270)]
         )
 
-    reviews = table([(n, n >= 255) for n in (*range(50), *range(255, 270))], "doc_id long, abuse boolean")
-    classifier = QualityClassifier.fit(documents(corpus(0)), reviews, sample_documents=250)
+    hand_labels = table([(n, n >= 255) for n in (*range(50), *range(255, 270))], "doc_id long, abuse boolean")
+    classifier = QualityClassifier.fit(documents(corpus(0)), hand_labels, sample_documents=250)
     kept = classifier.select(documents([*corpus(1000), prose(5000, 20_000)]))
     assert sorted(row.doc_id for row in kept.collect()) == [*range(200), 270]
 
@@ -53,8 +53,8 @@ def test_junk_and_abuse_are_learned_and_recognised_in_new_documents(documents, t
 def test_odd_rows_and_clashing_columns(table):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 50)), (20, prose(2, 50)), (20, prose(2, 50))]
     extra = table(rows, DOCUMENTS).withColumns({"keep": F.lit("own"), "row": F.lit(1), "document": F.lit(2)})
-    reviews = table([(20, None), (20, False), (None, True)], "doc_id long, abuse boolean")
-    classifier = QualityClassifier.fit(extra, reviews)
+    hand_labels = table([(20, None), (20, False), (None, True)], "doc_id long, abuse boolean")
+    classifier = QualityClassifier.fit(extra, hand_labels)
     scored = classifier.score(extra)
     assert scored.columns.count("keep") == 1 and scored.count() == len(rows)
     assert_same_rows(scored.where("NOT keep").select("doc_id", "quality_score"), [(0, 0.0), (1, 0.0), (2, 0.0)])
