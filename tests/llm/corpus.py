@@ -40,7 +40,7 @@ ODD_TEXTS = [
     "one",
     "one",
     "  Leading and trailing  ",
-    "no break spaces \x00 nul\x00 É İ ß 漢字 🙂",
+    "no\u00a0break\u2003spaces \x00 nul\x00 É İ ß 漢字 🙂",
     "x" * 70_000,
     "y" * 63 + "a " + "y" * 63 + "b " + "y" * 64 + "a " + "y" * 64 + "b",
     prose(0, 30_000),

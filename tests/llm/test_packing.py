@@ -19,7 +19,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 TOKENIZER_PATH = queries.tokenizer_file(queries.PACKING_TOKENIZER)
 TOKENIZER = Tokenizer.from_file(TOKENIZER_PATH)
 ENCODER = BatchEncoder(TOKENIZER_PATH)
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x1f", "a", "the", "'s", "'", "é", "漢", "1", ".", "<"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1f", "a", "the", "'s", "'", "é", "漢", "1", ".", "<"]
 
 
 def token_ids(text):

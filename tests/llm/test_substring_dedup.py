@@ -1,6 +1,5 @@
 """Repeated runs of words, against counting every window."""
 
-import hashlib
 import random
 from collections import Counter
 
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from marketmood.llm import queries
 from marketmood.llm.fm_index import FMIndex
 from marketmood.llm.frames import offsets_of
+from marketmood.llm.queries_sql import REPEATED_PASSAGES_SQL
 from marketmood.llm.substring_dedup import remove_repeats
-from tests.helpers import assert_same_rows, assert_scalable_plan
+from tests.helpers import assert_matches_sql, assert_same_rows, assert_scalable_plan
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, words_of
 
 
@@ -92,9 +92,4 @@ def test_no_documents(documents):
 
 
 def test_the_query_on_realistic_documents(spark, data_dir):
-    ids, texts = queries.read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").toArrow().columns
-    expected = [
-        (doc_id, size := len(words_of(text)), size - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, text, kept in zip(ids.to_pylist(), texts.to_pylist(), kept_words(texts.to_pylist(), 35))
-    ]
-    assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
+    assert_matches_sql(queries.repeated_passages(spark, data_dir), REPEATED_PASSAGES_SQL, data_dir)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmood.llm import queries
+from marketmood.llm.queries_sql import URL_VERDICTS_SQL
 from marketmood.llm.url_filter import judge_urls
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 
 RULES_SCHEMA = "host string, path string, verdict string"
 RULES = [*queries.URL_RULES, ("a.example.net", "/", "block"), ("net", "/en/very/long/path", "block")]
@@ -62,4 +63,6 @@ def test_empty_tables(table, pages):
 def test_the_query_on_realistic_pages(spark, data_dir):
     urls = queries.read_corpus_table(spark, data_dir, "pages").select("page_id", "url").collect()
     expected = [(page_id, *plain_verdict(url, queries.URL_RULES)) for page_id, url in urls]
-    assert_same_rows(queries.url_verdicts(spark, data_dir), expected)
+    result = queries.url_verdicts(spark, data_dir)
+    assert_same_rows(result, expected)
+    assert_matches_sql(result, URL_VERDICTS_SQL, data_dir)
