@@ -15,7 +15,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from marketmood.functions.dates import wall_clock
-from marketmood.schemas import INPUT_TABLES
 
 TOLERANCE = 1e-9
 
@@ -30,10 +29,9 @@ def data_folder(scale: str) -> str:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
