@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,9 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _PIVOTS = 4
 _TILE = ["group", "row", "column"]
+_LINK = "doc_id long, parent long"
 _BATCH_ROWS = 2048
+_PARTITION_ROWS = 500_000
 
 
 def connect_within_groups(
@@ -24,9 +26,9 @@ def connect_within_groups(
 ) -> DataFrame:
     """The components of the graph that links two documents of one group if they pass a test.
 
-    ``members`` has ``group``, ``doc_id`` and ``load``, the share of one block that the member fills. ``make_test``
-    gets a batch with the columns of ``details`` and returns the test for pairs of its rows. The result is that of
-    ``connected_components``.
+    ``members`` is a stored table of ``group``, ``doc_id`` and ``load``, the share of one block that the member fills.
+    ``make_test`` gets a batch with the columns of ``details`` and returns the test for pairs of its rows. The result
+    is that of ``connected_components``.
 
     A group is first cut into blocks that share a few pivots, which joins a mass of near copies in linear time. Only
     the members left outside the group's largest component are then compared with the other blocks, tile by tile,
@@ -35,24 +37,29 @@ def connect_within_groups(
 
     def links_in(tiles: DataFrame) -> DataFrame:
         detailed = tiles.join(details, "doc_id").repartition(*_TILE)
-        return map_groups(detailed, _TILE, partial(_span_tiles, make_test), "doc_id long, parent long", _BATCH_ROWS)
+        return map_groups(detailed, _TILE, partial(_span_tiles, make_test), _LINK, _BATCH_ROWS)
 
-    shared = members.join(stored(members.groupBy("group").count().where("count > 1").select("group")), "group")
-    shared = stored(shared)
+    size = members.count()
+    members = _in_few_parts(members, size)
     pivots = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_PIVOTS)))
-    sizes = shared.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), pivots.alias("pivots"))
-    large = stored(sizes.where("blocks > 1"))
-    components = connected_components(links_in(_blocks(shared.join(large, "group", "left").fillna({"blocks": 1}))))
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), pivots.alias("pivots"))
+    large = stored(_in_few_parts(sizes.where("blocks > 1"), size))
+    blocks = _blocks(members.join(large, "group", "left").fillna({"blocks": 1}))
+    components = connected_components(links_in(blocks), size)
     if large.isEmpty():
         return components
-    labelled = shared.join(large, "group", "left_semi").join(components, "doc_id", "left")
-    tiles = _remaining_tiles(stored(labelled.withColumn("label", F.coalesce("parent", "doc_id"))))
-    further = stored(links_in(tiles))
-    return components if further.isEmpty() else connected_components(components.unionByName(further))
+    labelled = members.join(large, "group", "left_semi").join(components, "doc_id", "left")
+    labelled = stored(_in_few_parts(labelled.withColumn("label", F.coalesce("parent", "doc_id")), size))
+    return connected_components(components.unionByName(links_in(_remaining_tiles(labelled, size))), size)
+
+
+def _in_few_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Links are usually few beside the corpus, so their partitions follow their own number and not the session's."""
+    return rows.coalesce(1 + size // _PARTITION_ROWS)
 
 
 def _block_among(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(count))
+    return F.pmod(F.xxhash64("doc_id", "group"), F.col(count))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     return members.select("group", F.explode(rows).alias("row"), F.lit(0).alias("column"), "doc_id", label)
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
+def _remaining_tiles(members: DataFrame, size: int) -> DataFrame:
     """Pair each block of loose members with every block of its group, those of the largest component included."""
     loads = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
     divided = loads.groupBy("group").agg(
@@ -73,7 +80,8 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     is_settled = F.col("label") == F.col("largest")
     own = F.when(is_settled, F.col("loose") + _block_among("settled")).otherwise(_block_among("loose"))
     partners = F.sequence(F.lit(0), F.col("loose") + F.when(is_settled, 0).otherwise(F.col("settled")) - 1)
-    paired = members.join(stored(divided.where("loose > 0")), "group").withColumn("partner", F.explode(partners))
+    divided = stored(_in_few_parts(divided.where("loose > 0"), size))
+    paired = members.join(divided, "group").withColumn("partner", F.explode(partners))
     tile = F.least(own, "partner").alias("row"), F.greatest(own, "partner").alias("column")
     return paired.select("group", *tile, "doc_id", "label")
 
@@ -92,6 +100,10 @@ def _span_tiles(make_test: Callable[[pa.RecordBatch], PairTest], batch: pa.Recor
         if len(apart):
             linked = apart[passes(apart, apart + distance)]
             _unite(roots, nodes[linked], nodes[linked + distance])
+    return _links_to_roots(labels, roots)
+
+
+def _links_to_roots(labels: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     moved = roots != np.arange(len(labels))
     return pa.record_batch({"doc_id": labels[moved], "parent": labels[roots[moved]]})
 
@@ -103,24 +115,31 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links of a ``doc_id`` to a smaller ``parent``, link each document to the smallest of its component.
+def connected_components(links: DataFrame, size: int) -> DataFrame:
+    """From about ``size`` links of a ``doc_id`` to a smaller ``parent``, link each to the smallest of its component.
 
-    That smallest document gets no row. In each pass a document's best link jumps on to its grandparent and its
-    other links move up to the parents, so a chain needs a logarithmic number of passes.
+    That smallest document gets no row. In each pass every task first contracts the links that it holds. Then a
+    document's best link jumps on to its grandparent and its other links move up to the parents, so even a chain
+    needs only a logarithmic number of passes.
     """
-    links = stored(links.distinct())
     while True:
-        best = stored(links.groupBy("doc_id").agg(F.min("parent").alias("best")))
-        above = best.toDF("parent", "above")
-        is_best, target = F.col("parent") == F.col("best"), F.coalesce("above", "parent")
-        source = F.when(is_best, F.col("doc_id")).otherwise(F.col("best"))
-        moved = stored(
-            links.join(best, "doc_id")
-            .join(above, "parent", "left")
-            .groupBy(F.greatest(source, target).alias("doc_id"), F.least(source, target).alias("parent"))
-            .agg(F.max(~is_best | F.col("above").isNotNull()).alias("changed"))
-        )
-        links = moved.where("doc_id != parent").drop("changed")
-        if moved.where("changed").isEmpty():
-            return links
+        links = stored(links.repartition(1 + size // _PARTITION_ROWS).mapInArrow(_contract, _LINK))
+        roles = links.selectExpr("stack(2, doc_id, parent, parent, NULL) AS (doc_id, above)").groupBy("doc_id")
+        # The links are final when no document has two parents, or both a parent and a child.
+        final = F.expr("count(above) = 0 OR (count(above) = count(*) AND min(above) = max(above)) AS final")
+        best = stored(_in_few_parts(roles.agg(F.min("above").alias("best"), final).where("best IS NOT NULL"), size))
+        if best.where("NOT final").isEmpty():
+            return best.selectExpr("doc_id", "best AS parent")
+        above = best.selectExpr("doc_id AS parent", "best AS above")
+        ends = "IF(parent = best, doc_id, best), coalesce(above, parent)"
+        moved = links.join(best, "doc_id").join(above, "parent", "left")
+        links = moved.selectExpr(f"greatest({ends}) AS doc_id", f"least({ends}) AS parent")
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if ends:
+        labels, (left, right) = np.unique(np.hstack(ends), return_inverse=True)
+        roots = np.arange(len(labels))
+        _unite(roots, left, right)
+        yield _links_to_roots(labels, roots)
