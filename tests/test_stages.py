@@ -191,7 +191,7 @@ def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path,
     reports = read_reports(spark, tmp_path)
     assert (len(reports["tuning"]), len(reports["correlation_matrix"])) == (5 * settings, 32 * 32)
     assert reports["feature_importance"].importance.sum() == pytest.approx(1)
-    assert reports["residual_histogram"].n.sum() == reports["prediction_series"].n.sum() == len(result)
+    assert reports["residual_histogram"].n.sum() == reports["prediction_series"].tickers.sum() == len(result)
     assert result.residual.abs().mean() == pytest.approx(reports["holdout_metrics"].nlargest(1, "n").mae.item())
 
 
