@@ -57,7 +57,7 @@ def remove_repeats(
     """
     texts = documents.select(*_identity(documents), "text")
     marked = texts.join(stored(_shared_passages(texts, window, hot_anchor)), _DOCUMENT)
-    places = map_texts(marked, partial(_list_places, window), f"route long, digest long, {_PLACE}")
+    places = map_texts(marked, partial(_list_places, window), f"route long, digest long, further long, {_PLACE}")
     passages = (
         map_texts(marked, partial(_list_passages, window), "route long, digest long, copies long, text string")
         .repartition("route")
@@ -66,7 +66,7 @@ def remove_repeats(
     )
     schema = "route long, digest long, first long, beyond long"
     matches = map_groups(passages, ["route"], partial(_search_shard, window), schema, shard_passages)
-    interval = F.struct(F.expr("start + first AS start"), F.expr("start + beyond AS end"))
+    interval = F.struct(F.expr("start + first AS start"), F.expr("start + beyond + further AS end"))
     repeats = stored(
         places.join(matches, ["route", "digest"]).groupBy(*_DOCUMENT).agg(F.collect_set(interval).alias("intervals"))
     )
@@ -130,28 +130,42 @@ class _Passages:
         hashes = memoryview(self.words.hashes())
         spans = map(slice, self.firsts.tolist(), self.beyonds.tolist())
         halves = np.frombuffer(b"".join(xxhash.xxh3_128_digest(hashes[span]) for span in spans), np.int64)
-        self.routes = np.where(np.repeat(hot, pieces), halves[::2], np.repeat(anchors, pieces))
+        self.is_window = np.repeat(hot, pieces)
+        self.routes = np.where(self.is_window, halves[::2], np.repeat(anchors, pieces))
         self.digests = halves[1::2]
 
+        order = np.lexsort([self.routes, self.digests])
+        opens = run_starts(self.routes[order], self.digests[order])
+        counts = np.diff(opens, append=len(order))
+        self.distinct, self.copies = order[opens], np.empty(len(order), np.int64)
+        self.copies[order] = np.repeat(counts, counts)
+
 
 def _list_places(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Where each passage stands.
+
+    Adjacent single windows that all travel with copies get the same answer, so the first asks for the ``further`` ones.
+    """
     found = _Passages(batch, window)
-    place = _place(batch, found.words, found.owners, found.firsts)
-    return pa.record_batch({"route": found.routes, "digest": found.digests, **place})
+    alike = found.is_window & (found.copies > 1)
+    follows = np.zeros(len(alike), bool)
+    follows[1:] = alike[1:] & alike[:-1] & (np.diff(found.firsts) == 1) & (np.diff(found.owners) == 0)
+    asking = np.flatnonzero(~follows)
+    keys = {"route": found.routes[asking], "digest": found.digests[asking]}
+    place = _place(batch, found.words, found.owners[asking], found.firsts[asking])
+    return pa.record_batch({**keys, "further": np.diff(asking, append=len(alike)) - 1, **place})
 
 
 def _list_passages(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     found = _Passages(batch, window)
-    order = np.lexsort([found.routes, found.digests])
-    opens = run_starts(found.routes[order], found.digests[order])
-    chosen, words = order[opens], found.words
+    chosen, words = found.distinct, found.words
     data = words.data.tobytes()
     spans = map(slice, words.starts[found.firsts[chosen]].tolist(), words.ends[found.beyonds[chosen] - 1].tolist())
     return pa.record_batch(
         {
             "route": found.routes[chosen],
             "digest": found.digests[chosen],
-            "copies": np.diff(opens, append=len(order)),
+            "copies": found.copies[chosen],
             "text": pa.array([data[span] for span in spans], pa.string()),
         }
     )
