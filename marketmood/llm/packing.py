@@ -42,8 +42,8 @@ def pack_pieces(pieces: DataFrame, window: int, shard_pieces: int = 16_384) -> D
     """
     pieces = stored(pieces.select(columns_besides(pieces, ("sequence_id", "offset"))))
     shards = max(1, -(-pieces.count() // shard_pieces))
-    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)).alias("shard")
-    dealt = pieces.select(shard, "length", F.struct("*").alias("piece")).repartition("shard")
+    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)).cast("int").alias("shard")
+    dealt = pieces.select(shard, "length", F.struct("*").alias("piece")).repartitionById(shards, "shard")
     ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "piece.doc_id", "piece.start")
     schema = dealt.select("piece").schema.add("sequence_id", "long").add("offset", "long")
     return ordered.mapInArrow(partial(_place, window, shards), schema).select("piece.*", "sequence_id", "offset")
@@ -114,7 +114,7 @@ class OpenWindows:
 
 def _cut(encoder: BatchEncoder, window: int, end_id: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     ids, bounds = encoder.encode(batch["text"])
-    ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
+    ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
     pieces = -(-sizes // window)
     owners, starts = np.repeat(np.arange(len(batch)), pieces), ranges(0, pieces) * window
     lengths = np.minimum(sizes[owners] - starts, window)
