@@ -118,25 +118,25 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def connected_components(links: DataFrame, size: int) -> DataFrame:
     """From about ``size`` links of a ``doc_id`` to a smaller ``parent``, link each to the smallest of its component.
 
-    That smallest document gets no row. In each pass every task first contracts the links that it holds. Then a
+    That one is linked to itself. In each pass every task first merges the links that it holds. Then a
     document's best link jumps on to its grandparent and its other links move up to the parents, so even a chain
     needs only a logarithmic number of passes.
     """
     while True:
-        links = stored(links.repartition(1 + size // _PARTITION_ROWS).mapInArrow(_contract, _LINK))
+        links = stored(links.repartition(1 + size // _PARTITION_ROWS).mapInArrow(_merge_links, _LINK))
         roles = links.selectExpr("stack(2, doc_id, parent, parent, NULL) AS (doc_id, above)").groupBy("doc_id")
         # The links are final when no document has two parents, or both a parent and a child.
         final = F.expr("count(above) = 0 OR (count(above) = count(*) AND min(above) = max(above)) AS final")
-        best = stored(_in_few_parts(roles.agg(F.min("above").alias("best"), final).where("best IS NOT NULL"), size))
+        best = stored(_in_few_parts(roles.agg(F.min("above").alias("best"), final), size))
         if best.where("NOT final").isEmpty():
-            return best.selectExpr("doc_id", "best AS parent")
+            return best.selectExpr("doc_id", "coalesce(best, doc_id) AS parent")
         above = best.selectExpr("doc_id AS parent", "best AS above")
         ends = "IF(parent = best, doc_id, best), coalesce(above, parent)"
         moved = links.join(best, "doc_id").join(above, "parent", "left")
         links = moved.selectExpr(f"greatest({ends}) AS doc_id", f"least({ends}) AS parent")
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if ends:
         labels, (left, right) = np.unique(np.hstack(ends), return_inverse=True)

@@ -77,9 +77,8 @@ def group_near_copies(documents: DataFrame, settings: NearCopySettings = NearCop
     load = F.lit(1 / settings.block_sketches).alias("load")
     buckets = sets.select(F.explode("bands").alias("group"), "doc_id", load)
     buckets = stored(buckets.join(stored(buckets.groupBy("group").count().where("count > 1").select("group")), "group"))
-    likely = connect_within_groups(buckets, sets.select("doc_id", "sketch"), partial(_sketch_test, settings))
+    clusters = connect_within_groups(buckets, sets.select("doc_id", "sketch"), partial(_sketch_test, settings))
 
-    clusters = likely.unionByName(likely.select(F.col("parent").alias("doc_id"), "parent").distinct())
     details = stored(clusters.join(sets.drop("bands"), "doc_id").join(texts, "doc_id"))
     load = F.greatest(F.lit(1 / settings.block_texts), F.least(F.lit(1), F.col("n_shingles") / settings.block_shingles))
     members = details.select(F.col("parent").alias("group"), "doc_id", load.alias("load"))
