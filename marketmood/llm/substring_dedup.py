@@ -83,11 +83,11 @@ def _identity(documents: DataFrame) -> list[Column]:
 
 
 def _shared_passages(texts: DataFrame, window: int, hot_anchor: int) -> DataFrame:
-    """For each document, its passages whose anchor also occurs elsewhere."""
+    """For each document, its passages whose anchor also occurs elsewhere, in text order."""
     anchors = map_texts(texts, partial(_list_anchors, window), f"anchor long, windows int, {_PLACE}")
     counts = anchors.groupBy("anchor").count()
     shared = stored(counts.where("count > 1").select("anchor", (F.col("count") > hot_anchor).alias("hot")))
-    passages = F.collect_set(F.struct("anchor", "start", "windows", "hot")).alias("passages")
+    passages = F.sort_array(F.collect_set(F.struct("start", "anchor", "windows", "hot"))).alias("passages")
     return anchors.join(shared, "anchor").groupBy(*_DOCUMENT).agg(passages)
 
 
@@ -121,7 +121,7 @@ class _Passages:
     def __init__(self, batch: pa.RecordBatch, window: int) -> None:
         self.words = Words.of(batch["text"])
         fields = batch["passages"].flatten().flatten()
-        anchors, starts, sizes, hot = (field.to_numpy(zero_copy_only=False) for field in fields)
+        starts, anchors, sizes, hot = (field.to_numpy(zero_copy_only=False) for field in fields)
         owners = np.repeat(np.arange(len(batch)), batch["passages"].value_lengths())
         pieces = np.where(hot, sizes, 1)
         self.owners = np.repeat(owners, pieces)
