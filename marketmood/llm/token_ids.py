@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from marketmood.llm.frames import offsets_of, ranges, text_slices
+from marketmood.llm.frames import offsets_of, text_slices
 from marketmood.llm.words import strings_between, text_bytes
 
 # The first UTF-8 bytes of all white space outside ASCII.
@@ -36,9 +38,14 @@ class BatchEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A Spark task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, BPE):
+            # Its word cache is kept per thread and outlives the tokenizer, so a reused worker would grow task by task.
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property
@@ -53,17 +60,19 @@ class BatchEncoder:
         data, offsets = text_bytes(texts)
         if not self._by_chunks:
             return self._encode_whole(data, offsets)
+        chunks, first_chunks = self._split(data, offsets)
+        ids, bounds = self._encode_chunks(*text_bytes(chunks.dictionary))
+        in_order = pa.ListArray.from_arrays(bounds, ids).take(chunks.indices)
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[first_chunks].astype(np.int64)
+
+    def _split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The chunks of all texts, and where each text's chunks start followed by their total."""
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        is_cut[:-2] = (data[:-1] == 0x20) & self._opens_word[data[1:]]
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = strings_between(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_chunks(*text_bytes(chunks.dictionary))
-        places = chunks.indices.to_numpy()
-        sizes = np.diff(bounds)[places]
-        return ids[ranges(bounds[places], sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+        return strings_between(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
     def _encode_chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of chunks as one text where they would split again, and part the ids by their bytes."""
