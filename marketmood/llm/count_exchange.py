@@ -53,6 +53,23 @@ def unpack_all(parts: Iterable[bytes]) -> np.ndarray:
     return np.concatenate([unpack(part) for part in parts])
 
 
+class Sorted:
+    """Hashes grouped by value: the distinct ``keys``, each hash's place among them, and the stable sorting order."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        # Sorting values is several times faster than sorting indexes, so the index rides in the lowest bits.
+        low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        self.order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+        ordered = hashes[self.order]
+        if (ordered[1:] < ordered[:-1]).any():
+            self.order = self.order[np.argsort(ordered, stable=True)]
+            ordered = hashes[self.order]
+        is_new = np.ones(len(hashes), bool)
+        is_new[1:] = ordered[1:] != ordered[:-1]
+        self.keys, self.places = ordered[is_new], np.empty(len(hashes), np.int64)
+        self.places[self.order] = np.cumsum(is_new) - 1
+
+
 def total_counts(tallies: DataFrame, blocks: int, fan_out: int) -> DataFrame:
     """For each of about ``blocks`` rows of ``block``, ``keys`` and ``counts``, the keys' totals over all rows.
 
@@ -103,7 +120,8 @@ class _Team:
         keys = [unpack_keys(part.as_py()) for part in parts["keys"]]
         self._senders = {"key_range": parts["key_range"], "block": parts["block"]}
         self._cuts = offsets_of([len(part) for part in keys])[1:-1]
-        self.keys, self._places = np.unique(np.concatenate(keys), return_inverse=True)
+        merged = Sorted(np.concatenate(keys))
+        self.keys, self._places = merged.keys, merged.places
         self.counts = np.bincount(self._places, unpack_all(parts["counts"].to_pylist()))
 
     def answer(self, totals: np.ndarray, distinct: int) -> pa.Table:

@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.llm.count_exchange import pack, pack_keys, total_counts, unpack, unpack_all, unpack_keys
-from marketmood.llm.frames import map_texts, offsets_of, ranges, stored
+from marketmood.llm.count_exchange import Sorted, pack, pack_keys, total_counts, unpack, unpack_all, unpack_keys
+from marketmood.llm.frames import map_texts, offsets_of, ranges, run_starts, stored
 from marketmood.llm.words import GOLDEN, Words, mix
 
 MAX_ORDER = 5
 
-_START, _END = np.uint64(1), np.uint64(2)
+_START, _END = mix(np.array([1, 2], np.uint64))
 _BUCKETS_PER_ORDER = 64
 # For fitting weights, an event is its estimates relative to its best one, in this many steps of half an octave.
 _LEVELS = 40
@@ -84,10 +84,10 @@ def _encode(batch: pa.RecordBatch) -> pa.RecordBatch:
     tokens = np.full(bounds[-1], _END)
     tokens[bounds[:-1]] = _START
     tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
-    distinct, places = np.unique(tokens, return_inverse=True)
+    distinct = Sorted(tokens)
     per_document = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "lengths": lengths}
     lists = {name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in per_document.items()}
-    return pa.record_batch({**lists, "words": [pack_keys(distinct)], "tokens": [pack(places)]})
+    return pa.record_batch({**lists, "words": [pack_keys(distinct.keys)], "tokens": [pack(distinct.places)]})
 
 
 class _Block:
@@ -98,30 +98,28 @@ class _Block:
         self.lengths = row["lengths"].values.to_numpy()
         self.firsts = offsets_of(self.lengths)[:-1]
         self.in_training = np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False), self.lengths)
-        self._words, self._tokens = unpack_keys(row["words"].as_py()), unpack(row["tokens"].as_py())
+        self._tokens = unpack_keys(row["words"].as_py())[unpack(row["tokens"].as_py())]
 
     def predicted(self) -> np.ndarray:
         """The positions of all tokens but the start marks."""
         return ranges(self.firsts + 1, self.lengths - 1)
 
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct n-grams, and which of them ends at each position. None reaches past a start mark."""
-        if length == 1:
-            return self._words, self._tokens
-        keys = tokens = self._words[self._tokens]
+    def grams(self, length: int) -> Sorted:
+        """The n-grams that end at each position. None reaches past a start mark."""
+        keys = self._tokens
         for _ in range(length - 1):
-            keys = mix(np.roll(keys, 1) * GOLDEN + tokens)
+            keys = mix(np.roll(keys, 1) * GOLDEN + self._tokens)
             keys[self.firsts] = _START
-        return np.unique(keys, return_inverse=True)
+        return Sorted(keys)
 
     def counts(self, length: int, deleted: bool = False) -> np.ndarray:
         """The training count of the n-gram that ends at each position; if ``deleted``, without its own document."""
-        _, places = self.grams(length)
-        counts = unpack_all(self.row[f"totals_{length}"].as_py())[places]
+        grams = self.grams(length)
+        counts = unpack_all(self.row[f"totals_{length}"].as_py())[grams.places]
         if deleted:
-            in_document = np.repeat(self.firsts << 32, self.lengths) + places
-            _, same, own = np.unique(in_document, return_inverse=True, return_counts=True)
-            counts -= own[same]
+            documents = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+            own = np.diff(run_starts(grams.places[grams.order], documents[grams.order]), append=len(counts))
+            counts[grams.order] -= np.repeat(own, own)
         return counts
 
 
@@ -135,9 +133,9 @@ def _map_blocks(blocks: DataFrame, compute: Callable[[_Block], dict], schema: st
 
 
 def _tally(length: int, block: _Block) -> dict:
-    keys, places = block.grams(length)
-    counts = np.bincount(places[block.in_training], minlength=len(keys))
-    return {"block": [block.row["block"].as_py()], "keys": [pack_keys(keys)], "counts": [pack(counts)]}
+    grams = block.grams(length)
+    counts = np.bincount(grams.places[block.in_training], minlength=len(grams.keys))
+    return {"block": [block.row["block"].as_py()], "keys": [pack_keys(grams.keys)], "counts": [pack(counts)]}
 
 
 def _measure(order: int, blocks: DataFrame, word_totals: DataFrame) -> _Corpus:
