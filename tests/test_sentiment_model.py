@@ -4,11 +4,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from marketmood.models.sentiment import network
 from marketmood.models.sentiment.model import SentimentModel
+from marketmood.models.sentiment.shard_tasks import train_shard
 from marketmood.models.sentiment.training import best_epoch, should_stop, train_classifier
 from marketmood.operators.classification_reports import accuracy_and_loss
 from marketmood.plans import sentiment
@@ -101,6 +103,16 @@ def test_the_best_epoch_is_restored_and_only_training_words_are_known(table):
     assert {row.token for row in run.model.words.collect()} == trained | {"<PAD>", "<OOV>"}
 
 
+@pytest.mark.parametrize(("max_epochs", "kinds"), [(1, {"score"}), (2, {"score", "word", "hidden", "output"})])
+def test_the_pass_after_the_last_epoch_only_scores(max_epochs, kinds):
+    texts = pa.table(
+        {"text_shard": [0, 0], "key": [1, 2], "is_train": [True, False], "label": [0, 2], "tokens": [["down"], ["up"]]}
+    )
+    settings = network.TrainingSettings(max_epochs=max_epochs)
+    trained = train_shard(texts, pa.table({"kind": ["word"], "name": ["down"]}), settings, epoch=1)
+    assert set(train_shard(texts, trained, settings, epoch=2)["kind"].to_pylist()) == kinds
+
+
 def test_history_follows_the_stopping_rule(spark, odd_dir):
     history = sorted(sentiment.sentiment_training_history(spark, odd_dir).collect())
     best = best_epoch([row.val_loss for row in history])
