@@ -10,10 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmood.operators.lookup import fits_in_broadcast
 from marketmood.schemas import quoted
 from marketmood.workspace import materialize
 
 SLICE_BYTES = 1 << 20
+ROW_KEY = ["row_hash", "row_check"]
+ROW_KEY_FIELDS = "row_hash long, row_check int"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,6 +33,23 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored ``rows`` and mark them for broadcast if they fit the budget. Otherwise joins shuffle them."""
+    return F.broadcast(rows) if fits_in_broadcast(rows) else rows
+
+
+def row_key(documents: DataFrame) -> list[Column]:
+    """The columns of ``ROW_KEY``: 96 bits that are never null and tell apart different texts under one id."""
+    content = documents["doc_id"], documents["text"]
+    return [digest(*content).alias(name) for digest, name in zip((F.xxhash64, F.hash), ROW_KEY, strict=True)]
+
+
+def join_by_row(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join documents with what was found under their ``ROW_KEY``, whatever other columns they have."""
+    same_row = [own == findings[name] for own, name in zip(row_key(documents), ROW_KEY, strict=True)]
+    return documents.join(findings, same_row, how)
+
+
 def columns_besides(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of ``rows`` that have none of the given names, in any letter case."""
     taken = {name.lower() for name in names}

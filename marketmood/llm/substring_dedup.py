@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 
 from marketmood.llm.fm_index import FMIndex
 from marketmood.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_FIELDS,
     columns_besides,
+    join_by_row,
     map_groups,
     map_texts,
     ranges,
+    row_key,
     run_starts,
     stored,
     struct_of,
@@ -36,8 +40,7 @@ from marketmood.llm.words import Words, strings_between, text_bytes, window_hash
 
 ANCHOR_WORDS = 8
 
-_DOCUMENT = ["id_hash", "text_hash"]
-_PLACE = "id_hash long, text_hash int, start int"
+_PLACE = f"{ROW_KEY_FIELDS}, start int"
 _RESULT_NAMES = ("text", "n_words", "n_removed", "removed")
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -55,8 +58,8 @@ def remove_repeats(
     is null or repeated, so repeated rows remove each other. ``shard_passages`` is the size of one index, and an anchor
     with over ``hot_anchor`` passages is spread over shards; neither changes the result.
     """
-    texts = documents.select(*_identity(documents), "text")
-    marked = texts.join(stored(_shared_passages(texts, window, hot_anchor)), _DOCUMENT)
+    texts = documents.select(*row_key(documents), "text")
+    marked = texts.join(stored(_shared_passages(texts, window, hot_anchor)), ROW_KEY)
     places = map_texts(marked, partial(_list_places, window), f"route long, digest long, further long, {_PLACE}")
     passages = (
         map_texts(marked, partial(_list_passages, window), "route long, digest long, copies long, text string")
@@ -68,27 +71,21 @@ def remove_repeats(
     matches = map_groups(passages, ["route"], partial(_search_shard, window), schema, shard_passages)
     interval = F.struct(F.expr("start + first AS start"), F.expr("start + beyond + further AS end"))
     repeats = stored(
-        places.join(matches, ["route", "digest"]).groupBy(*_DOCUMENT).agg(F.collect_set(interval).alias("intervals"))
+        places.join(matches, ["route", "digest"]).groupBy(*ROW_KEY).agg(F.collect_set(interval).alias("intervals"))
     )
 
-    same_document = [own == repeats[name] for own, name in zip(_identity(documents), _DOCUMENT, strict=True)]
     result = text_function(_cut_out, _RESULT)(documents["text"], repeats["intervals"])
-    joined = documents.join(repeats, same_document, "left")
+    joined = join_by_row(documents, repeats, "left")
     return joined.select(*columns_besides(documents, _RESULT_NAMES), F.inline(F.array(result)))
 
 
-def _identity(documents: DataFrame) -> list[Column]:
-    """A key that is never null and tells apart different texts under one id."""
-    return [F.xxhash64(documents["doc_id"]).alias("id_hash"), F.hash(documents["text"]).alias("text_hash")]
-
-
 def _shared_passages(texts: DataFrame, window: int, hot_anchor: int) -> DataFrame:
     """For each document, its passages whose anchor also occurs elsewhere, in text order."""
     anchors = map_texts(texts, partial(_list_anchors, window), f"anchor long, windows int, {_PLACE}")
     counts = anchors.groupBy("anchor").count()
     shared = stored(counts.where("count > 1").select("anchor", (F.col("count") > hot_anchor).alias("hot")))
     passages = F.sort_array(F.collect_set(F.struct("start", "anchor", "windows", "hot"))).alias("passages")
-    return anchors.join(shared, "anchor").groupBy(*_DOCUMENT).agg(passages)
+    return anchors.join(shared, "anchor").groupBy(*ROW_KEY).agg(passages)
 
 
 def _list_anchors(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -111,7 +108,7 @@ def _list_anchors(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _place(batch: pa.RecordBatch, words: Words, owners: np.ndarray, firsts: np.ndarray) -> dict:
-    document = {name: batch[name].take(owners) for name in _DOCUMENT}
+    document = {name: batch[name].take(owners) for name in ROW_KEY}
     return {**document, "start": (firsts - words.bounds[owners]).astype(np.int32)}
 
 
