@@ -4,6 +4,9 @@ Documents and items become templates. Every window of tokens is hashed twice, wi
 so that a copy in another letter case is found as well. A bitmap of fixed size stops nearly all of the corpus's
 windows before they are hash-joined with the benchmark's. Matches that line up form an *alignment*, which counts
 only if its slots are consistent: the item's names and units must correspond one to one to the document's.
+
+The windows that a document shares with the benchmark are its *excerpt*, and equal excerpts are aligned only once.
+So a stock phrase of many items and many documents does not pair each of those items with each of those documents.
 """
 
 from __future__ import annotations
@@ -11,14 +14,25 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmood.llm.frames import map_texts, offsets_of, ranges, stored
+from marketmood.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_FIELDS,
+    broadcast_if_small,
+    join_by_row,
+    map_texts,
+    offsets_of,
+    ranges,
+    row_key,
+    stored,
+)
 from marketmood.llm.templates import NAME, UNIT, WORD, Template
 from marketmood.llm.words import stop_words, window_hashes
 
@@ -42,53 +56,70 @@ class MatchRules:
     shortest_item: int = 5
 
 
-def find_matches(
+class Leaks(NamedTuple):
+    """``holders`` gives rows, by ``ROW_KEY``, their ``excerpt``; ``matches`` lists the items of each distinct one."""
+
+    holders: DataFrame
+    matches: DataFrame
+
+
+def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     rules: MatchRules = MatchRules(),
     common_words: Iterable[str] | None = None,
-) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` that match, with ``matched_tokens``, ``item_tokens`` and ``changed_slots``.
+) -> Leaks:
+    """Each ``excerpt`` and ``item_id`` that match, with ``matched_tokens``, ``item_tokens`` and ``changed_slots``.
 
-    ``common_words`` are never names; they default to Spark's stop words. Null and empty texts match nothing. Rows
-    that share an id, null included, are judged together, and other columns are ignored.
+    ``common_words`` are never names; they default to Spark's stop words. Null and empty texts match nothing. Each
+    document is judged on its own text, even if its id is null or repeated, and other columns are ignored.
     """
     common = pa.array(sorted(stop_words() if common_words is None else common_words), pa.large_string())
-    items, texts = benchmark.select("item_id", "text"), documents.select("doc_id", "text")
+    items, texts = benchmark.select("item_id", "text"), documents.select(*row_key(documents), "text")
     schema = f"item_id {items.dtypes[0][1]}, item_tokens long, {_WINDOW}"
-    wanted = stored(map_texts(items, partial(_item_windows, rules, common), schema))
-    [(size, widths)] = wanted.agg(F.count("*"), F.collect_set(F.size("kinds"))).collect()
-    sieve = documents.sparkSession.sparkContext.broadcast(_bitmap(wanted, size))
+    listed = stored(map_texts(items, partial(_item_windows, rules, common), schema))
+    [(size, widths)] = listed.agg(F.count("*"), F.collect_set(F.size("kinds"))).collect()
+    sieve, wanted = documents.sparkSession.sparkContext.broadcast(_bitmap(listed, size)), broadcast_if_small(listed)
     probe = partial(_document_windows, widths or [rules.window], common, sieve)
-    found = map_texts(texts, probe, f"doc_id {texts.dtypes[0][1]}, {_WINDOW}", size=2 << 20)
+    sifted = map_texts(texts, probe, f"{ROW_KEY_FIELDS}, {_WINDOW}", size=2 << 20).drop("kinds")
+    found = stored(_with_excerpt(sifted.join(wanted, "hash", "left_semi")))
 
     tokens = F.arrays_zip(F.col("item.kinds").alias("kind"), F.col("item.values").alias("was"), "found.values")
-    aligned = (
-        found.alias("found")
-        .join(wanted.alias("item"), "hash")
-        .select(
-            "doc_id",
-            "item_id",
-            "item_tokens",
-            "item.position",
-            F.expr("found.position - item.position").alias("shift"),
-            F.posexplode(tokens).alias("step", "token"),
-        )
+    excerpts = found.drop(*ROW_KEY).distinct().alias("found")
+    aligned = excerpts.join(wanted.alias("item"), "hash").select(
+        "excerpt",
+        "item_id",
+        "item_tokens",
+        "item.position",
+        F.expr("found.position - item.position").alias("shift"),
+        F.posexplode(tokens).alias("step", "token"),
     )
-    return _judge_alignments(aligned, rules)
+    return Leaks(found.select(*ROW_KEY, "excerpt").distinct(), _judge_alignments(aligned, rules))
+
+
+def find_matches(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rules: MatchRules = MatchRules(),
+    common_words: Iterable[str] | None = None,
+) -> DataFrame:
+    """The matches of ``find_leaks``, spelled out with the ``doc_id`` of every row that holds them."""
+    holders, matches = find_leaks(documents, benchmark, rules, common_words)
+    rows = documents.select("doc_id", *row_key(documents))
+    return rows.join(holders, ROW_KEY).join(matches, "excerpt").drop("excerpt", *ROW_KEY)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """For each row, ``doc_id``, ``contaminated``, ``n_items`` and the best match of ``find_matches``.
+    """For each row, ``doc_id``, ``contaminated``, ``n_items`` and the best match of ``find_leaks``.
 
     The best match has the most tokens, and then the smallest ``item_id``. A clean document has a null ``item_id``.
     """
+    holders, matches = find_leaks(documents, benchmark, rules)
     best = F.min(F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "changed_slots")).alias("best")
-    matches = find_matches(documents, benchmark, rules).withColumnRenamed("doc_id", "matched_id")
-    summary = matches.groupBy("matched_id").agg(F.count("*").alias("n_items"), best)
+    summary = matches.groupBy("excerpt").agg(F.count("*").alias("n_items"), best)
     return (
-        documents.select("doc_id")
-        .join(summary, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left")
+        documents.select("doc_id", *row_key(documents))
+        .join(holders.join(summary, "excerpt"), ROW_KEY, "left")
         .withColumn("contaminated", F.col("n_items").isNotNull())
         .select("doc_id", "contaminated", "n_items", "best.item_id", "best.matched_tokens", "best.changed_slots")
         .fillna(0, ["n_items", "matched_tokens", "changed_slots"])
@@ -96,15 +127,23 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """The rows that match no item, unchanged."""
-    leaked = stored(find_matches(documents, benchmark, rules).select("doc_id").distinct())
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    """The rows in which ``find_leaks`` finds no item, unchanged. While leaks are few, no text is shuffled."""
+    holders, matches = find_leaks(documents, benchmark, rules)
+    leaked = stored(holders.join(matches, "excerpt", "left_semi").select(ROW_KEY))
+    return join_by_row(documents, broadcast_if_small(leaked), "left_anti")
+
+
+def _with_excerpt(windows: DataFrame) -> DataFrame:
+    """Count positions from each row's first window, and add a digest of all its windows."""
+    row = Window.partitionBy(ROW_KEY)
+    moved = windows.distinct().withColumn("position", F.col("position") - F.min("position").over(row))
+    return moved.withColumn("excerpt", F.bit_xor(F.xxhash64("position", "hash", "values")).over(row))
 
 
 def _judge_alignments(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     """Keep the consistent alignments and add up what they cover. An item's length bounds every set gathered here."""
     place, pair = F.col("position") + F.col("step"), F.struct("token.was", F.col("token.values").alias("now"))
-    alignments = aligned.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(
+    alignments = aligned.groupBy("excerpt", "item_id", "item_tokens", "shift").agg(
         F.collect_set(place).alias("covered"),
         F.collect_set(F.when(F.col("token.kind").isin(NAME, UNIT), pair)).alias("slots"),
         F.size(F.collect_set(F.when(pair["was"] != pair["now"], place))).alias("changed"),
@@ -114,7 +153,7 @@ def _judge_alignments(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     return (
         alignments.where(one_to_one == F.size("slots"))
         .withColumn("place", F.explode("covered"))
-        .groupBy("doc_id", "item_id", "item_tokens")
+        .groupBy("excerpt", "item_id", "item_tokens")
         .agg(F.size(F.collect_set("place")).alias("matched_tokens"), F.min("changed").alias("changed_slots"))
         .where(F.col("matched_tokens") >= enough)
     )
@@ -167,7 +206,7 @@ def _document_windows(widths: list[int], common: pa.Array, sieve: Broadcast, bat
                 starts = starts[sieve.value[(bits >> 6).view(np.int64)] >> (bits & 63) & 1 == 1]
             found.append((starts, hashes[starts], width))
     owners, columns = _window_columns(template, found)
-    return pa.record_batch({"doc_id": batch["doc_id"].take(owners), **columns})
+    return pa.record_batch({name: batch[name].take(owners) for name in ROW_KEY} | columns)
 
 
 def _bitmap(windows: DataFrame, size: int) -> np.ndarray:

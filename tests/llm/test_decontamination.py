@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmood.llm import queries
-from marketmood.llm.decontamination import drop_contaminated, flag_contaminated
+from marketmood.llm.decontamination import drop_contaminated, find_leaks, find_matches, flag_contaminated
 from marketmood.llm.templates import NAME, NUMBER, UNIT, WORD, Template
 from tests.helpers import assert_same_rows, assert_scalable_plan
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, prose
 
 ITEMS = "item_id long, text string"
 WALK = "{0} walks {3} {5} to see {1} and {1} walks {4} {6} to see {2}. How far does {0} walk?"
@@ -59,9 +59,25 @@ def test_kinds_of_tokens():
     assert template.bounds.tolist() == [0, 8, 8]
 
 
+def test_a_stock_phrase_is_aligned_once_however_many_documents_hold_it(documents, table):
+    items = [(n, " ".join([RIDDLE, "solve", *invented_words(100 + n, 9)])) for n in range(40)]
+    texts = documents([f"{prose(n, 10 + n)} {RIDDLE} {prose(-n, 10)}" for n in range(50)] + [items[7][1]])
+    benchmark = table(items, ITEMS)
+    holders, matches = find_leaks(texts, benchmark)
+    assert (holders.count(), matches.count()) == (51, 2 * 40)
+    expected = [*((n, True, 40, 0, 17, 0) for n in range(50)), (50, True, 40, 7, 27, 0)]
+    assert_same_rows(flag_contaminated(texts, benchmark), expected)
+
+
+def test_every_item_of_a_document_is_listed(documents, table):
+    matches = find_matches(documents([prose(1, 30), f"{QUESTION} {RIDDLE}"]), table(BENCHMARK, ITEMS))
+    assert_same_rows(matches, [(1, 1, 20, 20, 0), (1, 2, 17, 17, 0)])
+
+
+@pytest.mark.usefixtures("either_lookup")
 def test_odd_rows_and_clashing_columns(table):
     halves = RIDDLE.split(" when ")
-    clean = [*enumerate(ODD_TEXTS), (20, f"{halves[0]} when"), (21, halves[1]), (21, halves[1])]
+    clean = [*enumerate(ODD_TEXTS), (20, f"{halves[0]} when"), (20, halves[1]), (None, halves[1]), (30, "Clean.")]
     leaked = [(None, RIDDLE), (30, RIDDLE), (30, RIDDLE), (31, f"{prose(3, 30_000)} {RIDDLE}")]
     extra = table(clean + leaked, DOCUMENTS).coalesce(1).withColumns({"item_id": F.lit(9), "hash": F.lit(8)})
     benchmark = table([(None, RIDDLE), *BENCHMARK, *BENCHMARK], ITEMS)
