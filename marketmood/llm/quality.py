@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmood.llm.frames import offsets_of, stored, struct_of, text_function, with_fields
-from marketmood.llm.quality_signals import FEATURE_SLOTS, INSULTS, LABELLERS, Labeller, Signals, word_hashes
+from marketmood.llm.quality_signals import (
+    FEATURE_SLOTS,
+    INSULTS,
+    LABELLERS,
+    Labeller,
+    Signals,
+    dropout_rates,
+    word_hashes,
+)
 from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, Features, LabelModel, fit_scorer
 from marketmood.llm.words import stop_words
 
@@ -143,5 +151,5 @@ def _train_scorers(label_models: Mapping[str, LabelModel], examples: pa.Table) -
         votes = examples[f"{fault}_votes"].flatten().to_numpy().reshape(len(examples), -1)
         known = examples[f"{fault}_known"].to_numpy()
         importance = np.where(known == ABSTAIN, 1, HAND_LABEL_IMPORTANCE)
-        weights.append(fit_scorer(features, model.posterior(votes, known), importance, FEATURE_SLOTS).tobytes())
+        weights.append(fit_scorer(features, model.posterior(votes, known), importance, dropout_rates()).tobytes())
     return pa.table({"fault": list(label_models), "weights": weights})

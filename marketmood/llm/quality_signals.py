@@ -40,6 +40,7 @@ for _kind, _characters in _CHARACTERS.items():
 _SHAPES = 1 << 11
 _BIAS_SLOT = _SHAPES
 _SHAPE_SCALE = 8.0
+_WORD_DROPOUT = 0.5
 
 
 def word_hashes(words: Iterable[str]) -> np.ndarray:
@@ -47,6 +48,11 @@ def word_hashes(words: Iterable[str]) -> np.ndarray:
     return Words.of(pa.array(sorted(words), pa.string())).hashes()
 
 
+def dropout_rates() -> np.ndarray:
+    """How often training hides each feature slot: words half of the time, shapes and the bias never."""
+    return np.where(np.arange(FEATURE_SLOTS) > _BIAS_SLOT, _WORD_DROPOUT, 0.0)
+
+
 class Signals:
     """Measurements of a batch of whole texts; each method gives one number per text."""
 

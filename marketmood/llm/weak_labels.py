@@ -80,23 +80,25 @@ class Features(NamedTuple):
         return _logistic(np.add.reduceat(weights[self.slots] * self.values, self.bounds[:-1], dtype=np.float64))
 
 
-def fit_scorer(features: Features, targets: np.ndarray, importance: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` weights of a sparse logistic model of soft ``targets``, by FTRL-Proximal (McMahan et al. 2013).
+def fit_scorer(features: Features, targets: np.ndarray, importance: np.ndarray, dropout: np.ndarray) -> np.ndarray:
+    """The weights of a sparse logistic model of soft ``targets``, by FTRL-Proximal (McMahan et al. 2013).
 
     Rows are drawn in proportion to their ``importance``. A slot stays 0 unless several rows speak for it, so that
-    the many rare words of a long text add up to nothing.
+    the many rare words of a long text add up to nothing. ``dropout`` holds, for every slot, the chance that a drawn
+    row hides it (Wager, Wang and Liang 2013), so that a rare cue is learned even if it always stood by a common one.
     """
-    pull, squares = np.zeros(size), np.zeros(size)
+    pull, squares = np.zeros(len(dropout)), np.zeros(len(dropout))
     if len(targets) == 0:
         return pull.astype(np.float32)
-    chances = importance / importance.sum()
+    chances, random = importance / importance.sum(), np.random.default_rng(0)
 
     def weights_of(slots: np.ndarray | slice, steps: int) -> np.ndarray:
         excess = np.maximum(np.abs(pull[slots]) - _SPARSITY * (1 + steps * _BATCH_ROWS * chances.max()), 0)
         return -np.sign(pull[slots]) * excess * _LEARNING_RATE / (1 + np.sqrt(squares[slots]))
 
-    for step, rows in enumerate(np.random.default_rng(0).choice(len(targets), (_STEPS, _BATCH_ROWS), p=chances)):
+    for step, rows in enumerate(random.choice(len(targets), (_STEPS, _BATCH_ROWS), p=chances)):
         batch = features.take(rows)
+        batch = batch._replace(values=batch.values * (random.random(len(batch.slots)) >= dropout[batch.slots]))
         slots, places = np.unique(batch.slots, return_inverse=True)
         weights = weights_of(slots, step)
         errors = batch._replace(slots=places).probabilities(weights) - targets[rows]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marketmood.llm import queries
 from marketmood.llm.quality import QualityClassifier
-from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, LabelModel
+from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, Features, LabelModel, fit_scorer
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 
@@ -34,6 +34,20 @@ def test_em_finds_the_accuracies_of_simulated_labellers():
     assert model.shares[1] == pytest.approx(0.3, abs=0.015)
 
 
+def test_dropout_teaches_a_rare_cue_that_only_stood_beside_a_common_one():
+    bias, common, rare = range(3)
+    rows = [[bias]] * 400 + [[bias, common]] * 50 + [[bias, common, rare]] * 20
+    bounds = np.cumsum([0, *map(len, rows)])
+    features = Features(np.concatenate(rows), np.ones(bounds[-1]), bounds)
+    targets = np.array([common in row for row in rows], float)
+
+    def odds_of_the_rare_cue_alone(rate):
+        weights = fit_scorer(features, targets, np.ones(len(rows)), np.array([0, rate, rate]))
+        return weights[bias] + weights[rare]
+
+    assert odds_of_the_rare_cue_alone(0) < 0 < odds_of_the_rare_cue_alone(0.5)
+
+
 def test_junk_and_abuse_are_learned_and_recognised_in_new_documents(documents, table):
     def corpus(first):
         # The insults are made up for the test; "snarf" is one that only the hand labels reveal.
