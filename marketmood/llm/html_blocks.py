@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Parts of a page. An element's zone is the highest among itself and its ancestors up to the main element, if any.
@@ -16,6 +17,8 @@ _BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
+_BOX_TAGS = frozenset("article div main td".split())
+_HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -38,12 +41,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, with single spaces."""
+    """A run of text between block-level tags, with single spaces.
+
+    ``box`` numbers the innermost layout element around it, in the order in which they open; 0 is the page itself.
+    """
 
     text: str
     link_density: float
     zone: int
     is_heading: bool
+    box: int
 
 
 def split_blocks(html: str | None) -> list[Block]:
@@ -53,7 +60,30 @@ def split_blocks(html: str | None) -> list[Block]:
     splitter.feed((html or "").replace("<![", "<! ["))
     splitter.close()
     splitter.end_block()
-    return splitter.blocks
+    return _fence_story(splitter.blocks, splitter.headline, splitter.parents)
+
+
+def _fence_story(blocks: list[Block], headline: Block | None, parents: list[int]) -> list[Block]:
+    """Where no article is declared, the smallest box with the headline and most of the plain text holds the story.
+
+    What lies beside that box, such as unmarked comments or sidebars, becomes furniture.
+    """
+    if headline is None or headline.zone == ARTICLE:
+        return blocks
+    sizes, ends = [0.0] * len(parents), list(range(1, len(parents) + 1))
+    for block in blocks:
+        if block.zone == headline.zone:
+            sizes[block.box] += len(block.text) * (1 - block.link_density)
+    for box in reversed(range(len(parents))):
+        ends[parents[box]] = max(ends[parents[box]], ends[box])
+    before, story = [0, *accumulate(sizes)], headline.box
+    while 2 * (before[ends[story]] - before[story]) < before[-1]:
+        story = parents[story]
+    inside = range(story, ends[story])
+    return [
+        block._replace(zone=FURNITURE) if block.zone == headline.zone and block.box not in inside else block
+        for block in blocks
+    ]
 
 
 def _zone_of(tag: str, attributes: dict[str, str | None], outer: int) -> int:
@@ -76,15 +106,25 @@ def _zone_of(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     return MAIN if "main" in (tag, role) else PAGE
 
 
+class _Element(NamedTuple):
+    tag: str
+    zone: int
+    box: int
+
+
 class _Splitter(HTMLParser):
+    """Gathers the ``blocks``, the first plain ``<h1>`` as the ``headline``, and each box's parent."""
+
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int]] = [("", PAGE)]
+        self.headline: Block | None = None
+        self.parents = [0]
+        self._open = [_Element("", PAGE, 0)]
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked: list[str] = []
-        self._zone, self._is_heading, self._after_break = PAGE, False, False
+        self._holder, self._heading, self._after_break = self._open[0], None, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -95,13 +135,16 @@ class _Splitter(HTMLParser):
                 self.end_block()
             self._parts.append(" ")
             self._after_break = True
-        if tag in _SELF_ENDING_TAGS and self._open[-1][0] == tag:
+        if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
         if tag not in _VOID_TAGS:
-            outer = self._open[-1][1]
+            _, outer, box = self._open[-1]
             if tag == "main" and outer == FURNITURE:
                 outer = PAGE
-            self._open.append((tag, max(outer, _zone_of(tag, dict(attrs), outer))))
+            if tag in _BOX_TAGS:
+                self.parents.append(box)
+                box = len(self.parents) - 1
+            self._open.append(_Element(tag, max(outer, _zone_of(tag, dict(attrs), outer)), box))
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,13 +153,12 @@ class _Splitter(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        zone = self._open[-1][1]
-        if zone == UNSEEN:
+        if self._open[-1].zone == UNSEEN:
             return
         self._parts.append(data)
         if not data.isspace():
-            self._zone, self._after_break = zone, False
-            self._is_heading = any(self._depths[tag] for tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
+            self._holder, self._after_break = self._open[-1], False
+            self._heading = next(filter(self._depths.get, _HEADING_TAGS), None)
             if self._depths["a"]:
                 self._linked.append(data)
 
@@ -125,11 +167,14 @@ class _Splitter(HTMLParser):
         if words:
             text = " ".join(words)
             linked = len("".join("".join(self._linked).split()))
-            self.blocks.append(Block(text, linked / (len(text) - len(words) + 1), self._zone, self._is_heading))
+            _, zone, box = self._holder
+            self.blocks.append(Block(text, linked / (len(text) - len(words) + 1), zone, bool(self._heading), box))
+            if self.headline is None and self._heading == "h1" and zone < FURNITURE and not linked:
+                self.headline = self.blocks[-1]
         self._parts, self._linked, self._after_break = [], [], False
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, if there is one, and all that is open inside it."""
         depth = self._depths[tag]
         while depth and self._depths[tag] == depth:
-            self._depths[self._open.pop()[0]] -= 1
+            self._depths[self._open.pop().tag] -= 1

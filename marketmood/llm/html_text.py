@@ -2,7 +2,7 @@
 
 The first pass labels each block from its own length, stop-word density and link density. The second lets the
 blocks that stayed undecided inherit from their nearest decided neighbours. Where the markup names the article or
-the furniture around it, that counts as evidence too; pages without such marks are judged by the rules alone.
+the furniture around it, that counts as evidence too; on other pages only the nesting of their boxes does.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from marketmood.llm.html_blocks import FURNITURE, PAGE, split_blocks
 from marketmood.llm.words import Words, stop_words
 
 _BAD, _SHORT, _NEAR_GOOD, _GOOD = range(4)
-_BLOCK_TYPE = pa.struct({"text": pa.string(), "links": pa.float64(), "zone": pa.int64(), "heading": pa.bool_()})
+_BLOCK_TYPE = pa.struct(
+    {"text": pa.string(), "links": pa.float64(), "zone": pa.int64(), "heading": pa.bool_(), "box": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def extract_main_text(
 def _extract(rules: BlockRules, stop_list: pa.Array, markup: pa.Array) -> pa.Array:
     pages = pa.array([split_blocks(html) for html in markup.to_pylist()], pa.list_(_BLOCK_TYPE))
     texts, *fields = pages.flatten().flatten()
-    links, zones, headings = (field.to_numpy(zero_copy_only=False) for field in fields)
+    links, zones, headings, boxes = (field.to_numpy(zero_copy_only=False) for field in fields)
     owners, bounds = pc.list_parent_indices(pages).to_numpy(), pages.offsets.to_numpy().astype(np.int64)
 
     # The content zone of a page is the most specific one that holds any text besides links.
@@ -62,7 +64,7 @@ def _extract(rules: BlockRules, stop_list: pa.Array, markup: pa.Array) -> pa.Arr
     declared = in_content & (zones != PAGE)
 
     labels = np.where(in_content, _label_alone(rules, stop_list, texts, links, declared | headings), _BAD)
-    kept = _inherit(labels, run_starts(owners, declared), declared, headings)
+    kept = _inherit(labels, run_starts(owners, declared), declared, headings, boxes)
     kept_before = offsets_of(kept)[bounds]
     text = pc.binary_join(pa.ListArray.from_arrays(kept_before, texts.filter(kept)), "\n")
     n_chars = pc.utf8_length(text).cast(pa.int64())
@@ -88,24 +90,30 @@ def _label_alone(
     return np.select(*zip(*cases, strict=True), _BAD)
 
 
-def _inherit(labels: np.ndarray, region_starts: np.ndarray, declared: np.ndarray, headings: np.ndarray) -> np.ndarray:
+def _inherit(
+    labels: np.ndarray, region_starts: np.ndarray, declared: np.ndarray, headings: np.ndarray, boxes: np.ndarray
+) -> np.ndarray:
     """The second pass: which blocks are main text.
 
     A near-good block needs one good neighbour and a heading a good one after it. A short block needs both, or one
-    in a declared article. Beyond its region a block sees good if that is a declared article, and else bad.
+    in its own box or in a declared article. Beyond its region a block sees good if that is a declared article, and
+    else bad.
     """
     places = np.arange(len(labels))
     sizes = np.diff(region_starts, append=len(labels))
     first, beyond = np.repeat(region_starts, sizes), np.repeat(region_starts + sizes, sizes)
 
-    def good_neighbours(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def good_neighbours(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether the decided block before is good, whether the one after is, and whether a good one shares the box."""
         decided, good = (labels == _GOOD) | (labels == _BAD), np.append(labels == _GOOD, False)
         before = np.maximum.accumulate(np.where(decided, places, -1))
         after = np.minimum.accumulate(np.where(decided, places, len(labels))[::-1])[::-1]
-        return np.where(before >= first, good[before], declared), np.where(after < beyond, good[after], declared)
+        nearest, in_region = np.stack([before, after]), np.stack([before >= first, after < beyond])
+        in_box = in_region & (boxes > 0) & (np.append(boxes, 0)[nearest] == boxes)
+        return *np.where(in_region, good[nearest], declared), (in_box & good[nearest]).any(axis=0)
 
-    before, after = good_neighbours(labels)
+    before, after, _ = good_neighbours(labels)
     labels = np.where(labels == _NEAR_GOOD, np.where(before | after | declared, _GOOD, _BAD), labels)
-    before, after = good_neighbours(labels)
-    inherits_good = np.where(declared, before | after, after & (before | headings))
+    before, after, in_box = good_neighbours(labels)
+    inherits_good = in_box | np.where(declared, before | after, after & (before | headings))
     return (labels == _GOOD) | (labels == _SHORT) & inherits_good

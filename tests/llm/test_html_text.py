@@ -43,6 +43,22 @@ PAGES = {
         "<p> A<b>b</b>\n\tc&amp;d &#233;&lt;i&gt; 1 < 2<br>e🙂<span hidden>no</span><br> <br>f</div></span>",
         ["Ab c&d é<i> 1 < 2 e🙂", "f"],
     ),
+    "a short block follows the good neighbour in its own box": (
+        f"<div>{LINKS}<div>Monday</div><div><p>Well.<p>{FIRST}<p>The end.</div><div>All rights reserved</div></div>",
+        ["Well.", FIRST, "The end."],
+    ),
+    "unmarked prose beside the box of the headline goes": (
+        f"<div><div><h1>Title</h1><div><p>{FIRST}<p>{SECOND}</div></div><div><h3>Replies</h3><p>{OTHER}</div></div>",
+        ["Title", FIRST, SECOND],
+    ),
+    "a table layout": (
+        f"<table><tr><td>{LINKS}{OTHER}<td><h1>Title</h1>{FIRST}<br><br>{SECOND}</table>",
+        ["Title", FIRST, SECOND],
+    ),
+    "a headline and lead in a box of their own": (
+        f"<div><h1>Title</h1><p>{FIRST}</div><div><p>{SECOND}<p>{OTHER}</div>",
+        ["Title", FIRST, SECOND, OTHER],
+    ),
     "a form around the whole page": (f"<form><p>{OTHER}<main>{FIRST}</main></form>", [FIRST]),
     "a very long and deep page": ("<article>" + "<div><b>word " * 5000, ["word"] * 5000),
     "null": (None, []),
