@@ -10,9 +10,10 @@ from pyspark.sql import DataFrameWriter
 
 from marketmood.models.sentiment import network
 from marketmood.models.sentiment.model import SentimentModel
-from marketmood.models.sentiment.shard_tasks import train_shard
+from marketmood.models.sentiment.shard_tasks import average_copies, train_shard
 from marketmood.models.sentiment.training import best_epoch, should_stop, train_classifier
 from marketmood.operators.classification_reports import accuracy_and_loss
+from marketmood.operators.vectors import pack_rows, unpack_rows
 from marketmood.plans import sentiment
 from marketmood.plans.inputs import load_corpus
 from marketmood.schemas import LABELS
@@ -113,6 +114,14 @@ def test_the_pass_after_the_last_epoch_only_scores(max_epochs, kinds):
     assert set(train_shard(texts, trained, settings, epoch=2)["kind"].to_pylist()) == kinds
 
 
+def test_a_parameter_is_stored_once_as_the_weighted_mean_of_its_copies():
+    vectors = pack_rows(np.array([[4, 0], [1, 1], [0, 8], [9, 9]], np.float32))
+    copies = {"shard": [2, 1, 0, 5], "kind": ["word"] * 4, "name": ["up", "down", "up", "up"], "weight": [3, 2, 1, 0]}
+    averaged = average_copies(pa.table({**copies, "vector": vectors}))
+    assert averaged.select(["name", "shards"]).to_pydict() == {"name": ["down", "up"], "shards": [[1], [0, 2, 5]]}
+    assert unpack_rows(averaged["vector"].combine_chunks(), np.float32).tolist() == [[1, 1], [3, 2]]
+
+
 def test_history_follows_the_stopping_rule(spark, odd_dir):
     history = sorted(sentiment.sentiment_training_history(spark, odd_dir).collect())
     best = best_epoch([row.val_loss for row in history])
