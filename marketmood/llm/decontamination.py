@@ -5,6 +5,10 @@ so that a copy in another letter case is found as well. A bitmap of fixed size s
 windows before they are hash-joined with the benchmark's. Matches that line up form an *alignment*, which counts
 only if its slots are consistent: the item's names and units must correspond one to one to the document's.
 
+An alignment starts from a *seed*: a window as written, a window of which half is ordinary words, or the whole template
+of an item without such a window. All other windows of the item are then compared at the seed's shift. So windows rich
+in slots count in full, yet do not pair every table of numbers with every item that has a few numbers in a row.
+
 The windows that a document shares with the benchmark are its *excerpt*, and equal excerpts are aligned only once.
 So a stock phrase of many items and many documents does not pair each of those items with each of those documents.
 """
@@ -33,8 +37,8 @@ from marketmood.llm.frames import (
     row_key,
     stored,
 )
-from marketmood.llm.templates import NAME, UNIT, WORD, Template
-from marketmood.llm.words import stop_words, window_hashes
+from marketmood.llm.templates import NAME, NUMBER, UNIT, WORD, Template
+from marketmood.llm.words import mix, stop_words, window_hashes
 
 _WINDOW = "hash long, position long, values array<long>, kinds array<byte>"
 _BITS_PER_WINDOW = 256
@@ -46,8 +50,8 @@ class MatchRules:
     """When a document counts as holding an item; all numbers are tokens.
 
     It must match ``least_tokens`` of the item, or ``least_share`` of a shorter one. An item under ``window`` tokens
-    must match whole, and one under ``shortest_item`` is too common a phrase to be evidence. A window with
-    placeholders needs half of its tokens to be ordinary words.
+    must match whole, and one under ``shortest_item`` is too common a phrase to be evidence. An item of nothing but
+    numbers, or names, or units has the template of any such list, so it matches only as written.
     """
 
     window: int = 8
@@ -76,24 +80,20 @@ def find_leaks(
     """
     common = pa.array(sorted(stop_words() if common_words is None else common_words), pa.large_string())
     items, texts = benchmark.select("item_id", "text"), documents.select(*row_key(documents), "text")
-    schema = f"item_id {items.dtypes[0][1]}, item_tokens long, {_WINDOW}"
+    schema = f"item_id {items.dtypes[0][1]}, item_tokens long, seed boolean, whole boolean, {_WINDOW}"
     listed = stored(map_texts(items, partial(_item_windows, rules, common), schema))
-    [(size, widths)] = listed.agg(F.count("*"), F.collect_set(F.size("kinds"))).collect()
+    [(size, widths, whole_sizes, reach)] = listed.agg(
+        F.count("*"),
+        F.collect_set(F.size("kinds")),
+        F.collect_set(F.when(F.col("whole"), F.col("item_tokens"))),
+        F.max(F.when(~F.col("seed"), F.col("item_tokens"))),
+    ).collect()
     sieve, wanted = documents.sparkSession.sparkContext.broadcast(_bitmap(listed, size)), broadcast_if_small(listed)
-    probe = partial(_document_windows, widths or [rules.window], common, sieve)
+    spans = {width: [n for n in whole_sizes if min(n, rules.window) == width] for width in widths or [rules.window]}
+    probe = partial(_document_windows, spans, reach or 0, common, sieve)
     sifted = map_texts(texts, probe, f"{ROW_KEY_FIELDS}, {_WINDOW}", size=2 << 20).drop("kinds")
     found = stored(_with_excerpt(sifted.join(wanted, "hash", "left_semi")))
-
-    tokens = F.arrays_zip(F.col("item.kinds").alias("kind"), F.col("item.values").alias("was"), "found.values")
-    excerpts = found.drop(*ROW_KEY).distinct().alias("found")
-    aligned = excerpts.join(wanted.alias("item"), "hash").select(
-        "excerpt",
-        "item_id",
-        "item_tokens",
-        "item.position",
-        F.expr("found.position - item.position").alias("shift"),
-        F.posexplode(tokens).alias("step", "token"),
-    )
+    aligned = _align(found.drop(*ROW_KEY).distinct(), wanted)
     return Leaks(found.select(*ROW_KEY, "excerpt").distinct(), _judge_alignments(aligned, rules))
 
 
@@ -140,9 +140,27 @@ def _with_excerpt(windows: DataFrame) -> DataFrame:
     return moved.withColumn("excerpt", F.bit_xor(F.xxhash64("position", "hash", "values")).over(row))
 
 
+def _align(excerpts: DataFrame, windows: DataFrame) -> DataFrame:
+    """One row for each token of each of the items' ``windows`` that an excerpt holds at the shift of a seed."""
+    found = excerpts.withColumnsRenamed({"position": "found_at", "values": "now"})
+    # As a struct, the key also joins items whose id is null.
+    item = F.struct("item_id", "item_tokens").alias("item")
+    listed = windows.select(item, "seed", "hash", "position", F.expr("kinds AS kind"), F.col("values").alias("was"))
+    seeded = found.join(listed.where("seed"), "hash").withColumn("shift", F.expr("found_at - position"))
+    extended = (
+        seeded.select("excerpt", "item", "shift")
+        .distinct()
+        .join(listed.where("NOT seed"), "item")
+        .withColumn("found_at", F.expr("position + shift"))
+        .join(found, ["excerpt", "found_at", "hash"])
+    )
+    tokens = F.posexplode(F.arrays_zip("kind", "was", "now")).alias("step", "token")
+    return seeded.unionByName(extended).select("excerpt", "item.*", "position", "shift", tokens)
+
+
 def _judge_alignments(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     """Keep the consistent alignments and add up what they cover. An item's length bounds every set gathered here."""
-    place, pair = F.col("position") + F.col("step"), F.struct("token.was", F.col("token.values").alias("now"))
+    place, pair = F.col("position") + F.col("step"), F.struct("token.was", "token.now")
     alignments = aligned.groupBy("excerpt", "item_id", "item_tokens", "shift").agg(
         F.collect_set(place).alias("covered"),
         F.collect_set(F.when(F.col("token.kind").isin(NAME, UNIT), pair)).alias("slots"),
@@ -164,6 +182,17 @@ def _window_hashes(template: Template, width: int) -> tuple[np.ndarray, np.ndarr
     return window_hashes(template.values, width), window_hashes(template.with_placeholders(), width)
 
 
+def _word_rich(template: Template, starts: np.ndarray, width: int) -> np.ndarray:
+    """Whether at least half of the tokens of each given window are ordinary words."""
+    return 2 * sum(template.kinds.take(starts + step, mode="clip") == WORD for step in range(width)) >= width
+
+
+def _run_hashes(hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """One hash for each run of ``counts`` window hashes, at a cost that does not depend on its length."""
+    sums = np.cumsum(hashes, dtype=np.uint64)
+    return mix(mix(hashes[firsts]) + sums[firsts + counts - 1] - sums[firsts])
+
+
 def _window_columns(
     template: Template, found: list[tuple[np.ndarray, np.ndarray, int]]
 ) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
@@ -184,31 +213,73 @@ def _window_columns(
 
 def _item_windows(rules: MatchRules, common: pa.Array, batch: pa.RecordBatch) -> pa.RecordBatch:
     template = Template.of(batch["text"], common)
-    sizes, words_before = np.diff(template.bounds), offsets_of(template.kinds == WORD)
-    found = []
+    sizes, found, seeds, wholes = np.diff(template.bounds), [], [], []
+    varied = np.all([np.diff(offsets_of(template.kinds != kind)[template.bounds]) for kind in (NUMBER, NAME, UNIT)], 0)
     for width in range(min(rules.shortest_item, rules.window), rules.window + 1):
-        starts = ranges(template.bounds[:-1], np.where(np.minimum(sizes, rules.window) == width, sizes - width + 1, 0))
+        counts = np.where(np.minimum(sizes, rules.window) == width, sizes - width + 1, 0)
+        starts, bounds = ranges(template.bounds[:-1], counts), offsets_of(counts)
         written, general = (hashes[starts] for hashes in _window_hashes(template, width))
-        telling = (2 * (words_before[starts + width] - words_before[starts]) >= width) & (general != written)
-        found += [(starts, written, width), (starts[telling], general[telling], width)]
+        rich, slotted = _word_rich(template, starts, width), (general != written) & np.repeat(varied, counts)
+        seedless = varied & (counts > 0) & (np.diff(offsets_of(rich)[bounds]) == 0)
+        firsts = bounds[:-1][seedless]
+        for places, hashes, seed, whole in (
+            (starts, written, True, False),
+            (starts[slotted], general[slotted], rich[slotted], False),
+            (starts[firsts], _run_hashes(general, firsts, counts[seedless]), True, True),
+        ):
+            found.append((places, hashes, width))
+            seeds.append(np.full(len(places), seed))
+            wholes.append(np.full(len(places), whole))
     owners, columns = _window_columns(template, found)
-    return pa.record_batch({"item_id": batch["item_id"].take(owners), "item_tokens": sizes[owners], **columns})
+    roles = {"seed": np.concatenate(seeds), "whole": np.concatenate(wholes)}
+    return pa.record_batch({"item_id": batch["item_id"].take(owners), "item_tokens": sizes[owners], **roles, **columns})
+
 
+def _document_windows(
+    spans: dict[int, list[int]], reach: int, common: pa.Array, sieve: Broadcast, batch: pa.RecordBatch
+) -> pa.RecordBatch:
+    """The windows that may be seeds, and the others that lie close enough to a seed to be part of the same item.
 
-def _document_windows(widths: list[int], common: pa.Array, sieve: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
+    ``spans`` has, for each width of windows, the sizes of the items whose seed is their whole template. ``reach`` is
+    the size of the longest item with windows that are no seeds.
+    """
     template = Template.of(batch["text"], common)
-    found = []
-    for width in widths:
+    found, others = [], []
+    for width, whole_sizes in spans.items():
         written, general = _window_hashes(template, width)
-        for hashes, starts in ((written, np.arange(len(written))), (general, np.flatnonzero(general != written))):
-            for shift in (0, 32):
-                bits = hashes[starts] >> shift & 64 * len(sieve.value) - 1
-                starts = starts[sieve.value[(bits >> 6).view(np.int64)] >> (bits & 63) & 1 == 1]
-            found.append((starts, hashes[starts], width))
+        starts = _sift(sieve.value, written, np.arange(len(written)))
+        found.append((starts, written[starts], width))
+        starts = _sift(sieve.value, general, np.flatnonzero(general != written))
+        rich = _word_rich(template, starts, width)
+        found.append((starts[rich], general[starts[rich]], width))
+        starts = starts[~rich]
+        owners = np.searchsorted(template.bounds, starts, side="right") - 1
+        begins, ends, hashes = template.bounds[owners], template.bounds[owners + 1], general[starts]
+        others.append((starts, hashes, width, np.maximum(starts - reach, begins), np.minimum(starts + reach, ends)))
+        for size in whole_sizes:
+            count = size - width + 1
+            firsts = np.arange(len(starts) - count + 1)
+            unbroken = starts[firsts + count - 1] == starts[firsts] + count - 1
+            firsts = firsts[unbroken & (starts[firsts] + size <= ends[firsts])]
+            wholes = _run_hashes(hashes, firsts, count)
+            passed = _sift(sieve.value, wholes, np.arange(len(wholes)))
+            found.append((starts[firsts[passed]], wholes[passed], width))
+    seeds = np.sort(np.concatenate([starts for starts, _, _ in found]))
+    for starts, hashes, width, low, high in others:
+        near = np.searchsorted(seeds, low) < np.searchsorted(seeds, high)
+        found.append((starts[near], hashes[near], width))
     owners, columns = _window_columns(template, found)
     return pa.record_batch({name: batch[name].take(owners) for name in ROW_KEY} | columns)
 
 
+def _sift(bitmap: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Those of ``places`` whose hashes pass the bitmap."""
+    for shift in (0, 32):
+        bits = hashes[places] >> shift & 64 * len(bitmap) - 1
+        places = places[bitmap[(bits >> 6).view(np.int64)] >> (bits & 63) & 1 == 1]
+    return places
+
+
 def _bitmap(windows: DataFrame, size: int) -> np.ndarray:
     """A Bloom filter with two bits per window. It stops growing at 32 MiB, and then merely lets more through."""
     bits = min(_MOST_BITS, _BITS_PER_WINDOW << size.bit_length())

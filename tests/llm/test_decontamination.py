@@ -53,6 +53,34 @@ def test_changed_slots_are_counted(flagged):
     assert flagged["other names, numbers and units"].changed_slots == 9
 
 
+def test_windows_rich_in_slots_count_and_are_checked(documents, table):
+    run = "{0} ran {2} km on Monday, {3} km on Tuesday and {4} {5} on Friday. How far did {1} run?".format
+    texts = [
+        run("Tom", "Tom", 6, 4, 9, "km"),
+        f"{prose(1, 50)} {run('Ann', 'Ann', 6, 4, 9, 'km')} {prose(2, 50)}",
+        run("Ann", "Joe", 6, 4, 9, "km"),
+        run("Tom", "Tom", 6, 4, 9, "hours"),
+    ]
+    benchmark = table([(item_id, run("Tom", "Tom", 5, 3, 7, "km")) for item_id in (1, None)], ITEMS)
+    expected = [(doc_id, item_id, 20, 20, changed) for doc_id, changed in ((0, 3), (1, 5)) for item_id in (1, None)]
+    assert_same_rows(find_matches(documents(texts), benchmark), expected)
+
+
+@pytest.mark.usefixtures("either_lookup")
+def test_an_item_with_few_words_matches_by_its_whole_template(table):
+    items = [(1, "add 1 2 3 4 5 6 7 8 9 to 10 11 12 13 14 15"), (2, "add 5 km to 3 km"), (3, "2 3 5 7 11 13 17 19 23")]
+    most = "add 9 8 7 6 5 4 3 2 1 to 20 21 22 23 24"
+    texts = [f"{most} 25", f"{prose(1, 30)} add 6 miles to 4 miles. {prose(2, 30)}", most, "4 " * 40, items[2][1]]
+    matches = find_matches(table(enumerate(texts), DOCUMENTS).coalesce(1), table(items, ITEMS))
+    assert_same_rows(matches, [(0, 1, 17, 17, 14), (1, 2, 6, 6, 4), (4, 3, 9, 9, 0)])
+
+
+def test_numbers_far_from_a_seed_stay_out_of_the_excerpt(documents, table):
+    texts = [f"{RIDDLE} {prose(n, 60)} " + f"{n} " * 30 for n in range(5)] + ["7 " * 30]
+    holders, matches = find_leaks(documents(texts), table([(1, f"{RIDDLE} 11 12 13 14 15 16 17 18")], ITEMS))
+    assert (holders.count(), matches.count()) == (5, 1)
+
+
 def test_kinds_of_tokens():
     template = Template.of(pa.array(["The 3.5km run, by Zoë: two hours", None]), pa.array(["the"], pa.large_string()))
     assert template.kinds.tolist() == [WORD, NUMBER, UNIT, WORD, WORD, NAME, NUMBER, UNIT]
