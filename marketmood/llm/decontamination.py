@@ -2,8 +2,9 @@
 
 Documents and items become templates. Every window of tokens is hashed twice, with placeholders and as written,
 so that a copy in another letter case is found as well. A bitmap of fixed size stops nearly all of the corpus's
-windows before they are hash-joined with the benchmark's. Matches that line up form an *alignment*, which counts
-only if its slots are consistent: the item's names and units must correspond one to one to the document's.
+windows before they are hash-joined with the benchmark's. Matches that line up form an *alignment*. Its windows
+that match as written always count. Those that match through placeholders count only if its slots are consistent: the
+item's names and units must correspond one to one to the document's.
 
 An alignment starts from a *seed*: a window as written, a window of which half is ordinary words, or the whole template
 of an item without such a window. All other windows of the item are then compared at the seed's shift. So windows rich
@@ -155,22 +156,25 @@ def _align(excerpts: DataFrame, windows: DataFrame) -> DataFrame:
         .join(found, ["excerpt", "found_at", "hash"])
     )
     tokens = F.posexplode(F.arrays_zip("kind", "was", "now")).alias("step", "token")
-    return seeded.unionByName(extended).select("excerpt", "item.*", "position", "shift", tokens)
+    as_written = F.expr("was = now").alias("as_written")
+    return seeded.unionByName(extended).select("excerpt", "item.*", "position", "shift", as_written, tokens)
 
 
 def _judge_alignments(aligned: DataFrame, rules: MatchRules) -> DataFrame:
-    """Keep the consistent alignments and add up what they cover. An item's length bounds every set gathered here."""
+    """Add up what matches as written or in a consistent alignment. An item's length bounds every set gathered here."""
     place, pair = F.col("position") + F.col("step"), F.struct("token.was", "token.now")
     alignments = aligned.groupBy("excerpt", "item_id", "item_tokens", "shift").agg(
         F.collect_set(place).alias("covered"),
+        F.collect_set(F.when(F.col("as_written"), place)).alias("copied"),
         F.collect_set(F.when(F.col("token.kind").isin(NAME, UNIT), pair)).alias("slots"),
         F.size(F.collect_set(F.when(pair["was"] != pair["now"], place))).alias("changed"),
     )
     one_to_one = F.least(F.size(F.array_distinct("slots.was")), F.size(F.array_distinct("slots.now")))
+    consistent = one_to_one == F.size("slots")
     enough = F.least(F.lit(rules.least_tokens), rules.least_share * F.col("item_tokens"))
     return (
-        alignments.where(one_to_one == F.size("slots"))
-        .withColumn("place", F.explode("covered"))
+        alignments.withColumn("changed", F.when(consistent, F.col("changed")).otherwise(0))
+        .withColumn("place", F.explode(F.when(consistent, F.col("covered")).otherwise(F.col("copied"))))
         .groupBy("excerpt", "item_id", "item_tokens")
         .agg(F.size(F.collect_set("place")).alias("matched_tokens"), F.min("changed").alias("changed_slots"))
         .where(F.col("matched_tokens") >= enough)

@@ -81,6 +81,13 @@ def test_numbers_far_from_a_seed_stay_out_of_the_excerpt(documents, table):
     assert (holders.count(), matches.count()) == (5, 1)
 
 
+def test_windows_copied_as_written_count_despite_an_inconsistent_name(documents, table):
+    first, second = (" ".join(invented_words(seed, 24)) for seed in (1, 2))
+    texts = [f"Alice {first} Carol {second}", f"Carol {first} Carol {second}"]
+    matches = find_matches(documents(texts), table([(1, f"Alice {first} Alice {second}")], ITEMS))
+    assert_same_rows(matches, [(0, 1, 50, 49, 0), (1, 1, 50, 50, 2)])
+
+
 def test_kinds_of_tokens():
     template = Template.of(pa.array(["The 3.5km run, by Zoë: two hours", None]), pa.array(["the"], pa.large_string()))
     assert template.kinds.tolist() == [WORD, NUMBER, UNIT, WORD, WORD, NAME, NUMBER, UNIT]
