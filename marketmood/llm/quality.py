@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmood.llm.frames import offsets_of, stored, struct_of, text_function, with_fields
@@ -26,7 +26,7 @@ from marketmood.llm.quality_signals import (
     dropout_rates,
     word_hashes,
 )
-from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, Features, LabelModel, fit_scorer
+from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, TRAINING_PASSES, Features, LabelModel, fit_scorer
 from marketmood.llm.words import stop_words
 
 # A hand-labelled document counts as much as this many others in training.
@@ -50,26 +50,31 @@ class QualityClassifier:
         insults: Iterable[str] = INSULTS,
         sample_documents: int = 20_000,
         sample_words: int = 10_000_000,
+        weak_share: float = 0.25,
+        passes: int = TRAINING_PASSES,
     ) -> QualityClassifier:
         """Fit the label models on all documents, and the scorers on a bounded sample of them.
 
         ``hand_labels`` is optional: a ``doc_id`` with a boolean column for any of the faults. Such a label outranks
-        the votes, a null is no label, and of several for one document the worst counts. The sample takes labelled
-        documents first and then others by hash, up to ``sample_documents`` and ``sample_words`` in all. Repeated rows
-        each vote, but are sampled once. Fitted on nothing, the classifier keeps every text that has a word.
+        the votes, a null is no label, and of several for one document the worst counts. The sample holds up to
+        ``sample_documents`` and ``sample_words``. Of both, ``weak_share`` is reserved for documents that lack a hand
+        label, so that the votes teach the scorers however many labels there are. The rest takes labelled documents
+        first and then others by hash. Training visits every sampled document in each of ``passes`` passes, and makes
+        more of them over a small sample. Repeated rows each vote, but are sampled once. Fitted on nothing, the
+        classifier keeps every text that has a word.
         """
         read = partial(Signals, stop_words=word_hashes(stop_words()), insults=word_hashes(insults))
         texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
         ballots = stored(_with_hand_labels(_votes(texts, read, labellers), hand_labels, list(labellers)))
         label_models = {fault: _fit_label_model(ballots, fault, len(panel)) for fault, panel in labellers.items()}
 
-        sample = _sample(ballots, list(labellers), sample_documents, sample_words)
+        sample = _sample(ballots, list(labellers), sample_documents, sample_words, weak_share)
         features = text_function(partial(_list_features, read), "slots array<int>, values array<float>")
         chosen = texts.join(F.broadcast(sample.drop("doc_id")), "row")
         examples = with_fields(chosen, features("text")).drop("text").dropDuplicates(["row"])
 
         def train(rows: pa.Table) -> pa.Table:
-            return _train_scorers(label_models, rows)
+            return _train_scorers(label_models, passes, rows)
 
         fitted = dict(examples.groupBy().applyInArrow(train, "fault string, weights binary").collect())
         weights = {fault: np.frombuffer(fitted.get(fault, bytes(4 * FEATURE_SLOTS)), np.float32) for fault in labellers}
@@ -130,11 +135,17 @@ def _fit_label_model(ballots: DataFrame, fault: str, panel_size: int) -> LabelMo
     return LabelModel.fit(table[:, :-2], table[:, -2], table[:, -1])
 
 
-def _sample(ballots: DataFrame, faults: list[str], documents: int, words: int) -> DataFrame:
+def _sample(ballots: DataFrame, faults: list[str], documents: int, words: int, weak_share: float) -> DataFrame:
+    def leading(rows: DataFrame, rank: Column, documents: int, words: int) -> pa.Table:
+        first = rows.where(F.col("n_words") <= words).orderBy(rank, "row").limit(documents).toArrow()
+        return first.filter(np.cumsum(first["n_words"].to_numpy()) <= words)
+
     unknown = sum((F.col(f"{fault}_known") == ABSTAIN).cast("int") for fault in faults)
-    first = ballots.where(F.col("n_words") <= words).orderBy(unknown, "row").limit(documents).toArrow()
-    fitting = first.filter(np.cumsum(first["n_words"].to_numpy()) <= words)
-    return ballots.sparkSession.createDataFrame(fitting, ballots.schema).dropDuplicates(["row"])
+    as_frame = partial(ballots.sparkSession.createDataFrame, schema=ballots.schema)
+    weak = leading(ballots.where(unknown > 0), -unknown, int(weak_share * documents), int(weak_share * words))
+    others = ballots.join(F.broadcast(as_frame(weak).select("row")), "row", "left_anti").select(ballots.columns)
+    rest = leading(others, unknown, documents - len(weak), words - int(weak["n_words"].to_numpy().sum()))
+    return as_frame(weak).union(as_frame(rest)).dropDuplicates(["row"])
 
 
 def _list_features(read: partial[Signals], texts: pa.Array) -> pa.Array:
@@ -142,7 +153,7 @@ def _list_features(read: partial[Signals], texts: pa.Array) -> pa.Array:
     return struct_of(slots=pa.ListArray.from_arrays(bounds, slots), values=pa.ListArray.from_arrays(bounds, values))
 
 
-def _train_scorers(label_models: Mapping[str, LabelModel], examples: pa.Table) -> pa.Table:
+def _train_scorers(label_models: Mapping[str, LabelModel], passes: int, examples: pa.Table) -> pa.Table:
     [examples] = examples.sort_by("row").combine_chunks().to_batches()
     slots, values = (examples[name].flatten().to_numpy() for name in ("slots", "values"))
     features = Features(slots, values, offsets_of(examples["slots"].value_lengths()))
@@ -151,5 +162,6 @@ def _train_scorers(label_models: Mapping[str, LabelModel], examples: pa.Table) -
         votes = examples[f"{fault}_votes"].flatten().to_numpy().reshape(len(examples), -1)
         known = examples[f"{fault}_known"].to_numpy()
         importance = np.where(known == ABSTAIN, 1, HAND_LABEL_IMPORTANCE)
-        weights.append(fit_scorer(features, model.posterior(votes, known), importance, dropout_rates()).tobytes())
+        targets = model.posterior(votes, known)
+        weights.append(fit_scorer(features, targets, importance, dropout_rates(), passes).tobytes())
     return pa.table({"fault": list(label_models), "weights": weights})

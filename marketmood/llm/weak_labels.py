@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,9 @@ _PRIOR_DOCUMENTS = np.array([4.0, 1.0])
 _MAX_EM_STEPS = 500
 _EM_TOLERANCE = 1e-7
 
-_STEPS = 600
+TRAINING_PASSES = 2
+# A small sample is passed over more often, until training has seen this many rows.
+_LEAST_VISITS = 38_400
 _BATCH_ROWS = 64
 _LEARNING_RATE = 1.0
 _SPARSITY = 1.0
@@ -80,33 +83,43 @@ class Features(NamedTuple):
         return _logistic(np.add.reduceat(weights[self.slots] * self.values, self.bounds[:-1], dtype=np.float64))
 
 
-def fit_scorer(features: Features, targets: np.ndarray, importance: np.ndarray, dropout: np.ndarray) -> np.ndarray:
+def fit_scorer(
+    features: Features, targets: np.ndarray, importance: np.ndarray, dropout: np.ndarray, passes: int = TRAINING_PASSES
+) -> np.ndarray:
     """The weights of a sparse logistic model of soft ``targets``, by FTRL-Proximal (McMahan et al. 2013).
 
-    Rows are drawn in proportion to their ``importance``. A slot stays 0 unless several rows speak for it, so that
-    the many rare words of a long text add up to nothing. ``dropout`` holds, for every slot, the chance that a drawn
-    row hides it (Wager, Wang and Liang 2013), so that a rare cue is learned even if it always stood by a common one.
+    Each of at least ``passes`` shuffled passes visits every row, and rows count in proportion to their ``importance``.
+    A slot stays 0 unless several rows speak for it, so that the many rare words of a long text add up to nothing.
+    ``dropout`` holds, for every slot, the chance that a visit hides it (Wager, Wang and Liang 2013), so that a rare
+    cue is learned even if it always stood by a common one.
     """
     pull, squares = np.zeros(len(dropout)), np.zeros(len(dropout))
     if len(targets) == 0:
         return pull.astype(np.float32)
     chances, random = importance / importance.sum(), np.random.default_rng(0)
-
-    def weights_of(slots: np.ndarray | slice, steps: int) -> np.ndarray:
-        excess = np.maximum(np.abs(pull[slots]) - _SPARSITY * (1 + steps * _BATCH_ROWS * chances.max()), 0)
+    # An important row spreads its weight over several visits per pass, so that no single step is large.
+    shares = importance / importance.mean()
+    visits = np.ceil(shares).astype(np.int64)
+    passes = max(passes, math.ceil(_LEAST_VISITS / len(targets)))
+    order = random.permuted(np.tile(np.repeat(np.arange(len(targets)), visits), (passes, 1)), axis=1).ravel()
+
+    def weights_of(slots: np.ndarray | slice, seen: float) -> np.ndarray:
+        excess = np.maximum(np.abs(pull[slots]) - _SPARSITY * (1 + seen * chances.max()), 0)
         return -np.sign(pull[slots]) * excess * _LEARNING_RATE / (1 + np.sqrt(squares[slots]))
 
-    for step, rows in enumerate(random.choice(len(targets), (_STEPS, _BATCH_ROWS), p=chances)):
+    seen = 0.0
+    for rows in np.split(order, range(_BATCH_ROWS, len(order), _BATCH_ROWS)):
         batch = features.take(rows)
         batch = batch._replace(values=batch.values * (random.random(len(batch.slots)) >= dropout[batch.slots]))
         slots, places = np.unique(batch.slots, return_inverse=True)
-        weights = weights_of(slots, step)
-        errors = batch._replace(slots=places).probabilities(weights) - targets[rows]
+        weights, counts = weights_of(slots, seen), shares[rows] / visits[rows]
+        errors = counts * (batch._replace(slots=places).probabilities(weights) - targets[rows])
         gradient = np.bincount(places, np.repeat(errors, np.diff(batch.bounds)) * batch.values)
         grown = squares[slots] + gradient**2
         pull[slots] += gradient - weights * (np.sqrt(grown) - np.sqrt(squares[slots])) / _LEARNING_RATE
         squares[slots] = grown
-    return weights_of(slice(None), _STEPS).astype(np.float32)
+        seen += counts.sum()
+    return weights_of(slice(None), seen).astype(np.float32)
 
 
 def _normalized(counts: np.ndarray) -> np.ndarray:

@@ -48,6 +48,35 @@ def test_dropout_teaches_a_rare_cue_that_only_stood_beside_a_common_one():
     assert odds_of_the_rare_cue_alone(0) < 0 < odds_of_the_rare_cue_alone(0.5)
 
 
+def test_training_visits_every_row_in_every_pass():
+    size = 20_000
+    visits = np.zeros(size, int)
+
+    class Counted(Features):
+        def take(self, rows):
+            np.add.at(visits, rows, 1)
+            return super().take(rows)
+
+    features = Counted(np.zeros(size, int), np.ones(size), np.arange(size + 1))
+    targets = (np.arange(size) < 1000).astype(float)
+    importance = 1 + 24 * targets
+    weights = fit_scorer(features, targets, importance, np.zeros(1))
+    assert visits.min() == 2
+    assert features.probabilities(weights)[0] == pytest.approx(np.average(targets, weights=importance), abs=0.05)
+    visits[:] = 0
+    fit_scorer(features, targets, importance, np.zeros(1), passes=5)
+    assert visits.min() == 5
+
+
+def test_votes_still_teach_when_hand_labels_could_fill_the_sample(documents, table):
+    # The insult is made up for the test; no hand-labelled document holds it.
+    rude = [f"{prose(n, 20)} You stupid idiot. {prose(-n, 20)}" for n in range(1000, 1301)]
+    hand_labels = table([(n, False) for n in range(1200)], "doc_id long, abuse boolean")
+    texts = documents([prose(n, 40) for n in range(2000, 3200)] + rude[1:])
+    classifier = QualityClassifier.fit(texts, hand_labels, sample_documents=1200)
+    assert [row.doc_id for row in classifier.select(documents([prose(5000, 40), rude[0]])).collect()] == [0]
+
+
 def test_junk_and_abuse_are_learned_and_recognised_in_new_documents(documents, table):
     def corpus(first):
         # The insults are made up for the test; "snarf" is one that only the hand labels reveal.
