@@ -1,8 +1,9 @@
 """Extracting the main text of web pages with two passes of block rules (after Pomikálek 2011).
 
 The first pass labels each block from its own length, stop-word density and link density. The second lets the
-blocks that stayed undecided inherit from their nearest decided neighbours. Where the markup names the article or
-the furniture around it, that counts as evidence too; on other pages only the nesting of their boxes does.
+blocks that stayed undecided inherit from their nearest decided neighbours. What the markup names as furniture is
+always dropped, and a declared article or main element needs no stop words. It excludes the rest of the page only if
+it holds most of the good text. On pages without such marks, the nesting of their boxes counts as evidence.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketmood.llm.frames import offsets_of, run_starts, struct_of, text_function, with_fields
-from marketmood.llm.html_blocks import FURNITURE, PAGE, split_blocks
+from marketmood.llm.html_blocks import ARTICLE, FURNITURE, MAIN, PAGE, split_blocks
 from marketmood.llm.words import Words, stop_words
 
 _BAD, _SHORT, _NEAR_GOOD, _GOOD = range(4)
@@ -57,20 +58,25 @@ def _extract(rules: BlockRules, stop_list: pa.Array, markup: pa.Array) -> pa.Arr
     links, zones, headings, boxes = (field.to_numpy(zero_copy_only=False) for field in fields)
     owners, bounds = pc.list_parent_indices(pages).to_numpy(), pages.offsets.to_numpy().astype(np.int64)
 
-    # The content zone of a page is the most specific one that holds any text besides links.
-    content = np.full(len(pages), PAGE)
-    np.maximum.at(content, owners, np.where((zones < FURNITURE) & (links <= rules.link_density), zones, PAGE))
-    in_content = zones == content[owners]
-    declared = in_content & (zones != PAGE)
-
-    labels = np.where(in_content, _label_alone(rules, stop_list, texts, links, declared | headings), _BAD)
-    kept = _inherit(labels, run_starts(owners, declared), declared, headings, boxes)
+    declared = (zones == MAIN) | (zones == ARTICLE)
+    labels = np.where(zones < FURNITURE, _label_alone(rules, stop_list, texts, links, declared | headings), _BAD)
+    good = _inherit(labels, run_starts(owners, np.where(declared, zones, PAGE)), declared, headings, boxes)
+    good_lengths = good * pc.utf8_length(texts).to_numpy()
+    kept = good & (zones >= _content_zones(len(pages), owners, zones, good_lengths)[owners])
     kept_before = offsets_of(kept)[bounds]
     text = pc.binary_join(pa.ListArray.from_arrays(kept_before, texts.filter(kept)), "\n")
     n_chars = pc.utf8_length(text).cast(pa.int64())
     return struct_of(text=text, n_chars=n_chars, n_blocks=np.diff(bounds), n_kept=np.diff(kept_before))
 
 
+def _content_zones(n_pages: int, owners: np.ndarray, zones: np.ndarray, good_lengths: np.ndarray) -> np.ndarray:
+    """For each page, the most specific zone that, with the zones more specific still, holds most of its good text."""
+    page, main, article = (
+        np.bincount(owners, good_lengths * (zones >= zone), n_pages) for zone in (PAGE, MAIN, ARTICLE)
+    )
+    return np.select([2 * article > page, 2 * main > page], [ARTICLE, MAIN], PAGE)
+
+
 def _label_alone(
     rules: BlockRules, stop_list: pa.Array, texts: pa.Array, links: np.ndarray, trusted: np.ndarray
 ) -> np.ndarray:

@@ -38,6 +38,18 @@ PAGES = {
         f"<p>Yes.</p>{LINKS}<p>{FIRST}<p>End.</article></main><footer>{OTHER}",
         ["Title", KEYWORDS, "Yes.", FIRST, "End."],
     ),
+    "a teaser does not displace the story in the main element": (
+        f"<p>{OTHER}<main><p>{FIRST}<p>{KEYWORDS}<p>{SECOND}</main><article>{MIDDLING}</article>",
+        [FIRST, KEYWORDS, SECOND, MIDDLING],
+    ),
+    "a teaser does not displace an unmarked story": (
+        f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>{KEYWORDS}</div>{LINKS}<article>{MIDDLING}</article>",
+        ["Title", FIRST, SECOND, MIDDLING],
+    ),
+    "a small main element does not displace an unmarked story": (
+        f"<main>{MIDDLING}</main><div><p>{FIRST}<p>{SECOND}</div>",
+        [MIDDLING, FIRST, SECOND],
+    ),
     "markup, references and white space": (
         "<title>T</title><style>p{}</style><ARTICLE><script>var t='</p>';</script><!-- <p>no</p> -->"
         "<p> A<b>b</b>\n\tc&amp;d &#233;&lt;i&gt; 1 < 2<br>e🙂<span hidden>no</span><br> <br>f</div></span>",
