@@ -1,8 +1,8 @@
 """The corpus operators with production settings, as queries over a folder of tables.
 
 The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files come from ``tokenizer_dir``, which
-defaults to the environment variable ``TOKENIZER_DIR``.
+(page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Tokenizer
+files come from ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmood.llm.conversation_repair import repair_conversations, summarize_repairs
 from marketmood.llm.decontamination import flag_contaminated
 from marketmood.llm.html_text import extract_main_text
 from marketmood.llm.language_model import score_documents
@@ -19,14 +20,17 @@ from marketmood.llm.near_dedup import group_near_copies
 from marketmood.llm.neighbours import nearest_neighbours
 from marketmood.llm.packing import cut_into_pieces, pack_pieces
 from marketmood.llm.quality import QualityClassifier
+from marketmood.llm.spelling_variants import group_spellings, word_occurrences
 from marketmood.llm.substring_dedup import remove_repeats
 from marketmood.llm.token_counts import count_tokens, read_vocabulary, with_single_characters
+from marketmood.llm.token_files import read_token_files, write_token_files
 from marketmood.llm.url_filter import judge_urls
 from marketmood.sources.tables import has_table, table_path
-from marketmood.workspace import small_table
+from marketmood.workspace import fresh_folder, small_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
+STORED_END_ID = 2
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 URL_RULES = (
@@ -116,3 +120,22 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and whether it is the one to keep."""
     return group_near_copies(read_corpus_table(spark, data_dir, "documents"))
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make a dialogue of it."""
+    return summarize_repairs(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the much more frequent spelling that it is a variant of."""
+    return group_spellings(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as seekable token files, and give each one's place, length and checksum as read back."""
+    folder, tokenizer = output_dir or fresh_folder(spark, "tokens"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), tokenizer, folder, STORED_END_ID)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -60,3 +60,35 @@ reached AS (
 SELECT doc_id, any_value(len(own)) AS n_shingles, min(here) AS component_id, doc_id = component_id AS kept
 FROM reached JOIN sets USING (doc_id) GROUP BY doc_id
 """
+
+WORD_OCCURRENCES_SQL = rf"""
+SELECT doc_id, unnest(regexp_extract_all({_lower("text")}, '[a-z\x{{C0}}-\x{{FF}}]+')) AS word FROM documents
+"""
+
+SPELLING_GROUPS_SQL = f"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM ({WORD_OCCURRENCES_SQL}) WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+),
+gapped AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+),
+near AS (
+    SELECT a.word, b.word AS other FROM gapped AS a JOIN gapped AS b USING (place, rest) WHERE a.word != b.word
+    UNION SELECT word, rest FROM gapped UNION SELECT rest, word FROM gapped
+),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+    FROM near JOIN words ON other = words.word GROUP BY near.word
+),
+forms AS MATERIALIZED (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, if(other_n >= 10 * n, other, NULL) AS form,
+           if(other_n >= 10 * n, other_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+),
+roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
