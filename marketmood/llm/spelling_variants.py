@@ -75,7 +75,7 @@ def group_spellings(
 
 
 def _partitions(vocabulary: DataFrame, limit: int) -> DataFrame:
-    """Each word in its partitions. One has the pairs whose longer word has ``size`` letters and that part in a range."""
+    """Each word in its partitions. One has the pairs of a longer ``size`` that part from ``low`` to ``high``."""
     sizes = F.explode(F.array(F.length("word"), F.length("word") + 1))
     entries = vocabulary.withColumn("size", sizes).selectExpr("*", "0 AS low", "size AS high")
     settled = []
@@ -94,7 +94,8 @@ def _halved(entries: DataFrame) -> DataFrame:
     middle = "shiftright(low + high, 1)"
     halves = entries.selectExpr("word", "n", "size", f"stack(2, low, {middle}, {middle}, high) AS (low, high)")
     shared = "size", F.left("word", "low"), F.right("word", F.col("size") - F.col("high"))
-    return halves.where("low < high").withColumns(dict(zip(_PARTITION, (F.xxhash64(*shared), F.hash(*shared)))))
+    keys = {name: digest(*shared) for name, digest in zip(_PARTITION, (F.xxhash64, F.hash), strict=True)}
+    return halves.where("low < high").withColumns(keys)
 
 
 def _compose(ratio: int, entries: pa.RecordBatch) -> pa.RecordBatch:
@@ -119,8 +120,8 @@ def _compose(ratio: int, entries: pa.RecordBatch) -> pa.RecordBatch:
 
     words, counts, best = entries["word"], entries["n"].to_numpy(), by_merit[best_merits]
     forms = pa.array(best, mask=counts[best] < ratio * counts)
-    found = {"word": words, "n": counts, "n_near": n_near, "form": words.take(forms), "form_n": entries["n"].take(forms)}
-    return pa.record_batch(found).filter(n_near > 0)
+    found = {"n_near": n_near, "form": words.take(forms), "form_n": entries["n"].take(forms)}
+    return pa.record_batch({"word": words, "n": counts, **found}).filter(n_near > 0)
 
 
 def _with_roots(words: DataFrame) -> DataFrame:

@@ -65,16 +65,19 @@ def best_audit(rows, faults):
     return rest(0, "^", 0)
 
 
+def first_fault(role, text, earlier):
+    tests = not text.strip(SPACE), (role, text) in earlier, text.rstrip(SPACE)[-1:] not in ".!?"
+    return next(itertools.compress(FAULTS, tests), None)
+
+
 def plain_report(turns):
-    report = []
-    filled = [(one, turn, *(" " if cell is None else cell for cell in cells)) for one, turn, *cells in turns]
-    ordered = sorted((one, turn is not None, turn or 0, role, text) for one, turn, role, text in filled if one is not None)
+    report, named = [], [row for row in turns if row[0] is not None]
+    filled = [(one, turn, *(" " if cell is None else cell for cell in cells)) for one, turn, *cells in named]
+    ordered = sorted((one, turn is not None, turn or 0, role, text) for one, turn, role, text in filled)
     for conv_id, group in itertools.groupby(ordered, lambda row: row[0]):
         group = list(group)
         rows, numbers = [row[3:] for row in group], {row[2] for row in group if row[1]}
-        tests = [(not text.strip(SPACE), (role, text) in rows[:place], text.rstrip(SPACE)[-1:] not in ".!?")
-                 for place, (role, text) in enumerate(rows)]
-        faults = [next(itertools.compress(FAULTS, outcomes), None) for outcomes in tests]
+        faults = [first_fault(*row, rows[:place]) for place, row in enumerate(rows)]
         gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
         illegal = sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in itertools.pairwise(rows))
         cost, audit = best_audit(rows, faults)
@@ -86,7 +89,8 @@ def plain_report(turns):
 def odd_turns(seed, conversations, longest):
     draw = random.Random(seed)
     roles = ["user", "user", "assistant", "assistant", "system", "tool", "User", "agent", "", None]
-    texts = ["", None, " \t\x0b", "cut off", "Done. \n", "Why?", "no ", "漢字 🙂!", *(f"Line {n}." for n in range(30))]
+    texts = ["", None, " \t\x0b", "cut off", "Done. \n", "Why?", "no ", "漢字 🙂!"]
+    texts += [f"Line {number}." for number in range(30)]
     return [
         (conv_id, draw.choice([None, *range(-2, longest)]), draw.choice(roles), draw.choice(texts))
         for conv_id in [None, *range(conversations)]

@@ -18,7 +18,8 @@ from marketmood.llm.spelling_variants import group_spellings, word_occurrences
 from tests.helpers import assert_matches_sql, assert_same_rows, assert_scalable_plan
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS
 
-WORD_LISTS = st.lists(st.sets(st.text("abé🙂", max_size=5), min_size=1, max_size=40).map(sorted), min_size=1, max_size=3)
+WORDS = st.text("abé🙂", max_size=5)
+WORD_LISTS = st.lists(st.sets(WORDS, min_size=1, max_size=40).map(sorted), min_size=1, max_size=3)
 
 
 def are_near(first, second):
