@@ -13,9 +13,10 @@ from marketmood.operators.cleaning import Lexicon
 from marketmood.operators.news import monthly_outcomes, with_outcome
 from marketmood.operators.watchlist import Watchlist
 from marketmood.plans.inputs import DEFAULT_AS_OF
-from marketmood.sources.raw_inputs import read_feed, read_price_files
+from marketmood.sources.raw_inputs import NEWS_FILE, read_feed, read_price_files
 from marketmood.sources.tables import write_table
 from marketmood.stages.collect import CollectionSettings, Collector
+from marketmood.stages.convert import convert_news
 from marketmood.stages.layout import Layout
 from marketmood.workspace import materialize
 
@@ -36,6 +37,12 @@ def ingest_news(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return _collector(spark, data_dir, output_dir).collect("news")
 
 
+def convert_news_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the watched articles of the folder's news CSV as one JSON array in file order, and return what it holds."""
+    target = Layout.at(spark, output_dir).news_array
+    return convert_news(spark, f"{data_dir}/{NEWS_FILE}", target, Watchlist.load(spark, data_dir))
+
+
 def ingest_phrases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the well-formed lines of the Latin-1 sentence file as headered UTF-8 CSV, and return what it holds."""
     return _collector(spark, data_dir, output_dir).collect("phrases")

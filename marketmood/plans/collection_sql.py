@@ -35,6 +35,10 @@ FROM news_feed JOIN ({NEWS_DATES_SQL}) USING (news_id)
 WHERE date IS NOT NULL AND {_IS_WATCHED}
 """
 
+ARTICLES_IN_FEED_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY news_id) AS position, * EXCLUDE (news_id) FROM ({ARTICLES_SQL})
+"""
+
 _FIELD = '(?:"((?:[^"]|"")*)")?((?:[^",][^,]*)?)'
 PHRASES_SQL = f"""
 WITH bytes AS (SELECT phrase_id, regexp_extract_all(hex(line), '..') AS codes FROM phrase_lines),

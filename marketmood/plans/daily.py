@@ -22,7 +22,7 @@ from marketmood.operators.features import SENTIMENT_LAGS, combine
 from marketmood.operators.indicators import with_indicators
 from marketmood.plans.inputs import load_bars, load_daily_sentiment
 from marketmood.schemas import COMBINED, DAY_KEY
-from marketmood.sources.csv_files import read_csv, write_csv
+from marketmood.sources.csv_files import read_written_csv, write_csv
 from marketmood.sources.raw_inputs import read_feed, read_price_files, read_scored_news
 from marketmood.stages.layout import Layout
 
@@ -51,7 +51,7 @@ def combine_price_files_with_news(spark: SparkSession, data_dir: str, output_dir
     daily = load_daily_sentiment(spark, data_dir)
     path = Layout.at(spark, output_dir).combined
     write_csv(combine(clean_bars(read_price_files(spark, data_dir).rows(), version="line_id"), daily), path)
-    return read_csv(spark, path, COMBINED)
+    return read_written_csv(spark, path, COMBINED)
 
 
 def sentiment_by_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,30 @@
 """Headered CSV in the RFC 4180 dialect, with every character of a text preserved.
 
-:func:`read_csv` allows line breaks inside quotes, so it reads each file in one task and stops at a damaged record.
-:func:`read_csv_lines` takes one record per line, so it splits large files and can set damaged records aside.
+:func:`read_csv` allows line breaks inside quotes and stops at a damaged record. :func:`read_csv_lines` takes one
+record per line, so it can set damaged records aside. Both share a large file among many tasks.
 """
 
 from __future__ import annotations
 
 import csv
+import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from marketmood.schemas import BARS, STRING, quoted, require_columns
 from marketmood.sources.files import require_paths
+from marketmood.sources.record_files import DamagedFileError, RecordFiles
+from marketmood.sources.record_syntax import CSV
 from marketmood.workspace import computed_once
 
 # A Unicode noncharacter, for the reader's markers that cannot be switched off.
 _NEVER_IN_TEXT = chr(0xFDD0)
 # A quoted or a plain field with the comma after it, directly behind the previous one.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+_BYTE_ORDER_MARK = "\ufeff"
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -53,16 +57,34 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back files of this module. They are sound and each is one task's output, so Spark's reader will do."""
+    require_paths(spark, path)
+    return _reader(spark).schema(schema).csv(path)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = (), position: str | None = None
+) -> DataFrame:
     """Read the columns of ``schema`` by header name, whatever their order and whatever else the files hold.
 
-    All files under ``path`` must share one header. Only the columns named ``optional`` may be absent from it.
+    All files under ``path`` must share one header. Only the columns named ``optional`` may be absent from it. A column
+    named ``position`` is added, with numbers that rise in the order of the files and their records.
+
+    Records end in a line feed, and blank lines are skipped. An empty field is null and ``""`` the empty string. A quote
+    within an unquoted field is ordinary. A file that ends inside a quote is an error at once, and any other damaged
+    record when it is read.
     """
-    require_paths(spark, path)
-    header = _reader(spark).csv(path, unescapedQuoteHandling="STOP_AT_DELIMITER").columns
-    require_columns(header, [name for name in schema.names if name not in optional], f"CSV input {path}")
-    layout = StructType([schema[name] if name in schema.names else StructField(name, STRING) for name in header])
-    return _reader(spark).schema(layout).csv(path).select([quoted(name) for name in schema.names if name in header])
+    files = RecordFiles(spark, path, CSV)
+    files.require_whole("ends inside a quoted field")
+    first_records = files.openings().where("number = 0").select(record_line("text"))
+    header = _shared_header(first_records, path, schema, optional)[1]
+
+    lines = files.records.where("number > 0").select("file", "number", "position", record_line("text").alias("line"))
+    columns, damage = _typed_columns(header, schema)
+    complaint = F.format_string("Record %d of %s is damaged (%s).", "number", "file", damage)
+    sound = _with_fields(lines).where(F.assert_true(damage.isNull(), complaint).isNull())
+    return sound.select(*columns, *([F.col("position").alias(position)] if position else []))
 
 
 def read_csv_lines(spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
@@ -72,31 +94,77 @@ def read_csv_lines(spark: SparkSession, path: str, schema: StructType, optional:
     name of a column whose value has the wrong type. Fields before the damage are still read; blank lines are skipped.
     """
     require_paths(spark, path)
-    text = spark.read.text(path, recursiveFileLookup=True).withColumn("value", F.ltrim("value", F.lit("\ufeff")))
-    text = text.where("value != ''")
+    text = spark.read.text(path, recursiveFileLookup=True)
+    text = text.withColumn("value", F.ltrim("value", F.lit(_BYTE_ORDER_MARK))).where("value != ''")
     openings = text.where("_metadata.file_block_start = 0").withColumn("order", F.monotonically_increasing_id())
     first_lines = openings.groupBy("_metadata.file_path").agg(F.min_by("value", "order").alias("line"))
-    headers = [line for (line,) in first_lines.select("line").distinct().take(2)] or [",".join(schema.names)]
+    header_line, header = _shared_header(first_lines.select("line"), path, schema, optional)
+
+    columns, damage = _typed_columns(header, schema)
+    lines = _with_fields(text.where(F.col("value") != header_line).select(F.col("value").alias("line")))
+    return lines.select(*columns, "line", damage.alias("damage"))
+
+
+def record_line(text: str) -> Column:
+    """A record of :class:`RecordFiles` without the blank lines before it and its carriage return."""
+    return F.btrim(text, F.lit("\r\n"))
+
+
+def with_cells(lines: DataFrame) -> DataFrame:
+    """Add the unquoted ``cells`` of each ``line``, or null if text follows a closing quote or one is missing."""
+    cells = F.when(_quotes_are_sound(), F.transform("fields", _unquoted))
+    return _with_fields(lines).withColumn("cells", cells).drop("fields")
+
+
+def as_csv_field(value: Column, always_quote: Column | bool = False) -> Column:
+    """A string as it is written: nothing for null, and in quotes if it is empty or holds a separator or a quote."""
+    in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(value.rlike(r'\A\z|[,"\r\n]') | always_quote, in_quotes), value, F.lit(""))
+
+
+def _shared_header(lines: DataFrame, path: str, schema: StructType, optional: Sequence[str]) -> tuple[str, list[str]]:
+    """The one header among the files' first ``lines``, as written and as names. Without files it is the schema's."""
+    headers = [line for (line,) in lines.distinct().take(2)] or [",".join(schema.names)]
     if len(headers) > 1:
-        raise ValueError(f"The files under {path} have different headers: {headers}")
-    [header] = csv.reader(headers)
-    require_columns(header, [name for name in schema.names if name not in optional], f"CSV input {path}")
+        raise DamagedFileError(f"The files under {path} have different headers: {headers}")
+    names, *further_records = csv.reader(io.StringIO(headers[0], newline=""))
+    if further_records:
+        raise DamagedFileError(f"The lines under {path} end in a bare carriage return; read them by line.")
+    require_columns(names, [name for name in schema.names if name not in optional], f"CSV input {path}")
+    return headers[0], names
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``line`` as written, up to the first whose quotes are broken."""
+    line = F.col("line")
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    return computed_once(lines.withColumn("fields", F.when(line.contains('"'), matched).otherwise(F.split(line, ","))))
+
+
+def _quotes_are_sound() -> Column:
+    return F.octet_length(F.array_join("fields", ",")) >= F.octet_length("line")
+
 
-    fields = F.regexp_extract_all(F.concat("value", F.lit(",")), F.lit(_NEXT_FIELD)).alias("fields")
-    lines = computed_once(text.where(F.col("value") != headers[0]).select(F.col("value").alias("line"), fields))
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _typed_columns(header: list[str], schema: StructType) -> tuple[list[Column], Column]:
+    """Those columns of ``schema`` that the header has, taken from ``fields``, and the record's damage."""
     damage = (
-        F.when(F.array_join("fields", ",") != F.col("line"), "open_quote")
+        F.when(~_quotes_are_sound(), "open_quote")
         .when(F.size("fields") > len(header), "extra_field")
         .when(F.size("fields") < len(header), "missing_field")
     )
     columns = []
     for field in (field for field in schema if field.name in header):
         cell = F.get("fields", header.index(field.name))
-        unquoted = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        written = F.when(cell.startswith('"'), unquoted).when(cell != "", cell)
+        written = F.when(cell != "", _unquoted(cell))
         columns.append(written.try_cast(field.dataType).alias(field.name))
-        damage = damage.when((written != "") & written.try_cast(field.dataType).isNull(), f"bad_{field.name}")
-    return lines.select(*columns, "line", damage.alias("damage"))
+        if field.dataType != STRING:
+            damage = damage.when((written != "") & written.try_cast(field.dataType).isNull(), f"bad_{field.name}")
+    return columns, damage
 
 
 def write_bars_by_ticker(bars: DataFrame, path: str) -> None:
@@ -111,9 +179,3 @@ def write_bars_by_ticker(bars: DataFrame, path: str) -> None:
         .partitionBy("symbol")
         .csv(path)
     )
-
-
-def read_bars_by_ticker(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files of :func:`write_bars_by_ticker`."""
-    require_paths(spark, path)
-    return _reader(spark).schema(BARS).csv(path)

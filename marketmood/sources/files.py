@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from marketmood.workspace import fresh_folder
 
@@ -49,6 +50,56 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def write_one_file(lines: DataFrame, path: str) -> None:
+    """Write a column of text as a single file, in the order of its partitions, in place of any earlier file.
+
+    All tasks write their share side by side. HDFS then links the shares without moving any data; on other storage
+    they are copied through a small buffer. The file takes its name only once it is complete.
+    """
+    spark = lines.sparkSession
+    file_system, target = _locate(spark, path)
+    if file_system.isDirectory(target):
+        raise IsADirectoryError(f"{path} is a folder, not a file.")
+    with _temporary_folder(spark, f"{path}.{uuid.uuid4().hex}.parts") as folder:
+        lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/shares", compression="none")
+        names = sorted(list_names(spark, f"{folder}/shares"), key=lambda name: int(re.search(r"\d+", name)[0]))
+        whole = _joined(spark, [f"{folder}/shares/{name}" for name in names], f"{folder}/whole")
+        if not file_system.rename(whole, target):
+            hadoop = spark._jvm.org.apache.hadoop.fs
+            overwrite = _java_array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(whole, target, overwrite)
+
+
+def _joined(spark: SparkSession, shares: list[str], spare: str) -> JavaObject:
+    """One file with the bytes of all ``shares``: the first of them if the storage can link files, else ``spare``."""
+    hadoop = spark._jvm.org.apache.hadoop
+    file_system, whole = _locate(spark, spare)
+    filled = [share for share in map(hadoop.fs.Path, shares) if file_system.getFileStatus(share).getLen()]
+    if len(filled) > 1 and file_system.getUri().getScheme() == "hdfs":
+        file_system.concat(filled[0], _java_array(spark, hadoop.fs.Path, filled[1:]))
+        return filled[0]
+    with closing(file_system.create(whole, False)) as output:
+        for share in filled:
+            with closing(file_system.open(share)) as content:
+                hadoop.io.IOUtils.copyBytes(content, output, file_system.getConf(), False)
+    return whole
+
+
+def _java_array(spark: SparkSession, kind: JavaClass, items: list[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(kind, len(items))
+    for place, item in enumerate(items):
+        array[place] = item
+    return array
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a new path."""
+    (source_system, origin), (target_system, copy) = _locate(spark, source), _locate(spark, target)
+    utilities = spark._jvm.org.apache.hadoop.fs.FileUtil
+    utilities.copy(source_system, origin, target_system, copy, False, False, target_system.getConf())
+
+
 class Journal:
     """A folder of small JSON notes, numbered from 1, of which the last one is in force."""
 
@@ -93,6 +144,14 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     journal.publish(number + 1, {"version": name})
 
 
+def withdraw_version(spark: SparkSession, folder: str) -> None:
+    """Leave the folder without a published version. The files of earlier ones stay."""
+    journal = Journal(spark, f"{folder}/commits")
+    number, note = journal.latest()
+    if note:
+        journal.publish(number + 1, {})
+
+
 def published_version(spark: SparkSession, folder: str) -> str | None:
     """The subfolder that :func:`new_version` last completed, if any."""
     _, note = Journal(spark, f"{folder}/commits").latest()
@@ -100,12 +159,17 @@ def published_version(spark: SparkSession, folder: str) -> str | None:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Create a uniquely named folder in the shared workspace, and remove that same folder afterwards."""
-    made_here = fresh_folder(spark, purpose)
-    file_system, location = _locate(spark, made_here)
-    file_system.mkdirs(location)
+def _temporary_folder(spark: SparkSession, unused_path: str) -> Iterator[str]:
+    """Create a folder that was not there before, and remove that same folder afterwards."""
+    file_system, made_here = _locate(spark, unused_path)
+    if file_system.exists(made_here) or not file_system.mkdirs(made_here):
+        raise FileExistsError(f"Could not create {unused_path}.")
     try:
-        yield made_here
+        yield unused_path
     finally:
-        file_system.delete(location, True)
+        file_system.delete(made_here, True)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A uniquely named folder in the shared workspace that lasts for one block."""
+    return _temporary_folder(spark, fresh_folder(spark, purpose))

@@ -1,27 +1,31 @@
-"""JSON records, either one per line (splittable, the default) or as one array per file."""
+"""JSON records, either one per line or as one array per file. Both forms are read by many tasks at once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from marketmood.functions.dates import written_day
 from marketmood.functions.labels import label_polarity
 from marketmood.functions.numbers import finite_or_null
-from marketmood.schemas import ARCHIVED_ARTICLES, DATE, DOUBLE, INPUT_TABLES, STRING, require_columns
-from marketmood.sources.files import require_paths
-from marketmood.workspace import small_table
-
-# A reader must hold a whole array in memory, so array files are kept small.
+from marketmood.operators.lookup import join_lookup
+from marketmood.schemas import ARCHIVED_ARTICLES, DATE, DOUBLE, INPUT_TABLES, STRING, quoted, require_columns
+from marketmood.sources.files import require_paths, write_one_file
+from marketmood.sources.record_files import DamagedFileError, RecordFiles
+from marketmood.sources.record_syntax import JSON
+from marketmood.workspace import computed_once, materialize
+
+# Most other tools hold a whole array in memory, so array files are kept small.
 RECORDS_PER_ARRAY = 20_000
 
+_WHITE_SPACE = " \t\r\n"
+
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write one record per line, with ISO dates and explicit nulls, in place of any earlier files."""
@@ -52,50 +56,98 @@ def write_json_arrays(rows: DataFrame, path: str, records_per_file: int = RECORD
         if written == 0 or written % records_per_file:
             yield pa.record_batch({"line": ["]" if written else "[]"]})
 
-    finite = {field.name: finite_or_null(F.col(field.name)) for field in rows.schema if field.dataType == DOUBLE}
-    options = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd'T00:00:00.000'"}
-    records = rows.withColumns(finite).select(F.to_json(F.struct("*"), options).alias("line"))
+    records = rows.select(_as_json(rows.schema).alias("line"))
     lines = rows.sparkSession.sql("SELECT '[]'") if rows.isEmpty() else records.mapInArrow(bracket, "line string")
     lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
-    """Read files that each hold one array of records, or one record per line; a time after a date is ignored.
+def write_json_array_file(rows: DataFrame, path: str, order: str) -> None:
+    """Write one file with one indented array, like :func:`write_json_arrays` otherwise, in place of any earlier one.
 
-    A declared schema would turn an absent field into nulls, so it is an error if a file has records and none of them
-    has one of the ``required`` fields.
+    The records follow the column ``order``, which must have no ties and is not written.
     """
-    require_paths(spark, path)
+    record = _as_json(rows.drop(order).schema, pretty="true")
+    indented = F.replace(F.concat(F.lit("  "), record), F.lit("\n"), F.lit("\n  "))
+    records = materialize(rows.select(F.col(order).alias("order"), indented.alias("record")))
+    [(first, last)] = records.agg(F.min("order"), F.max("order")).collect()
+    if first is None:
+        lines = rows.sparkSession.sql("SELECT '[]'")
+    else:
+        opening = F.when(F.col("order") == first, "[\n").otherwise("")
+        closing = F.when(F.col("order") == last, "\n]").otherwise(",")
+        lines = records.orderBy("order").select(F.concat(opening, "record", closing))
+    write_one_file(lines, path)
+
+
+def _as_json(schema: StructType, **options: str) -> Column:
+    columns = {field.name: F.col(quoted(field.name)) for field in schema}
+    columns |= {field.name: finite_or_null(columns[field.name]) for field in schema if field.dataType == DOUBLE}
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return F.to_json(record, {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd'T00:00:00.000'", **options})
+
+
+def read_json_records(
+    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = (), position: str | None = None
+) -> DataFrame:
+    """Read files that each hold one array of records, or one record after another; a time after a date is ignored.
+
+    However an array is indented, it is never held as one string. A column named ``position`` is added, with each
+    record's place in its file from 1. A file that is cut short or holds anything but records is an error, at the latest
+    when the damaged part is read. A declared schema would turn an absent field into nulls, so it is also an error if
+    a file has records and none of them has one of the ``required`` fields.
+    """
+    files = RecordFiles(spark, path, JSON)
+    files.require_whole("is cut short or has unbalanced braces")
+    openings = files.openings()
+    forms = _forms(openings)
+    objects = _objects(files.records, forms)
+    # Nearly always the first record has every field, and then no pass over the others is needed.
+    if required and _lacking(_objects(openings, forms), required):
+        for file, found in _lacking(objects, required):
+            require_columns(found, required, f"JSON file {file}")
+
     dates = [field.name for field in schema if field.dataType == DATE]
     layout = StructType([StructField(field.name, STRING) if field.name in dates else field for field in schema])
-    records = small_table(spark, [], layout)
-    for is_array, files in _files_by_form(spark, path).items():
-        if required:
-            _require_fields(spark.read.text(files, wholetext=is_array), is_array, required)
-        records = records.unionByName(spark.read.json(files, layout, multiLine=is_array, mode="FAILFAST"))
+    record = F.from_json("object", layout, {"mode": "FAILFAST"}).alias("record")
+    numbers = [F.col("number").alias(position)] if position else []
+    records = computed_once(objects.select("number", record)).select(*numbers, "record.*")
     finite = {field.name: finite_or_null(F.col(field.name)) for field in schema if field.dataType == DOUBLE}
     return records.withColumns({**finite, **{name: written_day(F.col(name)) for name in dates}})
 
 
-def _files_by_form(spark: SparkSession, path: str) -> dict[bool, list[str]]:
-    """The files that open with a bracket and those that do not. The lists are no longer than Spark's own listing."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0").where(F.col("value").rlike(r"\S"))
-    opening = F.min_by(F.col("value").rlike(r"\A\s*\["), "order").alias("is_array")
-    files = lines.withColumn("order", F.monotonically_increasing_id()).groupBy("_metadata.file_path").agg(opening)
-    forms: dict[bool, list[str]] = {}
-    for address, is_array in files.collect():
-        forms.setdefault(is_array, []).append(unquote(address))
-    return forms
+def _without_space(text: Column | str) -> Column:
+    return F.translate(text, _WHITE_SPACE, "")
+
+
+def _forms(openings: DataFrame) -> DataFrame:
+    """Whether each file ``is_array``, as told by the text before its first brace."""
+    lead = _without_space("text")
+    leads = openings.where("number = 0")
+    is_sound = (lead == "") | (lead == F.when(F.col("records") == 1, "[]").otherwise("["))
+    for (file,) in leads.where(~is_sound).select("file").take(1):
+        raise DamagedFileError(f"{file} is cut short or does not hold JSON records.")
+    return leads.select("file", (lead != "").alias("is_array"))
+
+
+def _objects(records: DataFrame, forms: DataFrame) -> DataFrame:
+    """Each record as a JSON ``object``. What follows it must be what the file's form and its place call for."""
+    trailer = F.substring_index("text", "}", -1)
+    due = F.when(~F.col("is_array"), "").when(F.col("number") == F.col("records") - 1, "]").otherwise(",")
+    complaint = F.format_string("%s is cut short or damaged after record %d.", "file", "number")
+    body = F.substr(F.col("text").cast("binary"), F.lit(1), F.octet_length("text") - F.octet_length(trailer))
+    return (
+        join_lookup(records.where("number > 0"), forms, "file")
+        .where(F.assert_true(_without_space(trailer) == due, complaint).isNull())
+        .select("file", "number", F.concat(F.lit("{"), body.cast("string")).alias("object"))
+    )
 
 
-def _require_fields(documents: DataFrame, is_array: bool, required: Sequence[str]) -> None:
-    text = F.col("value") if is_array else F.concat(F.lit("["), "value", F.lit("]"))
-    records = F.explode(F.from_json(text, "array<map<string, string>>"))
+def _lacking(objects: DataFrame, required: Sequence[str]) -> list[tuple[str, list[str]]]:
+    """At most one file in which a required field never occurs, with those that do."""
+    keys = computed_once(objects.select("file", F.from_json("object", "map<string, string>").alias("record")))
     present = (F.when(F.bool_or(F.map_contains_key("record", name)), name) for name in required)
-    files = documents.select("_metadata.file_path", records.alias("record")).groupBy("file_path")
-    fields = files.agg(F.array_compact(F.array(*present)).alias("fields"))
-    for address, found in fields.where(F.size("fields") < len(required)).take(1):
-        require_columns(found, required, f"JSON file {address}")
+    fields = keys.groupBy("file").agg(F.array_compact(F.array(*present)).alias("fields"))
+    return fields.where(F.size("fields") < len(required)).take(1)
 
 
 def read_scored_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Per-ticker price files, each with a header of its own, given as a table of lines.
+"""Per-ticker price files, each with a header of its own, on disk or as a table of lines.
 
-Spark's CSV reader binds all files of a read to one column order. Here every line is instead joined to the column
+Spark's CSV reader binds all files of a read to one column order. Here every record is instead joined to the column
 positions found in its file's header, so any number of files and layouts load in one job.
 """
 
@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.functions.dates import written_day
 from marketmood.functions.numbers import parse_number
 from marketmood.operators.lookup import join_lookup
 from marketmood.schemas import BAR_VALUES
+from marketmood.sources.csv_files import record_line, with_cells
+from marketmood.sources.record_files import RecordFiles
+from marketmood.sources.record_syntax import CSV
 from marketmood.workspace import computed_once, materialize
 
 logger = logging.getLogger(__name__)
@@ -34,26 +37,54 @@ HEADERS = {
 _EXTRA_CELLS = "transform_values(extras_at, (title, place) -> nullif(get(cells, place - 1), '')) AS extras"
 
 
+def file_name(address: str) -> Column:
+    """The name of a file. One that the collection stage wrote under ``symbol=TICKER`` is that ticker's price file."""
+    # Spark reports paths in URI form, where a plus sign stands for itself. A symbol was encoded twice before that.
+    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    folder, name = (F.split_part(path, F.lit("/"), F.lit(place)) for place in (-2, -1))
+    symbol = F.regexp_replace(folder, "^symbol=(__HIVE_DEFAULT_PARTITION__$)?", "")
+    ticker = F.url_decode(F.replace(symbol, F.lit("%25"), F.lit("%")))
+    return F.when(folder.startswith("symbol="), F.concat(ticker, F.lit(FILE_SUFFIX))).otherwise(name)
+
+
 class PriceFiles:
-    """The price files of the watched tickers, or all of them. ``lines`` has ``line_id``, ``file_name`` and ``line``."""
+    """The price files of the watched tickers, or all of them.
+
+    ``lines`` has ``line_id``, ``file_name``, and either a ``line`` to split at every comma or its ``cells``. Null cells
+    stand for a record with broken quotes, which makes its file unreadable.
+    """
 
     def __init__(self, lines: DataFrame, watchlist: DataFrame | None = None) -> None:
-        self._lines = lines.where(F.col("file_name").endswith(FILE_SUFFIX) & (F.col("line") != "")).selectExpr(
-            "line_id", f"left(file_name, length(file_name) - {len(FILE_SUFFIX)}) AS ticker", "line"
+        if "cells" not in lines.columns:
+            lines = lines.where("line != ''").withColumn("cells", F.split("line", ","))
+        self._lines = lines.where(F.col("file_name").endswith(FILE_SUFFIX)).selectExpr(
+            "line_id", f"left(file_name, length(file_name) - {len(FILE_SUFFIX)}) AS ticker", "cells"
         )
         self._files = materialize(self._inspect(self._lines if watchlist is None else watchlist))
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, watchlist: DataFrame | None = None) -> PriceFiles:
+        """The CSV files under a folder. Quoted headers and cells may hold commas, quotes and line breaks."""
+        files = RecordFiles(spark, folder, CSV)
+        records = with_cells(files.records.select("file", "position", record_line("text").alias("line")))
+        unfinished = files.files.where("NOT is_whole").select("file")
+        lines = records.unionByName(unfinished, allowMissingColumns=True)
+        named = join_lookup(lines, files.files.select("file", file_name("file").alias("file_name")), "file")
+        return cls(materialize(named.selectExpr("position AS line_id", "file_name", "cells")), watchlist)
+
     def _inspect(self, watchlist: DataFrame) -> DataFrame:
         """Per watched ticker: its file's status and size, and each column's position from 1 (0 if absent)."""
         files = self._lines.groupBy("ticker").agg(
-            F.split(F.min_by("line", "line_id"), ",").alias("header"),
+            F.min_by("cells", "line_id").alias("header"),
             F.min("line_id").alias("header_id"),
-            F.max(F.size(F.split("line", ","))).alias("widest"),
+            F.max(F.array_size("cells")).alias("widest"),
+            F.bool_or(F.col("cells").isNull()).alias("is_garbled"),
             (F.count("*") - 1).alias("data_lines"),
         )
         positions = {f"{name}_at": F.array_position("header", title).cast("int") for name, title in HEADERS.items()}
         status = (
-            F.when(F.col("header").isNull(), "missing")
+            F.when(F.col("is_garbled"), "open_quote")
+            .when(F.col("header").isNull(), "missing")
             .when(F.least(*(f"{name}_at" for name in BAR_VALUES)) == 0, "bad_header")
             .when(F.col("widest") > F.size("header"), "ragged")
             .otherwise("loaded")
@@ -76,7 +107,6 @@ class PriceFiles:
         texts = (
             join_lookup(self._lines, self._files.where("status = 'loaded'"), "ticker")
             .where("line_id > header_id")
-            .withColumn("cells", F.split("line", ","))
             .selectExpr("line_id", "ticker", *(f"get(cells, {name}_at - 1) AS {name}" for name in HEADERS), *further)
         )
         parsers = {name: written_day if name == "date" else parse_number for name in HEADERS}

@@ -27,7 +27,7 @@ from marketmood.schemas import DOUBLE, LONG, RAW_NEWS, STRING, schema_of
 from marketmood.sources.csv_files import read_csv, read_csv_lines
 from marketmood.sources.files import exists, require_paths
 from marketmood.sources.json_files import read_scored_archive
-from marketmood.sources.price_files import FILE_SUFFIX, PriceFiles
+from marketmood.sources.price_files import PriceFiles, file_name
 from marketmood.sources.tables import has_table, read_table, write_table
 from marketmood.workspace import materialize
 
@@ -56,38 +56,39 @@ def _source_paths(spark: SparkSession, input_dir: str, *names: str) -> list[str]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``line_id``, ``file_name`` and ``line``. Ids follow each file's order even if it is split.
-
-    A file that the collection stage wrote under ``symbol=TICKER`` is named like that ticker's price file.
-    """
+    """Text files as ``line_id``, ``file_name`` and ``line``. Ids follow each file's order even if it is split."""
     require_paths(spark, path)
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS arrival", "value AS line"
     )
     numbered = number_rows(lines, ["file_path", "file_block_start", "arrival"]).rows
-    # Spark reports paths in URI form, where a plus sign stands for itself. A symbol was encoded twice before that.
-    address = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    folder, name = (F.split_part(address, F.lit("/"), F.lit(place)) for place in (-2, -1))
-    symbol = F.regexp_replace(folder, "^symbol=(__HIVE_DEFAULT_PARTITION__$)?", "")
-    ticker = F.url_decode(F.replace(symbol, F.lit("%25"), F.lit("%")))
-    file_name = F.when(folder.startswith("symbol="), F.concat(ticker, F.lit(FILE_SUFFIX))).otherwise(name)
-    return numbered.select(F.col("position").alias("line_id"), file_name.alias("file_name"), "line")
+    return numbered.select(F.col("position").alias("line_id"), file_name("file_path").alias("file_name"), "line")
+
+
+def read_numbered_csv(spark: SparkSession, paths: list[str], schema: StructType, id_name: str) -> DataFrame:
+    """The records of CSV inputs. Without a column ``id_name``, they get ids that rise within each input."""
+    parts = []
+    for place, path in enumerate(paths):
+        rows = read_csv(spark, path, schema, optional=[id_name], position="_position")
+        if id_name not in rows.columns:
+            rows = rows.withColumn(id_name, F.col("_position") * len(paths) + place)
+        parts.append(rows.select(schema.names))
+    return reduce(DataFrame.union, parts)
 
 
 def _read_records(
     spark: SparkSession, paths: list[str], schema: StructType, id_name: str, quarantine: str | None
 ) -> DataFrame:
-    """The records of CSV inputs, spread over all tasks however few the files are.
+    """The records of CSV inputs.
 
     Without a ``quarantine`` path, a record may span lines and a damaged one is an error. With one, each line is a
-    record, large files are split, and damaged lines are written there with their ``reason``.
+    record, and damaged lines are written there with their ``reason``.
     """
-    read = read_csv if quarantine is None else read_csv_lines
-    rows = reduce(DataFrame.unionByName, (read(spark, path, schema, optional=[id_name]) for path in paths))
+    if quarantine is None:
+        return read_numbered_csv(spark, paths, schema, id_name)
+    rows = reduce(DataFrame.unionByName, (read_csv_lines(spark, path, schema, optional=[id_name]) for path in paths))
     if id_name not in rows.columns:
         rows = materialize(rows.select(F.monotonically_increasing_id().alias(id_name), "*"))
-    if quarantine is None:
-        return rows.repartition(id_name)
     damaged = rows.where("damage IS NOT NULL").selectExpr(id_name, "line", "damage AS reason")
     if count := write_table(damaged, quarantine).count():
         logger.warning("Set %d damaged line(s) of %s aside in %s", count, ", ".join(paths), quarantine)
@@ -97,18 +98,20 @@ def _read_records(
 def read_price_files(spark: SparkSession, input_dir: str) -> PriceFiles:
     """The watched tickers' price files, from the table ``price_file_lines`` or else from the files themselves."""
     if has_table(spark, input_dir, "price_file_lines"):
-        lines = read_table(spark, input_dir, "price_file_lines")
-    else:
-        lines = read_lines(spark, *_source_paths(spark, input_dir, PRICE_FOLDER))
-    return PriceFiles(lines, read_table(spark, input_dir, "watchlist"))
+        return PriceFiles(*(read_table(spark, input_dir, name) for name in ("price_file_lines", "watchlist")))
+    return _read_price_folder(spark, input_dir)
+
+
+def _read_price_folder(spark: SparkSession, input_dir: str) -> PriceFiles:
+    [folder] = _source_paths(spark, input_dir, PRICE_FOLDER)
+    return PriceFiles.read(spark, folder, read_table(spark, input_dir, "watchlist"))
 
 
 def read_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Downloaded bars with a ``bar_id`` that rises with each newer version."""
     if has_table(spark, input_dir, "price_bars"):
         return read_table(spark, input_dir, "price_bars")
-    lines = read_lines(spark, *_source_paths(spark, input_dir, PRICE_FOLDER))
-    return PriceFiles(lines, read_table(spark, input_dir, "watchlist")).rows().withColumnRenamed("line_id", "bar_id")
+    return _read_price_folder(spark, input_dir).rows().withColumnRenamed("line_id", "bar_id")
 
 
 def read_feed(spark: SparkSession, input_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -31,6 +31,10 @@ class Layout:
     def report(self, name: str) -> str:
         return table_path(f"{self.root}/reports", name)
 
+    @property
+    def news_array(self) -> str:
+        return f"{self.root}/news.json"
+
     @property
     def scored_news(self) -> str:
         return f"{self.root}/scored_news"
@@ -51,6 +55,14 @@ class Layout:
     def forecasts(self) -> str:
         return f"{self.root}/forecasts"
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.root}/ledger"
+
+    @property
+    def archive(self) -> str:
+        return f"{self.root}/archive"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"

@@ -6,10 +6,11 @@ import random
 from datetime import date
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from marketmood.schemas import BARS, LONG, STRING, MissingColumnsError, schema_of
 from marketmood.sources import csv_files, json_files, raw_inputs
+from marketmood.sources.record_files import DamagedFileError
 from marketmood.sources.tables import read_table
 from tests import samples
 from tests.helpers import assert_same_rows
@@ -27,6 +28,7 @@ def awkward_rows():
 def test_csv_keeps_every_character(spark, table, tmp_path):
     csv_files.write_csv(table(awkward_rows(), TEXTS), str(tmp_path))
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path), TEXTS), awkward_rows())
+    assert_same_rows(csv_files.read_written_csv(spark, str(tmp_path), TEXTS), awkward_rows())
 
 
 def test_json_lines_keep_every_character(spark, table, tmp_path):
@@ -64,7 +66,7 @@ def test_a_json_file_that_lacks_a_field_is_named(spark, tmp_path, as_text):
 @pytest.mark.parametrize("damaged", ['1,"open,a\n2,"b",c', "1,a,b,extra", "1,short", "one,a,b"])
 def test_a_damaged_csv_record_is_an_error(spark, tmp_path, damaged):
     (tmp_path / "a.csv").write_text(f"id,first,last\n{damaged}\n3,c,d\n")
-    with pytest.raises(Py4JJavaError, match="a.csv"):
+    with pytest.raises(PySparkException, match="Record 1 of .*a.csv is damaged"):
         csv_files.read_csv(spark, str(tmp_path), TEXTS).collect()
 
 
@@ -86,7 +88,7 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path), schema_of(TEXTS, absent=STRING))
 
     (tmp_path / "b.csv").write_text("first,extra,id,last\na,e,2,z\n")
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(DamagedFileError, match="header"):
         csv_files.read_csv(spark, str(tmp_path), TEXTS).collect()
 
 
@@ -96,7 +98,7 @@ def test_rewriting_bars_drops_tickers_that_are_gone(spark, table, tmp_path, set_
     csv_files.write_bars_by_ticker(table(samples.bar_rows("A", [1.0]) + kept, BARS), str(tmp_path))
     csv_files.write_bars_by_ticker(table(kept, BARS), str(tmp_path))
     assert sorted(path.parent.name for path in tmp_path.glob("*/*.csv")) == ["symbol=007", "symbol=B.X"]
-    assert_same_rows(csv_files.read_bars_by_ticker(spark, str(tmp_path)), kept, tolerance=0)
+    assert_same_rows(csv_files.read_written_csv(spark, str(tmp_path), BARS), kept, tolerance=0)
 
 
 def test_line_ids_follow_the_file_even_if_it_is_split(spark, tmp_path, set_option):
