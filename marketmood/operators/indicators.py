@@ -40,18 +40,27 @@ def with_indicators(rows: DataFrame, *indicators: Indicator, resumed_from: str |
 
     result = rows.withColumns({**plain, _CHANGE: _price_change()})
     if smoothed:
-        moves = result.withColumns({_GAIN: _positive_part(F.col(_CHANGE)), _LOSS: _positive_part(-F.col(_CHANGE))})
-        sums = [needed for indicator in indicators for needed in indicator.needs]
-        result = with_decayed_sums(moves, sums, resumed_from).withColumns(smoothed)
+        moves = result.withColumns(price_moves(F.col(_CHANGE)))
+        result = with_decayed_sums(moves, decayed_sums_of(indicators), resumed_from).withColumns(smoothed)
     return result.select(*rows.columns, *names)
 
 
 def smoothing_state(indicators: Sequence[Indicator], name: str) -> Indicator:
     """All that the exponential averages among ``indicators`` remember of the past, as one array."""
-    sums = list(dict.fromkeys(needed for indicator in indicators for needed in indicator.needs))
+    sums = decayed_sums_of(indicators)
     return Indicator({name: F.array(*(item.column for item in sums))}, sums)
 
 
+def decayed_sums_of(indicators: Sequence[Indicator]) -> list[DecayedSum]:
+    """The distinct sums that the indicators are built from, in the order of their ``smoothing_state``."""
+    return list(dict.fromkeys(needed for indicator in indicators for needed in indicator.needs))
+
+
+def price_moves(change: Column) -> dict[str, Column]:
+    """What a change in close adds to a decayed sum, by the sum's source."""
+    return {_CHANGE: change, _GAIN: _positive_part(change), _LOSS: _positive_part(-change)}
+
+
 def _price_change() -> Column:
     return _zero_if_null(F.col("close") - earlier("close"))
 

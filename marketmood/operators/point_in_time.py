@@ -1,8 +1,9 @@
 """Each day's model inputs as they were known that evening, without later corrections, late bars or late news.
 
 A ticker's past only changes on the days when one of its bars arrives late. Between two such days, a *vintage*, its
-history merely grows, so the ordinary indicators over the vintage's bars are right for all of its days. Rows are
-first reduced to one per ticker, date and day of arrival, so the calendar bounds the work for any ticker.
+history merely grows, so the ordinary indicators are right for all of its days. They resume from a summary of the
+earlier blocks of the calendar (see :mod:`marketmood.operators.stretches`), so a late bar costs a few dozen rows however
+long the history is. Rows are first reduced to one per ticker, date and day of arrival.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmood.functions.dates import utc_day
-from marketmood.functions.windows import day_number, earlier
-from marketmood.operators.bars import is_usable_bar, newest_values, with_daily_return
+from marketmood.functions.windows import earlier, so_far
+from marketmood.operators.bars import is_usable_bar, newest_values
 from marketmood.operators.daily_sentiment import (
     MEASURES,
     NO_NEWS,
@@ -24,9 +25,12 @@ from marketmood.operators.daily_sentiment import (
 )
 from marketmood.operators.features import MODEL_INPUTS, price_indicators
 from marketmood.operators.indicators import Indicator, past_returns, with_indicators
+from marketmood.operators.stretches import summarize_editions, with_past
 from marketmood.schemas import BAR_VALUES, DAY_KEY
 from marketmood.workspace import materialize
 
+BLOCK_DAYS = 32
+
 
 def inputs_as_known(downloads: DataFrame, scored: DataFrame) -> DataFrame:
     """Ticker, date, ``known_bars`` and the model inputs, from the rows that had arrived by the end of that UTC day.
@@ -47,11 +51,11 @@ def inputs_as_known(downloads: DataFrame, scored: DataFrame) -> DataFrame:
     return with_volume_interactions(filled).select(*DAY_KEY, "known_bars", *MODEL_INPUTS)
 
 
-def _bars_by_vintage(downloads: DataFrame) -> DataFrame:
-    """The bars of each ticker's vintages. ``since`` is a vintage's first day."""
+def _versions(downloads: DataFrame) -> DataFrame:
+    """Each bar's values from the day on which they are ``known_from`` until they are ``replaced_on``."""
     known_from = F.greatest("date", utc_day(F.col("fetched_at"))).alias("known_from")
     arrivals = Window.partitionBy(*DAY_KEY).orderBy("known_from")
-    versions = materialize(
+    return (
         downloads.where(is_usable_bar())
         .groupBy(*DAY_KEY, known_from)
         .agg(F.max("bar_id").alias("bar_id"), *newest_values())
@@ -59,17 +63,57 @@ def _bars_by_vintage(downloads: DataFrame) -> DataFrame:
         .where("bar_id = newest")
         .withColumn("replaced_on", F.lead("known_from").over(arrivals))
     )
-    late_days = versions.where("known_from > date").selectExpr("ticker", "known_from AS since")
-    first_days = versions.groupBy("ticker").agg(F.min("date").alias("since"))
-    following = F.lead("since").over(Window.partitionBy("ticker").orderBy("since"))
-    vintages = late_days.union(first_days).distinct().withColumn("until", following)
-    valid = "(until IS NULL OR known_from < until) AND (replaced_on IS NULL OR replaced_on > since)"
-    return versions.join(vintages, "ticker").where(valid).select(*DAY_KEY, "since", *BAR_VALUES)
+
+
+def _known_on(day: str, versions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each row of ``blocks``, the bars of its block as known on its ``day``."""
+    is_valid = f"known_from <= {day} AND (replaced_on IS NULL OR replaced_on > {day})"
+    return versions.join(blocks, ["ticker", "block"]).where(is_valid)
+
+
+def _bars_by_vintage(downloads: DataFrame) -> DataFrame:
+    """For each vintage, named by its first ``day``: its own blocks' bars, led by what they need of the past.
+
+    That is the last rows with a return, the very last with the smoothing ``state``, and one row for the last close.
+    ``bars`` tells how many bars a row stands for.
+    """
+    versions = materialize(_versions(downloads).withColumn("block", F.floor(F.unix_date("date") / BLOCK_DAYS)))
+    [(first, last)] = versions.agg(F.min("block"), F.max("block")).fillna(0).collect()
+    closed_on = F.date_from_unix_date(((F.col("block") + 1) * BLOCK_DAYS).cast("int"))
+    versions = versions.withColumns({"closed_on": closed_on, "block": F.col("block") - first})
+    changes = versions.select("ticker", "block", F.greatest("known_from", "closed_on").alias("day")).distinct()
+    editions = summarize_editions(_known_on("day", versions, changes))
+
+    late_day = F.when(F.col("known_from") > F.col("date"), F.col("known_from"))
+    vintages = (
+        versions.withColumn("vintage", F.max(late_day).over(Window.partitionBy("ticker").orderBy("known_from")))
+        .where("known_from = date")
+        .groupBy("ticker", "vintage")
+        .agg(F.min("date").alias("day"), F.max("date").alias("last_day"), F.collect_set("block").alias("blocks"))
+    )
+    pasts = materialize(with_past(vintages.withColumn("block", F.array_min("blocks")), editions, last - first + 1))
+
+    own_blocks = pasts.select("ticker", "day", "last_day", F.explode("blocks").alias("block"))
+    own = _known_on("last_day", versions, own_blocks).selectExpr(*DAY_KEY, "day", *BAR_VALUES, "1L AS bars")
+    recent = pasts.selectExpr("ticker", "day", "past.sums", "posexplode(reverse(past.recent)) AS (age, row)")
+    eve = f"date_from_unix_date(int((block + {first}) * {BLOCK_DAYS} - 1)) AS date"
+    last_closes = pasts.selectExpr("ticker", "day", eve, "past.closing AS close", "past.bars")
+    lead_in = recent.selectExpr("ticker", "day", "row.*", "IF(age = 0, sums, NULL) AS state")
+    return own.unionByName(last_closes, allowMissingColumns=True).unionByName(lead_in, allowMissingColumns=True)
 
 
 def _price_inputs(bars: DataFrame) -> DataFrame:
     """Treat every vintage as a ticker of its own, and keep the feature rows of its own days."""
-    apart = bars.withColumn("ticker", F.struct("ticker", "since")).withColumn("known_bars", day_number().cast("long"))
+    is_own = F.col("open").isNotNull()
+    daily_return = F.when(is_own, F.try_divide("close", earlier("close")) - 1).otherwise(F.col("daily_return"))
+    returns = (
+        bars.withColumn("ticker", F.struct("ticker", "day"))
+        .withColumns({"known_bars": so_far(F.sum("bars")), "daily_return": daily_return})
+        .where("daily_return IS NOT NULL")
+    )
     lagged_dates = Indicator({"lagged_dates": F.array(*(earlier("date", lag) for lag in SENTIMENT_LAG_ROWS))})
-    rows = with_indicators(with_daily_return(apart), lagged_dates, past_returns(), *price_indicators())
-    return rows.where("date >= since").dropna(subset=["sma_50", "rsi"]).withColumn("ticker", F.col("ticker.ticker"))
+    wanted = [lagged_dates, past_returns(), *price_indicators()]
+    windowed = with_indicators(returns, *(indicator for indicator in wanted if not indicator.needs))
+    resumed = windowed.where(is_own | F.col("state").isNotNull()).withColumn("state", so_far(F.first("state")))
+    rows = with_indicators(resumed, *(indicator for indicator in wanted if indicator.needs), resumed_from="state")
+    return rows.where("date >= day").dropna(subset=["sma_50", "rsi"]).withColumn("ticker", F.col("ticker.ticker"))

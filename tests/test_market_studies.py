@@ -1,17 +1,21 @@
 """Backtests, reactions to news, faults in price histories and inputs as known at the time, on made-up rows."""
 
+import itertools
 import random
 from datetime import date, datetime, timezone
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from marketmood.functions.dates import publication_day, publication_instant
+from marketmood.operators import point_in_time
 from marketmood.operators.backtest import long_short_backtest
 from marketmood.operators.event_studies import with_price_reaction
 from marketmood.operators.features import MODEL_INPUTS
 from marketmood.operators.monitoring import price_faults
+from marketmood.operators.point_in_time import inputs_as_known
 from marketmood.plans import features
 from marketmood.plans.features_sql import FEATURE_TABLE_SQL
 from marketmood.plans.prices_sql import BARS_SQL
@@ -104,5 +108,41 @@ def test_each_day_equals_a_rebuild_from_what_had_arrived(spark, late_arrivals):
     assert_same_rows(result, expected)
 
 
+def troubled_downloads(days):
+    """One ticker with halts, runs of zero closes, and a bar that comes late or is corrected every few days."""
+    rng, rows = random.Random(days), []
+    for offset, close in enumerate(samples.random_walk(days)):
+        if not 120 <= offset % 400 < 200:
+            close = 0.0 if 250 <= offset % 400 < 300 or rng.random() < 0.03 else close
+            rows.append((offset, close, offset + rng.choice([0] * 20 + [rng.randrange(200)])))
+            rows += [(offset, rng.choice([0.0, 90.0, 110.0]), offset + rng.randrange(300))] * (rng.random() < 0.05)
+    in_order = enumerate(sorted(rows, key=lambda row: row[2]))
+    return [(number, "A", day(offset), *[close] * 5, moment(arrival)) for number, (offset, close, arrival) in in_order]
+
+
+def test_long_histories_equal_the_plain_recurrences_on_every_day(table):
+    downloads, known, expected = troubled_downloads(700), {}, []
+    for arrival, rows in itertools.groupby(downloads, lambda row: row[-1].date()):
+        known |= {row[2]: row[3] for row in rows}
+        closes = pd.Series(known).sort_index()
+        kept = closes[closes.shift().fillna(0) != 0]
+        if len(kept) >= 50 and kept.index[-1] == arrival:
+            fast, slow, longest = (kept.ewm(span=span, adjust=False).mean() for span in (12, 26, 50))
+            changes = kept.diff().fillna(0)
+            gains, moves = (part.ewm(alpha=1 / 14, adjust=False).mean() for part in (changes.clip(0), changes.abs()))
+            signal = (fast - slow).ewm(span=9, adjust=False).mean()
+            lines = kept.rolling(50).mean(), longest, 100 * gains / moves, signal
+            expected.append((arrival, len(closes), *(float(line.iloc[-1]) for line in lines)))
+    result = inputs_as_known(table(downloads, samples.SCHEMAS["price_bars"]), table([], samples.SCHEMAS["scored_news"]))
+    assert len(expected) > 300
+    assert_same_rows(result.select("date", "known_bars", "sma_50", "ema_50", "rsi", "macd_signal"), expected)
+
+
+def test_twice_the_history_takes_about_twice_the_rows(table):
+    histories = (table(troubled_downloads(days), samples.SCHEMAS["price_bars"]) for days in (4_000, 8_000))
+    shorter, longer = (point_in_time._bars_by_vintage(downloads).count() for downloads in histories)
+    assert longer < 2.3 * shorter and longer < 8 * 8_000
+
+
 def test_nothing_is_known_of_empty_tables(spark, empty_dir):
     assert features.point_in_time_features(spark, empty_dir).collect() == []
