@@ -66,11 +66,11 @@ class ReturnModel:
     def save(self, folder: str) -> None:
         """Write the forest and the scaler, which records the input order. They replace an earlier model at once."""
         with new_version(self.spark, folder) as version:
-            self.forest.save(self.spark, version)
+            self.forest.save(version)
             self.scaler.save(self.spark, table_path(version, "scaler"))
 
     def predict(self, rows: DataFrame, target: str = "predicted") -> DataFrame:
-        """Add the predicted return. This needs no shuffle."""
+        """Add the predicted return."""
         require_columns(rows.columns, self.scaler.names, "The rows to predict")
         return self.forest.predict(rows, self.scaler.vector(), target)
 

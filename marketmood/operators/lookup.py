@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
+from marketmood.schemas import quoted, schema_of
 from marketmood.workspace import materialize
 
 BROADCAST_SETTING = "spark.marketmood.broadcastBytes"
@@ -21,6 +22,7 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 HOT_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 100
+_SLOT_BYTES = 8
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -29,15 +31,27 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 
 def measure_bytes(table: DataFrame) -> int:
-    """The memory that a table of scalars and numeric arrays takes as a hash map; 0 only if it is empty."""
-    sizes = [f"{_ROW_OVERHEAD_BYTES}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length({field.name}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"coalesce(8L * array_size({field.name}), 0)")
-    [(total,)] = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
-    return total
+    """The memory that a table takes as a hash map; 0 only if it is empty."""
+    sizes = (_varying_bytes(table[quoted(field.name)], field.dataType) for field in table.schema)
+    [(total,)] = table.select(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("long")))).collect()
+    return total or 0
+
+
+def _varying_bytes(value: Column, kind: DataType) -> Column:
+    """The bytes of a value beyond the one slot that any value takes."""
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        size = sum((_SLOT_BYTES + _varying_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, MapType):
+        size = _varying_bytes(F.map_entries(value), ArrayType(schema_of(key=kind.keyType, value=kind.valueType)))
+    elif isinstance(kind, ArrayType):
+        size = _SLOT_BYTES * F.array_size(value).cast("long")
+        if not isinstance(kind.elementType, NumericType):
+            size = F.aggregate(value, size, lambda total, item: total + _varying_bytes(item, kind.elementType))
+    else:
+        return F.lit(0)
+    return F.coalesce(size, F.lit(0))
 
 
 def fits_in_broadcast(table: DataFrame, measured: int | None = None) -> bool:

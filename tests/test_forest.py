@@ -1,13 +1,15 @@
 """Pooled forests against MLlib fits of the same settings, and the per-ticker trees against brute force."""
 
+import weakref
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
-from marketmood.models.returns.forest import Forest, TrainingSet, as_features, fit_grove
-from marketmood.models.returns.pruning import with_pruned_predictions
+from marketmood.models.returns.forest import Forest, TrainingSet, as_features, groves_at_once
+from marketmood.models.returns.pruning import leaf_values, pruned_predictions, saved_nodes
 from marketmood.models.returns.trees import LEAF, MAX_DEPTH, ForestSettings, Sample, grow_subtrees
 from marketmood.models.returns.tuning import DEFAULT_GRID, FoldErrors, Tuning, groves_to_fit
 from tests.helpers import assert_same_rows, physical_plan
@@ -90,12 +92,14 @@ def test_the_seed_fixes_the_forest_whatever_the_layout_of_its_rows(training, uns
     assert predict(Forest.fit(second, replace(settings, seed=1)), unseen).collect() != expected
 
 
-def test_a_pruned_forest_predicts_like_one_that_stopped_growing_earlier(training, unseen):
+def test_a_pruned_forest_predicts_like_one_that_stopped_growing_earlier(spark, training, unseen, either_lookup):
     rows, largest = TrainingSet.of(training), ForestSettings(trees=6, max_depth=7, min_leaf=12)
     # Each root holds about 1,500 draws and splits them unevenly enough that no child reaches 1,400.
     variants = [largest, replace(largest, max_depth=3), replace(largest, min_split=1_400)]
     features = unseen.withColumn("_features", as_features(F.col("inputs")))
-    pruned = with_pruned_predictions(features, fit_grove(rows, largest), variants)
+    path = f"{Forest.fit(rows, largest).folder}/grove-0"
+    leaves = leaf_values(saved_nodes(spark, path), variants)
+    pruned = pruned_predictions(features, ["key", "target"], RandomForestRegressionModel.load(path), leaves, 3)
     for place, depth in enumerate((7, 3, 1)):
         grown = predict(Forest.fit(rows, replace(largest, max_depth=depth)), unseen)
         assert_same_rows(pruned.select("key", "target", F.col("_prediction")[place]), grown)
@@ -104,7 +108,7 @@ def test_a_pruned_forest_predicts_like_one_that_stopped_growing_earlier(training
 
 def test_a_planted_signal_is_recovered(training, unseen):
     forest = Forest.fit(TrainingSet.of(training), ForestSettings(trees=30, max_depth=6))
-    assert [grove.getNumTrees for grove in forest.groves] == [25, 5]
+    assert [grove.getNumTrees for _, grove in sorted(forest.resident.items())] == [25, 5]
     assert "Python" not in physical_plan(predict(forest, unseen))
     assert predict(forest, unseen).agg(F.expr("avg(pow(target - predicted, 2)) / var_pop(target)")).first()[0] < 0.13
     smooth, stepped, constant, noise = forest.importances()
@@ -112,6 +116,40 @@ def test_a_planted_signal_is_recovered(training, unseen):
     assert smooth + stepped + noise == pytest.approx(1)
 
 
+def test_a_forest_beyond_the_budget_is_applied_one_grove_at_a_time(
+    spark, training, unseen, tmp_path, set_broadcast_budget, monkeypatch
+):
+    rows, settings = TrainingSet.of(training), ForestSettings(trees=60, max_depth=4)
+    expected = predict(Forest.fit(rows, settings), unseen).collect()
+    set_broadcast_budget(0)
+    fitted = Forest.fit(rows, settings)
+    fitted.save(str(tmp_path))
+
+    alive, held, load = weakref.WeakSet(), [], RandomForestRegressionModel.load
+
+    def counted_load(path):
+        alive.add(grove := load(path))
+        held.append(len(alive))
+        return grove
+
+    monkeypatch.setattr(RandomForestRegressionModel, "load", counted_load)
+    assert_same_rows(predict(Forest.load(spark, str(tmp_path)), unseen), expected, tolerance=0)
+    assert held == [1, 1, 1] and not fitted.resident
+
+
+def test_groves_that_could_fill_the_memory_are_fitted_one_by_one(training):
+    huge = TrainingSet(training, 10**9, 0.0, 1.0)
+    assert [groves_at_once(huge, ForestSettings(max_depth=depth)) for depth in (10, 20)] == [8, 1]
+
+
+def test_importances_count_only_the_splits_that_predictions_use(training):
+    rows, largest = TrainingSet.of(training), ForestSettings(trees=6, max_depth=7, min_leaf=12)
+    whole, stumps = (Forest.fit(rows, replace(largest, max_depth=depth)) for depth in (7, 1))
+    assert whole.importances() == pytest.approx(whole.resident[0].featureImportances.toArray())
+    pruned = Forest.fit(rows, replace(largest, min_split=1_400)).importances()
+    assert pruned == pytest.approx(stumps.resident[0].featureImportances.toArray()) != whole.importances()
+
+
 def test_a_single_training_row_is_predicted_everywhere(table, unseen):
     forest = Forest.fit(TrainingSet.of(table([(1, [0.0] * WIDTH, 0.1)], EXAMPLES)), ForestSettings())
     assert predict(forest, unseen).select("predicted").distinct().collect() == [(0.1,)]

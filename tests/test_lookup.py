@@ -30,6 +30,8 @@ def test_size_is_measured_in_bytes_not_rows(table, set_broadcast_budget):
     assert lookup.fits_in_broadcast(table([("short",)] * 50, "token string"))
     assert not lookup.fits_in_broadcast(table([("long" * 3_000,)], "token string"))
     assert not lookup.fits_in_broadcast(table([([0.0] * 2_000,)], "embedding array<float>"))
+    assert not lookup.fits_in_broadcast(table([(["long" * 3_000, None],), (None,)], "`a.b` array<string>"))
+    assert not lookup.fits_in_broadcast(table([({"key": (b"long" * 3_000,)},)], "a map<string, struct<b: binary>>"))
 
 
 def test_an_empty_watchlist_keeps_every_article(table):

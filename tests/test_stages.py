@@ -126,6 +126,8 @@ def test_each_price_file_carries_its_own_extra_columns(spark, table, empty_dir,
     assert_same_rows(cells, [("A", "Note", " new "), ("A", "note", "lower"), ("A", "a.b", None), ("B", "ticker", None)])
     header = next(tmp_path.glob("*.csv")).read_text().splitlines()[0]
     assert header.endswith(",daily_return,Note,a.b,note_,ticker_")
+    with pytest.raises(ValueError, match="over 3 different columns"):
+        combine_with_extras(prices, load_daily_sentiment(spark, empty_dir), str(tmp_path), max_extras=3)
 
 
 def test_a_rerun_without_rows_displaces_the_earlier_output(spark, odd_dir, tmp_path):
@@ -195,7 +197,7 @@ def test_the_same_day_stage_explains_held_out_returns(spark, data_dir, tmp_path,
     assert result.residual.abs().mean() == pytest.approx(reports["holdout_metrics"].nlargest(1, "n").mae.item())
 
 
-def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_path):
+def test_the_next_day_stage_keeps_the_holdout_out_of_tuning_and_no_stale_output(spark, odd_dir, tmp_path):
     layout = Layout(str(tmp_path))
     examples = features.next_day_examples(spark, odd_dir)
     protocol = replace(NEXT_DAY, grid=SMALL_GRID)
@@ -207,6 +209,11 @@ def test_the_next_day_stage_keeps_the_holdout_out_of_tuning(spark, odd_dir, tmp_
     assert_same_rows(reloaded.select("ticker", "date", "target", "predicted"), result.drop("residual"))
     assert "future_return" in set(read_reports(spark, tmp_path)["correlation_matrix"].col_a)
 
+    run_forecast_stage(features.build_feature_table(spark, odd_dir).limit(3), layout, protocol)
+    assert [len(report) for report in read_reports(spark, tmp_path).values()] == [0] * 8
+    with pytest.raises(FileNotFoundError, match="No return model"):
+        ReturnModel.load(spark, layout.return_model)
+
 
 def test_collecting_nothing_does_not_count_as_finished(spark, tmp_path):
     run = runner.Run(spark, str(tmp_path / "mistyped"), Layout(str(tmp_path)), CollectionSettings(date(2025, 1, 6)))
