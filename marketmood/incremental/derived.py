@@ -34,8 +34,8 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._history = PriceHistory(spark, path)
-        self._sentiment = SentimentStore(spark, f"{path}/sentiment")
-        self.table = KeyedTable(spark, f"{path}/features", self.SCHEMA, DAY_KEY)
+        self._sentiment = SentimentStore(spark, f"{path}/sentiment", by_quarter=True)
+        self.table = KeyedTable(spark, f"{path}/features", self.SCHEMA, DAY_KEY, by_quarter=True)
 
     def refresh(self, downloads: DataFrame, scored: DataFrame, load: int) -> None:
         """Take in newly arrived bars and scored articles, inserting, revising and removing feature rows."""
@@ -83,7 +83,7 @@ class RollingForecastStore:
         self._model = model
         self._daily = daily
         self._start = start
-        self.table = KeyedTable(spark, f"{path}/forecasts", self.SCHEMA, DAY_KEY)
+        self.table = KeyedTable(spark, f"{path}/forecasts", self.SCHEMA, DAY_KEY, by_quarter=True)
 
     def refresh(self, downloads: DataFrame, load: int) -> None:
         """Take in newly arrived bars, inserting, revising and removing forecasts."""

@@ -2,20 +2,21 @@
 
 Exponential averages depend on a ticker's whole past. So every few weeks a *waypoint* records their state, as it was
 far enough back for the longest moving average. New bars, late bars and corrections alike are then worked in from
-the last waypoint before them, and the cost of a daily load does not grow with the length of the histories.
+the last waypoint before them, and a daily load reads only the last quarters, however long the histories are.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from marketmood.functions.windows import day_number, earlier
+from marketmood.functions.windows import day_number, earlier, later
 from marketmood.incremental.inputs import BarStore
-from marketmood.incremental.table import KeyedTable
+from marketmood.incremental.table import KeyedTable, on_or_after
 from marketmood.operators.bars import is_usable_bar, with_daily_return
 from marketmood.operators.features import WARM_UP_ROWS, price_indicators
 from marketmood.operators.indicators import Indicator, past_returns, smoothing_state, with_indicators
@@ -24,46 +25,68 @@ from marketmood.schemas import BARS, DATE, DAY, DAY_KEY, DOUBLE, LONG, schema_of
 from marketmood.workspace import materialize
 
 WAYPOINT_ROWS = 25
+# This many tickers may reach far back, by a late correction, without making a scan read that far back for all.
+STRAGGLERS = 500
 
-# To go on after ``date``, start at ``first_bar``; the next row then has ``rows_before`` others and this ``state``.
+# For a change after the previous waypoint's ``date`` and up to this one's, start at ``first_bar``; the next row then
+# has ``rows_before`` others and this ``state``. A ticker's first waypoint has no state and its last the greatest date.
 _WAYPOINT = schema_of(DAY, first_bar=DATE, rows_before=LONG, state=ArrayType(DOUBLE))
 
 
-class Changes:
-    """The tickers with new input, each with the earliest date affected and the last waypoint before that."""
+class Reach:
+    """A filter for the rows of some tickers, each from its own ``start`` on, that a scan can use for pruning."""
+
+    def __init__(self, starts: DataFrame) -> None:
+        self.starts = starts.toDF("ticker", "start")
+        self._bytes = measure_bytes(self.starts)
+        self._earliest = self.starts.orderBy("start").take(STRAGGLERS + 1)
 
-    def __init__(self, waypoints: DataFrame, *new_rows: DataFrame) -> None:
-        days = reduce(DataFrame.unionByName, (rows.select(*DAY_KEY) for rows in new_rows))
-        tickers = days.dropna().groupBy("ticker").agg(F.min("date").alias("since"))
-        usable = F.when(F.col("date") < F.col("since"), F.col("date"))
-        latest = (F.max_by(name, usable).alias(name) for name in _WAYPOINT.names if name not in DAY_KEY)
-        self.tickers = materialize(tickers.join(waypoints, "ticker", "left").groupBy("ticker", "since").agg(*latest))
-        self._bytes = measure_bytes(self.tickers)
+    @classmethod
+    def of(cls, *tables: DataFrame) -> Reach:
+        """From each ticker's earliest date in any of the tables."""
+        days = reduce(DataFrame.unionByName, (rows.select(*DAY_KEY) for rows in tables))
+        return cls(materialize(days.dropna().groupBy("ticker").agg(F.min("date"))))
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        if not self._earliest:
+            return rows.limit(0)
+        first, common = self._earliest[0].start, self._earliest[-1].start
+        stragglers = [ticker for ticker, start in self._earliest if start < common]
+        bounded = rows.where(on_or_after(rows, common) | on_or_after(rows, first) & F.col("ticker").isin(stragglers))
+        return self.with_start(bounded).where("date >= start").drop("start")
 
     def with_start(self, rows: DataFrame) -> DataFrame:
-        """The changed tickers' rows, with ``since`` and the columns of their waypoint."""
-        return join_lookup(rows, self.tickers, "ticker", measured=self._bytes)
+        """All rows of these tickers, with their ``start``."""
+        return join_lookup(rows, self.starts, "ticker", measured=self._bytes)
 
-    def needed(self, rows: DataFrame) -> DataFrame:
-        """The rows that recomputing has to read."""
-        return self._from(rows, "first_bar")
 
-    def affected(self, rows: DataFrame) -> DataFrame:
-        """A change only reaches forward in time, so a ticker's earlier rows stay as they are."""
-        return self._from(rows, "since")
+class Changes:
+    """The ``tickers`` with new input, each with the waypoint that serves its earliest change.
 
-    def _from(self, rows: DataFrame, start: str) -> DataFrame:
-        starts = self.tickers.select("ticker", F.col(start).alias("_start"))
-        marked = join_lookup(rows, starts, "ticker", measured=self._bytes)
-        return marked.where("_start IS NULL OR date >= _start").drop("_start")
+    A change only reaches forward in time, so just the ``affected`` rows can differ. Recomputing them has to read
+    the ``needed`` ones.
+    """
+
+    def __init__(self, waypoints: KeyedTable, *new_rows: DataFrame) -> None:
+        self.affected = Reach.of(*new_rows)
+        self.outdated_waypoints = materialize(waypoints.read(self.affected))
+        firsts = (F.min_by(name, "date").alias(name) for name in _WAYPOINT.names if name not in DAY_KEY)
+        served = self.affected.starts.join(self.outdated_waypoints.groupBy("ticker").agg(*firsts), "ticker", "left")
+        start = "least(first_bar, start) AS first_bar", "coalesce(rows_before, 0) AS rows_before", "state"
+        self.tickers = materialize(served.selectExpr("ticker", *start))
+        self.needed = Reach(self.tickers.select("ticker", "first_bar"))
+
+    def with_start(self, rows: DataFrame) -> DataFrame:
+        """The changed tickers' rows, with the columns of their waypoint."""
+        return join_lookup(rows, self.tickers, "ticker")
 
 
 class PriceHistory:
     """The bars and their waypoints."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._bars = BarStore(spark, f"{path}/bars")
-        self._waypoints = KeyedTable(spark, f"{path}/waypoints", _WAYPOINT, DAY_KEY)
+        self._bars = BarStore(spark, f"{path}/bars", by_quarter=True)
+        self._waypoints = KeyedTable(spark, f"{path}/waypoints", _WAYPOINT, DAY_KEY, by_quarter=True)
 
     def take_in(self, downloads: DataFrame, load: int, *other_input: DataFrame) -> tuple[Changes, DataFrame]:
         """Merge a download, and recompute returns and price indicators wherever it or ``other_input`` reaches.
@@ -72,17 +95,19 @@ class PriceHistory:
         before them are there for lags. Handing in a load again gives the same.
         """
         self._bars.add(downloads, load)
-        changes = Changes(self._waypoints.read(), downloads.where(is_usable_bar()), *other_input)
+        changes = Changes(self._waypoints, downloads.where(is_usable_bar()), *other_input)
         bars = changes.with_start(self._bars.table.read(changes.needed).select(BARS.names))
         returns = with_daily_return(bars.withColumn("previous_date", earlier("date")))
 
         wanted = [past_returns(), *price_indicators()]
-        place = Indicator({"n_rows": day_number() + F.coalesce("rows_before", F.lit(0))})
+        place = Indicator({"n_rows": day_number() + F.col("rows_before")})
         rows = with_indicators(returns, *wanted, place, smoothing_state(wanted, "sums"), resumed_from="state")
-        rows = materialize(rows.drop("since", "first_bar", "rows_before", "state"))
+        rows = materialize(rows.drop("first_bar", "rows_before", "state"))
 
         start = F.expr("struct(previous_date AS first_bar, n_rows - 1 AS rows_before, sums AS state)")
         marked = rows.select(*DAY_KEY, "n_rows", earlier(start, WARM_UP_ROWS - 1).alias("start"))
         waypoints = marked.where(f"n_rows % {WAYPOINT_ROWS} = 0 AND start IS NOT NULL").select(*DAY_KEY, "start.*")
-        self._waypoints.revise(self._waypoints.read(changes.affected), changes.affected(waypoints), load)
+        in_force = changes.affected(waypoints).unionByName(changes.tickers, allowMissingColumns=True)
+        serves_until = F.coalesce(later("date"), F.lit(date.max))
+        self._waypoints.revise(changes.outdated_waypoints, in_force.withColumn("date", serves_until), load)
         return changes, rows

@@ -19,8 +19,8 @@ class BarStore:
 
     SCHEMA = schema_of(DAY, bar_id=LONG, **dict.fromkeys(BAR_VALUES, DOUBLE), first_load=INT, winning_load=INT)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, self._keep_newest)
+    def __init__(self, spark: SparkSession, path: str, by_quarter: bool = False) -> None:
+        self.table = StoredTable(spark, path, self.SCHEMA, self._keep_newest, by_quarter)
 
     def add(self, downloads: DataFrame, load: int) -> None:
         """Merge one download. A row only replaces a stored one with a lower ``bar_id``."""
@@ -41,8 +41,8 @@ class SentimentStore:
 
     SCHEMA = schema_of(DAY, TOTALS_SCHEMA, first_load=INT, last_load=INT)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, self._add_up)
+    def __init__(self, spark: SparkSession, path: str, by_quarter: bool = False) -> None:
+        self.table = StoredTable(spark, path, self.SCHEMA, self._add_up, by_quarter)
 
     def add(self, scored: DataFrame, load: int) -> None:
         """Merge one load of scored articles. A load that is replayed under its number counts once."""

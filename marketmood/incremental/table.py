@@ -3,9 +3,12 @@
 A load's rows are written to a new folder, and a small commit note then says which folders make up the table and
 which loads have been applied. Rows of one key are reconciled when the table is read::
 
-    <path>/data/<unique name>/*.parquet
+    <path>/data/part=<unique name>/*.parquet
     <path>/commits/0000000003.json
 
+A table that is kept ``by_quarter`` has a subfolder per quarter of its dates, with rows in ticker order. Spark then
+skips the earlier quarters when rows are picked by :func:`on_or_after`.
+
 Every few loads are compacted into one folder, every few of those again, and so on. So the number of folders, and
 the number of times that a row is rewritten, grow only with the logarithm of the number of loads.
 
@@ -17,13 +20,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from marketmood.schemas import LONG, schema_of
+from marketmood.schemas import DAY_KEY, INT, LONG, STRING, schema_of
 from marketmood.sources.files import Journal, list_names
 from marketmood.workspace import small_table
 
@@ -36,6 +40,17 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _quarter(day: Column) -> Column:
+    return F.year(day) * 10 + F.quarter(day)
+
+
+def on_or_after(rows: DataFrame, day: date) -> Column:
+    """A lower bound on ``date`` that also prunes folders, if the rows are those of a table that is kept by quarter."""
+    first = F.lit(day.isoformat()).cast("date")
+    bound = F.col("date") >= first
+    return bound & (F.col("quarter") >= _quarter(first)) if "quarter" in rows.columns else bound
+
+
 class _Snapshot(NamedTuple):
     """A commit. ``loads`` holds runs of ``[first, last]``, so that it stays short however long a stream runs."""
 
@@ -68,17 +83,25 @@ class StoredTable:
     all loads at once or to its own earlier results. Without it, rows simply add up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, reconcile: Transform = _unchanged) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        reconcile: Transform = _unchanged,
+        by_quarter: bool = False,
+    ) -> None:
         self.spark = spark
         self.path = path
         self._schema = schema
         self._reconcile = reconcile
+        self._by_quarter = by_quarter
         self._commits = Journal(spark, f"{path}/commits")
 
     def read(self, only: Transform = _unchanged) -> DataFrame:
         """The table as of its last commit. ``only`` may pick rows by their keys, so that no others are reconciled."""
         folders = self._snapshot().folders
-        rows = only(self._read(folders))
+        rows = self._read(folders, only)
         return self._reconcile(rows).to(self._schema) if len(folders) > 1 else rows
 
     def has_applied(self, load: int) -> bool:
@@ -93,8 +116,11 @@ class StoredTable:
         rows, kept = rows.to(self._schema), before.folders_to_keep()
         if before.folders[kept:]:
             rows = self._reconcile(self._read(before.folders[kept:]).unionByName(rows)).to(self._schema)
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        folder, writer = f"part={uuid.uuid4().hex}", rows.write
+        if self._by_quarter:
+            quarters = rows.withColumn("quarter", _quarter(F.col("date"))).hint("rebalance", "quarter")
+            writer = quarters.sortWithinPartitions("quarter", *DAY_KEY).write.partitionBy("quarter")
+        writer.parquet(f"{self.path}/data/{folder}")
         self._commit(before, [*before.folders[:kept], folder], load)
 
     def obsolete_folders(self) -> list[str]:
@@ -103,10 +129,13 @@ class StoredTable:
         names = list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str], only: Transform = _unchanged) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        reader = self.spark.read.schema(self._schema)
+        if self._by_quarter:
+            reader.schema(schema_of(self._schema, part=STRING, quarter=INT)).option("basePath", f"{self.path}/data")
+        return only(reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))).select(self._schema.names)
 
     def _snapshot(self) -> _Snapshot:
         version, note = self._commits.latest()
@@ -119,8 +148,11 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table in which the latest load to mention a key decides its row, or that it has none."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, schema_of(schema, _version=LONG, _present=BooleanType()), self._keep_latest)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], by_quarter: bool = False
+    ) -> None:
+        versioned = schema_of(schema, _version=LONG, _present=BooleanType())
+        super().__init__(spark, path, versioned, self._keep_latest, by_quarter)
         self._keys, self._columns = list(keys), schema.names
 
     def read(self, only: Transform = _unchanged) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketmood.incremental.derived import FeatureStore, IndicatorStore
-from marketmood.incremental.history import PriceHistory
+from marketmood.incremental.history import PriceHistory, Reach
 from marketmood.incremental.inputs import BarStore, ScoredArticleStore, SentimentStore
 from marketmood.incremental.table import KeyedTable, StoredTable
 from marketmood.models.sentiment.scoring import NewsScorer
@@ -19,7 +19,7 @@ from marketmood.operators.features import feature_table, price_indicators
 from marketmood.operators.indicators import with_indicators
 from marketmood.schemas import DAY, DAY_KEY, INPUT_TABLES, LONG, RAW_BARS, schema_of
 from marketmood.sources.tables import read_table
-from tests.helpers import Stopped, assert_same_rows, stop_once
+from tests.helpers import Stopped, assert_same_rows, physical_plan, stop_once
 from tests.samples import NAN, bar_rows, day, random_walk
 
 VALUES = schema_of(DAY, value=LONG)
@@ -79,6 +79,38 @@ def test_a_day_with_late_rows_costs_about_its_own_size(spark, table, tmp_path):
     assert [rows_on_disk(tmp_path / part) - before[part] for part in parts] == [11, 1, 10 + 3 + 4]
 
 
+def test_a_one_day_load_reads_only_the_last_quarters(spark, table, tmp_path):
+    days = 1_500
+    bars = [row for number in range(4) for row in bar_rows(f"T{number}", random_walk(days + 1, number))]
+    bars.append(bar_rows("LISTED_TODAY", [1.0] * (days + 1))[-1])
+    downloads = table([(number, *row) for number, row in enumerate(bars)], RAW_BARS)
+    news = table([(day(offset), "T1", "text", "positive", 0.1, 0.2, 0.7) for offset in range(days + 1)], SCORED)
+    store, is_today = FeatureStore(spark, str(tmp_path)), F.col("date") == day(days)
+    store.refresh(downloads.where(~is_today), news.where(~is_today), 1)
+
+    # Earlier quarters are made unreadable, so the load cannot have read more rows than are left.
+    needed_from = day(days - 80)
+    first_quarter = f"quarter={needed_from.year}{(needed_from.month + 2) // 3}"
+    old = {path: path.read_bytes() for path in tmp_path.rglob("part-*.parquet") if path.parent.name < first_quarter}
+    assert rows_on_disk(tmp_path) - sum(pq.read_metadata(path).num_rows for path in old) < rows_on_disk(tmp_path) / 10
+    for path in old:
+        path.write_bytes(b"unreadable")
+    store.refresh(downloads.where(is_today), news.where(is_today), 2)
+    for path, content in old.items():
+        path.write_bytes(content)
+    assert_same_rows(store.features(2).drop("is_new"), feature_table(clean_bars(downloads), summarize_days(news)))
+
+
+def test_one_late_correction_does_not_unbound_the_scan_of_other_tickers(spark, table, tmp_path, set_option):
+    set_option("spark.sql.maxMetadataStringLength", 1_000)
+    stored = KeyedTable(spark, str(tmp_path), VALUES, DAY_KEY, by_quarter=True)
+    stored.upsert(table([(ticker, day(offset), 0) for ticker in "ABC" for offset in range(0, 900, 100)], VALUES))
+    rows = stored.read(Reach.of(table([("A", day(200)), ("B", day(800))], DAY)))
+    assert_same_rows(rows.groupBy("ticker").count(), [("A", 7), ("B", 1)])
+    bound = f"Or(GreaterThanOrEqual(date,{day(800)}),And(GreaterThanOrEqual(date,{day(200)}),EqualTo(ticker,A)))"
+    assert bound in physical_plan(rows)
+
+
 def test_a_failed_merge_leaves_the_last_table_readable(stored, table, monkeypatch):
     before = stored.read().collect()
     change = table([("A", day(0), 9)], VALUES)
@@ -177,6 +209,7 @@ def test_a_refresh_inserts_revises_and_removes_feature_rows(spark, table, tmp_pa
 def test_indicators_resume_shortly_before_each_change(spark, table, tmp_path):
     closes = random_walk(601)
     loads = [bar_rows("A", closes)[:600], bar_rows("A", [0.0] * 401)[400:], bar_rows("A", closes)[600:]]
+    loads += [[("A", day(-400), *[7.0] * 5)], bar_rows("A", [9.0] * 4)[3:]]
     history, known, sizes = PriceHistory(spark, str(tmp_path)), [], []
     for load, rows in enumerate(loads):
         arrived = [(len(known) + number, *row) for number, row in enumerate(rows)]
