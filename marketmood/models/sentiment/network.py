@@ -29,6 +29,7 @@ class TrainingSettings:
 
     Each shard of about ``shard_texts`` texts is trained at ``learning_rate`` for an epoch before all are averaged.
     A larger corpus only has more shards. Larger shards shuffle fewer copies of the weights but drift further apart.
+    At most ``fan_in`` copies are averaged at a time, which bounds a task's memory and changes only rounding.
     """
 
     embedding_width: int = 100
@@ -39,8 +40,13 @@ class TrainingSettings:
     batch_size: int = 32
     learning_rate: float = 0.02
     shard_texts: int = 3_000
+    fan_in: int = 32
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("Averaging needs a fan_in of at least 2.")
+
 
 class Weights(NamedTuple):
     """One row per word or unit. A unit's row holds its input weights followed by its bias."""

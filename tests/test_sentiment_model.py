@@ -2,15 +2,16 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from marketmood.models.sentiment import network
+from marketmood.models.sentiment import network, training
 from marketmood.models.sentiment.model import SentimentModel
-from marketmood.models.sentiment.shard_tasks import average_copies, train_shard
+from marketmood.models.sentiment.shard_tasks import average_copies, train_team
 from marketmood.models.sentiment.training import best_epoch, should_stop, train_classifier
 from marketmood.operators.classification_reports import accuracy_and_loss
 from marketmood.operators.vectors import pack_rows, unpack_rows
@@ -18,7 +19,7 @@ from marketmood.plans import sentiment
 from marketmood.plans.inputs import load_corpus
 from marketmood.schemas import LABELS
 from marketmood.sources.files import list_names, published_version
-from tests.helpers import Stopped, assert_same_rows, physical_plan, stop_once
+from tests.helpers import Stopped, assert_same_rows, data_folder, physical_plan, stop_once
 
 CORPUS = "corpus string, text_id long, label string, processed_text string"
 
@@ -55,6 +56,27 @@ def test_the_recipe_learns_with_other_shard_sizes(spark, data_dir, shard_texts,
     assert run.history.where("is_best").first().val_accuracy > commonest + 0.1
 
 
+def test_the_recipe_learns_with_over_200_shards(spark):
+    settings = network.TrainingSettings(max_epochs=8, batch_size=4, shard_texts=100, fan_in=8)
+    run = train_classifier(load_corpus(spark, data_folder("sf0.1")), settings)
+    commonest = max(size for _, size in run.texts.groupBy("label").count().collect()) / run.texts.count()
+    assert run.texts.count() > 200 * settings.shard_texts
+    assert run.history.where("is_best").first().val_accuracy > commonest + 0.1
+
+
+def test_averaging_in_bounded_groups_equals_averaging_all_at_once(table, monkeypatch):
+    def bounded(copies):
+        averaged = average_copies(copies)
+        assert max(map(len, averaged["owners"].to_pylist())) <= 3
+        return averaged
+
+    corpus = table([("posts", i, LABELS[i % 3], f"everywhere cue{i % 3} own{i % 200}") for i in range(600)], CORPUS)
+    settings = network.TrainingSettings(max_epochs=2, shard_texts=15, fan_in=40)
+    expected = train_classifier(corpus, settings).history
+    monkeypatch.setattr(training, "average_copies", bounded)
+    assert_same_rows(train_classifier(corpus, replace(settings, fan_in=3)).history, expected, tolerance=1e-4)
+
+
 @pytest.mark.usefixtures("either_lookup")
 def test_scoring_matches_a_direct_computation(spark, table, odd_dir):
     model = SentimentModel.load(spark, odd_dir)
@@ -106,19 +128,18 @@ def test_the_best_epoch_is_restored_and_only_training_words_are_known(table):
 
 @pytest.mark.parametrize(("max_epochs", "kinds"), [(1, {"score"}), (2, {"score", "word", "hidden", "output"})])
 def test_the_pass_after_the_last_epoch_only_scores(max_epochs, kinds):
-    texts = pa.table(
-        {"text_shard": [0, 0], "key": [1, 2], "is_train": [True, False], "label": [0, 2], "tokens": [["down"], ["up"]]}
-    )
+    places = {"team": [0, 0], "shard": [0, 0], "key": [1, 2]}
+    texts = pa.table({**places, "is_train": [True, False], "label": [0, 2], "tokens": [["down"], ["up"]]})
     settings = network.TrainingSettings(max_epochs=max_epochs)
-    trained = train_shard(texts, pa.table({"kind": ["word"], "name": ["down"]}), settings, epoch=1)
-    assert set(train_shard(texts, trained, settings, epoch=2)["kind"].to_pylist()) == kinds
+    trained = train_team(texts, pa.table({"kind": ["word"], "name": ["down"]}), settings, epoch=1)
+    assert set(train_team(texts, trained, settings, epoch=2)["kind"].to_pylist()) == kinds
 
 
 def test_a_parameter_is_stored_once_as_the_weighted_mean_of_its_copies():
     vectors = pack_rows(np.array([[4, 0], [1, 1], [0, 8], [9, 9]], np.float32))
-    copies = {"shard": [2, 1, 0, 5], "kind": ["word"] * 4, "name": ["up", "down", "up", "up"], "weight": [3, 2, 1, 0]}
+    copies = {"owner": [2, 1, 0, 5], "kind": ["word"] * 4, "name": ["up", "down", "up", "up"], "weight": [3, 2, 1, 0]}
     averaged = average_copies(pa.table({**copies, "vector": vectors}))
-    assert averaged.select(["name", "shards"]).to_pydict() == {"name": ["down", "up"], "shards": [[1], [0, 2, 5]]}
+    assert averaged.select(["name", "owners"]).to_pydict() == {"name": ["down", "up"], "owners": [[1], [0, 2, 5]]}
     assert unpack_rows(averaged["vector"].combine_chunks(), np.float32).tolist() == [[1, 1], [3, 2]]
 
 
