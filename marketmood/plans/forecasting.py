@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmood.incremental.derived import LatestForecastStore
+from marketmood.incremental.ledger import ForecastLedger
 from marketmood.models.returns.evaluation import compare_inputs, hold_out, walk_forward
 from marketmood.models.returns.model import ReturnModel, rank_importances
 from marketmood.models.returns.per_ticker import forecast_each_ticker
 from marketmood.models.returns.tuning import tune_forest
+from marketmood.models.sentiment.scoring import NewsScorer
 from marketmood.operators.backtest import long_short_backtest
 from marketmood.operators.features import MODEL_INPUTS, training_examples
 from marketmood.operators.regression_reports import scorecard
@@ -18,6 +20,7 @@ from marketmood.operators.splits import line_up
 from marketmood.plans.features import build_feature_table, feature_matrix, next_day_examples
 from marketmood.plans.inputs import DEFAULT_AS_OF
 from marketmood.schemas import DAY_KEY
+from marketmood.sources.tables import read_table
 from marketmood.stages.collect import CollectionSettings
 from marketmood.stages.forecast import NEXT_DAY, SAME_DAY, run_forecast_stage
 from marketmood.stages.layout import Layout
@@ -118,3 +121,11 @@ def forecast_latest_bar(spark: SparkSession, data_dir: str, output_dir: str | No
         model.save(layout.return_model)
         store.add(model, features)
     return store.table.read()
+
+
+def keep_forecast_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime | None = None
+) -> DataFrame:
+    """One run of the recurring job: score new articles, issue forecasts and settle earlier ones. Returns the ledger."""
+    ledger = ForecastLedger(spark, Layout.at(spark, output_dir).ledger, NewsScorer.load(spark, data_dir))
+    return ledger.run(read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "news_feed"), cutoff)

@@ -93,3 +93,21 @@ LEFT JOIN ({_SCORED_HEADLINES}) AS headlines USING (news_id)
 LEFT JOIN ({SCORED_NEWS_SQL}) AS summaries USING (news_id)
 GROUP BY headline_label, summary_label
 """
+
+_ARCHIVE = "SELECT row_number() OVER () AS article, ticker, date, text, sentiment_label AS old_label FROM scored_news"
+_TONE = """
+    count(*) AS n, avg(list_position(['negative', 'neutral', 'positive'], sentiment_label) - 2) AS tone,
+    avg(sentiment_prob_positive) FILTER (isfinite(sentiment_prob_positive))
+        - avg(sentiment_prob_negative) FILTER (isfinite(sentiment_prob_negative)) AS spread
+"""
+RESCORING_CHANGES_SQL = f"""
+SELECT ticker, date, earlier.n AS n_before, coalesce(later.n, 0) AS n_after, coalesce(relabeled, 0) AS n_relabeled,
+       earlier.tone AS avg_sentiment_before, later.tone AS avg_sentiment_after,
+       earlier.spread AS spread_before, later.spread AS spread_after
+FROM (SELECT ticker, date, {_TONE} FROM scored_news GROUP BY ticker, date) AS earlier
+LEFT JOIN (
+    SELECT ticker, date, {_TONE}, count(*) FILTER (sentiment_label IS DISTINCT FROM old_label) AS relabeled
+    FROM ({scored_sql(cleaned_sql(_ARCHIVE, "article, ticker, date, old_label"))}) GROUP BY ticker, date
+) AS later USING (ticker, date)
+WHERE ticker IS NOT NULL AND date IS NOT NULL
+"""

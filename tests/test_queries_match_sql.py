@@ -53,6 +53,7 @@ QUERIES = {
     sentiment.sentiment_class_report: sentiment_sql.CLASS_REPORT_SQL,
     sentiment.sentiment_calibration: sentiment_sql.CALIBRATION_SQL,
     sentiment.headline_summary_agreement: sentiment_sql.HEADLINE_SUMMARY_AGREEMENT_SQL,
+    sentiment.rescore_news_archive: sentiment_sql.RESCORING_CHANGES_SQL,
     daily.daily_sentiment: daily_sql.DAILY_SENTIMENT_SQL,
     daily.daily_sentiment_from_feed: daily_sql.DAILY_SENTIMENT_FROM_FEED_SQL,
     daily.join_bars_sentiment: daily_sql.BARS_WITH_SENTIMENT_SQL,
