@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -19,18 +20,34 @@ ROW_KEY = ["row_hash", "row_check"]
 ROW_KEY_FIELDS = "row_hash long, row_check int"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.Lock()
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder, and let Spark free the shuffle files that led to them at once."""
+    """Checkpoint ``rows`` in the shared folder, and let Spark free the shuffle files that led to them at once.
+
+    Spark takes that wish from a session setting when a DataFrame is made, so the setting is on for that instant.
+    """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # Spark reads the setting when a DataFrame is made, so a new one is needed.
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+    with _setting_lock:
+        earlier = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            marked = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, earlier)
+    return materialize(marked)
+
+
+def write_binary_files(files: DataFrame, folder: str, ending: bytes) -> None:
+    """Write each row's ``content``, which must close with ``ending``, as a file of its own in a new folder.
+
+    Spark has no binary writer, but its text writer copies bytes and adds a separator: here, that ending. So the files
+    get Spark's commit protocol on any storage, at the price of names that end in ``.txt``.
+    """
+    lines = files.selectExpr(f"string(substr(content, 1, length(content) - {len(ending)}))")
+    separator = {"lineSep": ending.decode("latin-1"), "encoding": "ISO-8859-1"}
+    lines.write.options(**separator, maxRecordsPerFile=1, compression="none").text(folder)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

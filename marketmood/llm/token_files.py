@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketmood.llm.frames import broadcast_if_small, stored, text_slices
+from marketmood.llm.frames import broadcast_if_small, stored, text_slices, write_binary_files
 from marketmood.llm.seekable import SEEKABLE_MAGIC, TokenFile, TokenFileBuilder
 from marketmood.llm.token_ids import BatchEncoder
 from marketmood.sources.files import new_version, published_version
@@ -50,19 +50,17 @@ def write_token_files(
             for doc_id, start, end in zip(rows["doc_id"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
                 builder.add(doc_id, np.append(ids[start:end], end_id))
                 if builder.size >= file_bytes:
-                    yield _as_line(builder)
+                    yield pa.record_batch({"content": [builder.content()]})
                     builder = TokenFileBuilder(builder.number + 1, id_bytes)
         if builder.size:
-            yield _as_line(builder)
+            yield pa.record_batch({"content": [builder.content()]})
 
     # The last key lets the range sort spread even the copies of one row over several tasks.
     keyed = documents.selectExpr("bigint(doc_id) doc_id", "xxhash64(text) hash", "spark_partition_id() origin", "text")
     order = keyed.columns[:-1]
     in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    lines = in_order.mapInArrow(build_files, "line binary").selectExpr("string(line)")
     with new_version(documents.sparkSession, folder) as version:
-        ending = {"lineSep": SEEKABLE_MAGIC.decode("latin-1"), "encoding": "ISO-8859-1"}
-        lines.write.options(**ending, maxRecordsPerFile=1, compression="none").text(f"{version}/frames")
+        write_binary_files(in_order.mapInArrow(build_files, "content binary"), f"{version}/frames", SEEKABLE_MAGIC)
         _catalogue(documents.sparkSession, version).write.parquet(table_path(version, "catalogue"))
 
 
@@ -88,11 +86,6 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     return _contents(spark, paths).join(broadcast_if_small(requests), "file").mapInArrow(_unpack, _DOCUMENTS)
 
 
-def _as_line(builder: TokenFileBuilder) -> pa.RecordBatch:
-    """Spark has no binary writer, but its text writer copies bytes and adds a separator: here, the closing magic."""
-    return pa.record_batch({"line": [builder.content().removesuffix(SEEKABLE_MAGIC)]})
-
-
 def _contents(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.format("binaryFile").load(paths).selectExpr("_metadata.file_name AS file", "content")
 
