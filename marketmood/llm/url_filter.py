@@ -1,14 +1,15 @@
 """Judging URLs by a list of allow and block rules, held as a sorted array of 64-bit digests.
 
-The rules are hashed with xxHash, sorted and written to one Arrow file, which every executor fetches once and all
-its workers memory-map. A URL is expanded into the few rule strings that could fit it. Their digests are probed by
-vectorised binary search, and each hit is confirmed against the stored string, so a collision changes no verdict.
+Executors hash the rules with xxHash and write them, sorted, as one Arrow file per range of digests. Every executor
+fetches the files once to its disk and all its workers memory-map them, so a long list takes no heap. A URL is expanded
+into the few rule strings that could fit it. Their digests are probed by vectorised binary search, and each hit is
+confirmed against the stored string, so a collision changes no verdict.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,22 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.llm.frames import columns_besides, run_starts, stored, struct_of
-from marketmood.operators.lookup import fits_in_broadcast, join_each_token
-from marketmood.sources.files import write_bytes
-from marketmood.workspace import computed_once, shared_folder
+from marketmood.llm.frames import columns_besides, run_starts, stored, struct_of, write_binary_files
+from marketmood.workspace import computed_once, fresh_folder
 
+FILE_RULES = 1_000_000
+
+_ARROW_MAGIC = b"ARROW1"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", digest: Callable[[Column], Column] = F.xxhash64
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = "allow",
+    digest: Callable[[Column], Column] = F.xxhash64,
+    file_rules: int = FILE_RULES,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it and the ``verdict``.
 
@@ -37,7 +43,7 @@ def judge_urls(
 
     Hosts compare with A-Z lower-cased. A null URL, or one without ``://``, has an empty host and path. Rules without a
     host or verdict are ignored, and a null path fits every path. The new columns replace any of the same names.
-    A list beyond the broadcast budget is not shipped as a file but joined, with the same result.
+    No pages give no rows. One task sorts and writes about ``file_rules`` rules.
     """
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     listed = stored(
@@ -49,22 +55,18 @@ def judge_urls(
             F.max(F.length(path)).alias("path_length"),
         )
     )
-    [(labels, path_lengths)] = listed.agg(F.max("labels"), F.collect_set("path_length")).collect()
-    listed = listed.select("token", "verdict")
+    [(size, labels, path_lengths)] = listed.agg(F.count("*"), F.max("labels"), F.collect_set("path_length")).collect()
+    hashed = listed.select(digest(F.col("token")).alias("digest"), "token", "verdict")
+    files = _ship(hashed, math.ceil(size / file_rules)) if size else []
 
     url = F.coalesce("url", F.lit(""))
     page = F.struct(*columns_besides(pages, ("host", "path", "rule", "verdict"))).alias("page")
     parts = _lower(F.regexp_extract(url, _PARTS, 1)).alias("host"), F.regexp_extract(url, _PARTS, 2).alias("path")
     split = computed_once(pages.select(page, *parts))
     candidates = _candidates(labels or 1, path_lengths or [0])
-    if fits_in_broadcast(listed):
-        file_name = _ship(listed, digest)
-        probe = F.arrow_udf(lambda lists: _probe(file_name, lists), "token string, verdict string")
-        keyed = F.transform(candidates, lambda rule: F.struct(digest(rule).alias("digest"), rule.alias("token")))
-        found = computed_once(split.withColumn("keyed", keyed)).withColumn("found", probe.asNondeterministic()("keyed"))
-    else:
-        fitting = F.when(F.col("verdict").isNotNull(), F.struct("token", "verdict"))
-        found = join_each_token(split, candidates, listed, fitting, "found").withColumn("found", F.get("found", 0))
+    probe = F.arrow_udf(lambda lists: _probe(files, lists), "token string, verdict string")
+    keyed = F.transform(candidates, lambda rule: F.struct(digest(rule).alias("digest"), rule.alias("token")))
+    found = computed_once(split.withColumn("keyed", keyed)).withColumn("found", probe.asNondeterministic()("keyed"))
     verdict = F.coalesce("found.verdict", F.lit(default)).alias("verdict")
     return found.select("page.*", "host", "path", F.col("found.token").alias("rule"), verdict)
 
@@ -87,38 +89,48 @@ def _candidates(labels: int, path_lengths: list[int]) -> Column:
     return F.sort_array(every, asc=False)["rule"]
 
 
-def _ship(listed: DataFrame, digest: Callable[[Column], Column]) -> str:
-    """Write the sorted rules to the shared folder, have the executors fetch the file, and return its name."""
-    spark = listed.sparkSession
-    table = listed.withColumn("digest", digest(F.col("token"))).orderBy("digest").toArrow()
-    batch = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, batch.schema) as writer:
-        writer.write(batch)
-    name = f"url-rules-{uuid.uuid4().hex}.arrow"
-    spark.sparkContext.addFile(write_bytes(spark, f"{shared_folder(spark)}/{name}", content.getvalue().to_pybytes()))
-    return name
+def _ship(rules: DataFrame, ranges: int) -> list[str]:
+    """Write the sorted rules to the shared folder, have the executors fetch the files, and return their names."""
+
+    def as_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            content = pa.BufferOutputStream()
+            with pa.ipc.new_file(content, batches[0].schema) as writer:
+                writer.write(pa.concat_batches(batches))
+            yield pa.record_batch({"content": [content.getvalue().to_pybytes()]})
+
+    spark, in_order = rules.sparkSession, rules.repartitionByRange(ranges, "digest").sortWithinPartitions("digest")
+    folder = fresh_folder(spark, "url-rules")
+    write_binary_files(in_order.mapInArrow(as_file, "content binary"), folder, _ARROW_MAGIC)
+    addresses = spark.read.format("binaryFile").load(folder).inputFiles()
+    for address in addresses:
+        spark.sparkContext.addFile(address)
+    return [address.rpartition("/")[2] for address in addresses]
 
 
-def _probe(file_name: str, candidates: pa.Array) -> pa.Array:
+def _probe(file_names: list[str], candidates: pa.Array) -> pa.Array:
     """For each list of candidates, the first that is a rule."""
-    with pa.memory_map(SparkFiles.get(file_name)) as mapped:
-        rules = pa.ipc.open_file(mapped).get_batch(0)
-        keys = rules["digest"].to_numpy()
-        digests, strings = candidates.flatten().flatten()
-        digests = digests.to_numpy()
-        entries, confirmed = np.searchsorted(keys, digests), np.zeros(len(digests), bool)
-        trying = np.arange(len(digests))
-        # Colliding rules are neighbours, so a candidate walks on until its string or another digest comes.
-        while len(trying := trying[entries[trying] < len(keys)]):
-            trying = trying[keys[entries[trying]] == digests[trying]]
-            same = pc.equal(rules["token"].take(entries[trying]), strings.take(trying)).to_numpy(zero_copy_only=False)
-            confirmed[trying[same]] = True
-            trying = trying[~same]
-            entries[trying] += 1
-
-        owners = np.repeat(np.arange(len(candidates)), candidates.value_lengths())[confirmed]
-        best, firsts = np.full(len(candidates), -1), run_starts(owners)
-        best[owners[firsts]] = entries[confirmed][firsts]
-        chosen = pa.array(best, mask=best < 0)
-        return struct_of(token=rules["token"].take(chosen), verdict=rules["verdict"].take(chosen))
+    digests, strings = candidates.flatten().flatten()
+    order = np.argsort(digests := digests.to_numpy())
+    in_order, hits, verdicts = digests[order], [order[:0]], [strings[:0]]
+    for name in file_names:
+        with pa.memory_map(SparkFiles.get(name)) as mapped:
+            rules = pa.ipc.open_file(mapped).get_batch(0)
+            keys = rules["digest"].to_numpy()
+            trying = order[in_order.searchsorted(keys[0]) : in_order.searchsorted(keys[-1], side="right")]
+            entries = keys.searchsorted(digests[trying])
+            # Colliding rules are neighbours, so a candidate walks on until its string or another digest comes.
+            while (alike := (entries < len(keys)) & (keys.take(entries, mode="clip") == digests[trying])).any():
+                trying, entries = trying[alike], entries[alike]
+                same = pc.equal(rules["token"].take(entries), strings.take(trying)).to_numpy(zero_copy_only=False)
+                hits.append(trying[same])
+                verdicts.append(rules["verdict"].take(entries[same]))
+                trying, entries = trying[~same], entries[~same] + 1
+
+    hits = np.concatenate(hits)
+    best_first = np.argsort(hits)
+    owners = np.repeat(np.arange(len(candidates)), candidates.value_lengths())[hits[best_first]]
+    best, firsts = np.full(len(candidates), -1), run_starts(owners)
+    best[owners[firsts]] = best_first[firsts]
+    chosen = pa.array(best, mask=best < 0)
+    return struct_of(token=strings.take(hits).take(chosen), verdict=pa.concat_arrays(verdicts).take(chosen))

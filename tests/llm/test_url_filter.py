@@ -36,11 +36,19 @@ def pages(table):
     return table([(url,) for url in URLS], "url string")
 
 
-@pytest.mark.usefixtures("either_lookup")
 def test_verdicts_equal_trying_every_rule(table, pages):
     assert_same_rows(judge_urls(pages, table(RULES, RULES_SCHEMA)), [(url, *plain_verdict(url, RULES)) for url in URLS])
 
 
+def test_a_list_beyond_any_broadcast_is_probed_in_several_mapped_files(table, set_broadcast_budget):
+    set_broadcast_budget(0)
+    rules = [*RULES, *((f"site{number}.net", "/", "allow") for number in range(3_000))]
+    urls = [*URLS, *(f"http://www.site{number}.net/" for number in range(0, 4_000, 7))]
+    result = judge_urls(table(zip(urls), "url string"), table(rules, RULES_SCHEMA), file_rules=500)
+    assert_same_rows(result, [(url, *plain_verdict(url, rules)) for url in urls])
+    assert "Exchange" not in physical_plan(result) and "Join" not in physical_plan(result)
+
+
 def test_colliding_digests_change_nothing(table, pages):
     result = judge_urls(pages, table(RULES, RULES_SCHEMA), digest=lambda rule: F.xxhash64(rule) % 2)
     assert_same_rows(result, [(url, *plain_verdict(url, RULES)) for url in URLS])
