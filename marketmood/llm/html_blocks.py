@@ -1,15 +1,16 @@
-"""Cutting one page's markup into blocks of text, each with its share of links and the part of the page it is in."""
+"""Cutting one page's markup into blocks of text, each with its share of links and what the markup says about it."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from html.parser import HTMLParser
-from itertools import accumulate
 from typing import NamedTuple
 
-# Parts of a page. An element's zone is the highest among itself and its ancestors up to the main element, if any.
-PAGE, MAIN, ARTICLE, FURNITURE, UNSEEN = range(5)
+# Parts of a page. An element's zone is the highest among itself and its ancestors.
+PAGE, MAIN, ARTICLE, UNSEEN = range(4)
+# How strongly an element is marked as furniture: by a word in a longer name, by its name, or by its tag or role.
+UNMARKED, HINTED, NAMED, LANDMARK = range(4)
 
 # HTML elements, by what they do to the text.
 _BLOCK_TAGS = frozenset(
@@ -23,7 +24,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
 _SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
 
 # ARIA roles, and words of classes and ids, that mark what surrounds an article.
@@ -34,6 +35,11 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# Words that only tell a box's shape or place, so that "ad-slot-top" still names an advert.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form icons inner item items left links list "
+    "outer panel posts right section slot text thread top unit wrap wrapper".split()
+)
 # A class that starts like this tells the state of the layout, as in "has-sidebar", and not the element's purpose.
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -43,88 +49,87 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Block(NamedTuple):
     """A run of text between block-level tags, with single spaces.
 
-    ``box`` numbers the innermost layout element around it, in the order in which they open; 0 is the page itself.
+    ``heading`` is its level as a heading, or 0. ``box`` numbers the innermost layout element around it and ``mark``
+    the innermost one marked as furniture, each in the order in which they open; 0 is the page itself.
     """
 
     text: str
     link_density: float
     zone: int
-    is_heading: bool
+    heading: int
     box: int
+    mark: int
+
+
+class Mark(NamedTuple):
+    """An element that is marked as furniture, and the next such element around it."""
+
+    strength: int
+    parent: int
+
 
+class Page(NamedTuple):
+    """The visible, non-empty ``blocks`` in page order, the ``marks``, and the box around each box."""
 
-def split_blocks(html: str | None) -> list[Block]:
-    """The visible, non-empty blocks in page order. Unclosed and stray tags are tolerated."""
+    blocks: list[Block]
+    marks: list[Mark]
+    parents: list[int]
+
+
+def split_blocks(html: str | None) -> Page:
+    """Parse a page. Unclosed and stray tags are tolerated."""
     splitter = _Splitter()
     # The standard parser rejects unknown marked sections, which browsers read as comments.
     splitter.feed((html or "").replace("<![", "<! ["))
     splitter.close()
     splitter.end_block()
-    return _fence_story(splitter.blocks, splitter.headline, splitter.parents)
+    return splitter.page
 
 
-def _fence_story(blocks: list[Block], headline: Block | None, parents: list[int]) -> list[Block]:
-    """Where no article is declared, the smallest box with the headline and most of the plain text holds the story.
-
-    What lies beside that box, such as unmarked comments or sidebars, becomes furniture.
-    """
-    if headline is None or headline.zone == ARTICLE:
-        return blocks
-    sizes, ends = [0.0] * len(parents), list(range(1, len(parents) + 1))
-    for block in blocks:
-        if block.zone == headline.zone:
-            sizes[block.box] += len(block.text) * (1 - block.link_density)
-    for box in reversed(range(len(parents))):
-        ends[parents[box]] = max(ends[parents[box]], ends[box])
-    before, story = [0, *accumulate(sizes)], headline.box
-    while 2 * (before[ends[story]] - before[story]) < before[-1]:
-        story = parents[story]
-    inside = range(story, ends[story])
-    return [
-        block._replace(zone=FURNITURE) if block.zone == headline.zone and block.box not in inside else block
-        for block in blocks
-    ]
-
-
-def _zone_of(tag: str, attributes: dict[str, str | None], outer: int) -> int:
-    if tag in ("html", "body"):
-        return PAGE
+def _zone_of(tag: str, attributes: dict[str, str | None]) -> int:
     if tag in _UNSEEN_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
         return UNSEEN
-    words = set()
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
-        if _STATE_WORDS.isdisjoint(parts[:-1]):
-            words.update(parts)
-    if outer in (MAIN, ARTICLE) and (tag == "header" or words & _FURNITURE_WORDS == {"header"}):
-        return outer
     role = attributes.get("role")
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
-        return FURNITURE if tag in _BLOCK_TAGS else UNSEEN
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
         return ARTICLE
     return MAIN if "main" in (tag, role) else PAGE
 
 
+def _strength_of(tag: str, attributes: dict[str, str | None], outer_zone: int) -> int:
+    # The header of an article is part of it.
+    harmless = set() if outer_zone == PAGE else {"header"}
+    if tag in _FURNITURE_TAGS and tag not in harmless or attributes.get("role") in _FURNITURE_ROLES:
+        return LANDMARK
+    strength = NAMED if tag == "form" else UNMARKED
+    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in _LAYOUT_WORDS]
+        listed = _FURNITURE_WORDS.intersection(words) - harmless
+        if listed and _STATE_WORDS.isdisjoint(words[:-1]):
+            strength = max(strength, NAMED if words[-1] in listed else HINTED)
+    return strength
+
+
 class _Element(NamedTuple):
+    """An open element. ``block_mark`` is the mark of the nearest block-level element, itself included."""
+
     tag: str
-    zone: int
-    box: int
+    zone: int = PAGE
+    box: int = 0
+    mark: int = 0
+    block_mark: int = 0
+    in_link: bool = False
 
 
 class _Splitter(HTMLParser):
-    """Gathers the ``blocks``, the first plain ``<h1>`` as the ``headline``, and each box's parent."""
-
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self.headline: Block | None = None
-        self.parents = [0]
-        self._open = [_Element("", PAGE, 0)]
+        self.page = Page([], [Mark(UNMARKED, 0)], [0])
+        self._open = [_Element("")]
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked: list[str] = []
-        self._holder, self._heading, self._after_break = self._open[0], None, False
+        self._holders: list[_Element] = []
+        self._heading, self._after_break = 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -138,13 +143,7 @@ class _Splitter(HTMLParser):
         if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
         if tag not in _VOID_TAGS:
-            _, outer, box = self._open[-1]
-            if tag == "main" and outer == FURNITURE:
-                outer = PAGE
-            if tag in _BOX_TAGS:
-                self.parents.append(box)
-                box = len(self.parents) - 1
-            self._open.append(_Element(tag, max(outer, _zone_of(tag, dict(attrs), outer)), box))
+            self._open.append(self._element(tag, {} if tag in ("html", "body") else dict(attrs)))
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -153,25 +152,40 @@ class _Splitter(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].zone == UNSEEN:
+        holder = self._open[-1]
+        if holder.zone == UNSEEN:
             return
         self._parts.append(data)
         if not data.isspace():
-            self._holder, self._after_break = self._open[-1], False
-            self._heading = next(filter(self._depths.get, _HEADING_TAGS), None)
-            if self._depths["a"]:
+            self._holders.append(holder)
+            self._heading = next((level for level, tag in enumerate(_HEADING_TAGS, 1) if self._depths.get(tag)), 0)
+            self._after_break = False
+            if holder.in_link:
                 self._linked.append(data)
 
     def end_block(self) -> None:
         words = "".join(self._parts).split()
         if words:
-            text = " ".join(words)
-            linked = len("".join("".join(self._linked).split()))
-            _, zone, box = self._holder
-            self.blocks.append(Block(text, linked / (len(text) - len(words) + 1), zone, bool(self._heading), box))
-            if self.headline is None and self._heading == "h1" and zone < FURNITURE and not linked:
-                self.headline = self.blocks[-1]
-        self._parts, self._linked, self._after_break = [], [], False
+            text, last = " ".join(words), self._holders[-1]
+            link_density = len("".join("".join(self._linked).split())) / (len(text) - len(words) + 1)
+            # An inline element's mark counts only if the whole block is inside it.
+            mark = last.mark if all(holder.mark == last.mark for holder in self._holders) else last.block_mark
+            self.page.blocks.append(Block(text, link_density, last.zone, self._heading, last.box, mark))
+        self._parts, self._linked, self._holders, self._after_break = [], [], [], False
+
+    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        _, outer_zone, box, mark, block_mark, in_link = self._open[-1]
+        if tag in _BOX_TAGS:
+            self.page.parents.append(box)
+            box = len(self.page.parents) - 1
+        zone = _zone_of(tag, attributes)
+        if zone == MAIN:
+            mark = 0
+        elif strength := _strength_of(tag, attributes, outer_zone):
+            self.page.marks.append(Mark(strength, mark))
+            mark = len(self.page.marks) - 1
+        in_link = "href" in attributes if tag == "a" else in_link
+        return _Element(tag, max(outer_zone, zone), box, mark, mark if tag in _BLOCK_TAGS else block_mark, in_link)
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, if there is one, and all that is open inside it."""

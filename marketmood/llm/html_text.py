@@ -1,9 +1,10 @@
 """Extracting the main text of web pages with two passes of block rules (after Pomikálek 2011).
 
 The first pass labels each block from its own length, stop-word density and link density. The second lets the
-blocks that stayed undecided inherit from their nearest decided neighbours. What the markup names as furniture is
-always dropped, and a declared article or main element needs no stop words. It excludes the rest of the page only if
-it holds most of the good text. On pages without such marks, the nesting of their boxes counts as evidence.
+blocks that stayed undecided inherit from their nearest decided neighbours. Between them the markup is heard, as
+adverts and comments can read like any article: the labels show which furniture marks merely wrap the story (see
+:mod:`marketmood.llm.html_evidence`), and the others reject their blocks or, if they only hint, leave them undecided.
+A declared article needs no stop words, and excludes the rest of the page only if it holds most of the good text.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketmood.llm.frames import offsets_of, run_starts, struct_of, text_function, with_fields
-from marketmood.llm.html_blocks import ARTICLE, FURNITURE, MAIN, PAGE, split_blocks
+from marketmood.llm.html_blocks import ARTICLE, HINTED, MAIN, NAMED, PAGE, split_blocks
+from marketmood.llm.html_evidence import doubts
 from marketmood.llm.words import Words, stop_words
 
 _BAD, _SHORT, _NEAR_GOOD, _GOOD = range(4)
 _BLOCK_TYPE = pa.struct(
-    {"text": pa.string(), "links": pa.float64(), "zone": pa.int64(), "heading": pa.bool_(), "box": pa.int64()}
+    {"text": pa.string(), "links": pa.float64(), **dict.fromkeys(["zone", "heading", "box", "mark"], pa.int64())}
 )
 
 
@@ -45,7 +47,8 @@ def extract_main_text(
 
     Character references are decoded and white space in a block becomes one space; two ``<br>`` in a row end a block.
     Null, empty or textless markup gives an empty text. Each row is handled alone and whole, and the new columns
-    replace any of the same names. The default stop list is Spark's for English, German, French and Spanish.
+    replace any of the same names. The default stop list is Spark's for English, German, French and Spanish; where it
+    does not fit the language, length and link density decide. No pages give no rows.
     """
     listed = pa.array(sorted(stop_words() if stop_list is None else stop_list), pa.large_string())
     extract = text_function(partial(_extract, rules, listed), "text string, n_chars long, n_blocks long, n_kept long")
@@ -53,13 +56,18 @@ def extract_main_text(
 
 
 def _extract(rules: BlockRules, stop_list: pa.Array, markup: pa.Array) -> pa.Array:
-    pages = pa.array([split_blocks(html) for html in markup.to_pylist()], pa.list_(_BLOCK_TYPE))
+    parsed = [split_blocks(html) for html in markup.to_pylist()]
+    pages = pa.array([page.blocks for page in parsed], pa.list_(_BLOCK_TYPE))
     texts, *fields = pages.flatten().flatten()
-    links, zones, headings, boxes = (field.to_numpy(zero_copy_only=False) for field in fields)
+    links, zones, levels, boxes, marks = (field.to_numpy() for field in fields)
     owners, bounds = pc.list_parent_indices(pages).to_numpy(), pages.offsets.to_numpy().astype(np.int64)
 
-    declared = (zones == MAIN) | (zones == ARTICLE)
-    labels = np.where(zones < FURNITURE, _label_alone(rules, stop_list, texts, links, declared | headings), _BAD)
+    alone, trusted = _label_alone(rules, stop_list, texts, links, owners << 32 | marks)
+    views = zip(parsed, np.split(alone >= _NEAR_GOOD, bounds[1:-1]), strict=False)
+    doubt = np.array([strength for page, reads_well in views for strength in doubts(page, reads_well)], int)
+    declared, headings = (zones != PAGE) & (doubt < NAMED), levels > 0
+    labels = np.select([doubt >= NAMED, declared | headings], [_BAD, trusted], alone)
+    labels = np.where((doubt == HINTED) & ~declared, np.minimum(alone, _SHORT), labels)
     good = _inherit(labels, run_starts(owners, np.where(declared, zones, PAGE)), declared, headings, boxes)
     good_lengths = good * pc.utf8_length(texts).to_numpy()
     kept = good & (zones >= _content_zones(len(pages), owners, zones, good_lengths)[owners])
@@ -78,22 +86,26 @@ def _content_zones(n_pages: int, owners: np.ndarray, zones: np.ndarray, good_len
 
 
 def _label_alone(
-    rules: BlockRules, stop_list: pa.Array, texts: pa.Array, links: np.ndarray, trusted: np.ndarray
-) -> np.ndarray:
-    """The first pass. A trusted block is not rejected for lacking stop words; it may be a table or another language."""
+    rules: BlockRules, stop_list: pa.Array, texts: pa.Array, links: np.ndarray, parts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first pass: each block's label, and that which it gets if trusted to be a table, a list or a title.
+
+    Stop words are asked only in those ``parts`` of pages where the list fits, in that most of the longer text has some.
+    """
     words = Words.of(texts)
     distinct, places = words.distinct()
     listed = pc.is_in(pc.utf8_lower(pc.ascii_trim(distinct, ".,;:!?\"()")), stop_list).to_numpy(zero_copy_only=False)
     stop_density = words.totals(listed[places]) / words.counts
     lengths = pc.utf8_length(texts).to_numpy()
-    cases = [
-        (links > rules.link_density, _BAD),
-        ((lengths < rules.short_length) & (links > 0) & ~trusted, _BAD),
-        (lengths < rules.short_length, _SHORT),
-        ((lengths >= rules.long_length) & (stop_density >= rules.high_stop_density), _GOOD),
-        ((stop_density >= rules.low_stop_density) | trusted, _NEAR_GOOD),
-    ]
-    return np.select(*zip(*cases, strict=True), _BAD)
+    is_short, is_linked = lengths < rules.short_length, links > rules.link_density
+
+    parts = np.unique(parts, return_inverse=True)[1]
+    fitting = np.where(stop_density >= rules.low_stop_density, lengths, -lengths) * (~is_short & ~is_linked)
+    stop_density[np.bincount(parts, fitting)[parts] < 0] = rules.high_stop_density
+    is_good = (lengths >= rules.long_length) & (stop_density >= rules.high_stop_density)
+    trusted = np.select([is_linked, is_short, is_good], [_BAD, _SHORT, _GOOD], _NEAR_GOOD)
+    is_suspect = np.where(is_short, links > 0, stop_density < rules.low_stop_density)
+    return np.where(is_suspect, _BAD, trusted), trusted
 
 
 def _inherit(

@@ -1,6 +1,7 @@
 """Main-text extraction on made-up pages."""
 
 import html
+import random
 import re
 
 import pytest
@@ -15,6 +16,7 @@ from tests.llm.corpus import prose
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 60), prose(3, 60)
 MIDDLING = "It is one of those lines that are neither long nor short, and it has stop words."
 KEYWORDS = "lamps, chairs, tables, sofas, shelves, carpets, curtains, mirrors, beds, desks"
+RUSSIAN = " ".join(["Совет города вчера обсудил новый план развития набережной."] * 4)
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>About us</a></ul>"
 
 PAGES = {
@@ -73,6 +75,30 @@ PAGES = {
     ),
     "a form around the whole page": (f"<form><p>{OTHER}<main>{FIRST}</main></form>", [FIRST]),
     "a very long and deep page": ("<article>" + "<div><b>word " * 5000, ["word"] * 5000),
+    "a wrapper named like furniture": (
+        f"<div class='site sticky-header'>{LINKS}<h1>Title</h1><p>{FIRST}<div class=comments><p>{OTHER}<p>{SECOND}",
+        ["Title", FIRST],
+    ),
+    "an article inside a page-wide form": (f"<form>{LINKS}<article><p>{FIRST}</article><footer>{OTHER}", [FIRST]),
+    "an untitled story inside a wrapper": (
+        f"<div class=content-sidebar-wrap><p>{FIRST}<p>{SECOND}<div class=sidebar>{OTHER}</div></div>",
+        [FIRST, SECOND],
+    ),
+    "an article with a state in its class": (f"<article class='post comments-open'>{FIRST}</article>", [FIRST]),
+    "a main element with a layout class": (f"<main class='layout sidebar-right'>{FIRST}</main><aside>{OTHER}", [FIRST]),
+    "content that is named like furniture": (
+        f"<article><p>{FIRST}<section id=share-price>{SECOND}</section><div class=share-buttons>Share this</div>"
+        "<p>Cuts to <span class=social-security>pensions</span> and <em class=ad>ads</em>.</article>",
+        [FIRST, SECOND, "Cuts to pensions and ads."],
+    ),
+    "a hinted block outside an article needs good neighbours": (
+        f"<div class=promo-spring>{OTHER}</div><p>{FIRST}<div id=share-price>{MIDDLING}</div><p>{SECOND}",
+        [FIRST, MIDDLING, SECOND],
+    ),
+    "a site's name is no headline": (f"<header><h1>Site</h1><p>{MIDDLING}</header><p>{FIRST}", [FIRST]),
+    "nothing but furniture": (f"<div class=ad>{FIRST}</div><footer><p>{OTHER}<p>{SECOND}</footer>", []),
+    "an unclosed anchor is no link": (f"<a name=top><p>{FIRST}", [FIRST]),
+    "a language without a stop list": (f"{LINKS}<div>{RUSSIAN}</div><div class=cookies>{OTHER}</div>", [RUSSIAN]),
     "null": (None, []),
     "empty": ("", []),
     "no text": ("<html><![odd[x]]><body><p></p><a href='unclosed", []),
@@ -91,8 +117,47 @@ def test_page(extracted, name):
     assert (extracted[name].text, extracted[name].n_chars) == (expected, len(expected))
 
 
+def plain_two_passes(blocks, stop_list):
+    """The kept texts of a page without telling markup. A block is its plain words and its linked words."""
+
+    def label(plain, linked):
+        words = plain + linked
+        length, density = len(" ".join(words)), sum(word in stop_list for word in words) / len(words)
+        if len("".join(linked)) > len("".join(plain)) or (linked if length < 70 else density < 0.08):
+            return "bad"
+        return "short" if length < 70 else "good" if length >= 160 and density >= 0.18 else "near"
+
+    def neighbours(labels, place):
+        sides = reversed(labels[:place]), labels[place + 1 :]
+        return [next((one for one in side if one in ("good", "bad")), "bad") == "good" for side in sides]
+
+    labels = [label(*block) for block in blocks]
+    for undecided, enough in (("near", any), ("short", all)):
+        inherited = ["good" if enough(neighbours(labels, place)) else "bad" for place in range(len(labels))]
+        labels = [new if old == undecided else old for old, new in zip(labels, inherited, strict=True)]
+    return [" ".join(plain + linked) for (plain, linked), one in zip(blocks, labels, strict=True) if one == "good"]
+
+
+def test_the_two_passes_equal_a_plain_version_and_depend_on_the_stop_list(table):
+    draw, stop_list = random.Random(0), {"the", "of"}
+
+    def block():
+        words = draw.choices(["the", "harbour"], [draw.choice([0, 2, 5]), 10], k=draw.choice([2, 6, 14, 35]))
+        linked = draw.choice([0, 0, 0, 1, len(words) - 1])
+        return words[linked:], words[:linked]
+
+    def markup(blocks):
+        return "".join(f"<p>{' '.join(plain)} <a href=x>{' '.join(linked)}</a>" for plain, linked in blocks)
+
+    pages = [draw.sample([(["of", "ships"] * 400, []), *(block() for _ in range(9))], 10) for _ in range(300)]
+    rows = table([(number, markup(page)) for number, page in enumerate(pages)], "page_id long, html string")
+    expected = [(number, "\n".join(plain_two_passes(page, stop_list))) for number, page in enumerate(pages)]
+    assert_same_rows(extract_main_text(rows, stop_list=stop_list).select("page_id", "text"), expected)
+    assert len(set(extract_main_text(rows, stop_list=[]).select("page_id", "text").collect()) - set(expected)) > 100
+
+
 def test_link_density_counts_visible_characters():
-    [block] = split_blocks("<p>abc <a href='long-address'>d </a></p>")
+    [block] = split_blocks("<p>abc <a href='long-address'>d </a></p>").blocks
     assert block.link_density == 0.25
 
 
@@ -112,3 +177,7 @@ def test_the_query_returns_the_articles_of_realistic_pages(spark, data_dir):
         text = "\n".join(" ".join(words) for words in blocks if words)
         expected.append((page.page_id, page.url, text, len(text)))
     assert_same_rows(queries.page_texts(spark, data_dir), expected)
+    for before, wrapper in (("<nav>", "<div class='site sticky-header'>"), ("<article>", "<form>")):
+        wrapped = F.replace("html", F.lit(before), F.lit(wrapper + before))
+        pages = queries.read_corpus_table(spark, data_dir, "pages").withColumn("html", wrapped)
+        assert_same_rows(extract_main_text(pages).select("page_id", "url", "text", "n_chars"), expected)
