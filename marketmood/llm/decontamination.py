@@ -4,7 +4,8 @@ Documents and items become templates. Every window of tokens is hashed twice, wi
 so that a copy in another letter case is found as well. A bitmap of fixed size stops nearly all of the corpus's
 windows before they are hash-joined with the benchmark's. Matches that line up form an *alignment*. Its windows
 that match as written always count. Those that match through placeholders count only if its slots are consistent: the
-item's names and units must correspond one to one to the document's.
+item's names and units must correspond one to one to the document's. All this is done for both readings of a text (see
+:mod:`marketmood.llm.templates`), and the one that covers more of the item counts.
 
 An alignment starts from a *seed*: a window as written, a window of which half is ordinary words, or the whole template
 of an item without such a window. All other windows of the item are then compared at the seed's shift. So windows rich
@@ -16,7 +17,8 @@ So a stock phrase of many items and many documents does not pair each of those i
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -38,10 +40,12 @@ from marketmood.llm.frames import (
     row_key,
     stored,
 )
-from marketmood.llm.templates import NAME, NUMBER, UNIT, WORD, Template
+from marketmood.llm.templates import NAME, NUMBER, OPENER, UNIT, WORD, Template, readings
 from marketmood.llm.words import mix, stop_words, window_hashes
 
-_WINDOW = "hash long, position long, values array<long>, kinds array<byte>"
+logger = logging.getLogger(__name__)
+
+_WINDOW = "reading byte, hash long, position long, values array<long>, kinds array<byte>"
 _BITS_PER_WINDOW = 256
 _MOST_BITS = 1 << 28
 
@@ -51,8 +55,9 @@ class MatchRules:
     """When a document counts as holding an item; all numbers are tokens.
 
     It must match ``least_tokens`` of the item, or ``least_share`` of a shorter one. An item under ``window`` tokens
-    must match whole, and one under ``shortest_item`` is too common a phrase to be evidence. An item of nothing but
-    numbers, or names, or units has the template of any such list, so it matches only as written.
+    must match whole, and one under ``shortest_item`` is too common a phrase to be evidence: such items are counted in
+    a warning, and a value of 1 searches them too. An item of nothing but numbers, or names, or units has the template
+    of any such list, so it matches only as written.
     """
 
     window: int = 8
@@ -76,13 +81,16 @@ def find_leaks(
 ) -> Leaks:
     """Each ``excerpt`` and ``item_id`` that match, with ``matched_tokens``, ``item_tokens`` and ``changed_slots``.
 
-    ``common_words`` are never names; they default to Spark's stop words. Null and empty texts match nothing. Each
-    document is judged on its own text, even if its id is null or repeated, and other columns are ignored.
+    ``common_words`` default to Spark's stop words. Null and empty texts match nothing, and so does an empty table.
+    Each document is judged on its own text, even if its id is null or repeated, and other columns are ignored.
     """
     common = pa.array(sorted(stop_words() if common_words is None else common_words), pa.large_string())
     items, texts = benchmark.select("item_id", "text"), documents.select(*row_key(documents), "text")
     schema = f"item_id {items.dtypes[0][1]}, item_tokens long, seed boolean, whole boolean, {_WINDOW}"
-    listed = stored(map_texts(items, partial(_item_windows, rules, common), schema))
+    listed = stored(map_texts(items, partial(_in_both_readings, partial(_item_windows, rules), common), schema))
+    unlisted = items.join(listed.select(F.col("item_id").alias("id")), F.expr("item_id <=> id"), "left_anti")
+    if too_short := unlisted.count():
+        logger.warning("Not searching %d benchmark item(s) of under %d tokens.", too_short, rules.shortest_item)
     [(size, widths, whole_sizes, reach)] = listed.agg(
         F.count("*"),
         F.collect_set(F.size("kinds")),
@@ -91,7 +99,7 @@ def find_leaks(
     ).collect()
     sieve, wanted = documents.sparkSession.sparkContext.broadcast(_bitmap(listed, size)), broadcast_if_small(listed)
     spans = {width: [n for n in whole_sizes if min(n, rules.window) == width] for width in widths or [rules.window]}
-    probe = partial(_document_windows, spans, reach or 0, common, sieve)
+    probe = partial(_in_both_readings, partial(_document_windows, spans, reach or 0, sieve), common)
     sifted = map_texts(texts, probe, f"{ROW_KEY_FIELDS}, {_WINDOW}", size=2 << 20).drop("kinds")
     found = stored(_with_excerpt(sifted.join(wanted, "hash", "left_semi")))
     aligned = _align(found.drop(*ROW_KEY).distinct(), wanted)
@@ -136,16 +144,16 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
 
 def _with_excerpt(windows: DataFrame) -> DataFrame:
     """Count positions from each row's first window, and add a digest of all its windows."""
-    row = Window.partitionBy(ROW_KEY)
-    moved = windows.distinct().withColumn("position", F.col("position") - F.min("position").over(row))
+    row, first = Window.partitionBy(ROW_KEY), F.min("position").over(Window.partitionBy(*ROW_KEY, "reading"))
+    moved = windows.distinct().repartition(*ROW_KEY).withColumn("position", F.col("position") - first)
     return moved.withColumn("excerpt", F.bit_xor(F.xxhash64("position", "hash", "values")).over(row))
 
 
 def _align(excerpts: DataFrame, windows: DataFrame) -> DataFrame:
     """One row for each token of each of the items' ``windows`` that an excerpt holds at the shift of a seed."""
-    found = excerpts.withColumnsRenamed({"position": "found_at", "values": "now"})
+    found = excerpts.withColumnsRenamed({"position": "found_at", "values": "now"}).drop("reading")
     # As a struct, the key also joins items whose id is null.
-    item = F.struct("item_id", "item_tokens").alias("item")
+    item = F.struct("item_id", "item_tokens", "reading").alias("item")
     listed = windows.select(item, "seed", "hash", "position", F.expr("kinds AS kind"), F.col("values").alias("was"))
     seeded = found.join(listed.where("seed"), "hash").withColumn("shift", F.expr("found_at - position"))
     extended = (
@@ -163,27 +171,40 @@ def _align(excerpts: DataFrame, windows: DataFrame) -> DataFrame:
 def _judge_alignments(aligned: DataFrame, rules: MatchRules) -> DataFrame:
     """Add up what matches as written or in a consistent alignment. An item's length bounds every set gathered here."""
     place, pair = F.col("position") + F.col("step"), F.struct("token.was", "token.now")
-    alignments = aligned.groupBy("excerpt", "item_id", "item_tokens", "shift").agg(
+    alignments = aligned.groupBy("excerpt", "item_id", "item_tokens", "reading", "shift").agg(
         F.collect_set(place).alias("covered"),
         F.collect_set(F.when(F.col("as_written"), place)).alias("copied"),
         F.collect_set(F.when(F.col("token.kind").isin(NAME, UNIT), pair)).alias("slots"),
+        F.collect_set(F.when(F.expr(f"token.kind = {OPENER} AND token.was != token.now"), pair)).alias("openers"),
         F.size(F.collect_set(F.when(pair["was"] != pair["now"], place))).alias("changed"),
     )
     one_to_one = F.least(F.size(F.array_distinct("slots.was")), F.size(F.array_distinct("slots.now")))
-    consistent = one_to_one == F.size("slots")
+    # An item's opener may change only if it also stands as a name elsewhere.
+    consistent = (one_to_one == F.size("slots")) & (F.size(F.array_except("openers", "slots")) == 0)
+    missing_share = F.expr("struct(1 - matched_tokens / item_tokens, reading, -item_tokens)")
     enough = F.least(F.lit(rules.least_tokens), rules.least_share * F.col("item_tokens"))
     return (
         alignments.withColumn("changed", F.when(consistent, F.col("changed")).otherwise(0))
         .withColumn("place", F.explode(F.when(consistent, F.col("covered")).otherwise(F.col("copied"))))
-        .groupBy("excerpt", "item_id", "item_tokens")
+        .groupBy("excerpt", "item_id", "item_tokens", "reading")
         .agg(F.size(F.collect_set("place")).alias("matched_tokens"), F.min("changed").alias("changed_slots"))
         .where(F.col("matched_tokens") >= enough)
+        .groupBy("excerpt", "item_id")
+        .agg(F.min_by(F.struct("item_tokens", "matched_tokens", "changed_slots"), missing_share).alias("best"))
+        .select("excerpt", "item_id", "best.*")
     )
 
 
+def _in_both_readings(
+    windows: Callable[[Template, pa.RecordBatch], pa.RecordBatch], common: pa.Array, batch: pa.RecordBatch
+) -> pa.RecordBatch:
+    return pa.concat_batches([windows(template, batch) for template in readings(batch["text"], common)])
+
+
 def _window_hashes(template: Template, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each window as written, and that with placeholders; they agree where a window has no slot."""
-    return window_hashes(template.values, width), window_hashes(template.with_placeholders(), width)
+    written, general = (window_hashes(tokens, width) for tokens in (template.values, template.with_placeholders()))
+    return written + template.reading, general + template.reading
 
 
 def _word_rich(template: Template, starts: np.ndarray, width: int) -> np.ndarray:
@@ -208,6 +229,7 @@ def _window_columns(
     owners, starts, hashes, widths = owners[inside], starts[inside], hashes[inside], widths[inside]
     tokens, bounds = ranges(starts, widths), offsets_of(widths)
     return owners, {
+        "reading": np.full(len(hashes), template.reading, np.int8),
         "hash": hashes.view(np.int64),
         "position": starts - template.bounds[owners],
         "values": pa.ListArray.from_arrays(bounds, template.values[tokens].view(np.int64)),
@@ -215,8 +237,7 @@ def _window_columns(
     }
 
 
-def _item_windows(rules: MatchRules, common: pa.Array, batch: pa.RecordBatch) -> pa.RecordBatch:
-    template = Template.of(batch["text"], common)
+def _item_windows(rules: MatchRules, template: Template, batch: pa.RecordBatch) -> pa.RecordBatch:
     sizes, found, seeds, wholes = np.diff(template.bounds), [], [], []
     varied = np.all([np.diff(offsets_of(template.kinds != kind)[template.bounds]) for kind in (NUMBER, NAME, UNIT)], 0)
     for width in range(min(rules.shortest_item, rules.window), rules.window + 1):
@@ -240,14 +261,13 @@ def _item_windows(rules: MatchRules, common: pa.Array, batch: pa.RecordBatch) ->
 
 
 def _document_windows(
-    spans: dict[int, list[int]], reach: int, common: pa.Array, sieve: Broadcast, batch: pa.RecordBatch
+    spans: dict[int, list[int]], reach: int, sieve: Broadcast, template: Template, batch: pa.RecordBatch
 ) -> pa.RecordBatch:
     """The windows that may be seeds, and the others that lie close enough to a seed to be part of the same item.
 
     ``spans`` has, for each width of windows, the sizes of the items whose seed is their whole template. ``reach`` is
     the size of the longest item with windows that are no seeds.
     """
-    template = Template.of(batch["text"], common)
     found, others = [], []
     for width, whole_sizes in spans.items():
         written, general = _window_hashes(template, width)

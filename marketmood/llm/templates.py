@@ -1,4 +1,9 @@
-"""Canonical templates of texts: case and punctuation go, and numbers, names and units become typed placeholders."""
+"""Canonical templates of texts: case and punctuation go, and numbers, names and units become typed placeholders.
+
+Capitals are unsure signs of names, so a text has two *readings*. In the plain one a token's kind never depends on its
+context, which makes it proof against changes of case. The other takes capitals at their word: ``Mr. Lee`` and
+``Mary Jane`` are one name each, and so is ``Will``.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,9 @@ import pyarrow.compute as pc
 from marketmood.llm.frames import offsets_of, ranges
 from marketmood.llm.words import Words, mix
 
-WORD, NUMBER, NAME, UNIT = range(4)
+# An opener is a common word that may have its capital only because it starts a sentence.
+WORD, NUMBER, NAME, UNIT, OPENER = range(5)
+PLAIN, BY_CAPITALS = range(2)
 
 # English number words.
 NUMBER_WORDS = (
@@ -29,6 +36,11 @@ UNITS = (
     "percent degree celsius fahrenheit kelvin watt volt joule calorie byte kb mb gb"
 ).split()
 
+# A word after which a name goes on: one that ends in a letter, an abbreviated English title, or an initial.
+_LEAVES_NAME_OPEN = r"(\pL|(^|\PL)(Mr|Mrs|Ms|Mx|Dr|Prof|St|\p{Lu})\.)$"
+_ENDS_SENTENCE = r"[.!?:][^\pL\pN]*$"
+# Longer runs of capitalised tokens are titles or shouting.
+_LONGEST_NAME = 4
 _DIGIT_SEPARATOR = r"(\p{Nd})[.,:/](\p{Nd})"
 _NUMBER_BEFORE_LETTERS = r"(^| )(\p{Nd}+)(\pL)"
 _NOT_TOKEN = r"[^\pL\pM\pN]+"
@@ -40,37 +52,64 @@ class Template(NamedTuple):
     values: np.ndarray
     kinds: np.ndarray
     bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, common_words: pa.Array) -> Template:
-        """Split texts into runs of letters and digits; ``values`` are hashes of them in lower case.
-
-        ``1,200.50`` is one number, ``5km`` a number and a unit, and a unit equals its plural. A name is any capitalised
-        token outside ``common_words``, wherever it stands, so a token's kind never depends on its context.
-        """
-        words = Words.of(texts)
-        distinct, places = words.distinct()
-        spaced = pc.replace_substring_regex(distinct, _DIGIT_SEPARATOR, r"\1\2")
-        spaced = pc.replace_substring_regex(spaced, _NOT_TOKEN, " ")
-        pieces = Words.of(pc.replace_substring_regex(spaced, _NUMBER_BEFORE_LETTERS, r"\1\2 \3"))
-        tokens, piece_tokens = pieces.distinct()
-        values, kinds = _classify(tokens, common_words)
-        sizes = pieces.counts[places]
-        found = piece_tokens[ranges(pieces.bounds[places], sizes)]
-        return cls(values[found], kinds[found], offsets_of(sizes)[words.bounds])
+    reading: int = PLAIN
 
     def with_placeholders(self) -> np.ndarray:
-        """The values, with one fixed value for each kind of slot."""
-        return np.where(self.kinds == WORD, self.values, mix(np.arange(4, dtype=np.uint64))[self.kinds])
+        """The values, with one fixed value for each kind of slot. An opener has that of a name."""
+        placeholders = mix(np.array([WORD, NUMBER, NAME, UNIT, NAME], np.uint64))
+        return np.where(self.kinds == WORD, self.values, placeholders[self.kinds])
+
+
+def readings(texts: pa.Array, common_words: pa.Array) -> tuple[Template, Template]:
+    """Split texts into runs of letters and digits, in both readings; ``values`` are hashes of them in lower case.
+
+    ``1,200.50`` is one number, ``5km`` a number and a unit, and a unit equals its plural. In the plain reading, a name
+    is any capitalised token outside ``common_words``.
+    """
+    words = Words.of(texts)
+    distinct, places = words.distinct()
+    spaced = pc.replace_substring_regex(distinct, _DIGIT_SEPARATOR, r"\1\2")
+    spaced = pc.replace_substring_regex(spaced, _NOT_TOKEN, " ")
+    pieces = Words.of(pc.replace_substring_regex(spaced, _NUMBER_BEFORE_LETTERS, r"\1\2 \3"))
+    tokens, piece_tokens = pieces.distinct()
+    values, kinds = _classify(tokens, common_words)
+    sizes = pieces.counts[places]
+    found = piece_tokens[ranges(pieces.bounds[places], sizes)]
+    split = Template(values[found], kinds[found], offsets_of(sizes)[words.bounds])
+
+    capitals = np.flatnonzero((split.kinds == NAME) | (split.kinds == OPENER))
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    before = distinct.take(places[owners[capitals - 1]])
+    open_name, ended = (_flags(pc.match_substring_regex(before, end)) for end in (_LEAVES_NAME_OPEN, _ENDS_SENTENCE))
+    starts_text, starts_word = np.isin(capitals, split.bounds), owners[capitals] != owners[capitals - 1]
+    goes_on = (np.diff(capitals, prepend=-2) == 1) & ~starts_text & (open_name | ~starts_word)
+    plain = split._replace(kinds=np.where(split.kinds == OPENER, np.int8(WORD), split.kinds))
+    return plain, _with_names_folded(split, capitals, goes_on, starts_text | ended)
+
+
+def _with_names_folded(split: Template, capitals: np.ndarray, goes_on: np.ndarray, may_open: np.ndarray) -> Template:
+    """Make one slot of each run of ``capitals``; each of those tokens ``goes_on`` with a run or starts one."""
+    runs = np.flatnonzero(~goes_on)
+    firsts, sizes = capitals[runs], np.diff(runs, append=len(capitals))
+    values, kinds, is_name = split.values.copy(), split.kinds.copy(), sizes <= _LONGEST_NAME
+    opens = (sizes == 1) & may_open[runs] & (kinds[firsts] == OPENER)
+    values[firsts[is_name]] = np.add.reduceat(values[capitals], runs)[is_name]
+    kinds[capitals] = WORD
+    kinds[firsts[is_name]] = np.where(opens, OPENER, NAME)[is_name]
+    folded = capitals[goes_on & np.repeat(is_name, sizes)]
+    bounds = split.bounds - np.searchsorted(folded, split.bounds)
+    return Template(np.delete(values, folded), np.delete(kinds, folded), bounds, BY_CAPITALS)
+
+
+def _flags(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
 
 
 def _classify(tokens: pa.Array, common_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lower = pc.utf8_lower(tokens)
+    is_number = pc.or_(pc.utf8_is_numeric(tokens), pc.is_in(lower, pa.array(NUMBER_WORDS)))
     is_unit = pc.is_in(lower, pa.array([*UNITS, *(f"{unit}s" for unit in UNITS if len(unit) > 1)]))
-    tests = [
-        pc.or_(pc.utf8_is_numeric(tokens), pc.is_in(lower, pa.array(NUMBER_WORDS))),
-        is_unit,
-        pc.and_not(pc.utf8_is_upper(pc.utf8_slice_codeunits(tokens, 0, 1)), pc.is_in(lower, common_words)),
-    ]
-    kinds = np.select([test.to_numpy(zero_copy_only=False) for test in tests], [NUMBER, UNIT, NAME], WORD)
+    is_small = pc.invert(pc.utf8_is_upper(pc.utf8_slice_codeunits(tokens, 0, 1)))
+    tests = is_number, is_unit, is_small, pc.is_in(lower, common_words)
+    kinds = np.select(list(map(_flags, tests)), [NUMBER, UNIT, WORD, OPENER], NAME)
     return Words.of(pc.if_else(is_unit, pc.ascii_rtrim(lower, "s"), lower)).hashes(), kinds.astype(np.int8)

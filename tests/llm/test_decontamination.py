@@ -1,12 +1,16 @@
 """Finding benchmark items. The questions are made up for the test."""
 
+import logging
+import random
+import re
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketmood.llm import queries
-from marketmood.llm.decontamination import drop_contaminated, find_leaks, find_matches, flag_contaminated
-from marketmood.llm.templates import NAME, NUMBER, UNIT, WORD, Template
+from marketmood.llm.decontamination import MatchRules, drop_contaminated, find_leaks, find_matches, flag_contaminated
+from marketmood.llm.templates import NAME, NUMBER, OPENER, UNIT, WORD, readings
 from tests.helpers import assert_same_rows, assert_scalable_plan
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, invented_words, prose
 
@@ -89,11 +93,58 @@ def test_windows_copied_as_written_count_despite_an_inconsistent_name(documents,
 
 
 def test_kinds_of_tokens():
-    template = Template.of(pa.array(["The 3.5km run, by Zoë: two hours", None]), pa.array(["the"], pa.large_string()))
+    template, _ = readings(pa.array(["The 3.5km run, by Zoë: two hours", None]), pa.array(["the"], pa.large_string()))
     assert template.kinds.tolist() == [WORD, NUMBER, UNIT, WORD, WORD, NAME, NUMBER, UNIT]
     assert template.bounds.tolist() == [0, 8, 8]
 
 
+def test_runs_of_capitals_are_one_name_in_the_second_reading():
+    texts = pa.array(["The cat saw Dr. J. O'Neil, Will and Mary Jane. The End", "Of A Very Long Title", ""])
+    _, template = readings(texts, pa.array(["the", "will"], pa.large_string()))
+    assert template.kinds.tolist() == [OPENER, WORD, WORD, NAME, NAME, WORD, NAME, NAME, *[WORD] * 5]
+    assert template.bounds.tolist() == [0, 8, 13, 13]
+
+
+def test_refilled_questions_match_whole_where_a_plain_pattern_fits(documents, table):
+    draw = random.Random(5)
+    names = ["Carl", "Rita", "Mary Jane", "Mr. Lee", "Will", "Don", "Anne-Marie", "Dr. J. Smith"]
+    questions = [
+        "{0} bought {n} apples from {1} and gave {n} of them to {2}. How many apples does {3} have now?",
+        "{0} owes {1} {n} dollars and {2} pays for {3}.",
+        "When the bell rang, {0} lent {n} books to {1} while {2} was asking {3} for more of them.",
+    ]
+    any_name = "|".join(map(re.escape, names))
+    slots = f"({any_name})", rf"(?!\1)({any_name})", rf"(?!\1|\2)({any_name})", r"\1"
+    patterns = [re.compile(question.replace("?", "[?]").format(*slots, n=r"\d+")) for question in questions]
+    texts = []
+    for _ in range(300):
+        cast = draw.choices(names, k=4)
+        question = draw.choice(questions).format(*cast[:3], draw.choice(cast[::3]), n=draw.randrange(10, 99))
+        texts.append(f"{prose(1, 12)} {question} {prose(2, 12)}")
+    items = [(number, question.format("Tom", "Anna", "Bob", "Tom", n=5)) for number, question in enumerate(questions)]
+    expected = [(doc, item) for doc, text in enumerate(texts) for item, fit in enumerate(patterns) if fit.search(text)]
+    assert 80 < len(expected) < 220
+    whole = find_matches(documents(texts), table(items, ITEMS)).where("matched_tokens = item_tokens")
+    found = set(whole.select("doc_id", "item_id").collect())
+    # The first question is long enough to match in two runs around an insertion, each consistent in itself.
+    assert found >= set(expected) and [item for _, item in found - set(expected)] == [0]
+
+
+def test_a_common_first_word_is_a_slot_only_if_the_item_uses_it_as_a_name(documents, table):
+    items = [(1, "What is the capital of France?"), (2, "Will paid 5 euros, so how much has Will lost?")]
+    texts = ["Berlin is the capital of Germany.", "What is the capital of New Zealand?"]
+    texts.append("Ann paid 7 euros, so how much has Ann lost?")
+    assert_same_rows(find_matches(documents(texts), table(items, ITEMS)).select("doc_id", "item_id"), [(1, 1), (2, 2)])
+
+
+def test_short_items_are_counted_and_can_be_searched(documents, table, caplog):
+    texts, benchmark = documents(["So it is.", "Is it?", "A zebra!"]), table([(4, "it is"), (7, "zebra")], ITEMS)
+    with caplog.at_level(logging.WARNING):
+        assert find_matches(texts, benchmark).count() == 0
+    assert "Not searching 2 benchmark item(s)" in caplog.text
+    assert_same_rows(find_matches(texts, benchmark, MatchRules(shortest_item=1)), [(0, 4, 2, 2, 0), (2, 7, 1, 1, 0)])
+
+
 def test_a_stock_phrase_is_aligned_once_however_many_documents_hold_it(documents, table):
     items = [(n, " ".join([RIDDLE, "solve", *invented_words(100 + n, 9)])) for n in range(40)]
     texts = documents([f"{prose(n, 10 + n)} {RIDDLE} {prose(-n, 10)}" for n in range(50)] + [items[7][1]])
