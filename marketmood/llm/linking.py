@@ -15,6 +15,7 @@ from marketmood.llm.frames import map_groups, run_starts, stored
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _PIVOTS = 4
+_FEW_BLOCKS = 2
 _TILE = ["group", "row", "column"]
 _LINK = "doc_id long, parent long"
 _BATCH_ROWS = 2048
@@ -22,17 +23,24 @@ _PARTITION_ROWS = 500_000
 
 
 def connect_within_groups(
-    members: DataFrame, details: DataFrame, make_test: Callable[[pa.RecordBatch], PairTest]
+    members: DataFrame,
+    details: DataFrame,
+    make_test: Callable[[pa.RecordBatch], PairTest],
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The components of the graph that links two documents of one group if they pass a test.
 
-    ``members`` is a stored table of ``group``, ``doc_id`` and ``load``, the share of one block that the member fills.
-    ``make_test`` gets a batch with the columns of ``details`` and returns the test for pairs of its rows. The result
-    is that of ``connected_components``.
+    ``members`` is a stored table of ``group``, ``doc_id``, ``size`` and ``load``, the share of one block that the member
+    fills. ``make_test`` gets a batch with the columns of ``details`` and returns the test for pairs of its rows. The
+    result is that of ``connected_components``.
 
     A group is first cut into blocks that share a few pivots, which joins a mass of near copies in linear time. Only
     the members left outside the group's largest component are then compared with the other blocks, tile by tile,
     so no link is lost. A tile skips pairs that are already connected and reports one link per member at most.
+
+    Tiles grow with the square of those loose members. So a group with several blocks of them is first given to
+    ``narrow``, with each member's ``label``. It returns links that connect all pairs which might still pass, and the
+    components of those links take the group's place.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -41,7 +49,9 @@ def connect_within_groups(
 
     size = members.count()
     members = _in_few_parts(members, size)
-    pivots = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_PIVOTS)))
+    # The smallest member is the likeliest to be the core that all others extend.
+    ranks = [F.col("size"), *(F.xxhash64("doc_id", F.lit(seed)) for seed in range(_PIVOTS))]
+    pivots = F.array(*(F.min_by("doc_id", rank) for rank in ranks))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), pivots.alias("pivots"))
     large = stored(_in_few_parts(sizes.where("blocks > 1"), size))
     blocks = _blocks(members.join(large, "group", "left").fillna({"blocks": 1}))
@@ -50,9 +60,31 @@ def connect_within_groups(
         return components
     labelled = members.join(large, "group", "left_semi").join(components, "doc_id", "left")
     labelled = stored(_in_few_parts(labelled.withColumn("label", F.coalesce("parent", "doc_id")), size))
+    if narrow is not None:
+        labelled = _narrowed(labelled, narrow, size)
     return connected_components(components.unionByName(links_in(_remaining_tiles(labelled, size))), size)
 
 
+def _narrowed(members: DataFrame, narrow: Callable[[DataFrame], DataFrame], size: int) -> DataFrame:
+    """Regroup the crowded groups. A new group is named after a member, so all groups must be, and be disjoint."""
+    crowded = stored(_divide(members).where(F.col("loose") > _FEW_BLOCKS).select("group"))
+    if crowded.isEmpty():
+        return members
+    many, others = (members.join(crowded, "group", how) for how in ("left_semi", "left_anti"))
+    groups = connected_components(narrow(many), size).withColumnRenamed("parent", "group")
+    return stored(_in_few_parts(others.unionByName(many.drop("group").join(groups, "doc_id")), size))
+
+
+def _divide(members: DataFrame) -> DataFrame:
+    """Per group: the label of its ``largest`` component, and the blocks of ``settled`` and of ``loose`` members."""
+    loads = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
+    return loads.groupBy("group").agg(
+        F.max_by("label", F.struct("load", "label")).alias("largest"),
+        F.ceil(F.max("load")).alias("settled"),
+        F.ceil(F.sum("load") - F.max("load")).alias("loose"),
+    )
+
+
 def _in_few_parts(rows: DataFrame, size: int) -> DataFrame:
     """Links are usually few beside the corpus, so their partitions follow their own number and not the session's."""
     return rows.coalesce(1 + size // _PARTITION_ROWS)
@@ -71,16 +103,10 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, size: int) -> DataFrame:
     """Pair each block of loose members with every block of its group, those of the largest component included."""
-    loads = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
-    divided = loads.groupBy("group").agg(
-        F.max_by("label", F.struct("load", "label")).alias("largest"),
-        F.ceil(F.max("load")).alias("settled"),
-        F.ceil(F.sum("load") - F.max("load")).alias("loose"),
-    )
     is_settled = F.col("label") == F.col("largest")
     own = F.when(is_settled, F.col("loose") + _block_among("settled")).otherwise(_block_among("loose"))
     partners = F.sequence(F.lit(0), F.col("loose") + F.when(is_settled, 0).otherwise(F.col("settled")) - 1)
-    divided = stored(_in_few_parts(divided.where("loose > 0"), size))
+    divided = stored(_in_few_parts(_divide(members).where("loose > 0"), size))
     paired = members.join(divided, "group").withColumn("partner", F.explode(partners))
     tile = F.least(own, "partner").alias("row"), F.greatest(own, "partner").alias("column")
     return paired.select("group", *tile, "doc_id", "label")

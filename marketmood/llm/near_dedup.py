@@ -3,7 +3,8 @@
 An odd sketch (Mitzenmacher, Pagh and Pham 2014) flips one bit for each MinHash sample. Samples that two documents
 share cancel when their sketches are XORed, so the remaining bits count the differences, most precisely when there
 are few. Documents with one set of shingles are first reduced to one. Bands of samples then propose candidates,
-the sketches verify them, and only the clusters that survive fetch their texts to confirm links on full sets.
+the sketches verify them, and only the clusters that survive fetch their texts to confirm links on full sets. A large
+cluster of documents that are alike but not linked is taken apart by exact filters instead of being compared pairwise.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketmood.llm.frames import map_texts, offsets_of, stored, text_slices
 from marketmood.llm.linking import PairTest, connect_within_groups
+from marketmood.llm.prefix_filter import possible_links
 from marketmood.llm.words import GOLDEN, Words, mix, window_hashes
 
 _SIGNATURE = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
@@ -67,22 +69,24 @@ def group_near_copies(documents: DataFrame, settings: NearCopySettings = NearCop
 
     Null and wordless texts have an empty set and are linked with nothing. Rows without a ``doc_id`` are left out.
     Rows that share one are one document, linked through any of its texts and sized by the largest. Other columns
-    are ignored.
+    are ignored, and no documents give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signed = stored(map_texts(texts, partial(_sign, settings), _SIGNATURE))
     same = (F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
     sets = stored(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same))
 
-    load = F.lit(1 / settings.block_sketches).alias("load")
-    buckets = sets.select(F.explode("bands").alias("group"), "doc_id", load)
+    size, load = F.col("n_shingles").alias("size"), F.lit(1 / settings.block_sketches).alias("load")
+    buckets = sets.select(F.explode("bands").alias("group"), "doc_id", size, load)
     buckets = stored(buckets.join(stored(buckets.groupBy("group").count().where("count > 1").select("group")), "group"))
     clusters = connect_within_groups(buckets, sets.select("doc_id", "sketch"), partial(_sketch_test, settings))
 
     details = stored(clusters.join(sets.drop("bands"), "doc_id").join(texts, "doc_id"))
     load = F.greatest(F.lit(1 / settings.block_texts), F.least(F.lit(1), F.col("n_shingles") / settings.block_shingles))
-    members = details.select(F.col("parent").alias("group"), "doc_id", load.alias("load"))
-    confirmed = connect_within_groups(members, details.select("doc_id", "sketch", "text"), partial(_set_test, settings))
+    members = details.select(F.col("parent").alias("group"), "doc_id", size, load.alias("load"))
+    details = details.select("doc_id", "sketch", "text")
+    narrow = partial(_narrow, settings, details)
+    confirmed = connect_within_groups(members, details, partial(_set_test, settings), narrow)
 
     groups = sets.join(confirmed, "doc_id", "left").select("digest", F.coalesce("parent", "doc_id").alias("smallest"))
     return (
@@ -155,6 +159,17 @@ def _sign(settings: NearCopySettings, batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _narrow(settings: NearCopySettings, details: DataFrame, members: DataFrame) -> DataFrame:
+    def with_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(batch["text"], settings.shingle_words)
+        shingles = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        return batch.drop_columns("text").append_column("shingles", shingles)
+
+    texts = members.join(details, "doc_id").select("group", "doc_id", "label", "text")
+    sets = map_texts(texts, with_shingles, "group long, doc_id long, label long, shingles array<long>")
+    return possible_links(stored(sets), settings.percent)
+
+
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.view(np.int64).ravel())
 
