@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.llm.frames import offsets_of, stored, struct_of, text_function, with_fields
+from marketmood.llm.frames import (
+    broadcast_if_small,
+    map_texts,
+    offsets_of,
+    stored,
+    struct_of,
+    text_function,
+    with_fields,
+)
 from marketmood.llm.quality_signals import (
     FEATURE_SLOTS,
     INSULTS,
@@ -26,11 +34,22 @@ from marketmood.llm.quality_signals import (
     dropout_rates,
     word_hashes,
 )
-from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, TRAINING_PASSES, Features, LabelModel, fit_scorer
+from marketmood.llm.weak_labels import (
+    ABSTAIN,
+    FAULTY,
+    LEAST_VISITS,
+    SOUND,
+    TRAINING_PASSES,
+    Features,
+    LabelModel,
+    fit_scorer,
+)
 from marketmood.llm.words import stop_words
 
 # A hand-labelled document counts as much as this many others in training.
 HAND_LABEL_IMPORTANCE = 25
+# A word is a cue if at least this many labelled documents with it are abusive, and they are this share of all with it.
+CUE_DOCUMENTS, CUE_SHARE = 3, 0.85
 
 
 @dataclass(frozen=True)
@@ -52,6 +71,8 @@ class QualityClassifier:
         sample_words: int = 10_000_000,
         weak_share: float = 0.25,
         passes: int = TRAINING_PASSES,
+        least_visits: int = LEAST_VISITS,
+        cue_words: int = 50_000,
     ) -> QualityClassifier:
         """Fit the label models on all documents, and the scorers on a bounded sample of them.
 
@@ -59,13 +80,20 @@ class QualityClassifier:
         the votes, a null is no label, and of several for one document the worst counts. The sample holds up to
         ``sample_documents`` and ``sample_words``. Of both, ``weak_share`` is reserved for documents that lack a hand
         label, so that the votes teach the scorers however many labels there are. The rest takes labelled documents
-        first and then others by hash. Training visits every sampled document in each of ``passes`` passes, and makes
-        more of them over a small sample. Repeated rows each vote, but are sampled once. Fitted on nothing, the
+        first and then others by hash. Training passes over the whole sample until it has made ``passes`` passes and
+        visited ``least_visits`` documents. Repeated rows each vote, but are sampled once. Fitted on nothing, the
         classifier keeps every text that has a word.
+
+        Half of the abuse labels also teach one labeller its ``cue_words`` strongest cues, in any language. It abstains
+        on that half, so EM judges it only on documents that it has not seen.
         """
-        read = partial(Signals, stop_words=word_hashes(stop_words()), insults=word_hashes(insults))
+        lists = {"stop_words": stop_words(), "insults": insults, "cues": ()}
+        read = partial(Signals, **{name: word_hashes(words) for name, words in lists.items()})
+        if hand_labels is not None and "abuse" in hand_labels.columns:
+            read = partial(read, cues=_learn_cues(documents, hand_labels, read, cue_words))
         texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
-        ballots = stored(_with_hand_labels(_votes(texts, read, labellers), hand_labels, list(labellers)))
+        ballots = _with_hand_labels(_votes(texts, read, labellers), hand_labels, list(labellers))
+        ballots = stored(_without_taught_votes(ballots, labellers.get("abuse", ())))
         label_models = {fault: _fit_label_model(ballots, fault, len(panel)) for fault, panel in labellers.items()}
 
         sample = _sample(ballots, list(labellers), sample_documents, sample_words, weak_share)
@@ -74,7 +102,7 @@ class QualityClassifier:
         examples = with_fields(chosen, features("text")).drop("text").dropDuplicates(["row"])
 
         def train(rows: pa.Table) -> pa.Table:
-            return _train_scorers(label_models, passes, rows)
+            return _train_scorers(label_models, partial(fit_scorer, passes=passes, least_visits=least_visits), rows)
 
         fitted = dict(examples.groupBy().applyInArrow(train, "fault string, weights binary").collect())
         weights = {fault: np.frombuffer(fitted.get(fault, bytes(4 * FEATURE_SLOTS)), np.float32) for fault in labellers}
@@ -104,6 +132,36 @@ class QualityClassifier:
         return self.score(wrapped, threshold).where("keep").select("document.*")
 
 
+def _teaches_cues() -> Column:
+    return F.xxhash64("doc_id") % 2 == 0
+
+
+def _learn_cues(documents: DataFrame, hand_labels: DataFrame, read: partial[Signals], limit: int) -> np.ndarray:
+    """The hashes of the words that go with abuse in one half of the labelled documents."""
+
+    def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, texts = read(batch["text"]).vocabularies()
+        words, places, counts = np.unique(words, return_inverse=True, return_counts=True)
+        abusive = np.bincount(places[batch["abuse"].to_numpy(zero_copy_only=False)[texts]], minlength=len(words))
+        return pa.record_batch({"word": words.view(np.int64), "n": counts, "abusive": abusive})
+
+    verdicts = stored(hand_labels.where("abuse IS NOT NULL").groupBy("doc_id").agg(F.max("abuse").alias("abuse")))
+    texts = documents.select("doc_id", "text").where(_teaches_cues()).join(broadcast_if_small(verdicts), "doc_id")
+    counts = map_texts(texts, count_words, "word long, n long, abusive long")
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("abusive").alias("abusive"))
+    cues = totals.where(f"abusive >= greatest({CUE_DOCUMENTS}, {CUE_SHARE} * n)").orderBy(F.desc("abusive"), "word")
+    return cues.limit(limit).toArrow()["word"].to_numpy().view(np.uint64)
+
+
+def _without_taught_votes(ballots: DataFrame, panel: Sequence[Labeller]) -> DataFrame:
+    learned = [place for place, labeller in enumerate(panel) if labeller.measure is Signals.learned_cues]
+    if not learned:
+        return ballots
+    taught, abstention = _teaches_cues() & (F.col("abuse_known") != ABSTAIN), F.lit(ABSTAIN).cast("byte")
+    votes = F.transform("abuse_votes", lambda vote, at: F.when(taught & at.isin(learned), abstention).otherwise(vote))
+    return ballots.withColumn("abuse_votes", votes)
+
+
 def _votes(texts: DataFrame, read: partial[Signals], labellers: Mapping[str, Sequence[Labeller]]) -> DataFrame:
     def vote(batch: pa.Array) -> pa.Array:
         signals = read(batch)
@@ -153,7 +211,7 @@ def _list_features(read: partial[Signals], texts: pa.Array) -> pa.Array:
     return struct_of(slots=pa.ListArray.from_arrays(bounds, slots), values=pa.ListArray.from_arrays(bounds, values))
 
 
-def _train_scorers(label_models: Mapping[str, LabelModel], passes: int, examples: pa.Table) -> pa.Table:
+def _train_scorers(label_models: Mapping[str, LabelModel], fit: partial[np.ndarray], examples: pa.Table) -> pa.Table:
     [examples] = examples.sort_by("row").combine_chunks().to_batches()
     slots, values = (examples[name].flatten().to_numpy() for name in ("slots", "values"))
     features = Features(slots, values, offsets_of(examples["slots"].value_lengths()))
@@ -163,5 +221,5 @@ def _train_scorers(label_models: Mapping[str, LabelModel], passes: int, examples
         known = examples[f"{fault}_known"].to_numpy()
         importance = np.where(known == ABSTAIN, 1, HAND_LABEL_IMPORTANCE)
         targets = model.posterior(votes, known)
-        weights.append(fit_scorer(features, targets, importance, dropout_rates(), passes).tobytes())
+        weights.append(fit(features, targets, importance, dropout_rates()).tobytes())
     return pa.table({"fault": list(label_models), "weights": weights})

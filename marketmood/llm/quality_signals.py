@@ -19,6 +19,8 @@ INSULTS = (
     "bastard", "clown", "cretin", "disgusting", "dumb", "idiot", "imbecile", "jerk",
     "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
 )
+# Familiar second-person pronouns of English, German, French and Spanish.
+SECOND_PERSON = ("you", "your", "you're", "yourself", "dich", "dir", "dein", "tu", "toi", "tú", "ti")
 
 FEATURE_SLOTS = 1 << 20
 
@@ -54,13 +56,13 @@ def dropout_rates() -> np.ndarray:
 
 
 class Signals:
-    """Measurements of a batch of whole texts; each method gives one number per text."""
+    """Measurements of a batch of whole texts; each measure is one number per text."""
 
-    def __init__(self, texts: pa.Array, stop_words: np.ndarray, insults: np.ndarray) -> None:
+    def __init__(self, texts: pa.Array, stop_words: np.ndarray, insults: np.ndarray, cues: np.ndarray) -> None:
         self._words = words = Words.of(texts)
         self._kinds = _KINDS[words.data]
         self._first, self._last = self._kinds[words.starts], self._kinds[words.ends - 1]
-        self._stop_words, self._insults = stop_words, insults
+        self._stop_words, self._insults, self._cues = stop_words, insults, cues
         distinct, self._places = words.distinct()
         bare = Words.of(pc.utf8_lower(pc.ascii_trim(distinct, string.punctuation)))
         self._bare = np.zeros(len(distinct), np.uint64)
@@ -97,12 +99,10 @@ class Signals:
 
     @cached_property
     def _plain_stop_words(self) -> np.ndarray:
-        listed = np.isin(self._bare, self._stop_words)[self._places]
-        return listed & ~self._holds(_SYMBOL, _EXCLAMATION) & ~self._stutters
+        return self._listed(self._stop_words) & ~self._holds(_SYMBOL, _EXCLAMATION) & ~self._stutters
 
-    @cached_property
-    def _insulting(self) -> np.ndarray:
-        return np.isin(self._bare, self._insults)[self._places]
+    def _listed(self, hashes: np.ndarray) -> np.ndarray:
+        return np.isin(self._bare, hashes)[self._places]
 
     def symbols(self) -> np.ndarray:
         """The share of words that hold a symbol."""
@@ -133,18 +133,27 @@ class Signals:
         return self.n_words / (1 + self._words.totals(self._last == _STOP))
 
     def insults(self) -> np.ndarray:
-        """The number of insults."""
-        return self._words.totals(self._insulting)
-
-    def insult_share(self) -> np.ndarray:
-        """The share of words that are insults."""
-        return self._share(self._insulting)
-
-    def distinct_insults(self) -> np.ndarray:
-        """The number of different insults."""
-        hits = np.flatnonzero(self._insulting)
-        pairs = np.column_stack([self._words.owners()[hits], self._bare[self._places[hits]].view(np.int64)])
-        return np.bincount(np.unique(pairs, axis=0)[:, 0], minlength=len(self.n_words))
+        """The number of listed insults."""
+        return self._words.totals(self._listed(self._insults))
+
+    def taunts(self) -> np.ndarray:
+        """The number of exclamations that address the reader; unknown for a text that never does."""
+        is_end = (self._last == _STOP) | (self._last == _EXCLAMATION)
+        is_end[self._words.bounds[1:][self.n_words > 0] - 1] = True
+        ends, taunts = np.flatnonzero(is_end), np.zeros(len(is_end), bool)
+        addresses = self._listed(word_hashes(SECOND_PERSON))
+        taunts[ends[ends.searchsorted(np.flatnonzero(addresses))]] = True
+        return np.where(self._share(addresses) > 0, self._words.totals(taunts & (self._last == _EXCLAMATION)), np.nan)
+
+    def learned_cues(self) -> np.ndarray:
+        """The number of words that hand labels have shown to be abusive; unknown if they have shown none."""
+        return self._words.totals(self._listed(self._cues)) if len(self._cues) else np.full(len(self.n_words), np.nan)
+
+    def vocabularies(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each distinct word of each text, and the index of that text."""
+        hashes, places = np.unique(self._bare, return_inverse=True)
+        texts, words = np.divmod(np.unique(self._words.owners() * len(hashes) + places[self._places]), len(hashes))
+        return hashes[words], texts
 
     def features(self) -> Features:
         """A bias, the presence of each word by its hash, and the share of each word shape."""
@@ -189,7 +198,7 @@ LABELLERS = {
     ),
     "abuse": (
         Labeller(Signals.insults, 1, 2),
-        Labeller(Signals.distinct_insults, 1, 2),
-        Labeller(Signals.insult_share, 0.0005, 0.003),
+        Labeller(Signals.taunts, 1, 3),
+        Labeller(Signals.learned_cues, 1, 2),
     ),
 }

@@ -12,15 +12,14 @@ from marketmood.llm.frames import offsets_of, ranges
 SOUND, FAULTY, ABSTAIN = 0, 1, 2
 
 # How a labeller is expected to vote on sound and on faulty documents before any are seen. This also tells EM
-# which class is which.
-_PRIOR_VOTES = np.array([[4.0, 0.05], [1.0, 3.0]])
+# which class is which. Nothing else can vouch for a labeller that votes alone, so false alarms are firmly held rare.
+_PRIOR_VOTES = np.array([[40.0, 0.05], [1.0, 3.0]])
 _PRIOR_DOCUMENTS = np.array([4.0, 1.0])
 _MAX_EM_STEPS = 500
 _EM_TOLERANCE = 1e-7
 
 TRAINING_PASSES = 2
-# A small sample is passed over more often, until training has seen this many rows.
-_LEAST_VISITS = 38_400
+LEAST_VISITS = 38_400
 _BATCH_ROWS = 64
 _LEARNING_RATE = 1.0
 _SPARSITY = 1.0
@@ -84,11 +83,17 @@ class Features(NamedTuple):
 
 
 def fit_scorer(
-    features: Features, targets: np.ndarray, importance: np.ndarray, dropout: np.ndarray, passes: int = TRAINING_PASSES
+    features: Features,
+    targets: np.ndarray,
+    importance: np.ndarray,
+    dropout: np.ndarray,
+    passes: int = TRAINING_PASSES,
+    least_visits: int = LEAST_VISITS,
 ) -> np.ndarray:
     """The weights of a sparse logistic model of soft ``targets``, by FTRL-Proximal (McMahan et al. 2013).
 
-    Each of at least ``passes`` shuffled passes visits every row, and rows count in proportion to their ``importance``.
+    Shuffled passes visit every row until there have been both ``passes`` passes and ``least_visits`` visits. Rows count
+    in proportion to their ``importance``.
     A slot stays 0 unless several rows speak for it, so that the many rare words of a long text add up to nothing.
     ``dropout`` holds, for every slot, the chance that a visit hides it (Wager, Wang and Liang 2013), so that a rare
     cue is learned even if it always stood by a common one.
@@ -100,7 +105,7 @@ def fit_scorer(
     # An important row spreads its weight over several visits per pass, so that no single step is large.
     shares = importance / importance.mean()
     visits = np.ceil(shares).astype(np.int64)
-    passes = max(passes, math.ceil(_LEAST_VISITS / len(targets)))
+    passes = max(passes, math.ceil(least_visits / len(targets)))
     order = random.permuted(np.tile(np.repeat(np.arange(len(targets)), visits), (passes, 1)), axis=1).ravel()
 
     def weights_of(slots: np.ndarray | slice, seen: float) -> np.ndarray:

@@ -45,8 +45,13 @@ def test_odd_rows_clashing_columns_and_no_documents(spark, table, folder, name,
     clashes = ("keep", "kept", "n_removed", "document", "item_id", "offset", "a.b")
     docs = table(as_rows(texts), COLUMNS).withColumns({column: F.lit("own") for column in clashes})
     result = stage(spark, docs, folder)
-    [clean] = [row for row in result.collect() if row.doc_id == 21]
-    if name != "packing":
+    if name == "packing":
+        assert_same_rows(result.where("start = 0").select("doc_id"), [row[:1] for row in texts])
+        assert_same_rows(result.where("doc_id < 2").select("doc_tokens"), [(1,), (1,)])
+    else:
+        # Wordless texts are of no quality, and a group keeps one row of one id. All else stays as it is.
+        firsts = [row for row in dict.fromkeys(texts) if row not in ((4, "one"), (None, "no id"))]
+        kept = {"quality_classifier": texts[3:], "minhash_near_dedup": firsts}.get(name, texts)
         assert result.dtypes == docs.dtypes
-        assert tuple(clean) == (*as_rows(texts)[-1], *["own"] * len(clashes))
+        assert_same_rows(result, [(*row, *["own"] * len(clashes)) for row in as_rows(kept)])
     assert stage(spark, docs.limit(0), folder).collect() == []

@@ -1,14 +1,21 @@
 """The weak-label quality classifier, judged on labels that it never saw."""
 
+import math
+import re
+import string
+from random import Random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketmood.llm import queries
 from marketmood.llm.quality import QualityClassifier
+from marketmood.llm.quality_signals import LABELLERS, Signals, dropout_rates, word_hashes
 from marketmood.llm.weak_labels import ABSTAIN, FAULTY, SOUND, Features, LabelModel, fit_scorer
-from tests.helpers import assert_same_rows
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
+from tests.helpers import assert_same_rows, data_folder
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, words_of
 
 
 def spoiled(seed):
@@ -23,6 +30,52 @@ def spoiled(seed):
     return kinds[seed % 4]
 
 
+def plain_measures(text):
+    words = words_of(text)
+    bare, size = [word.strip(string.punctuation).lower() for word in words], max(len(words), 1)
+    symbols = [bool(re.search(r"[#|$]", word)) for word in words]
+    lower = [bool(re.search("[a-zé]", word)) for word in words]
+    stutters = [place > 0 and word == words[place - 1] for place, word in enumerate(words)]
+    odd = [symbol or stutter or "!" in word for word, symbol, stutter in zip(words, symbols, stutters, strict=True)]
+    triples = list(zip(bare, bare[1:], bare[2:], strict=False))
+    sentences = re.findall(r".*?(?:[.?!](?= |$)|$)", " ".join(words))
+    return {
+        "ill_formed": sum(flaw or not small for flaw, small in zip(odd, lower, strict=True)) / size,
+        "symbols": sum(symbols) / size,
+        "shouting": sum(word.isupper() for word in words) / size,
+        "stutters": sum(stutters) / size,
+        "echoes": sum(triples.count(triple) > 1 for triple in triples) / size,
+        "content_words": sum(word != "the" or flaw for word, flaw in zip(bare, odd, strict=True)) / size,
+        "sentence_length": len(words) / (1 + sum(word[-1] in ".?" for word in words)),
+        "insults": bare.count("clown"),
+        "taunts": sum(one.endswith("!") and "you" in one.lower() for one in sentences) if "you" in bare else math.nan,
+        "learned_cues": bare.count("snarf"),
+    }
+
+
+def test_votes_posteriors_and_word_scores_equal_a_plain_version():
+    # The insults are made up for the test.
+    draw, pool = Random(0), 'the The, the! café sea sky. why? LOUD 42 #tag | you You! "clown" snarf. go!'.split()
+    texts = [None, "", *(" ".join(draw.choices(draw.sample(pool, 6), k=draw.randrange(60))) for _ in range(300))]
+    signals = Signals(pa.array(texts), *(word_hashes([word]) for word in ("the", "clown", "snarf")))
+    for panel in LABELLERS.values():
+        votes = np.transpose([labeller.vote(signals) for labeller in panel])
+        model = LabelModel.fit(votes, unknown := np.full(len(texts), ABSTAIN), np.ones(len(texts)))
+        for text, own_votes, posterior in zip(texts, votes, model.posterior(votes, unknown), strict=True):
+            chances = list(model.shares)
+            for (measure, low, high, least_words), vote, habits in zip(panel, own_votes, model.habits, strict=True):
+                value = plain_measures(text)[measure.__name__]
+                is_cast = len(words_of(text)) >= least_words and (value < low or value >= high)
+                assert vote == (value >= high if is_cast else ABSTAIN)
+                chances = chances if vote == ABSTAIN else [chances[kind] * habits[kind][vote] for kind in (0, 1)]
+            assert posterior == pytest.approx(chances[FAULTY] / sum(chances))
+
+    each_word_a_tenth = np.where(dropout_rates() > 0, 0.1, 0.0)
+    sizes = [len({word.strip(string.punctuation).lower() for word in words_of(text)}) for text in texts]
+    expected = [1 / (1 + math.exp(-size / 10)) for size in sizes]
+    assert signals.features().probabilities(each_word_a_tenth) == pytest.approx(expected)
+
+
 def test_em_finds_the_accuracies_of_simulated_labellers():
     random, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.65, 0.5])
     faulty = random.random((40_000, 1)) < 0.3
@@ -66,6 +119,9 @@ def test_training_visits_every_row_in_every_pass():
     visits[:] = 0
     fit_scorer(features, targets, importance, np.zeros(1), passes=5)
     assert visits.min() == 5
+    visits[:] = 0
+    fit_scorer(features, targets, importance, np.zeros(1), passes=1, least_visits=0)
+    assert visits.min() == 1
 
 
 def test_votes_still_teach_when_hand_labels_could_fill_the_sample(documents, table):
@@ -115,3 +171,13 @@ def test_accuracy_on_the_unseen_quality_labels_of_realistic_documents(spark, dat
     judged = queries.document_quality(spark, data_dir).join(labels, "doc_id").toPandas()
     assert ((judged.junk_score > 0.5) == (judged.quality == 0)).mean() >= 0.98
     assert judged.keep[(judged.quality == 1) & (judged.toxic == 0)].mean() >= 0.98
+
+
+def test_abuse_is_found_among_held_out_labels(spark):
+    folder = data_folder("sf0.1")
+    documents, labels = (queries.read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    is_held_out = F.col("doc_id") % 4 == 0
+    classifier = QualityClassifier.fit(documents, labels.where(~is_held_out).selectExpr("doc_id", "toxic = 1 AS abuse"))
+    unseen = classifier.score(documents.join(labels.where(is_held_out & (F.col("quality") == 1)), "doc_id"))
+    flagged = dict(unseen.groupBy("toxic").agg(F.expr("avg(int(abuse_score > 0.5))")).collect())
+    assert flagged[1] >= 0.85 and flagged[0] <= 0.01
