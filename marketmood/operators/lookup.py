@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from marketmood.schemas import quoted, schema_of
-from marketmood.workspace import materialize
+from marketmood.workspace import computed_once, materialize
 
 BROADCAST_SETTING = "spark.marketmood.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -23,6 +23,7 @@ HOT_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 100
 _SLOT_BYTES = 8
+_LITERAL_TOKENS = 2_000
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -103,15 +104,18 @@ class TokenMap:
     """A table of distinct ``token``s and their ``value``s, to apply to arrays of tokens.
 
     A null value removes the token. Spark's map literals are searched linearly and exploding the arrays costs a
-    shuffle of every text, so a table that fits is applied as a broadcast hash map, one Arrow batch at a time.
+    shuffle of every text, so a table that fits is applied as a broadcast hash map, one Arrow batch at a time. A short
+    table that only removes tokens, such as a stop list, becomes a set literal and needs no Python.
     """
 
     def __init__(self, entries: DataFrame) -> None:
         self._entries = materialize(entries.select("token", "value"))
-        self._shared = None
+        self._shared = self._only_removed = None
         if fits_in_broadcast(self._entries):
-            pairs = zip(*self._entries.toArrow().to_pydict().values(), strict=True)
-            self._shared = entries.sparkSession.sparkContext.broadcast(dict(pairs))
+            pairs = dict(zip(*self._entries.toArrow().to_pydict().values(), strict=True))
+            if len(pairs) <= _LITERAL_TOKENS and set(pairs.values()) <= {None}:
+                self._only_removed = [token for token in pairs if token is not None]
+            self._shared = entries.sparkSession.sparkContext.broadcast(pairs)
 
     @classmethod
     def removing(cls, words: DataFrame) -> TokenMap:
@@ -120,6 +124,9 @@ class TokenMap:
 
     def apply(self, rows: DataFrame, tokens: Column, target: str, default: int | str | None = None) -> DataFrame:
         """Put the mapped ``tokens`` into ``target``. Unlisted tokens become ``default``, or stay if it is None."""
+        if self._only_removed is not None and default is None:
+            kept = F.filter(F.coalesce(tokens, F.array()), lambda token: ~token.isin(self._only_removed))
+            return computed_once(rows.withColumn(target, kept))
         if self._shared is None:
             unlisted = F.col("token") if default is None else F.lit(default)
             value = F.when(F.col("_listed"), F.col("value")).otherwise(unlisted)
