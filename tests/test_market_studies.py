@@ -1,6 +1,7 @@
 """Backtests, reactions to news, faults in price histories and inputs as known at the time, on made-up rows."""
 
 import itertools
+import math
 import random
 from datetime import date, datetime, timezone
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from marketmood.functions.dates import publication_day, publication_instant
 from marketmood.operators import point_in_time
 from marketmood.operators.backtest import long_short_backtest
-from marketmood.operators.event_studies import with_price_reaction
+from marketmood.operators.event_studies import returns_around_bursts, with_price_reaction
 from marketmood.operators.features import MODEL_INPUTS
-from marketmood.operators.monitoring import price_faults
+from marketmood.operators.monitoring import input_drift, price_faults
 from marketmood.operators.point_in_time import inputs_as_known
 from marketmood.plans import features
 from marketmood.plans.features_sql import FEATURE_TABLE_SQL
@@ -146,3 +147,33 @@ def test_twice_the_history_takes_about_twice_the_rows(table):
 
 def test_nothing_is_known_of_empty_tables(spark, empty_dir):
     assert features.point_in_time_features(spark, empty_dir).collect() == []
+
+
+def test_returns_around_two_bursts_of_news(table):
+    # On day 20 A gains 3 % and B 6 % while C stands still, so the market gains 3 %. C's two articles are no burst.
+    rows = [
+        (ticker, day(offset), gain * (offset == 20), articles * (offset == 20), 1.0)
+        for ticker, gain, articles in (("A", 0.03, 3), ("B", 0.06, 4), ("C", 0.0, 2))
+        for offset in range(26)
+    ]
+    combined = table(rows, "ticker string, date date, daily_return double, news_volume long, avg_sentiment double")
+    expected = [("positive", step, 2, 0.015 * (step == 0), *[0.015 * (step >= 0)] * 2) for step in range(-5, 6)]
+    assert_same_rows(returns_around_bursts(combined), expected)
+
+
+def test_drift_is_zero_for_the_same_spread_and_large_for_one_bin(table):
+    def month(offset, values):
+        return table([("A", day(offset), float(value)) for value in values], "ticker string, date date, rsi double")
+
+    moved = 0.9 * math.log(10) + 9 * (0.0001 - 0.1) * math.log(0.001)
+    drift = input_drift(month(0, range(20)), month(30, range(0, 20, 2)).union(month(61, [99, 99])), ["rsi"])
+    assert_same_rows(drift, [("rsi", "2023-10", 20, 10, 0.0), ("rsi", "2023-11", 20, 2, moved)])
+
+
+def test_features_from_the_files_of_one_rising_ticker(spark, tmp_path):
+    bars = [bar for ticker in ("AAA", "UNWATCHED") for bar in samples.bar_rows(ticker, list(map(float, range(1, 52))))]
+    feed = [(news_id, str(day(49)), "AAA", None, "Profits surge", None, None, moment(49)) for news_id in (1, 2)]
+    tables = {"price_bars": [(number, *bar, moment(60)) for number, bar in enumerate(bars)], "news_feed": feed}
+    rows = features.features_from_stage_files(spark, samples.write_tables(tmp_path, samples.odd_tables() | tables))
+    columns = "ticker", "date", "daily_return", "sma_10", "sma_50", "rsi", "news_volume", "news_volume_lag1"
+    assert_same_rows(rows.select(*columns), [("AAA", day(50), 0.02, 46.5, 26.5, 100.0, 0, 2)])
