@@ -30,9 +30,9 @@ def connect_within_groups(
 ) -> DataFrame:
     """The components of the graph that links two documents of one group if they pass a test.
 
-    ``members`` is a stored table of ``group``, ``doc_id``, ``size`` and ``load``, the share of one block that the member
-    fills. ``make_test`` gets a batch with the columns of ``details`` and returns the test for pairs of its rows. The
-    result is that of ``connected_components``.
+    ``members`` is a stored table of ``group``, ``doc_id``, ``size`` and ``load``, the share of one block that the
+    member fills. ``make_test`` gets a batch with the columns of ``details`` and returns the test for pairs of its rows.
+    The result is that of ``connected_components``.
 
     A group is first cut into blocks that share a few pivots, which joins a mass of near copies in linear time. Only
     the members left outside the group's largest component are then compared with the other blocks, tile by tile,
