@@ -61,7 +61,7 @@ def write_json_arrays(rows: DataFrame, path: str, records_per_file: int = RECORD
     lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def write_json_array_file(rows: DataFrame, path: str, order: str) -> None:
+def write_json_array_file(rows: DataFrame, path: str, order: str, even_if_empty: bool = True) -> None:
     """Write one file with one indented array, like :func:`write_json_arrays` otherwise, in place of any earlier one.
 
     The records follow the column ``order``, which must have no ties and is not written.
@@ -70,13 +70,12 @@ def write_json_array_file(rows: DataFrame, path: str, order: str) -> None:
     indented = F.replace(F.concat(F.lit("  "), record), F.lit("\n"), F.lit("\n  "))
     records = materialize(rows.select(F.col(order).alias("order"), indented.alias("record")))
     [(first, last)] = records.agg(F.min("order"), F.max("order")).collect()
-    if first is None:
-        lines = rows.sparkSession.sql("SELECT '[]'")
-    else:
+    if first is not None:
         opening = F.when(F.col("order") == first, "[\n").otherwise("")
         closing = F.when(F.col("order") == last, "\n]").otherwise(",")
-        lines = records.orderBy("order").select(F.concat(opening, "record", closing))
-    write_one_file(lines, path)
+        write_one_file(records.orderBy("order").select(F.concat(opening, "record", closing)), path)
+    elif even_if_empty:
+        write_one_file(rows.sparkSession.sql("SELECT '[]'"), path)
 
 
 def _as_json(schema: StructType, **options: str) -> Column:

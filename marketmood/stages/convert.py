@@ -28,7 +28,7 @@ def convert_news(
     """
     feed = read_csv(spark, source, _FEED_CELLS, position="news_id")
     articles = accept_articles(feed, watchlist, date_formats=date_formats)
-    if not exists(spark, target) and articles.isEmpty():
+    write_json_array_file(articles, target, order="news_id", even_if_empty=exists(spark, target))
+    if not exists(spark, target):
         return small_table(spark, [], schema_of(schema_of(position=LONG), ARTICLE))
-    write_json_array_file(articles, target, order="news_id")
     return read_json_records(spark, target, ARTICLE, required=ARTICLE.names, position="position")
