@@ -25,6 +25,7 @@ from marketmood.sources.tables import table_path
 
 FILE_BYTES = 8 << 20
 
+_TOKENIZED_BYTES = 24 << 20
 # A file's number is that of its writing task followed by this many bits, which count the task's files.
 _FILE_BITS = 24
 _LISTING = "file string, number long, doc_ids array<long>, n_tokens long"
@@ -45,7 +46,7 @@ def write_token_files(
 
     def build_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         builder = TokenFileBuilder(TaskContext.get().partitionId() << _FILE_BITS, id_bytes)
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _TOKENIZED_BYTES)):
             ids, bounds = encoder.encode(rows["text"])
             for doc_id, start, end in zip(rows["doc_id"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
                 builder.add(doc_id, np.append(ids[start:end], end_id))

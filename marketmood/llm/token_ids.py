@@ -18,6 +18,8 @@ from marketmood.llm.words import strings_between, text_bytes
 
 # The first UTF-8 bytes of all white space outside ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_GAPS = b" \n"
+_WORD_ENDINGS = b",.:;!?"
 _JOINED_CHUNKS = 256
 _ENCODED_BYTES = 1 << 17
 
@@ -25,8 +27,9 @@ _ENCODED_BYTES = 1 << 17
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level BPE tokenizer never merges across the space in front of a word. For those, the texts are cut there
-    and each distinct chunk of a batch is encoded once, which is several times faster. Others get whole texts.
+    A byte-level BPE tokenizer never merges across the gap in front of a word, nor a word with the punctuation after
+    it. For those, the texts are cut there and each distinct chunk of a batch is encoded once, which is several times
+    faster, and more so the larger the batch. Others get whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -35,6 +38,10 @@ class BatchEncoder:
         self._by_chunks = _splits_before_spaces(parts)
         self._opens_word = np.arange(256) > 0x20
         self._opens_word[[*_SPACE_LEADS, *(added["content"].encode()[0] for added in parts["added_tokens"])]] = False
+        reserved = "".join(added["content"] for added in parts["added_tokens"]).encode()
+        self._ends_word = np.isin(np.arange(256), list(set(_WORD_ENDINGS) - set(reserved)))
+        self._is_gap = np.isin(np.arange(256), list(_GAPS))
+        self._is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -57,18 +64,25 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start followed by their total. A null text is empty."""
-        data, offsets = text_bytes(texts)
         if not self._by_chunks:
-            return self._encode_whole(data, offsets)
-        chunks, first_chunks = self._split(data, offsets)
-        ids, bounds = self._encode_chunks(*text_bytes(chunks.dictionary))
-        in_order = pa.ListArray.from_arrays(bounds, ids).take(chunks.indices)
-        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[first_chunks].astype(np.int64)
+            return self._encode_whole(*text_bytes(texts))
+        # Cutting needs far more memory than its result, so it is done slice by slice.
+        slices, first_chunks = zip(*(self._split(*text_bytes(texts[part])) for part in text_slices(texts)), strict=True)
+        slices = pa.chunked_array(slices).unify_dictionaries().chunks
+        ids, bounds = self._encode_chunks(*text_bytes(slices[0].dictionary))
+        encoded, found, sizes = pa.ListArray.from_arrays(bounds, ids), [], []
+        for chunks, firsts in zip(slices, first_chunks, strict=True):
+            in_order = encoded.take(chunks.indices)
+            found.append(in_order.values.to_numpy())
+            sizes.append(np.diff(in_order.offsets.to_numpy()[firsts]))
+        return np.concatenate(found), offsets_of(np.concatenate(sizes))
 
     def _split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The chunks of all texts, and where each text's chunks start followed by their total."""
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & self._opens_word[data[1:]]
+        gaps, endings = np.flatnonzero(self._is_gap[data[:-1]]), np.flatnonzero(self._ends_word[data])
+        is_cut[gaps] = self._opens_word[data[gaps + 1]]
+        is_cut[endings] = self._is_letter[data[endings - 1]]
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -77,7 +91,7 @@ class BatchEncoder:
     def _encode_chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of chunks as one text where they would split again, and part the ids by their bytes."""
         following = np.append(data, np.zeros(2, np.uint8))
-        splits_again = (following[offsets] == 0x20) & self._opens_word[following[offsets + 1]]
+        splits_again = self._is_gap[following[offsets]] & self._opens_word[following[offsets + 1]]
         splits_again &= np.diff(offsets, append=0) > 1
         splits_again[::_JOINED_CHUNKS] = False
         ids, _ = self._encode_whole(data, offsets[~splits_again])
@@ -107,4 +121,5 @@ def _splits_before_spaces(parts: dict) -> bool:
 
 def _stands_alone(added: dict) -> bool:
     """Whether an added token is plain ASCII that takes no white space along."""
-    return added["content"].isascii() and not (" " in added["content"] or added["lstrip"] or added["rstrip"])
+    content = added["content"].encode()
+    return content.isascii() and not (set(content) & set(_GAPS) or added["lstrip"] or added["rstrip"])
