@@ -38,9 +38,10 @@ def connect_within_groups(
     the members left outside the group's largest component are then compared with the other blocks, tile by tile,
     so no link is lost. A tile skips pairs that are already connected and reports one link per member at most.
 
-    Tiles grow with the square of those loose members. So a group with several blocks of them is first given to
-    ``narrow``, with each member's ``label``. It returns links that connect all pairs which might still pass, and the
-    components of those links take the group's place.
+    Tiles grow with the square of those loose members, so a group with several blocks of them gets none. It is given to
+    ``narrow``, with each member's ``label``, which returns links that connect all pairs that might still pass. Their
+    components take the group's place, which needs disjoint groups that are named after a member. Without ``narrow``
+    such a group becomes one component, which suits a test that only proposes candidates.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -60,21 +61,18 @@ def connect_within_groups(
         return components
     labelled = members.join(large, "group", "left_semi").join(components, "doc_id", "left")
     labelled = stored(_in_few_parts(labelled.withColumn("label", F.coalesce("parent", "doc_id")), size))
-    if narrow is not None:
-        labelled = _narrowed(labelled, narrow, size)
+    crowded = stored(_divide(labelled).where(F.col("loose") > _FEW_BLOCKS).select("group", "largest"))
+    if not crowded.isEmpty():
+        many, labelled = labelled.join(crowded, "group"), labelled.join(crowded, "group", "left_anti")
+        if narrow is None:
+            components = components.union(many.select(F.greatest("doc_id", "largest"), F.least("doc_id", "largest")))
+        else:
+            groups = connected_components(narrow(many), size).withColumnRenamed("parent", "group")
+            labelled = labelled.unionByName(many.drop("group", "largest").join(groups, "doc_id"))
+        labelled = stored(_in_few_parts(labelled, size))
     return connected_components(components.unionByName(links_in(_remaining_tiles(labelled, size))), size)
 
 
-def _narrowed(members: DataFrame, narrow: Callable[[DataFrame], DataFrame], size: int) -> DataFrame:
-    """Regroup the crowded groups. A new group is named after a member, so all groups must be, and be disjoint."""
-    crowded = stored(_divide(members).where(F.col("loose") > _FEW_BLOCKS).select("group"))
-    if crowded.isEmpty():
-        return members
-    many, others = (members.join(crowded, "group", how) for how in ("left_semi", "left_anti"))
-    groups = connected_components(narrow(many), size).withColumnRenamed("parent", "group")
-    return stored(_in_few_parts(others.unionByName(many.drop("group").join(groups, "doc_id")), size))
-
-
 def _divide(members: DataFrame) -> DataFrame:
     """Per group: the label of its ``largest`` component, and the blocks of ``settled`` and of ``loose`` members."""
     loads = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
