@@ -5,10 +5,13 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from marketmood.plans.collection import convert_news_file
+from marketmood.plans.forecasting import keep_forecast_ledger
+from marketmood.plans.sentiment import rescore_news_archive
 from marketmood.schemas import LABELS
 from marketmood.session import build_session
 from marketmood.stages.collect import CollectionSettings
@@ -17,27 +20,58 @@ from marketmood.stages.layout import Layout
 from marketmood.stages.runner import STAGES, Run
 
 PROTOCOLS = {"next-day": NEXT_DAY, "same-day": SAME_DAY}
+JOBS = {
+    "collect": "turn raw prices, news and labeled texts into canonical files",
+    "sentiment": "train the classifier and score the collected news",
+    "forecast": "tune, fit and judge the return forest",
+    "all": "run those of the three stages that have not finished yet",
+    "convert": "turn one large news CSV into one JSON array, in the same order",
+    "ledger": "score new articles, issue forecasts and settle earlier ones",
+    "rescore": "score the stored news archive again with a new classifier",
+}
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="marketmood", description="Predict stock returns from prices and news.")
-    parser.add_argument("stage", choices=[*STAGES, "all"], help="one stage, or all that have not finished yet")
+    parser = argparse.ArgumentParser(
+        prog="marketmood",
+        description="Predict stock returns from prices and news.",
+        epilog="jobs:\n" + "\n".join(f"  {name:<11}{purpose}" for name, purpose in JOBS.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--input", required=True, help="folder with the raw sources, watchlist and word lists")
     parser.add_argument("--output", required=True, help="folder for collected data, models and reports")
-    parser.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day after the last bar to use")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="stages: the day after the last bar to use")
     parser.add_argument("--protocol", choices=PROTOCOLS, default="next-day", help="which return to predict")
     parser.add_argument("--date-format", action="append", default=[], help="a further pattern for publication times")
     parser.add_argument("--post-labels", nargs=3, choices=LABELS, default=LABELS, help="the labels of codes 0, 1, 2")
-    parser.add_argument("--csv-by-line", action="store_true", help="split CSV files and set damaged lines aside")
-    return parser.parse_args(arguments)
+    parser.add_argument("--csv-by-line", action="store_true", help="one CSV record per line; set damaged ones aside")
+    parser.add_argument("--cutoff", type=datetime.fromisoformat, help="ledger: see only earlier arrivals; give a zone")
+    parser.add_argument("--classifier", help="ledger, rescore: folder of the saved classifier, if not the input folder")
+    options = parser.parse_args(arguments)
+    if options.job in (*STAGES, "all") and options.as_of is None:
+        parser.error(f"{options.job} needs --as-of")
+    return options
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the requested stages, in the given session or a new one."""
+    """Run the requested job, in the given session or a new one."""
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketmood").setLevel(logging.INFO)
     spark = spark or build_session()
+    folders, date_formats = (options.input, options.output), tuple(options.date_format)
+    if options.job == "convert":
+        convert_news_file(spark, *folders, date_formats)
+    elif options.job == "ledger":
+        keep_forecast_ledger(spark, *folders, options.cutoff, options.classifier, date_formats)
+    elif options.job == "rescore":
+        rescore_news_archive(spark, *folders, options.classifier)
+    else:
+        _run_stages(spark, options)
+
+
+def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
     collection = CollectionSettings(
         options.as_of,
         date_formats=tuple(options.date_format),
@@ -45,10 +79,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         csv_by_line=options.csv_by_line,
     )
     run = Run(spark, options.input, Layout(options.output), collection, PROTOCOLS[options.protocol])
-    if options.stage == "all":
+    if options.job == "all":
         run.resume()
     else:
-        run.run_stage(options.stage)
+        run.run_stage(options.job)
 
 
 if __name__ == "__main__":

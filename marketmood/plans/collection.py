@@ -37,10 +37,12 @@ def ingest_news(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return _collector(spark, data_dir, output_dir).collect("news")
 
 
-def convert_news_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def convert_news_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Write the watched articles of the folder's news CSV as one JSON array in file order, and return what it holds."""
     target = Layout.at(spark, output_dir).news_array
-    return convert_news(spark, f"{data_dir}/{NEWS_FILE}", target, Watchlist.load(spark, data_dir))
+    return convert_news(spark, f"{data_dir}/{NEWS_FILE}", target, Watchlist.load(spark, data_dir), date_formats)
 
 
 def ingest_phrases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

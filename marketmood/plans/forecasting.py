@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,8 +125,14 @@ def forecast_latest_bar(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def keep_forecast_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime | None = None,
+    model_dir: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """One run of the recurring job: score new articles, issue forecasts and settle earlier ones. Returns the ledger."""
-    ledger = ForecastLedger(spark, Layout.at(spark, output_dir).ledger, NewsScorer.load(spark, data_dir))
+    scorer = NewsScorer.load(spark, data_dir, model_dir, date_formats)
+    ledger = ForecastLedger(spark, Layout.at(spark, output_dir).ledger, scorer)
     return ledger.run(read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "news_feed"), cutoff)

@@ -66,6 +66,18 @@ def test_the_command_line_collects_plain_files(spark, tmp_path):
     assert_same_rows(collected("posts"), [("up", "positive"), ("down", "negative")])
 
 
+def test_the_command_line_runs_the_other_jobs(spark, empty_dir, tmp_path):
+    (tmp_path / "watchlist.csv").write_text("ticker\nAAA\n")
+    (tmp_path / "news_feed.csv").write_text("datetime,related,headline,summary,url,source\n2 Jan 2024,AAA,Hi,,,\n")
+    output = ["--output", str(tmp_path / "out")]
+    main(["convert", "--input", str(tmp_path), *output, "--date-format", "d MMM yyyy"], spark)
+    main(["rescore", "--input", empty_dir, *output], spark)
+    main(["ledger", "--input", empty_dir, *output, "--cutoff", "2024-01-02T00:00:00+00:00"], spark)
+    assert {path.name for path in (tmp_path / "out").glob("[!.]*")} == {"news.json", "archive", "ledger"}
+    with pytest.raises(SystemExit):
+        main(["collect", "--input", empty_dir, *output], spark)
+
+
 def test_collection_skips_missing_sources_and_writes_no_empty_data_set(spark, tmp_path, caplog):
     tables = samples.odd_tables()
     source = samples.write_tables(tmp_path / "in", {"coded_posts": tables["coded_posts"], "phrase_lines": [(1, b"")]})
