@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -71,14 +72,17 @@ def read_csv(
     All files under ``path`` must share one header. Only the columns named ``optional`` may be absent from it. A column
     named ``position`` is added, with numbers that rise in the order of the files and their records.
 
-    Records end in a line feed, and blank lines are skipped. An empty field is null and ``""`` the empty string. A quote
-    within an unquoted field is ordinary. A file that ends inside a quote is an error at once, and any other damaged
-    record when it is read.
+    Records end like the header, in a line feed or a bare carriage return, and blank lines are skipped. An empty field
+    is null and ``""`` the empty string. A quote within an unquoted field is ordinary. A file that ends inside a quote
+    is an error at once, and any other damaged record when it is read.
     """
     files = RecordFiles(spark, path, CSV)
+    headers = _headers(files)
+    if any(len(_parse(header)) > 1 for header in headers):
+        files = RecordFiles(spark, path, CSV._replace(delimiter="\r"))
+        headers = _headers(files)
     files.require_whole("ends inside a quoted field")
-    first_records = files.openings().where("number = 0").select(record_line("text"))
-    header = _shared_header(first_records, path, schema, optional)[1]
+    header = _shared_header(headers, path, schema, optional)
 
     lines = files.records.where("number > 0").select("file", "number", "position", record_line("text").alias("line"))
     columns, damage = _typed_columns(header, schema)
@@ -98,10 +102,10 @@ def read_csv_lines(spark: SparkSession, path: str, schema: StructType, optional:
     text = text.withColumn("value", F.ltrim("value", F.lit(_BYTE_ORDER_MARK))).where("value != ''")
     openings = text.where("_metadata.file_block_start = 0").withColumn("order", F.monotonically_increasing_id())
     first_lines = openings.groupBy("_metadata.file_path").agg(F.min_by("value", "order").alias("line"))
-    header_line, header = _shared_header(first_lines.select("line"), path, schema, optional)
+    headers = _two_distinct(first_lines.select("line"))
 
-    columns, damage = _typed_columns(header, schema)
-    lines = _with_fields(text.where(F.col("value") != header_line).select(F.col("value").alias("line")))
+    columns, damage = _typed_columns(_shared_header(headers, path, schema, optional), schema)
+    lines = _with_fields(text.where(~F.col("value").isin(headers)).select(F.col("value").alias("line")))
     return lines.select(*columns, "line", damage.alias("damage"))
 
 
@@ -122,16 +126,26 @@ def as_csv_field(value: Column, always_quote: Column | bool = False) -> Column:
     return F.coalesce(F.when(value.rlike(r'\A\z|[,"\r\n]') | always_quote, in_quotes), value, F.lit(""))
 
 
-def _shared_header(lines: DataFrame, path: str, schema: StructType, optional: Sequence[str]) -> tuple[str, list[str]]:
-    """The one header among the files' first ``lines``, as written and as names. Without files it is the schema's."""
-    headers = [line for (line,) in lines.distinct().take(2)] or [",".join(schema.names)]
+def _two_distinct(lines: DataFrame) -> list[str]:
+    return [line for (line,) in lines.distinct().take(2)]
+
+
+def _headers(files: RecordFiles) -> list[str]:
+    return _two_distinct(files.openings().where("number = 0").select(record_line("text")))
+
+
+def _parse(text: str) -> list[list[str]]:
+    """The first two records of a text."""
+    return list(islice(csv.reader(io.StringIO(text, newline="")), 2))
+
+
+def _shared_header(headers: list[str], path: str, schema: StructType, optional: Sequence[str]) -> list[str]:
+    """The names in the one header that the files have. Without files they are the schema's."""
     if len(headers) > 1:
         raise DamagedFileError(f"The files under {path} have different headers: {headers}")
-    names, *further_records = csv.reader(io.StringIO(headers[0], newline=""))
-    if further_records:
-        raise DamagedFileError(f"The lines under {path} end in a bare carriage return; read them by line.")
+    names = _parse(headers[0])[0] if headers else schema.names
     require_columns(names, [name for name in schema.names if name not in optional], f"CSV input {path}")
-    return headers[0], names
+    return names
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -114,9 +114,11 @@ def test_damage_is_noticed_whatever_is_asked_of_the_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,first,last\n1,a,"open\n2,a,"b"\n3,a,b\n')
     with pytest.raises(PySparkException, match=r"Record 1 of .*a.csv is damaged \(open_quote\)"):
         read_csv(spark, str(tmp_path), TEXTS).where("last IS NOT NULL").count()
-    (tmp_path / "a.csv").write_bytes(b"id,first,last,more\r1,a,b,c\r")
-    with pytest.raises(DamagedFileError, match="carriage return"):
-        read_csv(spark, str(tmp_path), TEXTS)
+
+
+def test_records_may_end_in_a_bare_carriage_return(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,first,last,more\r1,"a\rb",c,d\r\r2,,,\r')
+    assert_same_rows(read_csv(spark, str(tmp_path), TEXTS), [(1, "a\rb", "c"), (2, None, None)])
 
 
 @pytest.mark.parametrize(("count", "split_bytes", "indent"), [(20, 90, None), (3_000, 40_000, 4)])
