@@ -111,7 +111,11 @@ def read_csv_lines(spark: SparkSession, path: str, schema: StructType, optional:
 
 def record_line(text: str) -> Column:
     """A record of :class:`RecordFiles` without the blank lines before it and its carriage return."""
-    return F.btrim(text, F.lit("\r\n"))
+    # Trimming walks through the whole string, so the common cases avoid it.
+    record = F.col(text)
+    without_return = F.substr(record.cast("binary"), F.lit(1), F.octet_length(record) - 1).cast("string")
+    is_odd = record.startswith("\n") | record.startswith("\r") | record.endswith("\r\r")
+    return F.when(is_odd, F.btrim(record, F.lit("\r\n"))).when(record.endswith("\r"), without_return).otherwise(record)
 
 
 def with_cells(lines: DataFrame) -> DataFrame:
