@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketmood.operators.lookup import join_lookup
+from marketmood.operators.lookup import fits_in_broadcast, join_lookup, measure_bytes
 from marketmood.sources.files import require_paths
 from marketmood.sources.record_syntax import Syntax
 from marketmood.workspace import materialize
@@ -79,11 +79,14 @@ class RecordFiles:
         through = F.sum("ends").over(Window.orderBy("file", "start"))
         splits = materialize(splits.withColumn("earlier_files", through - F.col("ends") - F.col("before")))
         [(is_divided,)] = splits.agg(F.bool_or(F.col("pieces") > F.col("ends"))).collect()
-        pieces = join_lookup(self._pieces, splits, "split")
+        size = measure_bytes(splits)
+        pieces = join_lookup(self._pieces, splits, "split", measured=size)
         if is_divided:
-            inner = pieces.where("ends > 0 AND id > first_end AND id <= last_end").select("split", "piece")
-            joined = inner.mapInArrow(partial(_join_pieces, self._syntax), _RECORDS)
-            found = join_lookup(joined, splits, "split").withColumn("number", F.col("before") + F.col("place") + 1)
+            inner = pieces.where("ends > 0 AND id > first_end AND id <= last_end")
+            # Only a broadcast join leaves the pieces in the order in which they were read.
+            inner = inner if fits_in_broadcast(splits, size) else inner.sortWithinPartitions("id")
+            joined = inner.select("split", "piece").mapInArrow(partial(_join_pieces, self._syntax), _RECORDS)
+            found = join_lookup(joined, splits, "split", measured=size).selectExpr("*", "before + place + 1 AS number")
             crossing = self._crossing_records(pieces)
             found = found.select(crossing.columns).union(crossing)
         else:

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marketmood.operators import lookup
 from marketmood.operators.watchlist import Watchlist
 from marketmood.plans import collection
 from marketmood.plans.collection_sql import ARTICLES_IN_FEED_ORDER_SQL
@@ -94,6 +95,14 @@ def test_one_csv_file_is_shared_by_many_tasks(spark, tmp_path, set_option, count
     assert busy_tasks(found) > 5 or count < 100
 
 
+def test_records_stay_whole_with_more_splits_than_a_broadcast_holds(spark, tmp_path, set_option, monkeypatch):
+    set_option(SPLIT_BYTES, 2_000)
+    set_option(lookup.BROADCAST_SETTING, 0)
+    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+    (tmp_path / "a.csv").write_bytes(as_csv([TEXTS.names, *decoy_rows(400)]))
+    assert_same_rows(read_csv(spark, str(tmp_path), TEXTS), decoy_rows(400))
+
+
 def test_positions_run_through_all_files_in_name_order(spark, tmp_path, either_lookup):
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'id,first,last\n3,"x\ny",\n'))
     (tmp_path / "a b.csv").write_bytes(b'id,first,last\n1,a 5" disk,""\n\n2,caf\xe9,z')
