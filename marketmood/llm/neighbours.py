@@ -56,6 +56,7 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, and ties
     go to the smaller id. Rows without an id take no part, nor do vectors that are null, empty or zero, or hold a null
     or non-finite component. Shorter vectors are padded with zeros, and of rows that share an id the greatest counts.
+    Without vectors or queries there are no rows.
     """
     candidates, queries = stored(_usable(vectors)), stored(_usable(queries))
     [(size, radius, width)] = candidates.agg(F.count("*"), F.max("norm"), F.max(F.size("embedding"))).collect()

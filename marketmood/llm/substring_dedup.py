@@ -52,7 +52,7 @@ def remove_repeats(
 
     Words are runs without ASCII white space and compare exactly. All occurrences go, also within one document.
     ``text`` becomes what is left, with its own white space, and ``n_words``, ``n_removed`` and ``removed`` (ranges
-    of word positions, end exclusive) are added in place of any columns so named.
+    of word positions, end exclusive) are added in place of any columns so named. No documents give no rows.
 
     A null text stays null, and texts shorter than a window stay whole. Each row is a document even if its ``doc_id``
     is null or repeated, so repeated rows remove each other. ``shard_passages`` is the size of one index, and an anchor

@@ -116,6 +116,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
     Words end at white space, and each punctuation mark is a word of its own; case is kept. A word that cannot be
     cut, of any length, is one unknown token. A null or empty text counts 0, and every row is counted on its own.
+    No documents give no rows.
     """
     fields = "n_words long, n_tokens long, n_unknown long"
     count = text_function(partial(_count, PieceAutomaton(vocabulary)), fields, _COUNTED_BYTES)
