@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketmood.llm.frames import broadcast_if_small, stored, text_slices, write_binary_files
+from marketmood.llm.frames import broadcast_if_small, run_starts, stored, text_slices, write_binary_files
 from marketmood.llm.seekable import SEEKABLE_MAGIC, TokenFile, TokenFileBuilder
 from marketmood.llm.token_ids import BatchEncoder
 from marketmood.sources.files import new_version, published_version
@@ -26,6 +26,7 @@ from marketmood.sources.tables import table_path
 FILE_BYTES = 8 << 20
 
 _TOKENIZED_BYTES = 24 << 20
+_UNPACKED_TOKENS = 1 << 18
 # A file's number is that of its writing task followed by this many bits, which count the task's files.
 _FILE_BITS = 24
 _LISTING = "file string, number long, doc_ids array<long>, n_tokens long"
@@ -117,12 +118,9 @@ def _catalogue(spark: SparkSession, version: str) -> DataFrame:
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file, request in _opened(batches):
-        frames = request["frames"] or list(range(len(file.doc_ids)))
-        yield pa.record_batch(
-            {
-                "doc_id": pa.array(file.doc_ids, pa.int64()).take(frames),
-                "start": request["start"] + file.starts[frames],
-                "n_tokens": np.diff(file.starts)[frames],
-                "ids": [file.read(frame).astype("<u4").tobytes() for frame in frames],
-            }
-        )
+        doc_ids, sizes = pa.array(file.doc_ids, pa.int64()), np.diff(file.starts)
+        wanted = np.array(request["frames"] or range(len(sizes)))
+        for frames in np.split(wanted, run_starts(np.cumsum(sizes[wanted]) // _UNPACKED_TOKENS)[1:]):
+            ids = [file.read(frame).astype("<u4").tobytes() for frame in frames]
+            places = {"start": request["start"] + file.starts[frames], "n_tokens": sizes[frames]}
+            yield pa.record_batch({"doc_id": doc_ids.take(frames), **places, "ids": ids})
