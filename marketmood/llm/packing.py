@@ -38,7 +38,8 @@ def pack_pieces(pieces: DataFrame, window: int, shard_pieces: int = 16_384) -> D
 
     Pieces are dealt by hash into shards of about ``shard_pieces``, each packed on its own. A shard is a random sample
     of the lengths, so it packs as tightly as the whole and leaves only its last few sequences part empty. Equal
-    lengths go in order of ``doc_id`` and ``start``. A length outside 1 to ``window`` is an error. No pieces give no rows.
+    lengths go in order of ``doc_id`` and ``start``. A length outside 1 to ``window`` is an error. No pieces give
+    no rows.
     """
     pieces = stored(pieces.select(columns_besides(pieces, ("sequence_id", "offset"))))
     shards = max(1, -(-pieces.count() // shard_pieces))
