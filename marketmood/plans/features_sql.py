@@ -113,3 +113,36 @@ SELECT feature, p.month, q.n AS n_train, p.n AS n_month, sum((p.share - q.share)
 FROM shares AS p JOIN shares AS q USING (feature, bin)
 WHERE p.month != 'train' AND q.month = 'train' GROUP BY ALL
 """
+
+
+def _per_vintage(sql: str) -> str:
+    return sql.replace("price_bars", "vintage_bars").replace("scored_news", "vintage_news")
+
+
+# Between two days on which something comes late, a history only grows. Each such vintage is rebuilt as a ticker.
+INPUTS_AS_KNOWN_SQL = f"""
+WITH fetched AS (SELECT *, make_timestamp(epoch_us(fetched_at))::DATE AS arrived FROM price_bars),
+received AS (SELECT *, make_timestamp(epoch_us(scored_at))::DATE AS arrived FROM scored_news),
+vintages AS MATERIALIZED (
+    SELECT *, ticker || '@' || since AS vintage,
+           lead(since, 1, DATE '9999-12-31') OVER (PARTITION BY ticker ORDER BY since) AS until
+    FROM (
+        SELECT ticker, DATE '0001-01-01' AS since FROM fetched
+        UNION SELECT ticker, arrived FROM fetched WHERE arrived > date
+        UNION SELECT ticker, arrived FROM received WHERE arrived > date
+    )
+),
+vintage_bars AS MATERIALIZED (
+    SELECT fetched.* REPLACE (vintage AS ticker) FROM fetched JOIN vintages USING (ticker) WHERE arrived < until
+),
+vintage_news AS (
+    SELECT received.* REPLACE (vintage AS ticker) FROM received JOIN vintages USING (ticker) WHERE arrived < until
+),
+counted AS (
+    SELECT ticker, date, row_number() OVER (PARTITION BY ticker ORDER BY date) AS known_bars
+    FROM ({_per_vintage(BARS_SQL)})
+)
+SELECT vintages.ticker, rebuilt.date, known_bars, {_INPUTS}
+FROM ({_per_vintage(FEATURE_TABLE_SQL)}) AS rebuilt JOIN counted USING (ticker, date)
+JOIN vintages ON rebuilt.ticker = vintage AND rebuilt.date >= since AND rebuilt.date < until
+"""

@@ -75,6 +75,7 @@ QUERIES = {
     features.standardize_features: features_sql.STANDARDIZED_FEATURES_SQL,
     features.feature_correlation_matrix: features_sql.CORRELATION_MATRIX_SQL,
     features.features_from_stage_files: features_sql.STAGE_FILE_FEATURES_SQL,
+    features.point_in_time_features: features_sql.INPUTS_AS_KNOWN_SQL,
     features.feature_drift_report: features_sql.FEATURE_DRIFT_SQL,
     daily.article_price_reaction: daily_sql.ARTICLE_REACTIONS_SQL,
     daily.news_event_study: daily_sql.EVENT_STUDY_SQL,
