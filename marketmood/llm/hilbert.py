@@ -9,6 +9,10 @@ import numpy as np
 AXES = 12
 BITS = 5
 
+# A query's probes are chosen among 2 ** _SPARE_AXES times as many orthants.
+_SPARE_AXES = 4
+_JUST_ACROSS = 1e-6
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The position on the Hilbert curve of each row of grid coordinates (Skilling 2004); it must fit in 63 bits."""
@@ -50,13 +54,35 @@ class Curves(NamedTuple):
         shifts = random.uniform(-0.25, 0.25, (count, 1, AXES)) - (lifted @ projections).mean(axis=1, keepdims=True)
         return cls(radius, projections, shifts)
 
-    def keys(self, vectors: np.ndarray, as_queries: bool) -> np.ndarray:
-        """One row per vector, with its key on each curve."""
-        lifted = _onto_sphere(vectors, np.linalg.norm(vectors, axis=1, keepdims=True) if as_queries else self.radius)
-        # The squashing fills the grid about evenly, and keeps outliers inside it.
-        spread = 0.5 + 0.5 * np.tanh(0.85 * (lifted @ self.projections + self.shifts))
-        cells = np.minimum(spread * (1 << BITS), (1 << BITS) - 1).astype(np.int64)
-        return np.transpose([hilbert_keys(grid, BITS) for grid in cells])
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """One row per candidate, with its key on each curve."""
+        return np.transpose([_grid_keys(points) for points in self._project(vectors, self.radius)])
+
+    def probe_keys(self, queries: np.ndarray, probes: int) -> np.ndarray:
+        """Per query and curve, the keys of ``probes`` places to look at, the most promising first.
+
+        A curve finishes one orthant before it enters the next, so it tears apart neighbours on both sides of a border.
+        The first probe is the query itself. The others are its nearest points in the orthants that are cheapest to
+        reach (compare Lv et al. 2007).
+        """
+        axes = min(AXES, (probes - 1).bit_length() + _SPARE_AXES)
+        crossings = (np.arange(1 << axes)[:, None] >> np.arange(AXES) & 1).astype(bool)
+        keys = []
+        for points in self._project(queries, np.linalg.norm(queries, axis=1, keepdims=True)):
+            cheapest = np.argsort(np.abs(points) @ crossings.T, axis=1, kind="stable")[:, :probes]
+            across = np.where(points < 0, _JUST_ACROSS, -_JUST_ACROSS)
+            moved = np.where(crossings[cheapest], across[:, None], points[:, None])
+            keys.append(_grid_keys(moved.reshape(-1, AXES)).reshape(-1, probes))
+        return np.stack(keys, axis=1)
+
+    def _project(self, vectors: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
+        return _onto_sphere(vectors, radius) @ self.projections + self.shifts
+
+
+def _grid_keys(points: np.ndarray) -> np.ndarray:
+    # The squashing fills the grid about evenly, and keeps outliers inside it.
+    spread = 0.5 + 0.5 * np.tanh(0.85 * points)
+    return hilbert_keys(np.minimum(spread * (1 << BITS), (1 << BITS) - 1).astype(np.int64), BITS)
 
 
 def _onto_sphere(vectors: np.ndarray, radius: float | np.ndarray) -> np.ndarray:

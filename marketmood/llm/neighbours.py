@@ -1,12 +1,13 @@
 """Approximate nearest neighbours from shifted Hilbert curves (Liao, Lopez and Leutenegger 2001).
 
-Candidates and queries are range-partitioned and sorted along several curves. Each curve is cut into pages of
-equally many candidates; a query is compared with the pages in a window around its place on each curve, and the
-finds are merged and ranked by their exact inner product.
-
-The window is not guessed. A bounded sample of the queries is answered by brute force, and the window is the
-narrowest that holds the wanted share of their true neighbours. On clustered vectors it is a sliver of the table. On
-vectors without structure no ordering helps, the window is wide, and the cost approaches that of a full scan.
+Candidates are range-partitioned and sorted along several curves, together with a few probes of each query: its own
+place and places just across the nearest borders of the grid. A query is compared with the candidates in a window
+around each probe, and the finds are merged and ranked by their exact inner product. A task holds one block of a curve,
+so a candidate is shuffled once per curve however many probes there are.
+
+The windows are not guessed. A bounded sample of the queries is answered by brute force, and the number of probes and
+their reach are the cheapest that hold the wanted share of its true neighbours. On clustered vectors that is a sliver of
+the table. On vectors without structure every ordering helps little, and the cost stays a good part of a full scan.
 """
 
 from __future__ import annotations
@@ -22,31 +23,38 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.llm.frames import map_groups, offsets_of, run_starts, stored
-from marketmood.llm.hilbert import Curves
+from marketmood.llm.block_search import FINDS, Windows, merge_finds, padded_matrix, search_whole, search_windows
+from marketmood.llm.frames import map_groups, offsets_of, stored
+from marketmood.llm.hilbert import AXES, Curves
+from marketmood.operators.lookup import join_lookup, measure_bytes
 from marketmood.workspace import small_table
 
-_FINDS = "query_id long, ids array<long>, scores array<double>"
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_SCORES_AT_ONCE = 1 << 19
+_KEYED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The number of curves, the recall to aim at, and the sizes that bound one task.
+    """The number of curves, the most probes on each, the recall to aim at, and the sizes that bound one task.
 
-    The grids are scaled on ``fit_vectors`` vectors and the window is measured on ``sample_queries`` queries. A task
-    compares one page of ``page_size`` candidates with at most ``lane_size`` queries.
+    The grids are scaled on ``fit_vectors`` vectors and the windows are measured on ``sample_queries`` queries. A task
+    compares one block of ``block_size`` candidates with up to about ``lane_size`` queries, in pages of ``page_size``.
     """
 
     curves: int = 8
+    probes: int = 32
     recall: float = 0.96
     fit_vectors: int = 4096
     sample_queries: int = 256
-    page_size: int = 1024
-    lane_size: int = 4096
+    page_size: int = 32
+    block_size: int = 8192
+    lane_size: int = 8192
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.probes <= 1 << AXES:
+            raise ValueError(f"The number of probes must lie between 1 and {1 << AXES}.")
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
@@ -65,22 +73,18 @@ def nearest_neighbours(
         return small_table(vectors.sparkSession, [], _RESULT)
     width = max(width, query_width)
 
-    sample = _matrix(_first_by_hash(candidates, settings.fit_vectors)["embedding"], width)
+    sample = padded_matrix(_first_by_hash(candidates, settings.fit_vectors)["embedding"], width)
     curves = Curves.fit(sample, radius, settings.curves, settings.seed)
-    places = _places(_keyed(candidates, curves, width, False).unionByName(_keyed(queries, curves, width, True)), size)
-    truth = _search_all(candidates, _first_by_hash(queries, settings.sample_queries), k, width)
-    reach = _measure_reach(truth, places, settings.recall)
-
-    page = settings.page_size
-    window = f"sequence(greatest(place - {reach}, 0) DIV {page}, least(place + {reach}, {size - 1}) DIV {page})"
-    lane = f"queries_before DIV {settings.lane_size} AS lane"
-    visits = places.where("is_query").selectExpr("vec_id", "curve", f"explode({window}) AS page", lane)
-    pages = places.where("NOT is_query").selectExpr("vec_id", "curve", f"place DIV {page} AS page")
-    task = ["curve", "page", "lane"]
-    pages = pages.join(stored(visits.select(task).distinct()), ["curve", "page"]).join(candidates, "vec_id")
-    visits = visits.join(queries, "vec_id")
-    meetings = visits.toDF(*visits.columns).groupBy(task).cogroup(pages.toDF(*pages.columns).groupBy(task))
-    return _ranked(meetings.applyInArrow(partial(_search_page, k, width), _FINDS), k)
+    entries = _keyed(candidates, curves, width).unionByName(_keyed(queries, curves, width, settings.probes))
+    places = _places(entries, size)
+    truth = stored(_search_all(candidates, _first_by_hash(queries, settings.sample_queries), k, width))
+    windows = _measure_windows(truth, places, settings)
+
+    visits, members = _deal_into_tasks(places, windows, size, settings)
+    visits, members = visits.join(queries, "vec_id"), members.join(candidates, "vec_id")
+    task = ["block", "lane"]
+    meetings = visits.toDF(*visits.columns).groupBy(task).cogroup(members.toDF(*members.columns).groupBy(task))
+    return _ranked(meetings.applyInArrow(partial(search_windows, k, width, windows), FINDS), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -94,52 +98,42 @@ def _first_by_hash(vectors: DataFrame, count: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    lists = pa.chunked_array(lists).combine_chunks()
-    matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-    return matrix
+def _keyed(vectors: DataFrame, curves: Curves, width: int, probes: int | None = None) -> DataFrame:
+    """A candidate's ``key`` on each ``curve``, with a null ``probe``; or those of a query's numbered ``probes``."""
+    keys_of = curves.keys if probes is None else partial(curves.probe_keys, probes=probes)
 
-
-def _keyed(vectors: DataFrame, curves: Curves, width: int, as_queries: bool) -> DataFrame:
     @F.arrow_udf("array<long>")
     def keys(embeddings: pa.Array) -> pa.Array:
-        found = curves.keys(_matrix(embeddings, width), as_queries)
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
+        parts = np.split(padded_matrix(embeddings, width), range(_KEYED_AT_ONCE, len(embeddings), _KEYED_AT_ONCE))
+        found = np.concatenate([keys_of(part) for part in parts])
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found[0].size, found.ravel())
 
-    per_curve = F.posexplode(keys("embedding")).alias("curve", "key")
-    return vectors.select("vec_id", F.lit(as_queries).alias("is_query"), per_curve)
+    entries = vectors.select("vec_id", F.posexplode(keys("embedding")).alias("entry", "key"))
+    curve, probe = ("entry", "int(NULL)") if probes is None else (f"int(entry DIV {probes})", f"entry % {probes}")
+    return entries.selectExpr("vec_id", f"{curve} AS curve", f"{probe} AS probe", "key")
 
 
-def _places(keyed: DataFrame, size: int) -> DataFrame:
-    """Give each entry ``place``, the number of candidates before it on its curve, and ``queries_before``.
+def _places(entries: DataFrame, size: int) -> DataFrame:
+    """Give each entry its ``place``: the number of candidates before it on its curve.
 
-    Ids break ties, so a mass of equal vectors spreads over partitions and pages, with its queries at the front.
+    Ids break ties, so a mass of equal vectors spreads over partitions and blocks, with its queries at the front.
     """
 
     def count_along(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = queries = 0
+        total = 0
         for batch in batches:
-            before = queries + offsets_of(batch["is_query"].to_numpy(zero_copy_only=False))
-            counted = batch.append_column("queries", pa.array(before[:-1]))
-            yield counted.append_column("candidates", pa.array(entries + np.arange(len(batch)) - before[:-1]))
-            entries, queries = entries + len(batch), before[-1]
-
-    ordered = keyed.orderBy("curve", "key", F.desc("is_query"), "vec_id")
-    ordered = ordered.select("vec_id", "is_query", "curve", F.spark_partition_id().alias("part"))
-    schema = "vec_id long, is_query boolean, curve int, part int, queries long, candidates long"
-    counted = stored(ordered.mapInArrow(count_along, schema))
-    sizes = counted.groupBy("part").agg(F.count_if("is_query"), F.count_if(~F.col("is_query")))
-    parts = np.array(sorted(sizes.collect()))
-    parts[:, 1:] = np.cumsum(parts[:, 1:], axis=0) - parts[:, 1:]
-    offsets = small_table(keyed.sparkSession, parts.tolist(), "part int, earlier_queries long, earlier_candidates long")
-    return counted.join(F.broadcast(offsets), "part").selectExpr(
-        "vec_id",
-        "is_query",
-        "curve",
-        f"earlier_candidates + candidates - curve * {size}L AS place",
-        "earlier_queries + queries AS queries_before",
-    )
+            before = total + offsets_of(batch["probe"].is_null().to_numpy(zero_copy_only=False))
+            yield batch.append_column("before", pa.array(before[:-1]))
+            total = before[-1]
+
+    ordered = entries.orderBy("curve", "key", F.asc_nulls_last("probe"), "vec_id")
+    ordered = ordered.select("vec_id", "curve", "probe", F.spark_partition_id().alias("part"))
+    counted = stored(ordered.mapInArrow(count_along, "vec_id long, curve int, probe int, part int, before long"))
+    parts = np.array(sorted(counted.groupBy("part").agg(F.count_if(F.isnull("probe"))).collect()))
+    parts[:, 1] = offsets_of(parts[:, 1])[:-1]
+    offsets = small_table(entries.sparkSession, parts.tolist(), "part int, earlier long")
+    place = f"earlier + before - curve * {size}L AS place"
+    return counted.join(F.broadcast(offsets), "part").selectExpr("vec_id", "curve", "probe", place)
 
 
 def _search_all(candidates: DataFrame, queries: pa.Table, k: int, width: int) -> DataFrame:
@@ -148,60 +142,56 @@ def _search_all(candidates: DataFrame, queries: pa.Table, k: int, width: int) ->
     def search(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = []
         for batch in batches:
-            finds = _search_page(k, width, shared.value, pa.table(batch)).to_batches()
-            best = [_merge_finds(k, pa.concat_batches([*best, *finds]))] if finds else best
+            finds = search_whole(k, width, shared.value, pa.table(batch)).to_batches()
+            best = [merge_finds(k, pa.concat_batches([*best, *finds]))] if finds else best
         yield from best
 
     shared = candidates.sparkSession.sparkContext.broadcast(queries)
-    return _ranked(candidates.mapInArrow(partial(search, shared), _FINDS), k)
-
-
-def _measure_reach(truth: DataFrame, places: DataFrame, recall: float) -> int:
-    """How far to either side a query must look for the wanted share of true neighbours to lie on some curve."""
-    origins = places.where("is_query").selectExpr("vec_id AS query_id", "curve", "place AS origin")
-    origins = origins.join(F.broadcast(truth.select("query_id", "vec_id")), "query_id")
-    pairs = places.where("NOT is_query").join(F.broadcast(origins), ["vec_id", "curve"])
-    gaps = pairs.groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("place") - F.col("origin"))).alias("gap"))
-    gaps = gaps.toArrow()["gap"].to_numpy()
-    return max(1, int(np.quantile(gaps, recall, method="higher"))) if len(gaps) else 1
-
-
-def _search_page(k: int, width: int, queries: pa.Table, page: pa.Table) -> pa.Table:
-    query_ids, ids = queries["vec_id"].to_numpy(), page["vec_id"].to_numpy()
-    asked, held = _matrix(queries["embedding"], width), _matrix(page["embedding"], width)
-    # A matrix product rounds differently from place to place, so it only draws up a shortlist, with room for that.
-    slack = 1e-12 * width * queries["norm"].to_numpy()[:, None] * page["norm"].to_numpy().max()
-    found, step = [], max(1, _SCORES_AT_ONCE // len(ids))
-    for first in range(0, len(query_ids), step):
-        part = slice(first, first + step)
-        others = query_ids[part, None] != ids
-        rough = np.where(others, asked[part] @ held.T, -np.inf)
-        least = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
-        rows, columns = np.nonzero(others & (rough >= least - slack[part]))
-        scores = np.zeros(len(rows))
-        for left, right in zip(asked[part].T, held.T, strict=True):
-            scores += left[rows] * right[columns]
-        found.append(_best(k, query_ids[part][rows], ids[columns], scores))
-    return pa.Table.from_batches(found).combine_chunks()
-
-
-def _best(k: int, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-    """One row per query with its ``k`` best distinct finds, best first."""
-    order = np.lexsort([ids, -scores, query_ids])
-    order = order[run_starts(query_ids[order], ids[order])]
-    opens = run_starts(query_ids[order])
-    sizes = np.diff(opens, append=len(order))
-    kept, bounds = order[np.arange(len(order)) - np.repeat(opens, sizes) < k], offsets_of(np.minimum(sizes, k))
-    ids, scores = (pa.ListArray.from_arrays(bounds, values[kept]) for values in (ids, scores))
-    return pa.record_batch({"query_id": query_ids[order[opens]], "ids": ids, "scores": scores})
-
-
-def _merge_finds(k: int, finds: pa.RecordBatch) -> pa.RecordBatch:
-    query_ids = np.repeat(finds["query_id"].to_numpy(), finds["ids"].value_lengths())
-    return _best(k, query_ids, finds["ids"].flatten().to_numpy(), finds["scores"].flatten().to_numpy())
+    return _ranked(candidates.mapInArrow(partial(search, shared), FINDS), k)
+
+
+def _measure_windows(truth: DataFrame, places: DataFrame, settings: SearchSettings) -> Windows:
+    """For each number of probes, find the reach that the wanted share of true neighbours needs. Take the cheapest."""
+    origins = places.where("probe IS NOT NULL").selectExpr("vec_id AS query_id", "curve", "probe", "place AS origin")
+    targets = places.where("probe IS NULL").drop("probe").join(F.broadcast(truth), "vec_id")
+    pairs = origins.join(F.broadcast(targets), ["query_id", "curve"])
+    nearest = pairs.groupBy("query_id", "vec_id", "probe").agg(F.expr("min(abs(place - origin)) AS gap")).toArrow()
+    if not len(nearest):
+        return Windows(1, 1, settings.page_size)
+    in_order = nearest.sort_by([(name, "ascending") for name in ("query_id", "vec_id", "probe")])
+    gaps = np.minimum.accumulate(in_order["gap"].to_numpy().reshape(-1, settings.probes), axis=1)
+    reaches = np.maximum(np.quantile(gaps, settings.recall, axis=0, method="higher"), 1).tolist()
+    choices = (Windows(probes, reach, settings.page_size) for probes, reach in enumerate(reaches, start=1))
+    return min(choices, key=lambda choice: choice.probes * (2 * choice.reach + choice.page_size))
+
+
+def _deal_into_tasks(
+    places: DataFrame, windows: Windows, size: int, settings: SearchSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The ``block`` and ``lane`` of each visit of a query, and of each candidate that a query may meet there.
+
+    A block with many visitors is copied into as many lanes as they need, and one without any is left out.
+    """
+    length = settings.block_size
+    first_block = f"curve * {math.ceil(size / length)}L"
+    low, high = f"greatest(place - {windows.reach}, 0)", f"least(place + {windows.reach}, {size - 1})"
+    reached = f"explode(sequence({low} DIV {length}, {high} DIV {length})) AS reached"
+    visits = stored(
+        places.where(F.col("probe") < windows.probes)
+        .selectExpr("*", reached)
+        .groupBy("vec_id", F.expr(f"{first_block} + reached AS block"))
+        .agg(F.expr(f"collect_list(place - reached * {length}) AS places"))
+    )
+    lanes = stored(visits.groupBy("block").agg(F.ceil(F.count("*") / settings.lane_size).alias("lanes")))
+    with_lanes = partial(join_lookup, table=lanes, key="block", measured=measure_bytes(lanes))
+    members = places.where("probe IS NULL").withColumn("block", F.expr(f"{first_block} + place DIV {length}"))
+    return (
+        with_lanes(visits).selectExpr("vec_id", "places", "block", "pmod(xxhash64(vec_id), lanes) AS lane"),
+        with_lanes(members).selectExpr("vec_id", "place", "block", "explode(sequence(0L, lanes - 1)) AS lane"),
+    )
 
 
 def _ranked(finds: DataFrame, k: int) -> DataFrame:
-    merged = map_groups(finds.repartition("query_id"), ["query_id"], partial(_merge_finds, k), _FINDS, 8192)
+    merged = map_groups(finds.repartition("query_id"), ["query_id"], partial(merge_finds, k), FINDS, 8192)
     ranked = merged.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")

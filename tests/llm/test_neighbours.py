@@ -4,11 +4,13 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketmood.llm import neighbours, queries
-from marketmood.llm.hilbert import hilbert_keys
+from marketmood.llm.block_search import Windows, search_windows
+from marketmood.llm.hilbert import AXES, BITS, Curves, hilbert_keys
 from marketmood.llm.neighbours import SearchSettings, nearest_neighbours
 from tests.helpers import assert_same_rows, assert_scalable_plan
 
@@ -41,14 +43,59 @@ def test_recall_also_holds_for_queries_outside_the_sample(table, monkeypatch, sh
     if shape == "clustered":
         matrix = 0.05 * matrix + random.standard_normal((100, 16))[random.integers(100, size=4000)]
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    reaches, measure = [], neighbours._measure_reach
-    monkeypatch.setattr(neighbours, "_measure_reach", lambda *given: reaches.append(measure(*given)) or reaches[0])
+    chosen, measure = [], neighbours._measure_windows
+    monkeypatch.setattr(neighbours, "_measure_windows", lambda *given: chosen.append(measure(*given)) or chosen[0])
     vectors = table(enumerate(matrix.tolist()), VECTORS)
-    settings = SearchSettings(page_size=128, lane_size=150, sample_queries=100, fit_vectors=500)
+    settings = SearchSettings(page_size=128, block_size=300, lane_size=20, sample_queries=100, fit_vectors=500)
     result = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 10, settings)
     assert_scalable_plan(result)
     assert recall(result, matrix, range(0, 4000, 10), 10) >= 0.9
-    assert shape != "clustered" or reaches[0] < 50
+    assert shape != "clustered" or chosen[0].probes * chosen[0].reach < 50
+
+
+def test_probes_start_at_the_query_and_lie_in_different_orthants():
+    matrix = np.random.default_rng(2).standard_normal((50, 20))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    curves = Curves.fit(matrix, 1.0, 3, seed=0)
+    keys = curves.probe_keys(matrix, 16)
+    assert (keys[:, :, 0] == curves.keys(matrix)).all()
+    assert (np.diff(np.sort(keys >> AXES * (BITS - 1))) > 0).all()
+
+
+@pytest.mark.parametrize(("reach", "page_size"), [(1, 1), (9, 8), (500, 16)])
+def test_a_task_finds_the_best_of_exactly_the_pages_in_reach(reach, page_size):
+    random = np.random.default_rng(reach)
+    matrix = random.integers(-3, 4, (203, 5)).astype(float)
+    rows = pa.table({"vec_id": range(203), "embedding": matrix.tolist(), "norm": np.linalg.norm(matrix, axis=1)})
+    places = [random.integers(-reach, 203 + reach, random.integers(1, 5)).tolist() for _ in range(40)]
+    block = rows.append_column("place", rows["vec_id"]).take(random.permutation(203))
+    found = search_windows(4, 5, Windows(4, reach, page_size), rows[:40].append_column("places", [places]), block)
+
+    def best(query):
+        pages = {at // page_size for at in range(203) if any(abs(at - place) <= reach for place in places[query])}
+        read = [at for at in range(203) if at // page_size in pages and at != query]
+        return sorted(read, key=lambda at: -matrix[query] @ matrix[at])[:4]
+
+    assert {row["query_id"]: row["ids"] for row in found.to_pylist()} == {n: best(n) for n in range(40) if best(n)}
+
+
+def test_even_vectors_without_structure_cost_fewer_products_than_a_scan(spark, monkeypatch):
+    size, products = 40_000, spark.sparkContext.accumulator(0)
+    matrix = np.random.default_rng(3).standard_normal((size, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    def counting(k, width, windows, asked, block):
+        products.add(int(windows.pages(asked["places"].combine_chunks(), len(block)).sum()) * windows.page_size)
+        return search_windows(k, width, windows, asked, block)
+
+    monkeypatch.setattr(neighbours, "search_windows", counting)
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(matrix)}))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 40 = 0"), 20).toPandas()
+    # A query's own vector is the largest of its products.
+    bars = np.array([np.partition(matrix @ query, -21)[-21] for query in matrix[::40]])
+    assert len(found) == 20 * len(bars)
+    assert (found.score >= bars[found.query_id // 40] - 1e-12).mean() >= 0.94
+    assert 0 < products.value < 0.9 * size * len(bars)
 
 
 def test_odd_vectors_ties_and_clashing_columns(table):
@@ -62,7 +109,7 @@ def test_odd_vectors_ties_and_clashing_columns(table):
 
 def test_a_mass_of_equal_vectors_gives_the_smallest_ids(table):
     vectors = table([(n, [0.1, 0.7, 0.3]) for n in range(300)], VECTORS)
-    result = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 250)"), 2, SearchSettings(page_size=32))
+    result = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 250)"), 2, SearchSettings(block_size=32))
     assert_same_rows(result.drop("score"), [(1, 1, 0), (1, 2, 2), (250, 1, 0), (250, 2, 1)])
 
 
