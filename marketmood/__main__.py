@@ -45,7 +45,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument("--protocol", choices=PROTOCOLS, default="next-day", help="which return to predict")
     parser.add_argument("--date-format", action="append", default=[], help="a further pattern for publication times")
     parser.add_argument("--post-labels", nargs=3, choices=LABELS, default=LABELS, help="the labels of codes 0, 1, 2")
-    parser.add_argument("--csv-by-line", action="store_true", help="one CSV record per line; set damaged ones aside")
+    damage = parser.add_mutually_exclusive_group()
+    damage.add_argument("--csv-by-line", action="store_true", help="one CSV record per line; set damaged ones aside")
+    damage.add_argument("--salvage-csv", action="store_true", help="CSV records may span lines; set damaged ones aside")
     parser.add_argument("--cutoff", type=datetime.fromisoformat, help="ledger: see only earlier arrivals; give a zone")
     parser.add_argument("--classifier", help="ledger, rescore: folder of the saved classifier, if not the input folder")
     options = parser.parse_args(arguments)
@@ -77,6 +79,7 @@ def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
         date_formats=tuple(options.date_format),
         post_labels=tuple(options.post_labels),
         csv_by_line=options.csv_by_line,
+        salvage_csv=options.salvage_csv,
     )
     run = Run(spark, options.input, Layout(options.output), collection, PROTOCOLS[options.protocol])
     if options.job == "all":

@@ -1,16 +1,18 @@
-"""Numbering rows across a whole table without passing it through one task."""
+"""Numbering rows and keeping running totals across a whole table, without passing it through one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmood.workspace import materialize, small_table
 
+BLOCK_ROWS = 1 << 20
+
 
 class Numbered(NamedTuple):
     """Rows with a ``position`` column that takes every value from 0 to ``size - 1``."""
@@ -35,6 +37,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> Numbered:
     return Numbered(shifted.selectExpr(*rows.columns, "_id + _shift AS position"), starts[-1])
 
 
+def with_running(rows: DataFrame, order: str, combine: Callable[[str], Column], **values: Column) -> DataFrame:
+    """Add each named value's sum, minimum or maximum over all earlier rows; null where there is none.
+
+    ``order`` holds distinct positions from 0. Each block of ``BLOCK_ROWS`` positions is a window of its own, led by
+    one extra row that stands for all earlier blocks. Only those extra rows pass through a single task.
+    """
+
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
+        return {name: combine(name).over(window.rowsBetween(Window.unboundedPreceding, -1)) for name in values}
+
+    blocked = materialize(rows).withColumns({**values, "_block": F.expr(f"{order} DIV {BLOCK_ROWS}")})
+    totals = blocked.groupBy("_block").agg(*(combine(name).alias(name) for name in values))
+    led = blocked.unionByName(totals.withColumns(over_earlier(Window.orderBy("_block"))), allowMissingColumns=True)
+    running = led.withColumns(over_earlier(Window.partitionBy("_block").orderBy(F.asc_nulls_first(order))))
+    return running.where(F.col(order).isNotNull()).drop("_block")
+
+
 def number_dates(rows: DataFrame) -> Numbered:
     """Number the distinct dates, so that rows of one date share a position. The calendar bounds the broadcast."""
     stored = materialize(rows)

@@ -1,7 +1,8 @@
 """Headered CSV in the RFC 4180 dialect, with every character of a text preserved.
 
 :func:`read_csv` allows line breaks inside quotes and stops at a damaged record. :func:`read_csv_lines` takes one
-record per line, so it can set damaged records aside. Both share a large file among many tasks.
+record per line, so it can set damaged records aside. :func:`salvage_csv` does both, at the price of a shuffle. All
+three share a large file among many tasks.
 """
 
 from __future__ import annotations
@@ -15,16 +16,17 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketmood.operators.lookup import join_lookup
+from marketmood.operators.ordering import number_rows
 from marketmood.schemas import BARS, STRING, require_columns
+from marketmood.sources.csv_salvage import join_sound_records
 from marketmood.sources.files import require_paths
 from marketmood.sources.record_files import DamagedFileError, RecordFiles
-from marketmood.sources.record_syntax import CSV
-from marketmood.workspace import computed_once
+from marketmood.sources.record_syntax import CSV, CSV_BY_RETURN, CSV_NEXT_FIELD
+from marketmood.workspace import computed_once, materialize
 
 # A Unicode noncharacter, for the reader's markers that cannot be switched off.
 _NEVER_IN_TEXT = chr(0xFDD0)
-# A quoted or a plain field with the comma after it, directly behind the previous one.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 _BYTE_ORDER_MARK = "\ufeff"
 
 _WRITE_OPTIONS = {
@@ -79,7 +81,7 @@ def read_csv(
     files = RecordFiles(spark, path, CSV)
     headers = _headers(files)
     if any(len(_parse(header)) > 1 for header in headers):
-        files = RecordFiles(spark, path, CSV._replace(delimiter="\r"))
+        files = RecordFiles(spark, path, CSV_BY_RETURN)
         headers = _headers(files)
     files.require_whole("ends inside a quoted field")
     header = _shared_header(headers, path, schema, optional)
@@ -109,6 +111,39 @@ def read_csv_lines(spark: SparkSession, path: str, schema: StructType, optional:
     return lines.select(*columns, "line", damage.alias("damage"))
 
 
+def salvage_csv(spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """Read like :func:`read_csv_lines`, except that a record with sound quotes and all its fields may span lines.
+
+    Each row also has its ``file``, the ``line_number`` where it starts, and a ``position`` that rises through all
+    files. Sound files give the records of :func:`read_csv`, but the header must fit on one line. The lines of a record
+    with broken quotes or the wrong number of fields are judged one by one, so one that looks like a record is kept.
+    """
+    for syntax in (CSV, CSV_BY_RETURN):
+        lines = numbered_lines(spark, path, syntax.delimiter).withColumn("line", record_line("text"))
+        written = F.when(F.col("line") != "", F.struct("position", "line"))
+        files = materialize(lines.groupBy("file").agg(F.min("position").alias("top"), F.min(written).alias("header")))
+        headers = _two_distinct(files.select("header.line").dropna())
+        if all(len(_parse(header)) == 1 for header in headers):
+            break
+    header = _shared_header(headers, path, schema, optional)
+
+    places = {"line_number": F.expr("position - top + 1"), "is_header": F.expr("position <=> header.position")}
+    records = join_sound_records(join_lookup(lines, files, "file").withColumns(places), len(header), syntax.delimiter)
+    columns, damage = _typed_columns(header, schema)
+    judged = _with_fields(records.withColumn("line", record_line("text")).drop("text").where("line != ''"))
+    return judged.select(*columns, "line", damage.alias("damage"), "file", "line_number", "position")
+
+
+def numbered_lines(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
+    """The ``text`` of each line with its ``file``, and a ``position`` that counts through all files in name order."""
+    require_paths(spark, path)
+    lines = spark.read.text(path, lineSep=delimiter, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start", "monotonically_increasing_id() AS arrival", "value"
+    )
+    numbered = number_rows(lines, ["file", "file_block_start", "arrival"]).rows
+    return numbered.selectExpr("file", "position", "value AS text")
+
+
 def record_line(text: str) -> Column:
     """A record of :class:`RecordFiles` without the blank lines before it and its carriage return."""
     # Trimming walks through the whole string, so the common cases avoid it.
@@ -155,7 +190,7 @@ def _shared_header(headers: list[str], path: str, schema: StructType, optional:
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add the ``fields`` of each ``line`` as written, up to the first whose quotes are broken."""
     line = F.col("line")
-    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_NEXT_FIELD))
     return computed_once(lines.withColumn("fields", F.when(line.contains('"'), matched).otherwise(F.split(line, ","))))
 
 

@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketmood.operators.ordering import number_rows
 from marketmood.schemas import DOUBLE, LONG, RAW_NEWS, STRING, schema_of
-from marketmood.sources.csv_files import read_csv, read_csv_lines
-from marketmood.sources.files import exists, require_paths
+from marketmood.sources.csv_files import numbered_lines, read_csv, read_csv_lines, salvage_csv
+from marketmood.sources.files import exists
 from marketmood.sources.json_files import read_scored_archive
 from marketmood.sources.price_files import PriceFiles, file_name
 from marketmood.sources.tables import has_table, read_table, write_table
@@ -57,12 +56,8 @@ def _source_paths(spark: SparkSession, input_dir: str, *names: str) -> list[str]
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id``, ``file_name`` and ``line``. Ids follow each file's order even if it is split."""
-    require_paths(spark, path)
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS arrival", "value AS line"
-    )
-    numbered = number_rows(lines, ["file_path", "file_block_start", "arrival"]).rows
-    return numbered.select(F.col("position").alias("line_id"), file_name("file_path").alias("file_name"), "line")
+    lines = numbered_lines(spark, path).select("position", file_name("file"), "text")
+    return lines.toDF("line_id", "file_name", "line")
 
 
 def read_numbered_csv(spark: SparkSession, paths: list[str], schema: StructType, id_name: str) -> DataFrame:
@@ -76,23 +71,35 @@ def read_numbered_csv(spark: SparkSession, paths: list[str], schema: StructType,
     return reduce(DataFrame.union, parts)
 
 
+def _judged_lines(spark: SparkSession, paths: list[str], schema: StructType, id_name: str) -> DataFrame:
+    rows = reduce(DataFrame.unionByName, (read_csv_lines(spark, path, schema, optional=[id_name]) for path in paths))
+    if id_name in rows.columns:
+        return rows
+    return materialize(rows.select(F.monotonically_increasing_id().alias(id_name), "*"))
+
+
+def _judged_records(spark: SparkSession, paths: list[str], schema: StructType, id_name: str) -> DataFrame:
+    parts = []
+    for place, path in enumerate(paths):
+        rows = salvage_csv(spark, path, schema, optional=[id_name])
+        if id_name not in rows.columns:
+            rows = rows.withColumn(id_name, F.col("position") * len(paths) + place)
+        parts.append(rows.drop("position").withColumn("line", F.expr("IF(damage IS NULL, NULL, line)")))
+    return materialize(reduce(DataFrame.unionByName, parts))
+
+
 def _read_records(
-    spark: SparkSession, paths: list[str], schema: StructType, id_name: str, quarantine: str | None
+    spark: SparkSession, paths: list[str], schema: StructType, id_name: str, quarantine: str | None, multiline: bool
 ) -> DataFrame:
-    """The records of CSV inputs.
-
-    Without a ``quarantine`` path, a record may span lines and a damaged one is an error. With one, each line is a
-    record, and damaged lines are written there with their ``reason``.
-    """
+    """The records of CSV inputs; see :func:`read_feed`."""
     if quarantine is None:
         return read_numbered_csv(spark, paths, schema, id_name)
-    rows = reduce(DataFrame.unionByName, (read_csv_lines(spark, path, schema, optional=[id_name]) for path in paths))
-    if id_name not in rows.columns:
-        rows = materialize(rows.select(F.monotonically_increasing_id().alias(id_name), "*"))
-    damaged = rows.where("damage IS NOT NULL").selectExpr(id_name, "line", "damage AS reason")
+    rows = (_judged_records if multiline else _judged_lines)(spark, paths, schema, id_name)
+    evidence = [name for name in rows.columns if name not in schema.names]
+    damaged = rows.where("damage IS NOT NULL").select(id_name, *evidence).withColumnRenamed("damage", "reason")
     if count := write_table(damaged, quarantine).count():
         logger.warning("Set %d damaged line(s) of %s aside in %s", count, ", ".join(paths), quarantine)
-    return rows.where("damage IS NULL").drop("line", "damage")
+    return rows.where("damage IS NULL").select(schema.names)
 
 
 def read_price_files(spark: SparkSession, input_dir: str) -> PriceFiles:
@@ -114,11 +121,15 @@ def read_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     return _read_price_folder(spark, input_dir).rows().withColumnRenamed("line_id", "bar_id")
 
 
-def read_feed(spark: SparkSession, input_dir: str, quarantine: str | None = None) -> DataFrame:
-    """The raw news feed. With a ``quarantine`` path, CSV is read line by line and damaged lines go there."""
+def read_feed(spark: SparkSession, input_dir: str, quarantine: str | None = None, multiline: bool = False) -> DataFrame:
+    """The raw news feed.
+
+    Without a ``quarantine`` path, a CSV record may span lines and a damaged one is an error. With one, damaged lines
+    are written there with their ``reason``, and each line is a record unless ``multiline`` is set.
+    """
     if has_table(spark, input_dir, "news_feed"):
         return read_table(spark, input_dir, "news_feed")
-    return _read_records(spark, _source_paths(spark, input_dir, NEWS_FILE), RAW_NEWS, "news_id", quarantine)
+    return _read_records(spark, _source_paths(spark, input_dir, NEWS_FILE), RAW_NEWS, "news_id", quarantine, multiline)
 
 
 def read_phrase_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -129,13 +140,15 @@ def read_phrase_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return lines.selectExpr("line_id AS phrase_id", "binary(line) AS line")
 
 
-def read_coded_posts(spark: SparkSession, input_dir: str, quarantine: str | None = None) -> DataFrame:
-    """The coded posts. As plain files, both parts must exist; ``quarantine`` is as in :func:`read_feed`."""
+def read_coded_posts(
+    spark: SparkSession, input_dir: str, quarantine: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """The coded posts. As plain files, both parts must exist; the options are those of :func:`read_feed`."""
     if has_table(spark, input_dir, "coded_posts"):
         return read_table(spark, input_dir, "coded_posts")
     paths = _source_paths(spark, input_dir, *POST_FILES.values())
     code = F.col("label").try_cast("int")
-    posts = _read_records(spark, paths, _POST_CELLS, "post_id", quarantine)
+    posts = _read_records(spark, paths, _POST_CELLS, "post_id", quarantine, multiline)
     return posts.withColumn("label", F.when(code == F.col("label"), code))
 
 

@@ -13,6 +13,12 @@ import numpy as np
 
 _QUOTE, _COMMA, _BACKSLASH, _RETURN, _CLOSING_BRACE = b'",\\\r}'
 
+# Patterns for a quoted field up to its closing quote, a whole quoted or plain field, and such a field with the comma
+# after it, directly behind the previous one.
+CSV_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+CSV_FIELD = rf'{CSV_OPEN_FIELD}"|(?!")[^,]*+'
+CSV_NEXT_FIELD = rf"\G({CSV_FIELD}),"
+
 
 class Scan(NamedTuple):
     """Per piece: whether it ends ``in_quotes``, whether a record ``may_end`` with it, and the change in nesting.
@@ -85,5 +91,6 @@ def scan_json(data: np.ndarray, bounds: np.ndarray, in_quotes: bool) -> Scan:
 
 
 CSV = Syntax("\n", scan_csv)
+CSV_BY_RETURN = Syntax("\r", scan_csv)
 # Each piece counts the brace before it, which the first piece of a file does not have.
 JSON = Syntax("{", scan_json, first_depth=-1)
