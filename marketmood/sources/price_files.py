@@ -17,7 +17,7 @@ from marketmood.operators.lookup import join_lookup
 from marketmood.schemas import BAR_VALUES
 from marketmood.sources.csv_files import record_line, with_cells
 from marketmood.sources.record_files import RecordFiles
-from marketmood.sources.record_syntax import CSV
+from marketmood.sources.record_syntax import CSV, CSV_BY_RETURN
 from marketmood.workspace import computed_once, materialize
 
 logger = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ HEADERS = {
     "adj_close": "Adj Close",
 }
 
+_RETURN_OUTSIDE_QUOTES = r'\A(?:[^"\r]++|"[^"]*+")*+\r'
 _EXTRA_CELLS = "transform_values(extras_at, (title, place) -> nullif(get(cells, place - 1), '')) AS extras"
 
 
@@ -47,6 +48,15 @@ def file_name(address: str) -> Column:
     return F.when(folder.startswith("symbol="), F.concat(ticker, F.lit(FILE_SUFFIX))).otherwise(name)
 
 
+def _cells_of(files: RecordFiles, chosen: DataFrame) -> DataFrame:
+    """The records of each ``file`` in ``chosen``. A file that ends inside a quote has one, without cells."""
+    records = with_cells(files.records.select("file", "position", record_line("text").alias("line")))
+    unfinished = files.files.where("NOT is_whole").select("file")
+    lines = records.unionByName(unfinished, allowMissingColumns=True)
+    named = join_lookup(lines, chosen.select("file", file_name("file").alias("file_name")), "file")
+    return named.selectExpr("position AS line_id", "file_name", "cells")
+
+
 class PriceFiles:
     """The price files of the watched tickers, or all of them.
 
@@ -64,13 +74,19 @@ class PriceFiles:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, watchlist: DataFrame | None = None) -> PriceFiles:
-        """The CSV files under a folder. Quoted headers and cells may hold commas, quotes and line breaks."""
+        """The CSV files under a folder. Quoted headers and cells may hold commas, quotes and line breaks.
+
+        A file's records end like its header, in a line feed or a bare carriage return.
+        """
         files = RecordFiles(spark, folder, CSV)
-        records = with_cells(files.records.select("file", "position", record_line("text").alias("line")))
-        unfinished = files.files.where("NOT is_whole").select("file")
-        lines = records.unionByName(unfinished, allowMissingColumns=True)
-        named = join_lookup(lines, files.files.select("file", file_name("file").alias("file_name")), "file")
-        return cls(materialize(named.selectExpr("position AS line_id", "file_name", "cells")), watchlist)
+        headers = files.openings().where("number = 0")
+        by_return = headers.where(record_line("text").rlike(_RETURN_OUTSIDE_QUOTES)).select("file")
+        if by_return.isEmpty():
+            lines = _cells_of(files, files.files)
+        else:
+            lines = _cells_of(files, files.files.join(by_return, "file", "left_anti"))
+            lines = lines.union(_cells_of(RecordFiles(spark, folder, CSV_BY_RETURN), by_return))
+        return cls(materialize(lines), watchlist)
 
     def _inspect(self, watchlist: DataFrame) -> DataFrame:
         """Per watched ticker: its file's status and size, and each column's position from 1 (0 if absent)."""

@@ -200,3 +200,12 @@ def test_quoted_price_files_load_by_their_own_headers(spark, table, tmp_path, ca
     values = 1.0, 2.0, 3.0, 4.0, 5.0
     assert_same_rows(bars, [(name, date(2024, 1, day), *values, extras[name]) for day, name in enumerate("AB", 2)])
     assert "2 price file(s) (open_quote)" in caplog.text and "1 price file(s) (missing)" in caplog.text
+
+
+def test_each_price_file_may_have_its_own_line_ending(spark, tmp_path):
+    lines = ['Date,Open,High,Low,Close,Volume,"Odd\rname"', "2024-01-02,1,2,3,4,5,x", '"2024-01-03",1,2,3,6,5,x', ""]
+    endings = {"FEED": "\n", "BOTH": "\r\n", "RETURN": "\r"}
+    for ticker, ending in endings.items():
+        (tmp_path / f"{ticker}_prices.csv").write_bytes(ending.join(lines).encode())
+    bars = PriceFiles.read(spark, str(tmp_path)).rows().select("ticker", "close")
+    assert_same_rows(bars, [(ticker, close) for ticker in endings for close in (4.0, 6.0)])
