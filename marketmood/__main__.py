@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from marketmood.plans.collection import convert_news_file
+from marketmood.plans.collection import convert_news_file, salvage_scored_news
 from marketmood.plans.forecasting import keep_forecast_ledger
 from marketmood.plans.sentiment import rescore_news_archive
 from marketmood.schemas import LABELS
@@ -28,6 +28,7 @@ JOBS = {
     "convert": "turn one large news CSV into one JSON array, in the same order",
     "ledger": "score new articles, issue forecasts and settle earlier ones",
     "rescore": "score the stored news archive again with a new classifier",
+    "salvage": "save the sound articles of a damaged JSON archive of scored news",
 }
 
 
@@ -48,6 +49,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     damage = parser.add_mutually_exclusive_group()
     damage.add_argument("--csv-by-line", action="store_true", help="one CSV record per line; set damaged ones aside")
     damage.add_argument("--salvage-csv", action="store_true", help="CSV records may span lines; set damaged ones aside")
+    parser.add_argument("--mixed-headers", action="store_true", help="stages: bind each CSV file by its own header")
     parser.add_argument("--cutoff", type=datetime.fromisoformat, help="ledger: see only earlier arrivals; give a zone")
     parser.add_argument("--classifier", help="ledger, rescore: folder of the saved classifier, if not the input folder")
     options = parser.parse_args(arguments)
@@ -69,6 +71,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         keep_forecast_ledger(spark, *folders, options.cutoff, options.classifier, date_formats)
     elif options.job == "rescore":
         rescore_news_archive(spark, *folders, options.classifier)
+    elif options.job == "salvage":
+        salvage_scored_news(spark, *folders)
     else:
         _run_stages(spark, options)
 
@@ -80,6 +84,7 @@ def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
         post_labels=tuple(options.post_labels),
         csv_by_line=options.csv_by_line,
         salvage_csv=options.salvage_csv,
+        mixed_headers=options.mixed_headers,
     )
     run = Run(spark, options.input, Layout(options.output), collection, PROTOCOLS[options.protocol])
     if options.job == "all":

@@ -13,8 +13,8 @@ from marketmood.operators.cleaning import Lexicon
 from marketmood.operators.news import monthly_outcomes, with_outcome
 from marketmood.operators.watchlist import Watchlist
 from marketmood.plans.inputs import DEFAULT_AS_OF
-from marketmood.sources.raw_inputs import NEWS_FILE, read_feed, read_price_files
-from marketmood.sources.tables import write_table
+from marketmood.sources.raw_inputs import NEWS_FILE, read_feed, read_price_files, salvage_scored_json
+from marketmood.sources.tables import table_path, write_table
 from marketmood.stages.collect import CollectionSettings, Collector
 from marketmood.stages.convert import convert_news
 from marketmood.stages.layout import Layout
@@ -37,6 +37,19 @@ def ingest_news(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return _collector(spark, data_dir, output_dir).collect("news")
 
 
+def ingest_mixed_news(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Collect the news like :func:`ingest_news` from a folder of deliveries whose columns differ from file to file."""
+    settings = CollectionSettings(DEFAULT_AS_OF, mixed_headers=True)
+    return Collector(spark, data_dir, Layout.at(spark, output_dir), settings).collect("news")
+
+
+def salvage_scored_news(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the sound articles of a damaged JSON archive as a table and return it; the rest is set aside by reason."""
+    layout = Layout.at(spark, output_dir)
+    articles = salvage_scored_json(spark, data_dir, layout.damaged_lines("scored_news"))
+    return write_table(articles, table_path(layout.salvaged, "scored_news"))
+
+
 def convert_news_file(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,29 +1,27 @@
 """Headered CSV in the RFC 4180 dialect, with every character of a text preserved.
 
 :func:`read_csv` allows line breaks inside quotes and stops at a damaged record. :func:`read_csv_lines` takes one
-record per line, so it can set damaged records aside. :func:`salvage_csv` does both, at the price of a shuffle. All
-three share a large file among many tasks.
+record per line, so it can set damaged records aside. :func:`salvage_csv` does both, at the price of further passes.
+All three share a large file among many tasks.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketmood.operators.lookup import join_lookup
-from marketmood.operators.ordering import number_rows
-from marketmood.schemas import BARS, STRING, require_columns
+from marketmood.schemas import BARS
+from marketmood.sources.csv_records import Headers, record_line, with_fields
 from marketmood.sources.csv_salvage import join_sound_records
 from marketmood.sources.files import require_paths
-from marketmood.sources.record_files import DamagedFileError, RecordFiles
-from marketmood.sources.record_syntax import CSV, CSV_BY_RETURN, CSV_NEXT_FIELD
-from marketmood.workspace import computed_once, materialize
+from marketmood.sources.lines import numbered_lines
+from marketmood.sources.record_files import RecordFiles
+from marketmood.sources.record_syntax import CSV, CSV_BY_RETURN
+from marketmood.workspace import materialize
 
 # A Unicode noncharacter, for the reader's markers that cannot be switched off.
 _NEVER_IN_TEXT = chr(0xFDD0)
@@ -67,33 +65,42 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = (), position: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Sequence[str] = (),
+    position: str | None = None,
+    mixed_headers: bool = False,
 ) -> DataFrame:
     """Read the columns of ``schema`` by header name, whatever their order and whatever else the files hold.
 
-    All files under ``path`` must share one header. Only the columns named ``optional`` may be absent from it. A column
-    named ``position`` is added, with numbers that rise in the order of the files and their records.
+    All files under ``path`` must share one header, unless ``mixed_headers`` lets each have its own. Only the columns
+    named ``optional`` may be absent from a header, and are then left out altogether. A column named ``position`` is
+    added, with numbers that rise in the order of the files and their records.
 
     Records end like the header, in a line feed or a bare carriage return, and blank lines are skipped. An empty field
     is null and ``""`` the empty string. A quote within an unquoted field is ordinary. A file that ends inside a quote
     is an error at once, and any other damaged record when it is read.
     """
-    files = RecordFiles(spark, path, CSV)
-    headers = _headers(files)
-    if any(len(_parse(header)) > 1 for header in headers):
-        files = RecordFiles(spark, path, CSV_BY_RETURN)
-        headers = _headers(files)
+    line = record_line("text").alias("line")
+    for syntax in (CSV, CSV_BY_RETURN):
+        files = RecordFiles(spark, path, syntax)
+        headers = Headers(files.openings().where("number = 0").select("file", line), path)
+        if not headers.run_on:
+            break
     files.require_whole("ends inside a quoted field")
-    header = _shared_header(headers, path, schema, optional)
+    binding = headers.bind(schema, optional, mixed_headers)
 
-    lines = files.records.where("number > 0").select("file", "number", "position", record_line("text").alias("line"))
-    columns, damage = _typed_columns(header, schema)
+    records = binding.attach(with_fields(files.records.where("number > 0").select("file", "number", "position", line)))
+    columns, damage = binding.typed_columns()
     complaint = F.format_string("Record %d of %s is damaged (%s).", "number", "file", damage)
-    sound = _with_fields(lines).where(F.assert_true(damage.isNull(), complaint).isNull())
+    sound = records.where(F.assert_true(damage.isNull(), complaint).isNull())
     return sound.select(*columns, *([F.col("position").alias(position)] if position else []))
 
 
-def read_csv_lines(spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+def read_csv_lines(
+    spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = (), mixed_headers: bool = False
+) -> DataFrame:
     """Read like :func:`read_csv`, judging each line on its own, and add the ``line`` itself and its ``damage``.
 
     That is null for a sound record, and else ``open_quote``, ``extra_field``, ``missing_field``, or ``bad_`` and the
@@ -101,62 +108,40 @@ def read_csv_lines(spark: SparkSession, path: str, schema: StructType, optional:
     """
     require_paths(spark, path)
     text = spark.read.text(path, recursiveFileLookup=True)
-    text = text.withColumn("value", F.ltrim("value", F.lit(_BYTE_ORDER_MARK))).where("value != ''")
-    openings = text.where("_metadata.file_block_start = 0").withColumn("order", F.monotonically_increasing_id())
-    first_lines = openings.groupBy("_metadata.file_path").agg(F.min_by("value", "order").alias("line"))
-    headers = _two_distinct(first_lines.select("line"))
+    named = {"file": F.col("_metadata.file_path"), "line": F.ltrim("value", F.lit(_BYTE_ORDER_MARK))}
+    lines = text.withColumns(named).where("line != ''")
+    openings = lines.where("_metadata.file_block_start = 0").withColumn("order", F.monotonically_increasing_id())
+    headers = Headers(openings.groupBy("file").agg(F.min_by("line", "order").alias("line")), path)
+    binding = headers.bind(schema, optional, mixed_headers)
 
-    columns, damage = _typed_columns(_shared_header(headers, path, schema, optional), schema)
-    lines = _with_fields(text.where(~F.col("value").isin(headers)).select(F.col("value").alias("line")))
-    return lines.select(*columns, "line", damage.alias("damage"))
+    records = binding.attach(lines.select(*named)).where(~F.col("line").eqNullSafe(binding.header)).drop("file")
+    columns, damage = binding.typed_columns()
+    return with_fields(records).select(*columns, "line", damage.alias("damage"))
 
 
-def salvage_csv(spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+def salvage_csv(
+    spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = (), mixed_headers: bool = False
+) -> DataFrame:
     """Read like :func:`read_csv_lines`, except that a record with sound quotes and all its fields may span lines.
 
     Each row also has its ``file``, the ``line_number`` where it starts, and a ``position`` that rises through all
     files. Sound files give the records of :func:`read_csv`, but the header must fit on one line. The lines of a record
     with broken quotes or the wrong number of fields are judged one by one, so one that looks like a record is kept.
     """
+    header = F.min(F.struct("position", "line")).alias("header")
     for syntax in (CSV, CSV_BY_RETURN):
         lines = numbered_lines(spark, path, syntax.delimiter).withColumn("line", record_line("text"))
-        written = F.when(F.col("line") != "", F.struct("position", "line"))
-        files = materialize(lines.groupBy("file").agg(F.min("position").alias("top"), F.min(written).alias("header")))
-        headers = _two_distinct(files.select("header.line").dropna())
-        if all(len(_parse(header)) == 1 for header in headers):
+        files = materialize(lines.where("line != ''").groupBy("file").agg(header))
+        headers = Headers(files.select("file", "header.line"), path)
+        if not headers.run_on:
             break
-    header = _shared_header(headers, path, schema, optional)
+    binding = headers.bind(schema, optional, mixed_headers)
 
-    places = {"line_number": F.expr("position - top + 1"), "is_header": F.expr("position <=> header.position")}
-    records = join_sound_records(join_lookup(lines, files, "file").withColumns(places), len(header), syntax.delimiter)
-    columns, damage = _typed_columns(header, schema)
-    judged = _with_fields(records.withColumn("line", record_line("text")).drop("text").where("line != ''"))
-    return judged.select(*columns, "line", damage.alias("damage"), "file", "line_number", "position")
-
-
-def numbered_lines(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
-    """The ``text`` of each line with its ``file``, and a ``position`` that counts through all files in name order."""
-    require_paths(spark, path)
-    lines = spark.read.text(path, lineSep=delimiter, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start", "monotonically_increasing_id() AS arrival", "value"
-    )
-    numbered = number_rows(lines, ["file", "file_block_start", "arrival"]).rows
-    return numbered.selectExpr("file", "position", "value AS text")
-
-
-def record_line(text: str) -> Column:
-    """A record of :class:`RecordFiles` without the blank lines before it and its carriage return."""
-    # Trimming walks through the whole string, so the common cases avoid it.
-    record = F.col(text)
-    without_return = F.substr(record.cast("binary"), F.lit(1), F.octet_length(record) - 1).cast("string")
-    is_odd = record.startswith("\n") | record.startswith("\r") | record.endswith("\r\r")
-    return F.when(is_odd, F.btrim(record, F.lit("\r\n"))).when(record.endswith("\r"), without_return).otherwise(record)
-
-
-def with_cells(lines: DataFrame) -> DataFrame:
-    """Add the unquoted ``cells`` of each ``line``, or null if text follows a closing quote or one is missing."""
-    cells = F.when(_quotes_are_sound(), F.transform("fields", _unquoted))
-    return _with_fields(lines).withColumn("cells", cells).drop("fields")
+    marks = {"is_header": F.expr("position = header.position"), "width": binding.width}
+    records = join_sound_records(binding.attach(join_lookup(lines, files, "file")).withColumns(marks), syntax.delimiter)
+    written = with_fields(records.withColumn("line", record_line("text")).drop("text").where("line != ''"))
+    columns, damage = binding.typed_columns()
+    return binding.attach(written).select(*columns, "line", damage.alias("damage"), "file", "line_number", "position")
 
 
 def as_csv_field(value: Column, always_quote: Column | bool = False) -> Column:
@@ -165,61 +150,6 @@ def as_csv_field(value: Column, always_quote: Column | bool = False) -> Column:
     return F.coalesce(F.when(value.rlike(r'\A\z|[,"\r\n]') | always_quote, in_quotes), value, F.lit(""))
 
 
-def _two_distinct(lines: DataFrame) -> list[str]:
-    return [line for (line,) in lines.distinct().take(2)]
-
-
-def _headers(files: RecordFiles) -> list[str]:
-    return _two_distinct(files.openings().where("number = 0").select(record_line("text")))
-
-
-def _parse(text: str) -> list[list[str]]:
-    """The first two records of a text."""
-    return list(islice(csv.reader(io.StringIO(text, newline="")), 2))
-
-
-def _shared_header(headers: list[str], path: str, schema: StructType, optional: Sequence[str]) -> list[str]:
-    """The names in the one header that the files have. Without files they are the schema's."""
-    if len(headers) > 1:
-        raise DamagedFileError(f"The files under {path} have different headers: {headers}")
-    names = _parse(headers[0])[0] if headers else schema.names
-    require_columns(names, [name for name in schema.names if name not in optional], f"CSV input {path}")
-    return names
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each ``line`` as written, up to the first whose quotes are broken."""
-    line = F.col("line")
-    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_NEXT_FIELD))
-    return computed_once(lines.withColumn("fields", F.when(line.contains('"'), matched).otherwise(F.split(line, ","))))
-
-
-def _quotes_are_sound() -> Column:
-    return F.octet_length(F.array_join("fields", ",")) >= F.octet_length("line")
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _typed_columns(header: list[str], schema: StructType) -> tuple[list[Column], Column]:
-    """Those columns of ``schema`` that the header has, taken from ``fields``, and the record's damage."""
-    damage = (
-        F.when(~_quotes_are_sound(), "open_quote")
-        .when(F.size("fields") > len(header), "extra_field")
-        .when(F.size("fields") < len(header), "missing_field")
-    )
-    columns = []
-    for field in (field for field in schema if field.name in header):
-        cell = F.get("fields", header.index(field.name))
-        written = F.when(cell != "", _unquoted(cell))
-        columns.append(written.try_cast(field.dataType).alias(field.name))
-        if field.dataType != STRING:
-            damage = damage.when((written != "") & written.try_cast(field.dataType).isNull(), f"bad_{field.name}")
-    return columns, damage
-
-
 def write_bars_by_ticker(bars: DataFrame, path: str) -> None:
     """Write one CSV file per ticker, in date order, under ``symbol=<ticker>``, replacing all earlier ones."""
     writers = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.operators.lookup import join_lookup
 from marketmood.operators.ordering import with_running
+from marketmood.sources.lines import merge_lines
 from marketmood.sources.record_syntax import CSV_FIELD, CSV_NEXT_FIELD, CSV_OPEN_FIELD
 from marketmood.workspace import materialize
 
@@ -27,20 +27,13 @@ _ENDS_OPEN = rf"\A(?:(?:{CSV_FIELD}),)*+{CSV_OPEN_FIELD}\z"
 _ENDS_CLOSED = rf"\A(?:(?:{CSV_FIELD}),)*+(?:{CSV_FIELD})\z"
 
 
-def join_sound_records(lines: DataFrame, width: int, delimiter: str) -> DataFrame:
-    """Merge the lines of each sound record of ``width`` fields into the first of them. All others stay as they are.
+def join_sound_records(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Merge the lines of each sound record into the first of them. All others stay as they are.
 
-    ``lines`` has ``file``, ``line_number``, a gapless ``position`` through all files, ``is_header``, the raw ``text``
-    and that text as ``line``, without a carriage return. The result has no headers and neither of those two columns.
+    ``lines`` are numbered lines that also have ``is_header``, their header's ``width`` in fields, and their text as
+    ``line``, without a carriage return. The result has no headers and none of those three columns.
     """
-    spans = _settle_overlaps(_candidates(_readings(lines), width))
-    members = materialize(spans.select("first", F.explode(F.sequence("first", "last")).alias("position")))
-    body = lines.where("NOT is_header").select("position", "file", "line_number", "text")
-    placed = join_lookup(body, members, "position", "left")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], delimiter)
-    records = placed.where("first IS NOT NULL").groupBy("first", "file")
-    merged = records.agg(F.min("line_number").alias("line_number"), text.alias("text"))
-    return placed.where("first IS NULL").drop("first").unionByName(merged.withColumnRenamed("first", "position"))
+    return merge_lines(lines.where("NOT is_header"), _settle_overlaps(_candidates(_readings(lines))), delimiter)
 
 
 def _finished_fields(line: Column) -> Column:
@@ -56,6 +49,7 @@ def _readings(lines: DataFrame) -> DataFrame:
     inside = F.concat(F.lit('"'), outside)
     return lines.where(outside.contains('"') | is_header).select(
         "position",
+        "width",
         (~is_header & outside.rlike(_ENDS_OPEN)).alias("opens"),
         _finished_fields(outside).alias("lead"),
         (is_header | ~inside.rlike(_ENDS_OPEN)).alias("stops"),
@@ -64,14 +58,14 @@ def _readings(lines: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(readings: DataFrame, width: int) -> DataFrame:
+def _candidates(readings: DataFrame) -> DataFrame:
     """Per ``segment`` with a sound record: its ``last`` line, and its earliest start ``on_stop`` and ``after_stop``."""
     counted = with_running(readings, "position", F.sum, segment=F.col("stops").cast("long"), seen=F.col("more"))
     counted = counted.fillna(0, ["segment", "seen"])
-    starts = counted.where(f"opens AND lead < {width}").selectExpr(
+    starts = counted.where("opens AND lead < width").selectExpr(
         "segment + int(stops) AS segment", "seen + more - lead AS fields_before", "position", "stops"
     )
-    ends = counted.where("closes").selectExpr("segment", f"seen + more - {width} AS fields_before", "position AS last")
+    ends = counted.where("closes").selectExpr("segment", "seen + more - width AS fields_before", "position AS last")
     matched = starts.join(ends, ["segment", "fields_before"]).groupBy("segment", "last")
     return matched.agg(
         F.expr("min(position) FILTER (WHERE stops) AS on_stop"),

@@ -17,6 +17,7 @@ from marketmood.functions.numbers import finite_or_null
 from marketmood.operators.lookup import join_lookup
 from marketmood.schemas import ARCHIVED_ARTICLES, DATE, DOUBLE, INPUT_TABLES, STRING, quoted, require_columns
 from marketmood.sources.files import require_paths, write_one_file
+from marketmood.sources.json_salvage import WHITE_SPACE, recover_records, through_last_brace
 from marketmood.sources.record_files import DamagedFileError, RecordFiles
 from marketmood.sources.record_syntax import JSON
 from marketmood.workspace import computed_once, materialize
@@ -24,8 +25,6 @@ from marketmood.workspace import computed_once, materialize
 # Most other tools hold a whole array in memory, so array files are kept small.
 RECORDS_PER_ARRAY = 20_000
 
-_WHITE_SPACE = " \t\r\n"
-
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write one record per line, with ISO dates and explicit nulls, in place of any earlier files."""
@@ -100,10 +99,10 @@ def read_json_records(
     openings = files.openings()
     forms = _forms(openings)
     objects = _objects(files.records, forms)
+    absent = _absent_fields(F.from_json("object", "map<string, string>"), required)
     # Nearly always the first record has every field, and then no pass over the others is needed.
-    if required and _lacking(_objects(openings, forms), required):
-        for file, found in _lacking(objects, required):
-            require_columns(found, required, f"JSON file {file}")
+    if required and _lacking(_objects(openings, forms).select("file", absent), required):
+        _require_fields(objects.select("file", absent), required)
 
     dates = [field.name for field in schema if field.dataType == DATE]
     layout = StructType([StructField(field.name, STRING) if field.name in dates else field for field in schema])
@@ -114,8 +113,38 @@ def read_json_records(
     return records.withColumns({**finite, **{name: written_day(F.col(name)) for name in dates}})
 
 
+def salvage_json(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+    """Read plain columns like :func:`read_json_records`, but go on after damage and give each loss a row of its own.
+
+    ``damage`` is null for a sound record, and else ``broken_record``, ``stray_text``, ``cut_short`` for the end of an
+    array that is never closed, or ``bad_`` and the name of a column whose value has the wrong type. ``fragment`` then
+    has the text concerned, which lies in ``file`` at or after the opening brace with the number ``brace``.
+
+    Missing commas, and arrays written one after another, are no damage. An object *within* a record must not begin with
+    the name of a column or the first name in the file, or it is taken for a record that has cut the outer one short.
+    """
+    record, columns = F.col("record"), []
+    damage = F.when(record.isNull(), F.col("loss"))
+    for field in schema:
+        value = written = record[field.name]
+        if field.dataType == DATE:
+            value = written_day(written)
+        elif field.dataType != STRING:
+            # The parser hands NaN and the infinities on in quotes.
+            value = F.replace(written, F.lit('"')).try_cast(field.dataType)
+            damage = damage.when(written.isNotNull() & value.isNull(), f"bad_{field.name}")
+        columns.append((finite_or_null(value) if field.dataType == DOUBLE else value).alias(field.name))
+
+    judged = recover_records(spark, path, schema.names).withColumn("damage", damage)
+    evidence = "damage", F.expr("IF(damage IS NULL, NULL, text) AS fragment"), "file", "brace"
+    rows = materialize(judged.select(*columns, *evidence, _absent_fields(record, required)))
+    if required:
+        _require_fields(rows.select("file", "_absent").dropna(), required)
+    return rows.drop("_absent")
+
+
 def _without_space(text: Column | str) -> Column:
-    return F.translate(text, _WHITE_SPACE, "")
+    return F.translate(text, WHITE_SPACE, "")
 
 
 def _forms(openings: DataFrame) -> DataFrame:
@@ -133,23 +162,34 @@ def _objects(records: DataFrame, forms: DataFrame) -> DataFrame:
     trailer = F.substring_index("text", "}", -1)
     due = F.when(~F.col("is_array"), "").when(F.col("number") == F.col("records") - 1, "]").otherwise(",")
     complaint = F.format_string("%s is cut short or damaged after record %d.", "file", "number")
-    body = F.substr(F.col("text").cast("binary"), F.lit(1), F.octet_length("text") - F.octet_length(trailer))
     return (
         join_lookup(records.where("number > 0"), forms, "file")
         .where(F.assert_true(_without_space(trailer) == due, complaint).isNull())
-        .select("file", "number", F.concat(F.lit("{"), body.cast("string")).alias("object"))
+        .select("file", "number", F.concat(F.lit("{"), through_last_brace(F.col("text"))).alias("object"))
     )
 
 
-def _lacking(objects: DataFrame, required: Sequence[str]) -> list[tuple[str, list[str]]]:
-    """At most one file in which a required field never occurs, with those that do."""
-    keys = computed_once(objects.select("file", F.from_json("object", "map<string, string>").alias("record")))
-    present = (F.when(F.bool_or(F.map_contains_key("record", name)), name) for name in required)
-    fields = keys.groupBy("file").agg(F.array_compact(F.array(*present)).alias("fields"))
+def _absent_fields(record: Column, required: Sequence[str]) -> Column:
+    return F.array_except(F.lit(list(required)).cast("array<string>"), F.map_keys(record)).alias("_absent")
+
+
+def _lacking(records: DataFrame, required: Sequence[str]) -> list[tuple[str, list[str]]]:
+    """At most one ``file`` in which a required field is always ``_absent``, with those that do occur."""
+    present = (F.when(F.bool_or(~F.array_contains("_absent", name)), name) for name in required)
+    fields = computed_once(records).groupBy("file").agg(F.array_compact(F.array(*present)).alias("fields"))
     return fields.where(F.size("fields") < len(required)).take(1)
 
 
-def read_scored_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read scored articles from JSON files and add each one's polarity as ``sentiment_score``."""
-    articles = read_json_records(spark, path, ARCHIVED_ARTICLES, required=INPUT_TABLES["scored_news"].names)
+def _require_fields(records: DataFrame, required: Sequence[str]) -> None:
+    for file, found in _lacking(records, required):
+        require_columns(found, required, f"JSON file {file}")
+
+
+def read_scored_archive(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
+    """Read scored articles from JSON files and add each one's polarity as ``sentiment_score``.
+
+    Damage is an error, unless ``salvage`` asks for the further rows and columns of :func:`salvage_json`.
+    """
+    read = salvage_json if salvage else read_json_records
+    articles = read(spark, path, ARCHIVED_ARTICLES, required=INPUT_TABLES["scored_news"].names)
     return articles.withColumn("sentiment_score", label_polarity(F.col("sentiment_label")))

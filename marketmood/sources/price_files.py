@@ -15,7 +15,7 @@ from marketmood.functions.dates import written_day
 from marketmood.functions.numbers import parse_number
 from marketmood.operators.lookup import join_lookup
 from marketmood.schemas import BAR_VALUES
-from marketmood.sources.csv_files import record_line, with_cells
+from marketmood.sources.csv_records import record_line, with_cells
 from marketmood.sources.record_files import RecordFiles
 from marketmood.sources.record_syntax import CSV, CSV_BY_RETURN
 from marketmood.workspace import computed_once, materialize

@@ -16,6 +16,8 @@ price folder may also be one that the collection stage wrote.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketmood.schemas import DOUBLE, LONG, RAW_NEWS, STRING, schema_of
-from marketmood.sources.csv_files import numbered_lines, read_csv, read_csv_lines, salvage_csv
+from marketmood.sources.csv_files import read_csv, read_csv_lines, salvage_csv
 from marketmood.sources.files import exists
 from marketmood.sources.json_files import read_scored_archive
+from marketmood.sources.lines import numbered_lines
 from marketmood.sources.price_files import PriceFiles, file_name
 from marketmood.sources.tables import has_table, read_table, write_table
 from marketmood.workspace import materialize
@@ -60,46 +63,53 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.toDF("line_id", "file_name", "line")
 
 
-def read_numbered_csv(spark: SparkSession, paths: list[str], schema: StructType, id_name: str) -> DataFrame:
-    """The records of CSV inputs. Without a column ``id_name``, they get ids that rise within each input."""
-    parts = []
-    for place, path in enumerate(paths):
-        rows = read_csv(spark, path, schema, optional=[id_name], position="_position")
-        if id_name not in rows.columns:
-            rows = rows.withColumn(id_name, F.col("_position") * len(paths) + place)
-        parts.append(rows.select(schema.names))
-    return reduce(DataFrame.union, parts)
-
-
-def _judged_lines(spark: SparkSession, paths: list[str], schema: StructType, id_name: str) -> DataFrame:
-    rows = reduce(DataFrame.unionByName, (read_csv_lines(spark, path, schema, optional=[id_name]) for path in paths))
-    if id_name in rows.columns:
-        return rows
-    return materialize(rows.select(F.monotonically_increasing_id().alias(id_name), "*"))
-
-
-def _judged_records(spark: SparkSession, paths: list[str], schema: StructType, id_name: str) -> DataFrame:
-    parts = []
-    for place, path in enumerate(paths):
-        rows = salvage_csv(spark, path, schema, optional=[id_name])
-        if id_name not in rows.columns:
-            rows = rows.withColumn(id_name, F.col("position") * len(paths) + place)
-        parts.append(rows.drop("position").withColumn("line", F.expr("IF(damage IS NULL, NULL, line)")))
-    return materialize(reduce(DataFrame.unionByName, parts))
-
-
-def _read_records(
-    spark: SparkSession, paths: list[str], schema: StructType, id_name: str, quarantine: str | None, multiline: bool
-) -> DataFrame:
-    """The records of CSV inputs; see :func:`read_feed`."""
-    if quarantine is None:
-        return read_numbered_csv(spark, paths, schema, id_name)
-    rows = (_judged_records if multiline else _judged_lines)(spark, paths, schema, id_name)
-    evidence = [name for name in rows.columns if name not in schema.names]
-    damaged = rows.where("damage IS NOT NULL").select(id_name, *evidence).withColumnRenamed("damage", "reason")
+def _set_aside(rows: DataFrame, evidence: list[str], quarantine: str, what: str) -> DataFrame:
+    """Write the ``evidence`` of the rows with ``damage``, which becomes their ``reason``, and give the other rows."""
+    damaged = rows.where("damage IS NOT NULL").select(evidence).withColumnRenamed("damage", "reason")
     if count := write_table(damaged, quarantine).count():
-        logger.warning("Set %d damaged line(s) of %s aside in %s", count, ", ".join(paths), quarantine)
-    return rows.where("damage IS NULL").select(schema.names)
+        logger.warning("Set %d damaged %s aside in %s", count, what, quarantine)
+    return rows.where("damage IS NULL")
+
+
+@dataclass(frozen=True)
+class _CsvSource:
+    """CSV inputs that make up one source. Without a column ``id_name``, records get ids that rise within each input."""
+
+    spark: SparkSession
+    paths: list[str]
+    schema: StructType
+    id_name: str
+    mixed_headers: bool
+
+    def read(self, quarantine: str | None, multiline: bool) -> DataFrame:
+        """The sound records; see :func:`read_feed`."""
+        if quarantine is None:
+            return self._numbered(self._parts(read_csv, position="position")).select(self.schema.names)
+        rows = self._judged_records() if multiline else self._judged_lines()
+        evidence = [self.id_name, *(name for name in rows.columns if name not in self.schema.names)]
+        return _set_aside(rows, evidence, quarantine, f"line(s) of {', '.join(self.paths)}").select(self.schema.names)
+
+    def _parts(self, read: Callable[..., DataFrame], **options: str) -> list[DataFrame]:
+        shared = {"optional": [self.id_name], "mixed_headers": self.mixed_headers}
+        return [read(self.spark, path, self.schema, **shared, **options) for path in self.paths]
+
+    def _numbered(self, parts: list[DataFrame]) -> DataFrame:
+        numbered = []
+        for place, rows in enumerate(parts):
+            if self.id_name not in rows.columns:
+                rows = rows.withColumn(self.id_name, F.col("position") * len(parts) + place)
+            numbered.append(rows.drop("position"))
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _judged_lines(self) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, self._parts(read_csv_lines))
+        if self.id_name in rows.columns:
+            return rows
+        return materialize(rows.select(F.monotonically_increasing_id().alias(self.id_name), "*"))
+
+    def _judged_records(self) -> DataFrame:
+        rows = self._numbered(self._parts(salvage_csv))
+        return materialize(rows.withColumn("line", F.expr("IF(damage IS NULL, NULL, line)")))
 
 
 def read_price_files(spark: SparkSession, input_dir: str) -> PriceFiles:
@@ -121,15 +131,23 @@ def read_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     return _read_price_folder(spark, input_dir).rows().withColumnRenamed("line_id", "bar_id")
 
 
-def read_feed(spark: SparkSession, input_dir: str, quarantine: str | None = None, multiline: bool = False) -> DataFrame:
+def read_feed(
+    spark: SparkSession,
+    input_dir: str,
+    quarantine: str | None = None,
+    multiline: bool = False,
+    mixed_headers: bool = False,
+) -> DataFrame:
     """The raw news feed.
 
     Without a ``quarantine`` path, a CSV record may span lines and a damaged one is an error. With one, damaged lines
-    are written there with their ``reason``, and each line is a record unless ``multiline`` is set.
+    are written there with their ``reason``, and each line is a record unless ``multiline`` is set. The files of a
+    folder must share their header unless ``mixed_headers`` is set.
     """
     if has_table(spark, input_dir, "news_feed"):
         return read_table(spark, input_dir, "news_feed")
-    return _read_records(spark, _source_paths(spark, input_dir, NEWS_FILE), RAW_NEWS, "news_id", quarantine, multiline)
+    paths = _source_paths(spark, input_dir, NEWS_FILE)
+    return _CsvSource(spark, paths, RAW_NEWS, "news_id", mixed_headers).read(quarantine, multiline)
 
 
 def read_phrase_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -141,21 +159,37 @@ def read_phrase_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_coded_posts(
-    spark: SparkSession, input_dir: str, quarantine: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    quarantine: str | None = None,
+    multiline: bool = False,
+    mixed_headers: bool = False,
 ) -> DataFrame:
     """The coded posts. As plain files, both parts must exist; the options are those of :func:`read_feed`."""
     if has_table(spark, input_dir, "coded_posts"):
         return read_table(spark, input_dir, "coded_posts")
     paths = _source_paths(spark, input_dir, *POST_FILES.values())
     code = F.col("label").try_cast("int")
-    posts = _read_records(spark, paths, _POST_CELLS, "post_id", quarantine, multiline)
+    posts = _CsvSource(spark, paths, _POST_CELLS, "post_id", mixed_headers).read(quarantine, multiline)
     return posts.withColumn("label", F.when(code == F.col("label"), code))
 
 
+def _scored_json_path(spark: SparkSession, input_dir: str) -> str | None:
+    return next((path for name in SCORED_NEWS_JSON if exists(spark, path := f"{input_dir}/{name}")), None)
+
+
 def read_scored_news(spark: SparkSession, input_dir: str) -> DataFrame:
     """Scored articles from the table ``scored_news``, or else from JSON such as the scoring stage writes."""
-    if not has_table(spark, input_dir, "scored_news"):
-        for path in (f"{input_dir}/{name}" for name in SCORED_NEWS_JSON):
-            if exists(spark, path):
-                return read_scored_archive(spark, path)
+    if not has_table(spark, input_dir, "scored_news") and (path := _scored_json_path(spark, input_dir)):
+        return read_scored_archive(spark, path)
     return read_table(spark, input_dir, "scored_news")
+
+
+def salvage_scored_json(spark: SparkSession, input_dir: str, quarantine: str) -> DataFrame:
+    """The sound articles of the scored JSON. Every loss is written to ``quarantine`` with its place and ``reason``."""
+    path = _scored_json_path(spark, input_dir)
+    if path is None:
+        raise MissingSourceError(f"Input not found: {' or '.join(SCORED_NEWS_JSON)} in {input_dir}")
+    evidence = ["file", "brace", "damage", "fragment"]
+    articles = read_scored_archive(spark, path, salvage=True)
+    return _set_aside(articles, evidence, quarantine, f"part(s) of {path}").drop(*evidence)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketmood.operators.lookup import fits_in_broadcast, join_lookup, measure_bytes
-from marketmood.sources.files import require_paths
+from marketmood.sources.lines import read_pieces, with_origin
 from marketmood.sources.record_syntax import Syntax
 from marketmood.workspace import materialize
 
@@ -48,12 +48,8 @@ class RecordFiles:
     """The records of all files under a path. The files must not change while they are in use."""
 
     def __init__(self, spark: SparkSession, path: str, syntax: Syntax) -> None:
-        require_paths(spark, path)
-        text = spark.read.text(path, lineSep=syntax.delimiter, recursiveFileLookup=True)
-        split = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path").alias("split")
-        pieces = _with_fixed_splits(text.select(split, F.col("value").cast("binary").alias("piece")))
         self._syntax = syntax
-        self._pieces = pieces.withColumn("id", F.monotonically_increasing_id())
+        self._pieces = read_pieces(spark, path, syntax.delimiter)
         summaries = self._pieces.mapInArrow(partial(_summarize, syntax), from_arrow_schema(_SUMMARY))
         self._splits = materialize(_with_true_starts(summaries, syntax))
 
@@ -114,12 +110,6 @@ class RecordFiles:
         return materialize(numbered.groupBy("file", "records", "earlier_files", "number").agg(text))
 
 
-def _with_fixed_splits(rows: DataFrame) -> DataFrame:
-    """Plan a scan once for all passes. Spark sizes splits by the cores at hand, and executors come and go."""
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
-
-
 @dataclass
 class _Outcome:
     """What reading on from one state has led to. Records can only end at the ``lowest`` depth, if that is 0."""
@@ -221,8 +211,7 @@ def _with_true_starts(summaries: DataFrame, syntax: Syntax) -> DataFrame:
     closes = F.last(F.expr("NOT in_quotes AND depth_before + depth = 0")).over(whole_file)
     overshoots = F.bool_or(F.expr("coalesce(depth_before + lowest < 0, false)")).over(whole_file)
     return (
-        summaries.withColumn("start", F.substring_index("split", " ", 1).cast("long"))
-        .withColumn("file", F.expr("substr(split, instr(split, ' ') + 1)"))
+        with_origin(summaries)
         .withColumn("flips", so_far(f"int({outside} AND NOT {inside})"))
         .withColumn("outcome", F.col("outcomes")[((F.coalesce(anchor, F.lit(0)) + F.col("flips")) % 2).cast("int")])
         .select("split", "file", "start", "pieces", "opening", "outcome.*")

@@ -25,6 +25,11 @@ class Layout:
     def collected(self, dataset: str) -> str:
         return f"{self.root}/collected/{dataset}"
 
+    @property
+    def salvaged(self) -> str:
+        """The tables that were saved from damaged files, as an input folder for other jobs."""
+        return f"{self.root}/salvaged"
+
     def damaged_lines(self, dataset: str) -> str:
         return f"{self.root}/damaged/{dataset}"
 
