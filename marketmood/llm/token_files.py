@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from marketmood.llm.frames import broadcast_if_small, run_starts, stored, text_slices, write_binary_files
-from marketmood.llm.seekable import SEEKABLE_MAGIC, TokenFile, TokenFileBuilder
+from marketmood.llm.seekable import SEEKABLE_MAGIC, CorruptTokenFileError, TokenFile, TokenFileBuilder
 from marketmood.llm.token_ids import BatchEncoder
 from marketmood.sources.files import new_version, published_version
 from marketmood.sources.tables import table_path
@@ -31,6 +32,7 @@ _UNPACKED_TOKENS = 1 << 18
 _FILE_BITS = 24
 _LISTING = "file string, number long, doc_ids array<long>, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+_FINDINGS = pa.schema({"file": pa.string(), "identity": pa.list_(pa.int64()), "broken": pa.list_(pa.int64())})
 
 
 def write_token_files(
@@ -73,10 +75,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     Only files with a wanted document are opened, and only its frame is decompressed. Null, unknown and repeated ids
     in ``wanted`` add nothing. A file that is missing or does not match its checksums is an error.
     """
-    version = published_version(spark, folder)
-    if version is None:
-        raise FileNotFoundError(f"No token files have been written under {folder}.")
-    catalogue = spark.read.parquet(table_path(version, "catalogue"))
+    version, catalogue = _published(spark, folder)
     if wanted is None:
         requests = catalogue.selectExpr("file", "start", "CAST(NULL AS array<int>) AS frames")
     else:
@@ -88,8 +87,34 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     return _contents(spark, paths).join(broadcast_if_small(requests), "file").mapInArrow(_unpack, _DOCUMENTS)
 
 
-def _contents(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").load(paths).selectExpr("_metadata.file_name AS file", "content")
+def audit_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Verify a whole corpus, and give the ``file``, ``doc_id`` and ``damage`` of every document that cannot be read.
+
+    A ``broken_frame`` costs its own document alone. All documents of a file are lost if it is ``unreadable``, because
+    it is gone or the storage rejects it, if it has a ``broken_tail``, or if it is a sound but ``wrong_file``, whose
+    number, documents or tokens are not the catalogue's. A sound or empty corpus gives no rows.
+    """
+    version, catalogue = _published(spark, folder)
+    contents = _contents(spark, [f"{version}/frames"], ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    files = catalogue.join(contents.mapInArrow(_verify, from_arrow_schema(_FINDINGS)), "file", "left")
+    whole_file = (
+        F.when(F.isnull("broken"), "unreadable")
+        .when(F.isnull("identity"), "broken_tail")
+        .when(F.col("identity") != F.concat(F.array("number", "n_tokens"), "doc_ids"), "wrong_file")
+    )
+    lost = F.explode(F.when(whole_file.isNull(), F.col("broken")).otherwise(F.col("doc_ids")))
+    return files.select("file", lost.alias("doc_id"), whole_file.otherwise("broken_frame").alias("damage"))
+
+
+def _published(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    version = published_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"No token files have been written under {folder}.")
+    return version, spark.read.parquet(table_path(version, "catalogue"))
+
+
+def _contents(spark: SparkSession, paths: list[str], **options: bool) -> DataFrame:
+    return spark.read.load(paths, "binaryFile", **options).selectExpr("_metadata.file_name AS file", "content")
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[TokenFile, dict]]:
@@ -124,3 +149,25 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = [file.read(frame).astype("<u4").tobytes() for frame in frames]
             places = {"start": request["start"] + file.starts[frames], "n_tokens": sizes[frames]}
             yield pa.record_batch({"doc_id": doc_ids.take(frames), **places, "ids": ids})
+
+
+def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files = zip(batch["file"].to_pylist(), batch["content"], strict=True)
+        findings = [{"file": name, **_inspect(content.as_py())} for name, content in files]
+        yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
+
+
+def _inspect(content: bytes) -> dict:
+    """What a file's tail says that it is, and the documents whose frames fail their checksums."""
+    try:
+        file = TokenFile(io.BytesIO(content))
+    except CorruptTokenFileError:
+        return {"identity": None, "broken": []}
+    broken = []
+    for frame, doc_id in enumerate(file.doc_ids):
+        try:
+            file.read(frame)
+        except CorruptTokenFileError:
+            broken.append(doc_id)
+    return {"identity": [file.number, int(file.starts[-1]), *file.doc_ids], "broken": broken}

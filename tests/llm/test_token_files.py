@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from marketmood.llm import queries
 from marketmood.llm.seekable import CorruptTokenFileError, TokenFile, TokenFileBuilder
-from marketmood.llm.token_files import read_token_files, write_token_files
+from marketmood.llm.token_files import audit_token_files, read_token_files, write_token_files
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 
@@ -105,6 +105,23 @@ def test_only_the_wanted_documents_are_decompressed(spark, table, tmp_path, eith
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_an_audit_names_exactly_the_documents_that_are_lost(spark, table, tmp_path):
+    rows = [(None, prose(100, 60)), *((doc_id, prose(doc_id, 60)) for doc_id in range(100))]
+    write_token_files(table(rows, DOCUMENTS), TOKENIZER_PATH, str(tmp_path), 2, file_bytes=3_000)
+    assert audit_token_files(spark, str(tmp_path)).count() == 0
+
+    first, cut, gone, swapped, *_, last = paths = sorted(tmp_path.rglob("frames/part-*"))
+    held = {path: TokenFile(io.BytesIO(path.read_bytes())).doc_ids for path in paths}
+    changes = {first: b"\0" * 40 + first.read_bytes()[40:], cut: cut.read_bytes()[:-1], swapped: last.read_bytes()}
+    for path, content in changes.items():
+        path.write_bytes(content)
+        path.with_name(f".{path.name}.crc").unlink()
+    gone.unlink()
+    whole_files = {cut: "broken_tail", gone: "unreadable", swapped: "wrong_file"}
+    lost = [(path.name, doc_id, damage) for path, damage in whole_files.items() for doc_id in held[path]]
+    assert_same_rows(audit_token_files(spark, str(tmp_path)), [(first.name, None, "broken_frame"), *lost])
+
+
 def test_a_corpus_is_replaced_only_by_a_complete_one(spark, documents, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_files(spark, str(tmp_path))
@@ -114,7 +131,7 @@ def test_a_corpus_is_replaced_only_by_a_complete_one(spark, documents, tmp_path)
         write_token_files(failing, TOKENIZER_PATH, str(tmp_path), 2)
     assert_same_rows(read_token_files(spark, str(tmp_path)), plain_corpus([(0, "kept")]))
     write_token_files(documents([]), TOKENIZER_PATH, str(tmp_path), 2)
-    assert read_token_files(spark, str(tmp_path)).count() == 0
+    assert read_token_files(spark, str(tmp_path)).count() == audit_token_files(spark, str(tmp_path)).count() == 0
 
 
 def test_the_query_covers_every_document(spark, data_dir):
