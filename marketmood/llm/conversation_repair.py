@@ -73,6 +73,22 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), part_
     return planned.select("conv_id", "part", "is_whole", "turns", repaired, "plan.audit", "plan.cost")
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as rows again: ``conv_id``, ``turn``, ``role``, ``text`` and ``edit``.
+
+    Turns count from 0 without gaps, and ``edit`` is K, R or I for a kept, re-roled or inserted one. A conversation of
+    which nothing is left has no rows. Only the sizes of a long conversation's parts meet in one task.
+    """
+    edits = F.regexp_extract_all("audit", F.lit("[^D]"), 0).alias("edit")
+    parts = stored(parts.select("conv_id", "part", "is_whole", "repaired", edits))
+    whole, long = parts.where("is_whole").withColumn("earlier", F.lit(0)), parts.where("NOT is_whole")
+    sizes = long.select("conv_id", "part", F.size("repaired").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("size")
+    placed = long.join(sizes.select("conv_id", "part", earlier.alias("earlier")), ["conv_id", "part"])
+    turns = placed.unionByName(whole).select("conv_id", "earlier", F.posexplode(F.arrays_zip("repaired", "edit")))
+    return turns.selectExpr("conv_id", "earlier + pos AS turn", "col.repaired.*", "col.edit")
+
+
 def summarize_repairs(parts: DataFrame) -> DataFrame:
     """One row per conversation of :func:`repair_conversations`, with its faults counted and its whole ``audit``.
 

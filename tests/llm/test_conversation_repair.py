@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketmood.llm import audit_trail, queries
 from marketmood.llm.audit_trail import Trail
-from marketmood.llm.conversation_repair import FAULTS, repair_conversations, summarize_repairs
+from marketmood.llm.conversation_repair import FAULTS, repair_conversations, repaired_turns, summarize_repairs
 from marketmood.llm.turn_edits import EditCosts, Editor
 from tests.helpers import assert_same_rows, assert_scalable_plan
 
@@ -167,7 +167,17 @@ def test_a_conversation_of_many_copies_is_cut_into_bounded_parts(table, set_broa
     assert_same_rows(summarize_repairs(parts), plain_report(rows))
 
 
+def test_repaired_turns_are_numbered_through_all_parts(table):
+    rows = odd_turns(3, 60, 20)
+    turns = sorted(repaired_turns(repair_conversations(table(rows, TURNS), part_turns=6)).collect())
+    for conv_id, *_, audit, digest in plain_report(rows):
+        own = [turn for turn in turns if turn.conv_id == conv_id]
+        assert [(turn.turn, turn.edit) for turn in own] == list(enumerate(audit.replace("D", "")))
+        assert hashlib.sha256("\n".join(f"{turn.role}:{turn.text}" for turn in own).encode()).hexdigest() == digest
+
+
 def test_no_turns_give_no_rows(table):
+    assert repaired_turns(repair_conversations(table([], TURNS))).count() == 0
     assert summarize_repairs(repair_conversations(table([], TURNS))).count() == 0
 
 
