@@ -10,16 +10,18 @@ and in its second half, and a crowded partition is halved again, if need be down
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmood.llm.acceptor import Acceptor
 from marketmood.llm.frames import broadcast_if_small, map_groups, run_starts, stored
+from marketmood.operators.lookup import TokenMap
 
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
 SHORTEST_WORD = 7
@@ -74,6 +76,33 @@ def group_spellings(
     return rooted.select("word", "form", "root", "n", "n_near", "form_n")
 
 
+def respell(
+    documents: DataFrame, groups: DataFrame, shortest: int = SHORTEST_WORD, letter: str = LATIN_LETTER
+) -> DataFrame:
+    """Replace each variant in ``text`` with its ``root`` from :func:`group_spellings`, and leave all else as it is.
+
+    A variant is recognised in lower case, capitalised or in capitals, and its root is written likewise; other mixes of
+    case stay. So do null and empty texts, repeated rows and all other columns. No rows give no rows. A rare word can be
+    right and still be a variant, so filter ``groups`` by a dictionary first if there is one.
+    """
+    word, token, root = F.col("word"), F.col("token"), F.col("root")
+    raised = partial(F.translate, matching=string.ascii_lowercase, replace=string.ascii_uppercase)
+    spellings = F.explode(F.array_distinct(F.array(word, _capitalised(word, raised), raised(word))))
+    value = F.when(token == F.upper(token), F.upper(root)).when(token == _capitalised(token), _capitalised(root))
+    entries = groups.where(word != root).select(root, spellings.alias("token"))
+    corrections = TokenMap(entries.withColumn("value", value.otherwise(root)))
+
+    words_and_gaps = f"(?s){letter}{{{shortest},}}+|(?:(?!{letter}{{{shortest}}}).)++"
+    rows = documents.select(F.struct("*").alias("row"))
+    corrected = corrections.apply(rows, F.regexp_extract_all("row.text", F.lit(words_and_gaps), 0), "parts")
+    text = F.when(F.col("row.text").isNotNull(), F.array_join("parts", ""))
+    return corrected.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _capitalised(word: Column, upper: Callable[[Column], Column] = F.upper) -> Column:
+    return F.concat(upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2)))
+
+
 def _partitions(vocabulary: DataFrame, limit: int) -> DataFrame:
     """Each word in its partitions. One has the pairs of a longer ``size`` that part from ``low`` to ``high``."""
     sizes = F.explode(F.array(F.length("word"), F.length("word") + 1))

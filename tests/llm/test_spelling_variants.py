@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketmood.llm import acceptor, queries, spelling_variants
 from marketmood.llm.acceptor import Acceptor
 from marketmood.llm.queries_sql import SPELLING_GROUPS_SQL
-from marketmood.llm.spelling_variants import group_spellings, word_occurrences
+from marketmood.llm.spelling_variants import group_spellings, respell, word_occurrences
 from tests.helpers import assert_matches_sql, assert_same_rows, assert_scalable_plan
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS
 
@@ -109,3 +109,23 @@ def test_no_documents_give_no_words(documents):
 
 def test_the_query_matches_its_sql(spark, data_dir):
     assert_matches_sql(queries.spelling_groups(spark, data_dir), SPELLING_GROUPS_SQL, data_dir)
+
+
+def test_respelling_changes_the_variants_and_nothing_else(table, either_lookup):
+    counts = {"received": 20, "receved": 2, "écolier": 20, "Écolier": 2, "écollier": 2, "unrelated": 2}
+    groups = group_spellings(table(zip(Counter(counts).elements()), "word string"))
+    # The misspellings are made up for the test.
+    changed = {
+        "Receved,\nreceved2 RECEVED 🙂 receved": "Received,\nreceived2 RECEIVED 🙂 received",
+        "reCeved unreceved unrelated Écolier l'écollier": "reCeved unreceved unrelated Écolier l'écolier",
+    }
+    rows = [(None, None), *enumerate([*ODD_TEXTS, *changed]), *[(7, next(iter(changed)))] * 2]
+    clashing = dict.fromkeys(["row", "parts", "token", "_row", "a.b"], F.lit("x"))
+    found = respell(table(rows, DOCUMENTS).withColumns(clashing), groups)
+    assert found.columns == ["doc_id", "text", *clashing]
+    assert_same_rows(found, [(doc_id, changed.get(text, text), *"xxxxx") for doc_id, text in rows])
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "nothing changes"), (2, None)]])
+def test_respelling_without_variants(table, rows):
+    assert_same_rows(respell(table(rows, DOCUMENTS), table([], "word string, root string")), rows)
