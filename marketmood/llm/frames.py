@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -13,31 +12,12 @@ from pyspark.sql import functions as F
 
 from marketmood.operators.lookup import fits_in_broadcast
 from marketmood.schemas import quoted
-from marketmood.workspace import materialize
+from marketmood.workspace import stored as stored
 
 SLICE_BYTES = 1 << 20
 ROW_KEY = ["row_hash", "row_check"]
 ROW_KEY_FIELDS = "row_hash long, row_check int"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_setting_lock = threading.Lock()
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder, and let Spark free the shuffle files that led to them at once.
-
-    Spark takes that wish from a session setting when a DataFrame is made, so the setting is on for that instant.
-    """
-    settings = rows.sparkSession.conf
-    with _setting_lock:
-        earlier = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            marked = rows.select("*")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, earlier)
-    return materialize(marked)
-
 
 def write_binary_files(files: DataFrame, folder: str, ending: bytes) -> None:
     """Write each row's ``content``, which must close with ``ending``, as a file of its own in a new folder.

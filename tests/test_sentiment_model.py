@@ -77,6 +77,23 @@ def test_averaging_in_bounded_groups_equals_averaging_all_at_once(table, monkeyp
     assert_same_rows(train_classifier(corpus, replace(settings, fan_in=3)).history, expected, tolerance=1e-4)
 
 
+def test_a_word_is_copied_once_per_core_however_it_travels(spark, table, set_option, set_broadcast_budget, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+
+    def bounded(copies):
+        averaged = average_copies(copies)
+        assert max(map(len, averaged["owners"].to_pylist())) <= cores
+        return averaged
+
+    set_option("spark.sql.shuffle.partitions", 2 * cores)
+    monkeypatch.setattr(training, "average_copies", bounded)
+    corpus = table([("posts", i, LABELS[i % 3], f"all cue{i % 3} own{i}") for i in range(40 * cores)], CORPUS)
+    settings = network.TrainingSettings(max_epochs=1, shard_texts=20)
+    expected = train_classifier(corpus, settings).history
+    set_broadcast_budget(0)
+    assert_same_rows(train_classifier(corpus, settings).history, expected, tolerance=0)
+
+
 @pytest.mark.usefixtures("either_lookup")
 def test_scoring_matches_a_direct_computation(spark, table, odd_dir):
     model = SentimentModel.load(spark, odd_dir)
