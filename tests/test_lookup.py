@@ -1,9 +1,12 @@
 """Size-checked lookups and the shared workspace."""
 
+import pickle
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketmood.operators import lookup
 from marketmood.operators.news import accept_articles
@@ -34,6 +37,18 @@ def test_size_is_measured_in_bytes_not_rows(table, set_broadcast_budget):
     assert not lookup.fits_in_broadcast(table([({"key": (b"long" * 3_000,)},)], "a map<string, struct<b: binary>>"))
 
 
+def test_a_worker_holds_a_token_map_without_an_object_per_token(spark, table):
+    ids = lookup.TokenMap(spark.range(20_000).selectExpr("'word' || id AS token", "int(id + 2) AS value"))
+    sent = pickle.dumps(ids._shared.value)
+    tracemalloc.start()
+    received = pickle.loads(sent)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(received) == 20_000 and held < 30 * 20_000
+    texts = table([(["word7", "new", "word7"],), ([],), (None,)], "tokens array<string>")
+    assert [row.ids for row in ids.apply(texts, F.col("tokens"), "ids", default=1).collect()] == [[9, 1, 9], [], []]
+
+
 def test_an_empty_watchlist_keeps_every_article(table):
     feed = table([(1, "0", "A", *"htus"), (2, "0", None, *"htus"), (3, "never", "A", *"htus")], RAW_NEWS)
     articles = accept_articles(feed, Watchlist(table([], "ticker string")))
