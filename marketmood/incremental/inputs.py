@@ -11,7 +11,7 @@ from marketmood.operators.bars import newest_values, resolve_versions
 from marketmood.operators.daily_sentiment import TOTALS_SCHEMA, added_totals, as_measures, daily_totals
 from marketmood.operators.lookup import fits_in_broadcast
 from marketmood.schemas import BAR_VALUES, DAY, DAY_KEY, DOUBLE, INT, LONG, SCORED_ARTICLES, SCORES, schema_of
-from marketmood.workspace import materialize
+from marketmood.workspace import materialize, spread
 
 
 class BarStore:
@@ -82,7 +82,9 @@ class ScoredArticleStore:
         if first is None:
             return
         wanted = F.broadcast(new_ids) if fits_in_broadcast(new_ids) else new_ids.hint("merge")
-        unseen = articles.where(F.col("news_id").between(first, last)).join(wanted, "news_id", "left_semi")
+        # New articles tend to lie together in the last files, and would leave most cores idle.
+        candidates = spread(articles.where(F.col("news_id").between(first, last)), "news_id")
+        unseen = candidates.join(wanted, "news_id", "left_semi")
 
         scored = self._scorer.model.score(self._scorer.lexicon.with_processed_text(unseen))
         scores = {name: F.when(F.col("processed_text") != "", F.col(name)) for name in SCORES.names}

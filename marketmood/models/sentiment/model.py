@@ -8,6 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +87,13 @@ class SentimentModel:
         output = self.output
 
         @F.arrow_udf("array<double>")
-        def class_probabilities(tokens: pa.Array) -> pa.Array:
+        def class_probabilities(cleaned: pa.Array) -> pa.Array:
             word_ids, embeddings = shared.value
+            tokens = pc.split_pattern(cleaned, " ")
             return as_lists(classify(mean_embedding(embeddings, padded_ids(tokens, word_ids)), hidden, output))
 
-        return texts.withColumn(target, class_probabilities(visible_tokens(column)))
+        # Spark hands over one string far faster than an array of its tokens.
+        return texts.withColumn(target, class_probabilities(F.substring_index(column, " ", SEQUENCE_LENGTH)))
 
     @property
     def _width(self) -> int:

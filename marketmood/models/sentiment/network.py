@@ -21,6 +21,7 @@ from marketmood.schemas import LABELS
 
 # Adam's usual decay rates for its two moving averages, and its guard against division by zero.
 _ADAM_BETAS, _ADAM_EPSILON = (0.9, 0.999), 1e-7
+_POOLED_TEXTS = 256
 
 
 @dataclass(frozen=True)
@@ -94,10 +95,17 @@ def padded_ids(texts: pa.Array, word_ids: Mapping[str, int]) -> np.ndarray:
 def mean_embedding(embeddings: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Each text's mean over all positions, padding included, in double precision."""
     is_word = ids != PADDING_ID
-    total = np.outer((~is_word).sum(axis=1), embeddings[PADDING_ID].astype(np.float64))
-    for position in np.flatnonzero(is_word.any(axis=0)):
-        texts = np.flatnonzero(is_word[:, position])
-        total[texts] += embeddings[ids[texts, position]]
+    lengths = is_word.sum(axis=1)
+    total = np.outer(ids.shape[1] - lengths, embeddings[PADDING_ID].astype(np.float64))
+    # A few texts of like length are added up at a time, so that their sums stay in the processor's cache.
+    for texts in np.array_split(np.argsort(-lengths), len(ids) // _POOLED_TEXTS + 1):
+        sums, own_ids, filled = total[texts], ids[texts].T, is_word[texts].T
+        counts = filled.sum(axis=1)
+        are_first = (filled[:, :-1] >= filled[:, 1:]).all(axis=1)
+        for position in np.flatnonzero(counts):
+            rows = slice(counts[position]) if are_first[position] else filled[position]
+            sums[rows] += embeddings.take(own_ids[position, rows], axis=0)
+        total[texts] = sums
     return total / ids.shape[1]
 
 

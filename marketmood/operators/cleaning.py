@@ -109,7 +109,7 @@ class Lexicon:
 
     def with_processed_text(self, rows: DataFrame, column: str = "text", target: str = "processed_text") -> DataFrame:
         """Add the cleaned text, which is empty where nothing is left."""
-        return self._rewrites.apply(rows, raw_tokens(column), target).withColumn(target, F.array_join(target, " "))
+        return self._rewrites.apply_joined(rows, raw_tokens(column), target)
 
     def clean(self, rows: DataFrame, column: str = "text") -> DataFrame:
         """Add ``processed_text`` and drop the rows where nothing is left."""

@@ -27,6 +27,7 @@ from marketmood.schemas import (
     schema_of,
 )
 from marketmood.streaming.micro_batches import DRAIN, Pace, arriving_files, start_into
+from marketmood.workspace import spread
 
 
 class NewsIngestion:
@@ -57,7 +58,8 @@ class NewsScoring:
         return start_into(self.table, arriving_files(self.table.spark, feed_dir, RAW_NEWS, pace), self._append, pace)
 
     def _append(self, feed: DataFrame, batch: int) -> None:
-        self.table.append(self._scorer.score_feed(feed), batch)
+        # A batch often arrives as one large file, which a single task would read and score.
+        self.table.append(self._scorer.score_feed(spread(feed, "news_id")), batch)
 
 
 class DailySentiment:

@@ -52,6 +52,13 @@ def test_other_publication_times_are_invalid(check):
     check(dates.publication_format, {**dict.fromkeys(invalid, "invalid"), " 5 ": "epoch", "2024-01-02": "text"})
 
 
+def test_a_format_is_only_tried_on_texts_with_its_required_separators(check):
+    assert "contains" in str(dates.publication_day(F.col("value"), ["dd/MM/yyyy"]))
+    cases = dict.fromkeys(["07/03/2024", "Mar 7, 2024", "7 Mar 2024", "7 Mar, 2024"], date(2024, 3, 7))
+    formats = ["dd/MM/yyyy", "MMM d, yyyy", "d MMM[,] yyyy"]
+    check(lambda value: dates.publication_day(value, formats), {**cases, "Mar 7 2024": None})
+
+
 def test_further_formats_are_tried_in_turn(check):
     cases = {"2 Jan 2024": date(2024, 1, 2), "01/02/2024 23:59": date(2024, 1, 2), "0": date(1970, 1, 1)}
     invalid = dict.fromkeys(["31 Feb 2024", "2 Jan 1024", "2 Jan 2024 or so", "2 Jan 24", "soon"])
