@@ -21,14 +21,18 @@ def _fit_and_predict(train: np.ndarray, target: np.ndarray, test: np.ndarray, se
     random = np.random.default_rng(settings.seed)
     total = np.zeros(len(test))
     batch = max(1, BATCH_ROWS // len(target))
+    # The ticker's rows are sorted once, and each tree picks its own out of that order.
+    by_input = train.T.argsort(kind="stable")
     for first in range(0, settings.trees, batch):
         chances = np.full(len(target), 1 / len(target))
         draws = random.multinomial(len(target), chances, size=min(batch, settings.trees - first))
         tree, row = np.nonzero(draws)
-        sample = Sample(train[row].T.copy(), target[row], draws[tree, row], tree, np.full(len(row), ROOT))
-        linked = link_nodes(grow_subtrees(sample, settings))
-        for root in linked.roots:
-            total += linked.value[walk(linked, root, test)[-1]]
+        sample = Sample(train.T.take(row, axis=1), target[row], draws[tree, row], tree, np.full(len(row), ROOT))
+        places = np.full(draws.shape, -1)
+        places[tree, row] = np.arange(len(row))
+        orders = [order.compress(order >= 0) for order in (places.take(rows, axis=1).ravel() for rows in by_input)]
+        linked = link_nodes(grow_subtrees(sample, settings, orders))
+        total = sum(linked.value[walk(linked, test)], total)
     return np.clip(total / settings.trees, target.min(), target.max())
 
 

@@ -62,19 +62,21 @@ class Sample(NamedTuple):
     node: np.ndarray
 
 
-def grow_subtrees(sample: Sample, settings: ForestSettings) -> pa.Table:
+def grow_subtrees(sample: Sample, settings: ForestSettings, orders: list[np.ndarray] | None = None) -> pa.Table:
     """Grow the whole subtree under each node of the sample, all nodes of a level at once.
 
     ``members`` lists the rows node by node, and each line of ``orders`` lists them node by node sorted by one
     input. The inputs are sorted only once, as moving rows to the children does not disturb their order.
+    A caller that knows the first ``orders`` saves that sort too.
     """
     inputs, target = sample.inputs, sample.target
     starts = np.flatnonzero(np.r_[True, (np.diff(sample.tree) != 0) | (np.diff(sample.node) != 0)])
     sizes = np.diff(np.r_[starts, len(target)])
     trees = sample.tree[starts].astype(np.int32)
     nodes = sample.node[starts].astype(np.int32)
-    parts = zip(starts, np.split(inputs, starts[1:], axis=1), strict=True)
-    orders = np.hstack([start + part.argsort(kind="stable") for start, part in parts])
+    if orders is None:
+        parts = zip(starts, np.split(inputs, starts[1:], axis=1), strict=True)
+        orders = list(np.hstack([start + part.argsort(kind="stable") for start, part in parts]))
     members = np.arange(len(target))
     side = np.full(len(target), _LEFT, np.int8)
     # As one complex number, a row's weight and weighted residual are gathered and added up in a single pass.
@@ -95,10 +97,9 @@ def grow_subtrees(sample: Sample, settings: ForestSettings) -> pa.Table:
         tried = (low < high) & settings.may_split(nodes, sizes)
         if tried.any():
             side[members[~tried.repeat(sizes)]] = _DONE
-            remaining = sizes[tried].sum()
-            for order in orders:
-                order[:remaining] = _regroup(order, side)
-            orders = orders[:, :remaining]
+            if levels or not tried.all():
+                for place, order in enumerate(orders):
+                    orders[place] = _regroup(order, side)
             best = _best_splits(inputs, orders, weight_and_residual, sizes[tried], mass[tried], settings.min_leaf)
             feature[tried], threshold[tried], gain[tried] = best
         columns = {"feature": feature, "threshold": threshold, "value": value, "rows": sizes, "gain": gain}
@@ -117,13 +118,13 @@ def grow_subtrees(sample: Sample, settings: ForestSettings) -> pa.Table:
 
 def _regroup(order: np.ndarray, side: np.ndarray) -> np.ndarray:
     """The rows of all left children, then those of all right children."""
-    sides = side.take(order)
-    return np.concatenate([order.compress(sides == _LEFT), order.compress(sides == _RIGHT)])
+    sides = side[order]
+    return order[np.concatenate([(sides == _LEFT).nonzero()[0], (sides == _RIGHT).nonzero()[0]])]
 
 
 def _best_splits(
     inputs: np.ndarray,
-    orders: np.ndarray,
+    orders: list[np.ndarray],
     weight_and_residual: np.ndarray,
     sizes: np.ndarray,
     mass: np.ndarray,
@@ -135,29 +136,40 @@ def _best_splits(
     cut removes a squared error of ``s**2 * mass / (left mass * right mass)``.
     """
     starts = np.cumsum(sizes) - sizes
-    left_rows = np.arange(orders.shape[1]) - starts.repeat(sizes) + 1
+    left_rows = np.arange(sizes.sum()) - starts.repeat(sizes) + 1
     allowed = (left_rows >= min_leaf) & (sizes.repeat(sizes) - left_rows >= min_leaf)
     mass_before = (np.cumsum(mass) - mass).repeat(sizes)
     # The extra 1 keeps the divisor positive behind a node's last row, where no cut is allowed anyway.
     mass_through = np.cumsum(mass).repeat(sizes) + ~allowed
 
     best = np.zeros(len(allowed))
-    best_feature = np.zeros(len(allowed), np.int32)
-    for feature, (column, order) in enumerate(zip(inputs, orders, strict=True)):
-        values = column.take(order)
-        cuts = np.flatnonzero(values[:-1] != values[1:])
-        running = weight_and_residual.take(order).cumsum().take(cuts)
-        score = running.imag**2 / ((running.real - mass_before.take(cuts)) * (mass_through.take(cuts) - running.real))
-        better = np.flatnonzero(score > best.take(cuts))
-        best[cuts[better]] = score[better]
-        best_feature[cuts[better]] = feature
-    best *= allowed
-
-    node_best = np.maximum.reduceat(best, starts)
-    winners = np.flatnonzero(best == node_best.repeat(sizes))
+    scores = np.empty((len(inputs), len(allowed)))
+    for column, order, score in zip(inputs, orders, scores, strict=True):
+        values = column[order]
+        is_cut = np.append(values[:-1] != values[1:], False)
+        # Picking out the cuts only pays where most neighbours are equal.
+        few = 2 * np.count_nonzero(is_cut) < len(is_cut)
+        cuts = is_cut.nonzero()[0] if few else slice(None)
+        running = weight_and_residual.take(order)
+        running = np.cumsum(running, out=running)[cuts]
+        balance = running.real - mass_before[cuts]
+        balance *= mass_through[cuts] - running.real
+        if few:
+            score.fill(0)
+            score[cuts] = running.imag**2 / balance
+        else:
+            np.multiply(running.imag, is_cut, out=score)
+            score *= score
+            score /= balance
+        np.maximum(best, score, out=best)
+
+    usable = best * allowed
+    node_best = np.maximum.reduceat(usable, starts)
+    winners = np.flatnonzero(usable == node_best.repeat(sizes))
     cut = winners[np.searchsorted(winners, starts)]
-    feature = best_feature[cut]
-    below, above = (inputs[feature, orders[feature, at]].astype(np.float64) for at in (cut, cut + 1))
+    feature = scores[:, cut].argmax(axis=0)
+    neighbours = np.array([order[cut + [[0], [1]]] for order in orders])[feature, :, np.arange(len(cut))]
+    below, above = inputs[feature, neighbours.T].astype(np.float64)
     middle = below / 2 + above / 2
     return np.where(node_best > 0, feature, LEAF), np.where(middle < above, middle, below), node_best * mass
 
@@ -176,13 +188,11 @@ def link_nodes(nodes: pa.Table) -> SimpleNamespace:
     return linked
 
 
-def walk(linked: SimpleNamespace, root: int, rows: np.ndarray) -> np.ndarray:
-    """Where each row stands at each depth of one tree; the result's last line holds the rows' leaves."""
-    path = [np.full(len(rows), root)]
-    row_numbers = np.arange(len(rows))
+def walk(linked: SimpleNamespace, rows: np.ndarray) -> np.ndarray:
+    """The leaves that the rows reach, with one line per tree."""
+    at, row_numbers = linked.roots[:, None], np.arange(len(rows))
     while True:
-        at = path[-1]
         below = linked.left[at] + (rows[row_numbers, linked.feature[at]] > linked.threshold[at])
         if np.array_equal(below, at):
-            return np.stack(path)
-        path.append(below)
+            return at
+        at = below

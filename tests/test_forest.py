@@ -84,6 +84,13 @@ def test_every_split_is_the_best_one_found_by_brute_force(settings):
     assert not nodes
 
 
+def test_presorted_rows_give_the_same_tree():
+    inputs, target = planted(120, seed=2)
+    sample = Sample(inputs.T.copy(), target, np.ones(120, int), np.zeros(120, int), np.ones(120, int))
+    orders = list(sample.inputs.argsort(kind="stable"))
+    assert grow_subtrees(sample, ForestSettings(), orders) == grow_subtrees(sample, ForestSettings())
+
+
 def test_the_seed_fixes_the_forest_whatever_the_layout_of_its_rows(training, unseen):
     settings = ForestSettings(trees=5, max_depth=8)
     first, second = (TrainingSet.of(rows, partition_rows=600) for rows in (training, training.repartition(7)))
