@@ -110,6 +110,24 @@ def test_scoring_matches_a_direct_computation(spark, table, odd_dir):
     assert_same_rows(scored, map(expected, texts), tolerance=1e-12)
 
 
+def test_common_words_of_a_large_vocabulary_are_scored_without_a_shuffle(spark, table, odd_dir, set_broadcast_budget):
+    set_broadcast_budget(0)
+    texts = table([("profit loss unheard",)] * 50, "processed_text string")
+    assert "Exchange" not in physical_plan(SentimentModel.load(spark, odd_dir).score(texts))
+
+
+@pytest.mark.parametrize("common_words", [0, 2])
+def test_joined_rare_words_score_like_broadcast_ones(
+    spark, table, odd_dir, set_broadcast_budget, monkeypatch, common_words
+):
+    lines = ["profit unheard " * 9 + "loss loss", "café <PAD> <OOV> of", "slump " * 100 + "surge", "loss", "", None]
+    texts = table([(line,) for line in lines * 2], "processed_text string")
+    expected = SentimentModel.load(spark, odd_dir).score(texts).collect()
+    set_broadcast_budget(0)
+    monkeypatch.setattr("marketmood.models.sentiment.model.HOT_KEYS", common_words)
+    assert_same_rows(SentimentModel.load(spark, odd_dir).score(texts), expected, tolerance=1e-12)
+
+
 def test_scoring_is_one_python_pass_without_a_shuffle(spark, table, odd_dir):
     plan = physical_plan(SentimentModel.load(spark, odd_dir).score(table([("profit",)], "processed_text string")))
     assert plan.count("class_probabilities(") == 1 and "Exchange" not in plan
