@@ -18,7 +18,7 @@ from marketmood.operators.vectors import pack_rows, unpack_rows
 from marketmood.plans import sentiment
 from marketmood.plans.inputs import load_corpus
 from marketmood.schemas import LABELS
-from marketmood.sources.files import list_names, published_version
+from marketmood.sources.files import exists, list_names, published_version
 from tests.helpers import Stopped, assert_same_rows, data_folder, physical_plan, stop_once
 
 CORPUS = "corpus string, text_id long, label string, processed_text string"
@@ -170,6 +170,19 @@ def test_the_pass_after_the_last_epoch_only_scores(max_epochs, kinds):
     assert set(train_team(texts, trained, settings, epoch=2)["kind"].to_pylist()) == kinds
 
 
+def test_only_the_best_and_the_last_weights_stay_on_disk(spark, table, monkeypatch):
+    passes, next_pass = [], training._Trainer.next_pass
+
+    def recorded(trainer, parameters, epoch):
+        passes.append(parameters._jdf.logicalPlan().rdd())
+        return next_pass(trainer, parameters, epoch)
+
+    monkeypatch.setattr(training._Trainer, "next_pass", recorded)
+    corpus = table([("posts", i, LABELS[i % 3], f"cue{i % 3}") for i in range(60)], CORPUS)
+    history = sorted(train_classifier(corpus, network.TrainingSettings(max_epochs=3)).history.collect())
+    assert [exists(spark, weights.getCheckpointFile().get()) for weights in passes] == [row.is_best for row in history]
+
+
 def test_a_parameter_is_stored_once_as_the_weighted_mean_of_its_copies():
     vectors = pack_rows(np.array([[4, 0], [1, 1], [0, 8], [9, 9]], np.float32))
     copies = {"owner": [2, 1, 0, 5], "kind": ["word"] * 4, "name": ["up", "down", "up", "up"], "weight": [3, 2, 1, 0]}
