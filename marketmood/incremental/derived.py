@@ -44,6 +44,10 @@ class FeatureStore:
         self._sentiment.add(scored, load)
         changes, priced = self._history.take_in(downloads, load, scored)
         recomputed = _revised_features(changes, priced, as_measures(self._sentiment.table.read(changes.needed)))
+        if self.table.is_new:
+            # The first load is the whole history, and there is nothing to compare it with.
+            self.table.upsert(recomputed.withColumn("first_load", F.lit(load)), load)
+            return
         outdated = materialize(self.table.read(changes.affected))
         dated = recomputed.join(outdated.select(*DAY_KEY, "first_load"), list(DAY_KEY), "left")
         self.table.revise(outdated, dated.fillna({"first_load": load}), load)

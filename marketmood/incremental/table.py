@@ -104,6 +104,11 @@ class StoredTable:
         rows = self._read(folders, only)
         return self._reconcile(rows).to(self._schema) if len(folders) > 1 else rows
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not self._snapshot().folders
+
     def has_applied(self, load: int) -> bool:
         """Whether the load has been committed."""
         return self._snapshot().has(load)

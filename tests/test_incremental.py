@@ -227,3 +227,12 @@ def test_a_correction_can_leave_a_ticker_without_indicators(spark, table, tmp_pa
     store.refresh(table([(number, *row) for number, row in enumerate(bars)], RAW_BARS), 1)
     store.refresh(table([(9, *bar_rows("A", [0.0])[0])], RAW_BARS), 2)
     assert store.table.read().select("ticker", "n_rows", "daily_return").collect() == [("B", 1, 2.0)]
+
+
+def test_a_first_load_of_features_is_not_compared_with_the_empty_table(spark, odd_dir, tmp_path, monkeypatch):
+    bars, scored = (read_table(spark, odd_dir, name) for name in ("price_bars", "scored_news"))
+    store = FeatureStore(spark, str(tmp_path))
+    monkeypatch.setattr(store.table, "revise", None)
+    store.refresh(bars, scored, load=7)
+    expected = feature_table(clean_bars(bars), summarize_days(scored)).withColumn("first_load", F.lit(7))
+    assert_same_rows(store.table.read(), expected)
