@@ -15,9 +15,10 @@ from marketmood.incremental.history import Changes, PriceHistory
 from marketmood.incremental.inputs import SentimentStore
 from marketmood.incremental.table import KeyedTable
 from marketmood.models.returns.model import ReturnModel
-from marketmood.operators.daily_sentiment import as_measures, attach_sentiment, past_sentiment
+from marketmood.operators.daily_sentiment import SENTIMENT_LAG_ROWS, as_measures, attach_sentiment, past_sentiment
 from marketmood.operators.features import FEATURE_TABLE, complete_features, latest_rows
 from marketmood.operators.indicators import with_indicators
+from marketmood.operators.lookup import join_lookup
 from marketmood.schemas import DATE, DAY_KEY, DOUBLE, LONG, STRING, schema_of
 from marketmood.workspace import materialize
 
@@ -27,6 +28,13 @@ def _revised_features(changes: Changes, priced: DataFrame, daily: DataFrame) ->
     return changes.affected(complete_features(with_indicators(attach_sentiment(priced, daily), past_sentiment())))
 
 
+def _with_lag_rows(priced: DataFrame, start: date) -> DataFrame:
+    """The rows from ``start`` on, and the few before them that their sentiment lags read."""
+    firsts = priced.where(F.col("date") >= start).groupBy("ticker").agg(F.min("n_rows").alias("_first"))
+    is_read = F.col("n_rows") >= F.col("_first") - max(SENTIMENT_LAG_ROWS)
+    return join_lookup(priced, materialize(firsts), "ticker").where(is_read).drop("_first")
+
+
 class FeatureStore:
     """The feature table, kept beside the bars and daily sentiment that it is made from."""
 
@@ -94,7 +102,8 @@ class RollingForecastStore:
         if self.table.has_applied(load):
             return
         changes, priced = self._history.take_in(downloads, load)
-        due = _revised_features(changes, priced, changes.needed(self._daily)).where(F.col("date") >= self._start)
+        recent = _with_lag_rows(priced, self._start)
+        due = _revised_features(changes, recent, changes.needed(self._daily)).where(F.col("date") >= self._start)
         self.table.revise(self.table.read(changes.affected), self._model.predict(due), load)
 
 

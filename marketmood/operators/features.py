@@ -111,16 +111,20 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_next_date", later("date")).where("_next_date IS NULL").drop("_next_date")
 
 
-def training_examples(features: DataFrame, horizon: int = 1, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+def training_examples(
+    features: DataFrame, horizon: int = 1, inputs: Sequence[str] = MODEL_INPUTS, keep_open: bool = False
+) -> DataFrame:
     """Pair each row's inputs with the return ``horizon`` rows later, as ``target_date`` and ``target``.
 
     With a horizon of 0 several inputs contain the target, so a model explains returns but forecasts nothing.
+    ``keep_open`` also keeps each ticker's last rows, for which both are still null.
     """
     require_columns(features.columns, [*DAY_KEY, *inputs, "daily_return"], "The feature table")
     if horizon == 0:
         return features.selectExpr(*DAY_KEY, *inputs, "date AS target_date", "daily_return AS target")
     targets = later("date", horizon).alias("target_date"), later("daily_return", horizon).alias("target")
-    return features.select(*DAY_KEY, *inputs, *targets).where("target_date IS NOT NULL")
+    paired = features.select(*DAY_KEY, *inputs, *targets)
+    return paired if keep_open else paired.where("target_date IS NOT NULL")
 
 
 def row_attrition(downloads: DataFrame) -> DataFrame:
