@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketmood.functions.windows import day_number
+from marketmood.operators.lookup import join_lookup
 from marketmood.workspace import materialize, small_table
 
 BLOCK_ROWS = 1 << 20
@@ -54,6 +56,20 @@ def with_running(rows: DataFrame, order: str, combine: Callable[[str], Column],
     return running.where(F.col(order).isNotNull()).drop("_block")
 
 
+def number_ticker_days(rows: DataFrame) -> Numbered:
+    """Number rows by ticker and date: a row's place in its own history plus the length of all earlier histories.
+
+    Only the tickers are sorted. A range sort of the rows would compute them twice and then shuffle them.
+    """
+    # Structs are equal even if they hold a null, so rows without a ticker survive the join.
+    stored = materialize(rows.withColumn("_day", day_number())).withColumn("_ticker", F.struct("ticker"))
+    lengths = materialize(stored.groupBy("_ticker").count())
+    [(size,)] = lengths.agg(F.sum("count")).collect()
+    starts = with_running(number_rows(lengths, ["_ticker"]).rows, "position", F.sum, _start=F.col("count"))
+    shifted = join_lookup(stored, materialize(starts.select("_ticker", "_start")), "_ticker")
+    return Numbered(shifted.selectExpr(*rows.columns, "coalesce(_start, 0) + _day - 1 AS position"), size or 0)
+
+
 def number_dates(rows: DataFrame) -> Numbered:
     """Number the distinct dates, so that rows of one date share a position. The calendar bounds the broadcast."""
     stored = materialize(rows)

@@ -10,8 +10,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmood.operators.ordering import Numbered, number_dates, number_rows
-from marketmood.schemas import DAY_KEY
+from marketmood.operators.ordering import Numbered, number_dates, number_rows, number_ticker_days
 from marketmood.workspace import materialize, small_table
 
 HELD_OUT_SHARE = Fraction(1, 5)
@@ -43,7 +42,7 @@ def line_up(rows: DataFrame, order: Order = "date") -> Numbered:
     if order == "date":
         return number_dates(rows)
     if order == "ticker_date":
-        return number_rows(rows, DAY_KEY)
+        return number_ticker_days(rows)
     raise ValueError(f"Unknown order {order!r}; use 'date' or 'ticker_date'.")
 
 
