@@ -26,7 +26,7 @@ from marketmood.stages.collect import CollectionSettings
 from marketmood.stages.forecast import NEXT_DAY, SAME_DAY, run_forecast_stage
 from marketmood.stages.layout import Layout
 from marketmood.stages.runner import Run
-from marketmood.workspace import materialize, small_table
+from marketmood.workspace import small_table, stored
 
 _RELOAD_TOLERANCE = 1e-12
 
@@ -114,13 +114,15 @@ def forecast_per_ticker_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_latest_bar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily run: fit on all history, forecast each ticker's next return and merge it into the stored table."""
     layout = Layout.at(spark, output_dir)
-    features = materialize(build_feature_table(spark, data_dir))
+    # Targets are attached before storing, while the rows still lie in ticker order.
+    features = build_feature_table(spark, data_dir)
+    rows = stored(training_examples(features, inputs=(*MODEL_INPUTS, "close"), keep_open=True))
     store = LatestForecastStore(spark, layout.forecasts)
-    examples = materialize(training_examples(features))
+    examples = rows.where("target_date IS NOT NULL")
     if not examples.isEmpty():
         model = ReturnModel.fit(examples, standardize=False)
         model.save(layout.return_model)
-        store.add(model, features)
+        store.add(model, rows.where("target_date IS NULL"))
     return store.table.read()
 
 
